@@ -12,6 +12,7 @@ from fraudloom.rules.probing import (
     conditions,
     distinct_attempts,
     identified_attempts,
+    near_repeated_failures,
     with_adjacent_attempts,
 )
 from fraudloom.storage.scratch import materialize
@@ -65,21 +66,21 @@ def probing_conditions(transactions: DataFrame) -> DataFrame:
     return complete.select("passport_num", "third.trans_id", "third.trans_date", *flags)
 
 
-def probing_runs(
-    transactions: DataFrame, limit_seconds: int = PROBING_LIMIT_SECONDS, min_failures: int = 2
-) -> DataFrame:
-    """Each success with the unbroken run of ever smaller failures that led to it within the limit.
+def probing_runs(transactions: DataFrame, limit_seconds: int = PROBING_LIMIT_SECONDS) -> DataFrame:
+    """Each success that two or more ever smaller failures led straight up to within the limit.
 
     A step is a failure whose next attempt is smaller. Steps are few, and a chain of them ends at
     the first attempt that is no step itself, which a running minimum hands back to all of them.
     """
-    attempts = with_adjacent_attempts(identified_attempts(transactions), {"next": 1, "later": 2})
+    rows = materialize(transactions.select("passport_num", *ATTEMPT_COLUMNS))
+    attempts = identified_attempts(near_repeated_failures(rows, limit_seconds))
+    is_step = failed() & (F.col("amt") > F.col("next.amt"))
     next_is_step = failed(F.col("next")) & (F.col("next.amt") > F.col("later.amt"))
     ending = F.struct(
         "next.trans_date", "next.trans_id", (-F.col("next.amt")).alias("rank"), "next.amt", "next.oper_result"
     )
     steps = (
-        attempts.where(failed() & (F.col("amt") > F.col("next.amt")))
+        with_adjacent_attempts(attempts, {"next": 1, "later": 2}, where=is_step)
         .withColumn("ending", F.when(~holds(next_is_step), ending))
         .drop("next", "later")
     )
@@ -101,7 +102,7 @@ def probing_runs(
             F.min("trans_date").alias("started_at"),
             F.max("amt").alias("first_amt"),
         )
-        .where(F.col("n_failures") >= min_failures)
+        .where(F.col("n_failures") >= 2)
         .select(
             "passport",
             "ending.trans_id",

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from fraudloom.analytics.verdicts import FRAUD, with_verdict
 from fraudloom.functions.clock import seconds
 from fraudloom.functions.columns import total
-from fraudloom.operators.joins import lookup, stack
 from fraudloom.rules.base import Evidence
-from fraudloom.rules.city_hop import CityHop, with_last_seen_elsewhere
+from fraudloom.rules.city_hop import CityHop
 from fraudloom.rules.probing import AmountProbing
-from fraudloom.rules.report import ALERT_SOURCES, STANDARD_FLAGS, shared
+from fraudloom.rules.report import ALERT_COLUMNS, STANDARD_FLAGS, search_all, shared
 from fraudloom.schemas import TRANSACTIONS
 
 SWEEP_LIMITS = (300, 600, 1200, 1800, 3600, 7200)
@@ -23,20 +22,20 @@ def threshold_sweep(evidence: Evidence, limits: Sequence[int] = SWEEP_LIMITS) ->
 
     Each rule runs once, with the widest limit, and notes the least one that every alert needs.
     """
-    hop, probing = CityHop(max(limits)), AmountProbing(max(limits))
-    evidence = shared(evidence, [hop, probing], ALERT_SOURCES.values())
-    rows, time = evidence.transactions, F.col("trans_date")
-    hops = with_last_seen_elsewhere(rows, evidence, hop.limit_seconds)
-    hops = hops.dropna(subset="seen_elsewhere").withColumn("needs", time - F.col("seen_elsewhere"))
-    spans = probing.matches(evidence).groupBy("trans_id")
-    probes = lookup(rows, spans.agg(F.min(time - F.col("started_at")).alias("needs")), ["trans_id"], "inner")
-    return stack([_volumes(hop.name, hops, limits), _volumes(probing.name, probes, limits)])
+    rules = hop, probing = CityHop(max(limits)), AmountProbing(max(limits))
+    evidence = shared(evidence, rules, list(ALERT_COLUMNS))
+    hops, probes = (
+        rule.flag(evidence.transactions, findings).where(rule.name)
+        for rule, findings in zip(rules, search_all(evidence, rules), strict=True)
+    )
+    hop_volumes = _volumes(hop.name, hops, F.col("trans_date") - F.col("seen_elsewhere"), limits)
+    return hop_volumes.union(_volumes(probing.name, probes, F.col("probing_took"), limits))
 
 
-def _volumes(rule: str, hits: DataFrame, limits: Sequence[int]) -> DataFrame:
+def _volumes(rule: str, hits: DataFrame, needs: Column, limits: Sequence[int]) -> DataFrame:
     by_person = (
-        hits.groupBy(*ALERT_SOURCES.values())
-        .agg(F.min("needs").alias("needs"))
+        hits.groupBy(*ALERT_COLUMNS)
+        .agg(F.min(needs).alias("needs"))
         .groupBy("passport_num")
         .agg(*[F.count_if(F.col("needs") <= seconds(n)).alias(f"within_{n}") for n in limits])
     )

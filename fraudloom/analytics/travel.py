@@ -60,7 +60,7 @@ def hop_routes(enriched: DataFrame, limit_seconds: int = HOUR) -> DataFrame:
         .groupBy("earlier_city", "later_city")
         .agg(
             F.sum("n_pairs").alias("n_pairs"),
-            F.count("*").alias("n_arrivals"),
+            F.count_distinct("passport", "dt").alias("n_arrivals"),
             F.count_distinct("passport").alias("n_passports"),
             F.min("gap").alias("min_gap_seconds"),
         )

@@ -16,10 +16,10 @@ def card_velocity(transactions: DataFrame) -> DataFrame:
     moments and worked through one day at a time, together with the day before. Each total is a
     difference of running sums, so the cost doesn't depend on how many rows a window holds.
     """
-    rows = transactions.dropna(subset=["card_num", "trans_date"]).select(TRANSACTIONS.columns)
+    rows = transactions.dropna(subset=["card_num", "trans_date"])
+    rows = rows.select(TRANSACTIONS.columns).distinct()
     moments = (
-        rows.distinct()
-        .groupBy("card_num", "trans_date")
+        rows.groupBy("card_num", "trans_date")
         .agg(
             F.count("*").alias("n"),
             F.count_if(failed()).alias("n_failed"),
@@ -68,9 +68,9 @@ def _terminal_marks(rows: DataFrame) -> DataFrame:
     On a given day only two visits to a terminal matter: yesterday's last and today's first.
     If they are at most a day apart, the terminal never leaves the window in between.
     """
-    time = F.col("trans_date")
+    time = F.when(F.isnotnull("terminal"), F.col("trans_date"))
     visits = (
-        _in_two_days(rows.dropna(subset="terminal"))
+        _in_two_days(rows)
         .groupBy("card_num", "day", "terminal")
         .agg(
             F.max(F.when(~_is_own_day(), time)).alias("last"),

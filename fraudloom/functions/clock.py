@@ -61,4 +61,5 @@ def time_text(time: Column | str) -> Column:
 
 def date_array(dates: Iterable[date]) -> Column:
     """An array literal of dates in ascending order."""
-    return F.array(*[F.lit(day.isoformat()) for day in sorted(dates)]).cast("array<date>")
+    days = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
+    return F.expr(f"CAST(array({days}) AS ARRAY<DATE>)")

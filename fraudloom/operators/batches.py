@@ -13,15 +13,16 @@ def batch_dates(rows: DataFrame) -> list[date]:
 
 
 def of_batches(rows: DataFrame, dates: Collection[date]) -> DataFrame:
-    return rows.where(F.col("batch_date").isin(list(dates)))
+    days = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
+    return rows.where(f"batch_date IN ({days or 'NULL'})")
 
 
 def earliest_date(rows: DataFrame) -> Column:
-    return rows.agg(F.min("batch_date")).scalar()
+    return rows.select("batch_date").orderBy("batch_date").limit(1).scalar()
 
 
 def latest_date(rows: DataFrame) -> Column:
-    return rows.agg(F.max("batch_date")).scalar()
+    return rows.select("batch_date").orderBy(F.desc("batch_date")).limit(1).scalar()
 
 
 def earliest_batch(rows: DataFrame) -> DataFrame:

@@ -4,24 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.functions.columns import all_of
-from fraudloom.operators.joins import lookup, stack
+from fraudloom.operators.joins import lookup
 from fraudloom.schemas import Fact
+from fraudloom.storage.scratch import materialize
+
+_BEFORE_ANY_BATCH = "0000-01-01"
 
 
 def unseen_rows(deliveries: DataFrame, fact: Fact, stored: DataFrame | None = None) -> DataFrame:
     """The rows whose key is neither stored nor in an earlier one of these deliveries.
 
-    Null equals null in a key. Repeats within a key's first delivery all stay.
+    Null equals null in a key. Repeats within a key's first delivery all stay. Only keys are
+    shuffled to find the resent ones, which are few, and those are then taken out.
     """
     keys = deliveries.select(*fact.key, "batch_date")
     if stored is not None:
-        keys = stack([keys, stored.select(*fact.key)])
-    first_deliveries = (
+        keys = keys.union(stored.select(*fact.key, F.lit(_BEFORE_ANY_BATCH).cast("date")))
+    resent = (
         keys.groupBy(*fact.key)
-        .agg(F.min("batch_date").alias("batch_date"), F.every(F.isnotnull("batch_date")).alias("new"))
-        .where("new")
+        .agg(F.min("batch_date").alias("first_seen"), F.max("batch_date").alias("last_seen"))
+        .where(F.col("first_seen") < F.col("last_seen"))
+    )
+    seen_before = F.col("first_seen") < F.col("batch_date")
+    return lookup(
+        deliveries, materialize(resent), fact.key, "anti", where=seen_before, match_nulls=True
     )
-    return lookup(deliveries, first_deliveries, keys.columns, "left_semi", match_nulls=True)
 
 
 def split_by_full_key(rows: DataFrame, fact: Fact) -> tuple[DataFrame, DataFrame]:

@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.functions.columns import all_of
-
 
 def lookup(
     rows: DataFrame,
@@ -30,16 +28,15 @@ def lookup(
     if not match_nulls:
         table = table.dropna(subset=list(keys))
     renamed = {key: f"_lookup_{key}" for key in keys}
-    conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     if where is not None:
-        conditions.append(where)
-    joined = rows.join(table.withColumnsRenamed(renamed), all_of(conditions), how)
-    return joined.drop(*renamed.values())
+        condition &= where
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def mark_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add a flag that tells whether a row occurs in `keys`, compared in all of its columns."""
-    marked = lookup(rows, keys.distinct().withColumn(flag, F.lit(True)), keys.columns)
+    """Add a flag that tells whether a row is among the distinct `keys`, in all of their columns."""
+    marked = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns)
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 

@@ -26,27 +26,30 @@ def with_neighbours(
     block: Column,
     values: Sequence[str],
     offsets: Mapping[str, int],
+    where: Column | None = None,
 ) -> DataFrame:
     """Add, for each named offset, a struct of `values` from the row that many places away.
 
     Negative offsets look back. The struct is null beyond the ends of the key's sequence.
     Rows first look inside their block. Those at the edges of a block then meet the edges of the
-    key's other blocks.
+    key's other blocks. `where` filters the result, and for inner rows it does so before that step.
     """
     depth = max(abs(offset) for offset in offsets.values())
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    across = Window.partitionBy(*keys, "_settled_in").orderBy(*order)
-    has_rows_around = F.lag(F.lit(True), depth).over(inside) & F.lead(F.lit(True), depth).over(
-        inside
-    )
-    value = F.struct(*values)
-    within_blocks = rows.withColumn("_block", block).withColumns(
-        {name: F.lead(value, offset).over(inside) for name, offset in offsets.items()}
-        | {"_settled_in": F.when(has_rows_around, F.xxhash64("_block"))}
+    across = Window.partitionBy(*keys, "_inner_block").orderBy(*order)
+    value, present = F.struct(*values), F.lit(True)
+    wanted = present if where is None else where
+    is_inner = F.lag(present, depth).over(inside) & F.lead(present, depth).over(inside)
+    near = {name: F.lead(value, offset).over(inside) for name, offset in offsets.items()}
+    far = {name: F.coalesce(name, F.lead(value, n).over(across)) for name, n in offsets.items()}
+    return (
+        rows.withColumn("_block", block)
+        .withColumns(near | {"_inner_block": F.when(is_inner, F.xxhash64("_block"))})
+        .where(F.isnull("_inner_block") | wanted)
+        .withColumns(far)
+        .where(wanted)
+        .drop("_block", "_inner_block")
     )
-    return within_blocks.withColumns(
-        {name: F.coalesce(name, F.lead(value, n).over(across)) for name, n in offsets.items()}
-    ).drop("_block", "_settled_in")
 
 
 def with_running(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.operators.joins import lookup
 from fraudloom.schemas import Dimension
+from fraudloom.storage.scratch import materialize
 
 
 def check_keys(snapshots: DataFrame, dimension: Dimension, taken: str = "batch_date") -> DataFrame:
@@ -35,7 +36,7 @@ def unusable_rows(snapshots: DataFrame, checked: DataFrame, dimension: Dimension
     """The snapshot rows behind the keys that failed the check, each with its reason."""
     keys = [dimension.key, "batch_date"]
     failures = checked.where(F.col("reason").isNotNull()).select(*keys, "reason")
-    return lookup(snapshots, failures, keys, "inner", match_nulls=True)
+    return lookup(snapshots, materialize(failures), keys, "inner", match_nulls=True)
 
 
 def clean(snapshots: DataFrame, dimension: Dimension) -> DataFrame:

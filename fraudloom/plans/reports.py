@@ -40,17 +40,12 @@ class Report:
     def replace(self, evidence: Evidence, dates: Collection[date]) -> None:
         """Judge evidence that is scoped by batch date. A date without alerts ends up empty."""
         if dates:
-            self._store(self._alerts(evidence), dates)
+            self._store(alerts(evidence, self.rules), dates)
 
     def backfill(self, evidence: Evidence, batch_date: date) -> None:
         """Judge all of the evidence as one batch and store the alerts under one date."""
-        self._store(self._alerts(evidence).withColumn("batch_date", F.lit(batch_date)), [batch_date])
-
-    def _alerts(self, evidence: Evidence) -> DataFrame:
-        # Planning a rule reads no data, and shows a broken one before any work is spent.
-        for rule in self.rules:
-            rule.hits(evidence)
-        return alerts(evidence, self.rules)
+        found = alerts(evidence, self.rules).withColumn("batch_date", F.lit(batch_date))
+        self._store(found, [batch_date])
 
     def _store(self, rows: DataFrame, dates: Collection[date]) -> None:
         self.table.replace(rows.withColumn("report_dt", batch_clock()), dates, batches=dates)

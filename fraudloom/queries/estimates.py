@@ -29,7 +29,7 @@ def approx_heavy_cards(spark: SparkSession, folder: str) -> DataFrame:
 def approx_blacklist_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Screen all clients' passports with a stored Bloom filter, then confirm the candidates."""
     bank = Bank(spark, folder)
-    listed = bank.blacklist().select("passport_num")
+    listed = bank.blacklist().select("passport_num").distinct()
     summary = _stored(bloom.build_filter(listed, "passport_num"), "blacklist-filter")
     passports = bank.deliveries(CLIENTS).select("passport_num")
     candidates = bloom.possibly_in(passports, "passport_num", summary).distinct()

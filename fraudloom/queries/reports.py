@@ -1,6 +1,7 @@
 """The fraud report: as one batch, day by day, and from the landing folders on."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from fraudloom.plans.warehouse import Warehouse, run_warehouse
 from fraudloom.queries.bank import Bank
 from fraudloom.rules.base import Evidence, Rule
 from fraudloom.rules.daily import batches_with_lookback, isolated_batches
-from fraudloom.rules.report import ALERT_SOURCES, STANDARD_RULES, alerts, raw_alerts, shared
+from fraudloom.rules.report import STANDARD_RULES, alerts, raw_alerts
 from fraudloom.rules.sql_rules import read_rules, starter_rules
 from fraudloom.schemas import DIMENSIONS, FACTS
+from fraudloom.session import run_together
 from fraudloom.sources.systems import ExportedSnapshots
 from fraudloom.storage.scratch import scratch_path
 
@@ -37,8 +39,7 @@ def custom_rule_report(spark: SparkSession, folder: str, rule_folder: str | None
 
 def alert_projection(spark: SparkSession, folder: str) -> DataFrame:
     """One alert for each rule and transaction that fires it, before equal alerts collapse."""
-    evidence = shared(Bank(spark, folder).evidence(), STANDARD_RULES, ALERT_SOURCES.values())
-    return raw_alerts(evidence, STANDARD_RULES)
+    return raw_alerts(Bank(spark, folder).evidence())
 
 
 def distinct_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +59,7 @@ def daily_report_with_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """Report each day with the blacklist so far and an hour of lookback. Resent rows stay quiet."""
     bank, warehouse = Bank(spark, folder), scratch_path(spark, "report")
     facts = [FactTable(spark, warehouse, fact) for fact in FACTS]
-    for table in facts:
-        table.load(bank.deliveries(table.fact))
+    run_together(spark, [partial(table.load, bank.deliveries(table.fact)) for table in facts])
     transactions, blacklist = facts
     dates = transactions.table.batches
     report = Report(spark, warehouse)
@@ -73,8 +73,9 @@ def report_backfill_diff(spark: SparkSession, folder: str) -> DataFrame:
     bank = Bank(spark, folder)
     transactions, blacklist = bank.transactions(), bank.blacklist()
     dates = set(batch_dates(transactions)) & set(batch_dates(blacklist))
-    daily = alerts(isolated_batches(transactions, blacklist, bank.histories(), dates))
-    return backfill_diff(alerts(bank.evidence()), daily.withColumn("report_dt", batch_clock()))
+    cases = bank.evidence(), isolated_batches(transactions, blacklist, bank.histories(), dates)
+    backfill, daily = run_together(spark, [partial(alerts, evidence) for evidence in cases])
+    return backfill_diff(backfill, daily.withColumn("report_dt", batch_clock()))
 
 
 def daily_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:

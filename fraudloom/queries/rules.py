@@ -1,31 +1,28 @@
 """The five rules one by one, and the evidence behind their alerts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fraudloom.analytics import attempts, travel
 from fraudloom.analytics.blacklist import screen_transactions
 from fraudloom.functions.columns import succeeded
 from fraudloom.queries.bank import Bank, as_text
-from fraudloom.rules.base import Evidence
+from fraudloom.rules.base import Evidence, FlagRule
 from fraudloom.rules.city_hop import CityHop
 from fraudloom.rules.documents import BlacklistedPassport, ExpiredContract, ExpiredPassport
 from fraudloom.rules.probing import AmountProbing
-from fraudloom.rules.report import alerts, flag_transactions, raw_alerts
+from fraudloom.rules.report import alerts, flag_transactions
 
 TRACE_COLUMNS = ("trans_id", "trans_date", "amt", "card_num", "terminal", "passport_num")
 
 
 def fraud_expired_passport(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for successes after the owner's passport expired."""
-    evidence = Evidence(Bank(spark, folder).owned_transactions())
-    return raw_alerts(evidence, [ExpiredPassport()]).distinct()
+    return alerts(Evidence(Bank(spark, folder).owned_transactions()), [ExpiredPassport()])
 
 
 def fraud_expired_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for successes after the account's contract ended."""
-    evidence = Evidence(Bank(spark, folder).owned_transactions())
-    return raw_alerts(evidence, [ExpiredContract()]).distinct()
+    return alerts(Evidence(Bank(spark, folder).owned_transactions()), [ExpiredContract()])
 
 
 def fraud_blacklisted_passport(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +62,7 @@ def blacklist_join_back(spark: SparkSession, folder: str) -> DataFrame:
     """The successes that share their id and time with a row made on a blocked passport."""
     bank = Bank(spark, folder)
     evidence = Evidence(bank.owned_transactions(), bank.blacklist())
-    return BlacklistedPassport().hits(evidence).select(*TRACE_COLUMNS)
+    return _hits(evidence, BlacklistedPassport())
 
 
 def city_hop_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,10 +92,13 @@ def condition_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def probe_semi_join(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions whose id is that of a success at the end of a probing sequence."""
-    evidence = Evidence(Bank(spark, folder).owned_transactions())
-    return AmountProbing().hits(evidence).select(*TRACE_COLUMNS)
+    return _hits(Evidence(Bank(spark, folder).owned_transactions()), AmountProbing())
 
 
 def probing_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Whole probing attacks of any length, from the first failure to the success."""
     return attempts.probing_runs(Bank(spark, folder).owned_transactions())
+
+
+def _hits(evidence: Evidence, rule: FlagRule) -> DataFrame:
+    return flag_transactions(evidence, TRACE_COLUMNS, [rule]).where("flagged").select(*TRACE_COLUMNS)

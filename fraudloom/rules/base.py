@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 @dataclass(frozen=True)
@@ -22,29 +22,45 @@ class Evidence:
     reportable: str | None = None
 
 
-class Rule(Protocol):
-    """Anything that picks transactions for the report under a label.
+class FlagRule:
+    """A rule that answers for every transaction, so that many can share one pass over them.
 
-    `reads` lists the columns that it tests, or is None if it may test any.
+    The answer is a boolean column called `name`. Alerts carry the `label`, and `reads` lists the
+    enriched columns that the rule tests.
     """
 
-    label: str
-    reads: tuple[str, ...] | None
+    name: ClassVar[str]
+    label: ClassVar[str]
+    reads: ClassVar[tuple[str, ...]]
 
-    def hits(self, evidence: Evidence) -> DataFrame:
-        """The transactions that fire."""
 
+class RowRule(FlagRule, ABC):
+    """A rule that needs nothing but the transaction itself."""
 
-class FlagRule(ABC):
-    """A rule that can also answer for every transaction, in a column called `name`."""
+    @abstractmethod
+    def fires(self) -> Column:
+        """The condition. Null counts as false."""
 
-    name: ClassVar[str]
-    label: ClassVar[str]
-    reads: ClassVar[tuple[str, ...]]
+
+class PatternRule(FlagRule, ABC):
+    """A rule that first searches all of the evidence, and then marks the rows that it found."""
 
     @abstractmethod
-    def flag(self, rows: DataFrame, evidence: Evidence) -> DataFrame:
-        """Add the rule's flag, which is never null, to rows of the evidence."""
+    def search(self, evidence: Evidence) -> DataFrame:
+        """The findings: a narrow table, such as the keys of the transactions that fire."""
+
+    @abstractmethod
+    def flag(self, rows: DataFrame, findings: DataFrame) -> DataFrame:
+        """Add the rule's flag, never null, to rows of the evidence."""
+
+
+class QueryRule(Protocol):
+    """A rule that is free to pick transactions in any way, in a pass of its own."""
+
+    label: str
+
+    def select(self, enriched: DataFrame) -> DataFrame:
+        """The rows that fire, with all of their columns."""
+
 
-    def hits(self, evidence: Evidence) -> DataFrame:
-        return self.flag(evidence.transactions, evidence).where(self.name).drop(self.name)
+type Rule = FlagRule | QueryRule

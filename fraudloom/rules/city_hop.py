@@ -1,6 +1,5 @@
 """One person succeeding in two cities within too short a time."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,10 +8,11 @@ from pyspark.sql import functions as F
 from fraudloom.functions.clock import HOUR, follows_within, seconds, time_slot
 from fraudloom.functions.columns import holds, succeeded
 from fraudloom.operators.joins import lookup
-from fraudloom.rules.base import Evidence, FlagRule
+from fraudloom.rules.base import Evidence, PatternRule
 from fraudloom.rules.labels import CITY_HOP
 
 _LIMITS_PER_SLOT = 12
+_WHEREABOUTS = ("previous_time", "previous_city", "before_stay")
 
 
 def is_visit() -> Column:
@@ -21,56 +21,8 @@ def is_visit() -> Column:
     return succeeded() & known
 
 
-def with_last_seen_elsewhere(rows: DataFrame, evidence: Evidence, limit_seconds: int) -> DataFrame:
-    """Add `seen_elsewhere`: the person's last earlier visit to another city, if within the limit."""
-    keys = ["passport_num", *evidence.scope]
-    moments = _moments_after_a_move(evidence.transactions.where(is_visit()), keys, limit_seconds)
-    seen = _last_elsewhere(F.col("terminal_city"))
-    in_time = is_visit() & follows_within(seen, F.col("trans_date"), limit_seconds)
-    return lookup(rows, moments, [*keys, "trans_date"]).select(
-        *rows.columns, F.when(in_time, seen).alias("seen_elsewhere")
-    )
-
-
-def _last_elsewhere(city: Column) -> Column:
-    stayed = city == F.col("previous_city")
-    return F.when(stayed, F.col("before_stay")).otherwise(F.col("previous_time"))
-
-
-def _moments_after_a_move(visits: DataFrame, keys: Sequence[str], limit_seconds: int) -> DataFrame:
-    """The moments at which some visit of a person follows one to another city within the limit.
-
-    No visits are paired. They are reduced to one row for each person and moment, with a null
-    city if there are several. The last visit elsewhere is then the previous moment or, if that
-    was in the same city, the moment before the stay there began. A person's moments are cut into
-    time slots that overlap by the limit, so the clock bounds a window however busy the person is.
-    """
-    time, city = F.col("trans_date"), F.col("city")
-    only_city = F.when(F.min("terminal_city") == F.max("terminal_city"), F.min("terminal_city"))
-    width = _LIMITS_PER_SLOT * limit_seconds
-    own_slot = time_slot(time, width)
-    slots = F.sequence(own_slot, time_slot(time + seconds(limit_seconds), width))
-    in_order = Window.partitionBy(*keys, "slot").orderBy(time)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    left_at = F.when(~holds(city == F.col("previous_city")), F.col("previous_time"))
-    return (
-        visits.groupBy(*keys, time)
-        .agg(only_city.alias("city"))
-        .withColumn("slot", F.explode(slots))
-        .withColumns(
-            {
-                "previous_time": F.lag(time).over(in_order),
-                "previous_city": F.lag(city).over(in_order),
-            }
-        )
-        .withColumn("before_stay", F.max(left_at).over(so_far))
-        .where((F.col("slot") == own_slot) & follows_within(_last_elsewhere(city), time, limit_seconds))
-        .drop("slot", "city")
-    )
-
-
 @dataclass(frozen=True)
-class CityHop(FlagRule):
+class CityHop(PatternRule):
     """A success that follows any success of the same passport in another city within the limit.
 
     Only the later one fires, and visits at the same instant never pair.
@@ -81,6 +33,45 @@ class CityHop(FlagRule):
     reads = ("oper_result", "trans_date", "passport_num", "terminal_city")
     limit_seconds: int = HOUR
 
-    def flag(self, rows: DataFrame, evidence: Evidence) -> DataFrame:
-        seen = with_last_seen_elsewhere(rows, evidence, self.limit_seconds)
-        return seen.select(*rows.columns, F.isnotnull("seen_elsewhere").alias(self.name))
+    def search(self, evidence: Evidence) -> DataFrame:
+        """The moments at which a person made a visit that fires, with where they were before.
+
+        No visits are paired. They are reduced to one row for each person and moment, with a null
+        city if there are several. The last visit elsewhere is then the previous moment or, if
+        that was in the same city, the moment before the stay there began. Moments are cut into
+        time slots that overlap by the limit, so the clock bounds a window however busy a person is.
+        """
+        keys = ["passport_num", *evidence.scope]
+        time, city = F.col("trans_date"), F.col("city")
+        least, greatest = F.min("terminal_city"), F.max("terminal_city")
+        width = _LIMITS_PER_SLOT * self.limit_seconds
+        own_slot = time_slot(time, width)
+        slots = F.sequence(own_slot, time_slot(time + seconds(self.limit_seconds), width))
+        in_order = Window.partitionBy(*keys, "slot").orderBy(time)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        moved_after = F.when(~holds(city == F.col("previous_city")), F.col("previous_time"))
+        return (
+            evidence.transactions.where(is_visit())
+            .groupBy(*keys, time)
+            .agg(F.when(least == greatest, least).alias("city"))
+            .withColumn("slot", F.explode(slots))
+            .withColumn("previous_time", F.lag(time).over(in_order))
+            .withColumn("previous_city", F.lag(city).over(in_order))
+            .withColumn("before_stay", F.max(moved_after).over(so_far))
+            .where(F.col("slot") == own_slot)
+            .where(follows_within(_last_elsewhere(city), time, self.limit_seconds))
+            .select(*keys, time, *_WHEREABOUTS)
+        )
+
+    def flag(self, rows: DataFrame, findings: DataFrame) -> DataFrame:
+        """Also adds `seen_elsewhere`: for a row that fires, the last visit to another city."""
+        keys = [name for name in findings.columns if name not in _WHEREABOUTS]
+        seen = _last_elsewhere(F.col("terminal_city"))
+        fires = holds(is_visit() & follows_within(seen, F.col("trans_date"), self.limit_seconds))
+        answers = {self.name: fires, "seen_elsewhere": F.when(fires, seen)}
+        return lookup(rows, findings, keys).withColumns(answers).drop(*_WHEREABOUTS)
+
+
+def _last_elsewhere(city: Column) -> Column:
+    stayed = city == F.col("previous_city")
+    return F.when(stayed, F.col("before_stay")).otherwise(F.col("previous_time"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.functions.clock import HOUR, date_array, seconds
+from fraudloom.operators.batches import of_batches
 from fraudloom.operators.enrich import PER_BATCH, enrich_by_batch
 from fraudloom.rules.base import Evidence
 from fraudloom.schemas import Dimension
@@ -24,9 +25,8 @@ def isolated_batches(
 
     Patterns that span midnight are missed.
     """
-    own = F.col("batch_date").isin(list(dates))
-    enriched = enrich_by_batch(transactions.where(own), histories, dates)
-    return Evidence(enriched, blacklist.where(own), PER_BATCH)
+    enriched = enrich_by_batch(of_batches(transactions, dates), histories, dates)
+    return Evidence(enriched, of_batches(blacklist, dates), PER_BATCH)
 
 
 def batches_with_lookback(

@@ -5,12 +5,12 @@ They compare full timestamps, so a paper that ends at midnight is invalid for th
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.functions.columns import holds, succeeded
 from fraudloom.operators.joins import lookup, mark_matches
-from fraudloom.rules.base import Evidence, FlagRule
+from fraudloom.rules.base import Evidence, PatternRule, RowRule
 from fraudloom.rules.labels import INVALID_CONTRACT, INVALID_PASSPORT
 from fraudloom.schemas import TRANSACTIONS
 
@@ -32,31 +32,29 @@ def made_while_blocked(
     return lookup(transactions, blocked, ["passport_num", *scope], "inner", where=after)
 
 
-class ExpiredPassport(FlagRule):
+class ExpiredPassport(RowRule):
     """A success after the owner's passport expired."""
 
     name = "expired_passport"
     label = INVALID_PASSPORT
     reads = ("oper_result", "trans_date", "passport_valid_to")
 
-    def flag(self, rows: DataFrame, evidence: Evidence) -> DataFrame:
-        expired = F.col("trans_date") > F.col("passport_valid_to")
-        return rows.withColumn(self.name, holds(succeeded() & expired))
+    def fires(self) -> Column:
+        return succeeded() & (F.col("trans_date") > F.col("passport_valid_to"))
 
 
-class ExpiredContract(FlagRule):
+class ExpiredContract(RowRule):
     """A success after the account's contract ended."""
 
     name = "expired_contract"
     label = INVALID_CONTRACT
     reads = ("oper_result", "trans_date", "valid_to")
 
-    def flag(self, rows: DataFrame, evidence: Evidence) -> DataFrame:
-        expired = F.col("trans_date") > F.col("valid_to")
-        return rows.withColumn(self.name, holds(succeeded() & expired))
+    def fires(self) -> Column:
+        return succeeded() & (F.col("trans_date") > F.col("valid_to"))
 
 
-class BlacklistedPassport(FlagRule):
+class BlacklistedPassport(PatternRule):
     """A success after the owner's passport was blacklisted.
 
     Rows with the same id and time are one transaction, so a success also fires when another
@@ -67,11 +65,13 @@ class BlacklistedPassport(FlagRule):
     label = INVALID_PASSPORT
     reads = ("oper_result", "trans_id", "trans_date", "passport_num")
 
-    def flag(self, rows: DataFrame, evidence: Evidence) -> DataFrame:
+    def search(self, evidence: Evidence) -> DataFrame:
         if evidence.blacklist is None:
             raise ValueError(f"{self.name} needs evidence with a blacklist")
-        scope = evidence.scope
-        blocked = blocked_passports(evidence.blacklist, scope)
-        keys = made_while_blocked(evidence.transactions, blocked, scope)
-        marked = mark_matches(rows, keys.select(*TRANSACTIONS.key, *scope), self.name)
+        blocked = blocked_passports(evidence.blacklist, evidence.scope)
+        rows = made_while_blocked(evidence.transactions, blocked, evidence.scope)
+        return rows.select(*TRANSACTIONS.key, *evidence.scope).distinct()
+
+    def flag(self, rows: DataFrame, findings: DataFrame) -> DataFrame:
+        marked = mark_matches(rows, findings, self.name)
         return marked.withColumn(self.name, holds(succeeded() & F.col(self.name)))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.clock import MINUTE, follows_within, time_slot
 from fraudloom.functions.columns import all_of, failed, succeeded
-from fraudloom.operators.joins import mark_matches
+from fraudloom.operators.joins import lookup
 from fraudloom.operators.sequences import with_neighbours
-from fraudloom.rules.base import Evidence, FlagRule
+from fraudloom.rules.base import Evidence, PatternRule
 from fraudloom.rules.labels import AMOUNT_PROBING
+from fraudloom.storage.scratch import materialize
 
 PROBING_LIMIT_SECONDS = 20 * MINUTE
 ATTEMPT_COLUMNS = ("trans_id", "trans_date", "amt", "oper_result")
@@ -20,6 +21,30 @@ ATTEMPT_COLUMNS = ("trans_id", "trans_date", "amt", "oper_result")
 _UNDATED_BLOCK_DIGITS = 6
 
 
+def near_repeated_failures(
+    transactions: DataFrame, limit_seconds: int, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Narrow transactions to those that a probing sequence could involve, before any sorting.
+
+    Such a sequence lies within two neighbouring time slots as wide as the limit, which hold
+    failures of different amounts. Slots are kept or dropped whole, and rows that become
+    neighbours across a dropped slot are too far apart to match, so no answer changes.
+    """
+    keys = ["passport_num", *scope]
+    slot, pair = time_slot("trans_date", limit_seconds), F.col("pair")
+    suspicious = (
+        transactions.where(failed() & F.isnotnull("trans_date"))
+        .withColumn("pair", F.explode(F.array(slot, slot + 1)))
+        .groupBy(*keys, pair)
+        .agg((F.min("amt") < F.max("amt")).alias("amounts_differ"))
+        .where("amounts_differ")
+        .select(*keys, F.explode(F.array(pair - 1, pair)).alias("slot"))
+    )
+    slotted = transactions.withColumn("slot", slot)
+    kept = lookup(slotted, materialize(suspicious), [*keys, "slot"], "semi", match_nulls=True)
+    return kept.drop("slot")
+
+
 def distinct_attempts(transactions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each passport's different attempts, with the number of `copies` of each."""
     return transactions.groupBy("passport_num", *scope, *ATTEMPT_COLUMNS).agg(
@@ -34,7 +59,10 @@ def identified_attempts(transactions: DataFrame) -> DataFrame:
 
 
 def with_adjacent_attempts(
-    attempts: DataFrame, offsets: Mapping[str, int], scope: Sequence[str] = ()
+    attempts: DataFrame,
+    offsets: Mapping[str, int],
+    scope: Sequence[str] = (),
+    where: Column | None = None,
 ) -> DataFrame:
     """Add the attempts that lie some places away in the person's sequence, as structs.
 
@@ -51,7 +79,7 @@ def with_adjacent_attempts(
     undated_block = F.when(F.isnull("trans_date"), F.substring("trans_id", 1, _UNDATED_BLOCK_DIGITS))
     block = F.struct(time_slot("trans_date", MINUTE), undated_block)
     values = [name for name in attempts.columns if name not in keys]
-    return with_neighbours(attempts, keys, order, block, values, offsets)
+    return with_neighbours(attempts, keys, order, block, values, offsets, where)
 
 
 def conditions(
@@ -67,25 +95,16 @@ def conditions(
 
 def probing_matches(attempts: DataFrame, limit_seconds: int, scope: Sequence[str] = ()) -> DataFrame:
     """The distinct attempts that end a probing sequence, and when it `started_at`."""
-    triple = F.col("first"), F.col("second"), F.struct(*ATTEMPT_COLUMNS)
-    return (
-        with_adjacent_attempts(attempts.dropna(subset="trans_date"), {"first": -2, "second": -1}, scope)
-        .where(all_of(conditions(*triple, limit_seconds).values()))
-        # A repeated second attempt follows a copy of itself, whose amount is no greater.
-        .where(F.col("second.copies") == 1)
-        .select(
-            "passport_num",
-            *scope,
-            "trans_id",
-            "trans_date",
-            "amt",
-            F.col("first.trans_date").alias("started_at"),
-        )
+    first, second, third = F.col("first"), F.col("second"), F.struct(*ATTEMPT_COLUMNS)
+    # A repeated second attempt follows a copy of itself, whose amount is no greater.
+    matches = all_of(conditions(first, second, third, limit_seconds).values()) & (second.copies == 1)
+    return with_adjacent_attempts(attempts, {"first": -2, "second": -1}, scope, matches).select(
+        "passport_num", *scope, "trans_id", "trans_date", "amt", first.trans_date.alias("started_at")
     )
 
 
 @dataclass(frozen=True)
-class AmountProbing(FlagRule):
+class AmountProbing(PatternRule):
     """The success that ends a probing sequence, and every other row with its transaction id."""
 
     name = "amount_probing"
@@ -93,10 +112,14 @@ class AmountProbing(FlagRule):
     reads = ("passport_num", *ATTEMPT_COLUMNS)
     limit_seconds: int = PROBING_LIMIT_SECONDS
 
-    def matches(self, evidence: Evidence) -> DataFrame:
-        attempts = distinct_attempts(evidence.transactions, evidence.scope)
-        return probing_matches(attempts, self.limit_seconds, evidence.scope)
-
-    def flag(self, rows: DataFrame, evidence: Evidence) -> DataFrame:
-        ids = self.matches(evidence).select("trans_id", *evidence.scope)
-        return mark_matches(rows, ids, self.name)
+    def search(self, evidence: Evidence) -> DataFrame:
+        """The ids that end a sequence, each with the time that its quickest sequence took."""
+        scope, limit = evidence.scope, self.limit_seconds
+        attempts = distinct_attempts(near_repeated_failures(evidence.transactions, limit, scope), scope)
+        quickest = F.min(F.col("trans_date") - F.col("started_at")).alias("probing_took")
+        return probing_matches(attempts, limit, scope).groupBy("trans_id", *scope).agg(quickest)
+
+    def flag(self, rows: DataFrame, findings: DataFrame) -> DataFrame:
+        """Also adds `probing_took` to the rows that fire."""
+        keys = [name for name in findings.columns if name != "probing_took"]
+        return lookup(rows, findings, keys).withColumn(self.name, F.isnotnull("probing_took"))

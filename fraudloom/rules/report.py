@@ -1,18 +1,19 @@
-"""Running a set of rules: distinct alerts for the report, or flags on the transactions."""
+"""Running a set of rules: flags on the transactions, or distinct alerts for the report."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.functions.columns import any_of
+from fraudloom.functions.columns import any_of, holds
 from fraudloom.operators.joins import stack
-from fraudloom.rules.base import Evidence, FlagRule, Rule
+from fraudloom.rules.base import Evidence, FlagRule, PatternRule, RowRule, Rule
 from fraudloom.rules.city_hop import CityHop
 from fraudloom.rules.documents import BlacklistedPassport, ExpiredContract, ExpiredPassport
 from fraudloom.rules.probing import AmountProbing
+from fraudloom.session import run_together
 from fraudloom.storage.scratch import materialize
 
 STANDARD_RULES = (
@@ -24,49 +25,69 @@ STANDARD_RULES = (
 )
 STANDARD_FLAGS = tuple(rule.name for rule in STANDARD_RULES)
 
-# The columns of an alert, and the enriched columns that fill them.
-ALERT_SOURCES = {
-    "event_dt": "trans_date",
-    "passport": "passport_num",
+# The enriched columns that go into an alert, and their names there.
+ALERT_COLUMNS = {
+    "trans_date": "event_dt",
+    "passport_num": "passport",
     "fio": "fio",
     "phone": "phone",
 }
 
 
-def shared(evidence: Evidence, rules: Sequence[Rule], keep: Iterable[str]) -> Evidence:
-    """Compute the enrichment once for all rules, with only the columns they or the caller need."""
-    rows = evidence.transactions
-    wanted = {*keep, *evidence.scope, evidence.reportable}
-    wanted.update(name for rule in rules for name in rule.reads or rows.columns)
-    narrow = rows.select([name for name in rows.columns if name in wanted])
-    return replace(evidence, transactions=materialize(narrow))
+def shared(evidence: Evidence, rules: Sequence[FlagRule], keep: Sequence[str]) -> Evidence:
+    """Compute the enrichment once, with only the columns that the rules or the caller need."""
+    wanted = {*keep, *evidence.scope}.union(*[rule.reads for rule in rules])
+    return replace(evidence, transactions=materialize(evidence.transactions.select(sorted(wanted))))
 
 
-def as_alerts(hits: DataFrame, label: str, scope: Sequence[str] = ()) -> DataFrame:
-    """One alert for each hit."""
-    columns = [F.col(source).alias(name) for name, source in ALERT_SOURCES.items()]
-    return hits.select(*columns, F.lit(label).alias("event_type"), *scope)
+def search_all(evidence: Evidence, rules: Sequence[PatternRule]) -> list[DataFrame]:
+    """Run the rules' searches side by side.
 
+    The findings are stored, so Spark knows their size. While they are small it joins them back
+    without shuffling the transactions.
+    """
 
-def raw_alerts(evidence: Evidence, rules: Sequence[Rule]) -> DataFrame:
-    """One alert for each rule and reportable transaction that fires it."""
-    reportable = F.col(evidence.reportable) if evidence.reportable else F.lit(True)
-    return stack(
-        as_alerts(rule.hits(evidence).where(reportable), rule.label, evidence.scope)
-        for rule in rules
-    )
-
+    def search(rule: PatternRule) -> DataFrame:
+        return materialize(rule.search(evidence))
 
-def alerts(evidence: Evidence, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-    """The distinct alerts of the rules: one person, time and label is reported once."""
-    return raw_alerts(shared(evidence, rules, ALERT_SOURCES.values()), rules).distinct()
+    return run_together(evidence.transactions.sparkSession, [partial(search, r) for r in rules])
 
 
 def flag_transactions(
     evidence: Evidence, keep: Sequence[str], rules: Sequence[FlagRule] = STANDARD_RULES
 ) -> DataFrame:
     """The `keep` columns of every transaction, a flag for each rule, and `flagged` for any."""
-    evidence = shared(evidence, rules, keep)
-    rows = reduce(lambda rows, rule: rule.flag(rows, evidence), rules, evidence.transactions)
+    patterns = [rule for rule in rules if isinstance(rule, PatternRule)]
+    if patterns:
+        evidence = shared(evidence, rules, keep)
+    rows = evidence.transactions.withColumns(
+        {rule.name: holds(rule.fires()) for rule in rules if isinstance(rule, RowRule)}
+    )
+    for rule, findings in zip(patterns, search_all(evidence, patterns), strict=True):
+        rows = rule.flag(rows, findings)
     flags = [F.col(rule.name) for rule in rules]
     return rows.select(*keep, *flags, any_of(flags).alias("flagged"))
+
+
+def raw_alerts(evidence: Evidence, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+    """One alert for each rule and reportable transaction that fires it."""
+    keep = [*ALERT_COLUMNS, *evidence.scope, *filter(None, [evidence.reportable])]
+    # Queries are planned first, so that a broken one is refused before any work is spent.
+    hits = [
+        rule.select(evidence.transactions).select(*keep, F.lit(rule.label).alias("event_type"))
+        for rule in rules
+        if not isinstance(rule, FlagRule)
+    ]
+    if flag_rules := [rule for rule in rules if isinstance(rule, FlagRule)]:
+        labels = F.array_compact(F.array(*[F.when(F.col(r.name), r.label) for r in flag_rules]))
+        flagged = flag_transactions(evidence, keep, flag_rules).where("flagged")
+        hits.append(flagged.select(*keep, F.explode(labels).alias("event_type")))
+    reportable = stack(hits).where(evidence.reportable or "true")
+    return reportable.select(*ALERT_COLUMNS, "event_type", *evidence.scope).withColumnsRenamed(
+        ALERT_COLUMNS
+    )
+
+
+def alerts(evidence: Evidence, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+    """The distinct alerts of the rules: one person, time and label is reported once."""
+    return raw_alerts(evidence, rules).distinct()

@@ -12,15 +12,27 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# These apply unless the session has a value of its own.
+DEFAULT_SETTINGS = {
+    # The rows of a hot key compress very well, so they are split well before Spark's 256 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Transactions needn't be sorted for a join whose other side proves small in every partition.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was created elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Apply the settings to a session that was created elsewhere."""
+    present = spark.conf.getAll
+    for name, value in (DEFAULT_SETTINGS | present | REQUIRED_SETTINGS).items():
+        if present.get(name) != value:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -11,16 +11,13 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from fraudloom.storage.files import Document, Location
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-    return spark.sql(f"SELECT {columns} WHERE false")
+def _typed(value: str, field: StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
 
 class _Part(NamedTuple):
@@ -109,14 +106,14 @@ class Table:
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
-            return no_rows(self.spark, self.schema)
+            return self.spark.range(0).selectExpr(*[_typed("NULL", f) for f in self.schema]).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{p.folder}" for p in parts]).select(self.schema.names)
 
     def _write(self, rows: DataFrame, load: int | None) -> list[_Part]:
         folder = f"write=w{uuid4().hex}"
         target = f"{self.path}/{folder}"
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        rows = rows.selectExpr(*[_typed(f"`{field.name}`", field) for field in self.schema])
         if self._partition_by is None:
             rows.write.parquet(target)
             return [_Part(folder, None, load)]
