@@ -42,7 +42,11 @@ def train(habits: DataFrame, segments: int = 5, restarts: int = 3) -> PipelineMo
             StandardScaler(inputCol="habits", outputCol="features", withMean=True),
         ]
     ).fit(habits)
-    starts = [KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(restarts)]
+    # Only the row solver copes with fewer distinct cards than segments.
+    starts = [
+        KMeans(k=segments, seed=seed, solver="row", predictionCol="segment")
+        for seed in range(restarts)
+    ]
     with cached(scaling.transform(habits).select("features")) as points:
         fits = run_together(habits.sparkSession, [partial(start.fit, points) for start in starts])
     return PipelineModel([*scaling.stages, min(fits, key=lambda fit: fit.summary.trainingCost)])
