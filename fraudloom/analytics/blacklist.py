@@ -44,8 +44,8 @@ def delivery_changes(blacklist: DataFrame) -> DataFrame:
     calendar = date_array(batch_dates(blacklist))
     step = F.col("step")
     by_entry = Window.partitionBy(*entry).orderBy(step)
-    is_new = ~holds(F.lag(step).over(by_entry) == step - 1)
-    is_last = ~holds(F.lead(step).over(by_entry) == step + 1)
+    is_new = ~F.lag(step).over(by_entry).eqNullSafe(step - 1)
+    is_last = ~F.lead(step).over(by_entry).eqNullSafe(step + 1)
     return (
         blacklist.dropna(subset="passport_num")
         .distinct()

@@ -32,7 +32,7 @@ def possibly_in(rows: DataFrame, column: str, blocks: DataFrame) -> DataFrame:
     n_blocks = blocks.agg(F.max("n_blocks")).first()[0] or 1
     all_set = all_of(_bits(column, word).bitwiseAND(F.bitwise_not(word)) == 0 for word in _WORDS)
     placed = rows.dropna(subset=column).withColumn("block", _block(column, n_blocks))
-    return lookup(placed, blocks, ["block"], "left_semi", where=all_set).drop("block")
+    return lookup(placed, blocks, ["block"], "semi", where=all_set).drop("block")
 
 
 def _block(column: str, n_blocks: int) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.clock import DAY, just_before, seconds
 from fraudloom.functions.columns import succeeded, total
-from fraudloom.operators.graph import connected_components, nearest_sources
+from fraudloom.operators.graph import nearest_sources, with_component
 from fraudloom.operators.joins import lookup
 from fraudloom.storage.scratch import materialize
 
@@ -89,23 +89,15 @@ def spend_after_changes(history: DataFrame, transactions: DataFrame, days: int =
 
 def rings(records: DataFrame) -> DataFrame:
     """Group clients that chains of shared passports or phones tie together."""
-    roots = connected_components(_links(records)).withColumnRenamed("node", "client_id")
-    members = (
-        records.select("client_id")
-        .dropna()
-        .distinct()
-        .join(roots, "client_id", "left")
-        .select("client_id", F.coalesce("root", "client_id").alias("ring_id"))
-    )
-    sizes = roots.groupBy(F.col("root").alias("ring_id")).agg((F.count("*") + 1).alias("ring_size"))
-    return lookup(members, sizes, ["ring_id"]).fillna({"ring_size": 1})
+    clients = records.select(F.col("client_id").alias("node")).dropna().distinct()
+    return with_component(clients, _links(records)).toDF("client_id", "ring_id", "ring_size")
 
 
 def distance_to_blacklist(records: DataFrame, blacklist: DataFrame) -> DataFrame:
     """How many shared passports or phones lie between each client and a blacklisted one."""
     links = _links(records)
     listed = blacklist.select(_token("passport", F.col("passport_num")).alias("token")).distinct()
-    nearest = nearest_sources(links, lookup(links, listed, ["token"], "left_semi"))
+    nearest = nearest_sources(links, lookup(links, listed, ["token"], "semi"))
     return nearest.select("node", "distance", "source").toDF("client_id", "distance", "nearest_listed")
 
 

@@ -23,8 +23,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def holds(condition: Column) -> Column:
-    """A condition as a flag that is never null: unknown counts as false."""
-    return F.coalesce(condition, F.lit(False))
+    """A condition as a flag that is never null: unknown counts as false.
+
+    Unlike `coalesce`, this form lets a filter on the flag reach the scan.
+    """
+    return condition & condition.isNotNull()
 
 
 def succeeded(operation: Column | None = None) -> Column:

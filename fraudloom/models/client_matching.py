@@ -14,12 +14,11 @@ doesn't hide a person. Which agreements to trust is learned:
 import unicodedata
 from functools import reduce
 from itertools import combinations
-from math import prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.operators.graph import connected_components
+from fraudloom.operators.graph import with_component
 from fraudloom.operators.joins import lookup
 from fraudloom.storage.scratch import materialize
 
@@ -72,63 +71,52 @@ def match_clients(records: DataFrame, min_probability: float = 0.9) -> DataFrame
     best match and `probability` tells how sure that is.
     """
     identities = materialize(_identities(records))
-    keys = materialize(_match_keys(identities))
+    clients = identities.select("node").distinct()
+    keys = materialize(_match_keys(identities, max(1, clients.count())))
     links = materialize(_trusted_links(keys, min_probability))
-    roots = connected_components(links.select(F.col("client_id").alias("node"), "token"))
-    sizes = roots.groupBy(F.col("root").alias("person_id")).agg((F.count("*") + 1).alias("n_clients"))
-    best = links.groupBy("client_id").agg(F.max(F.struct("probability", "matched_on")).alias("best"))
-    people = (
-        identities.select("client_id")
-        .distinct()
-        .join(roots.withColumnRenamed("node", "client_id"), "client_id", "left")
-        .join(best, "client_id", "left")
-        .withColumn("person_id", F.coalesce("root", "client_id"))
-    )
+    best = links.groupBy("node").agg(F.max(F.struct("probability", "matched_on")).alias("best"))
     return (
-        lookup(people, sizes, ["person_id"])
-        .select("client_id", "person_id", "n_clients", "best.matched_on", "best.probability")
-        .fillna({"n_clients": 1})
+        with_component(clients, links)
+        .join(best, "node", "left")
+        .select("node", "root", "size", "best.matched_on", "best.probability")
+        .withColumnsRenamed({"node": "client_id", "root": "person_id", "size": "n_clients"})
     )
 
 
 def _identities(records: DataFrame) -> DataFrame:
-    """Each client's distinct combinations of normalized fields. An empty field is null."""
+    """The normalized fields that each client, as `node`, has had. An empty field is null."""
     normalized = {name: folded_name(F.col(name)) for name in NAME_FIELDS} | {
         "date_of_birth": F.to_date("date_of_birth").cast("string"),
         "passport_num": F.regexp_replace(F.upper("passport_num"), r"[^\p{L}0-9]", ""),
         "phone": F.regexp_replace("phone", "[^0-9]", ""),
     }
-    distinct = records.dropna(subset="client_id").select("client_id", *FIELDS).distinct()
+    distinct = records.selectExpr("client_id AS node", *FIELDS).dropna(subset="node").distinct()
     return distinct.withColumns(normalized).replace("", None, subset=list(FIELDS))
 
 
-def _match_keys(identities: DataFrame) -> DataFrame:
+def _match_keys(identities: DataFrame, n_clients: int) -> DataFrame:
     """Each client's distinct keys as a `token`, with the `chance` that a stranger shares each."""
-    holders = (
-        identities.unpivot("client_id", list(FIELDS), "field", "value")
+    shares = materialize(
+        identities.unpivot("node", list(FIELDS), "field", "value")
         .groupBy("field", "value")
-        .agg(F.count_distinct("client_id").alias("n"))
+        .agg((F.count_distinct("node") / n_clients).alias("share"))
     )
-    holders = materialize(holders)
-    n_clients = max(1, identities.select("client_id").distinct().count())
     for field in FIELDS:
-        shares = holders.where(F.col("field") == field).select(
-            F.col("value").alias(field), (F.col("n") / n_clients).alias(f"{field}_share")
-        )
-        identities = lookup(identities, shares, [field])
-
-    def keyed(fields: tuple[str, ...]) -> Column:
-        name = "+".join(fields)
-        parts = [part for field in fields for part in (F.lit("|"), F.col(field))]
-        strangers = prod(F.col(f"{field}_share") for field in fields) * (n_clients - 1)
-        return F.struct(
-            F.lit(name).alias("matched_on"),
-            F.concat(F.lit(name), *parts).alias("token"),
-            (-F.expm1(-strangers)).alias("chance"),
-        )
-
-    keys = identities.select("client_id", F.inline(F.array(*map(keyed, MATCH_KEYS))))
-    return keys.dropna(subset="token").distinct()
+        own = shares.where(F.col("field") == field).drop("field").toDF(field, f"{field}_share")
+        identities = lookup(identities, own, [field])
+    keys = [
+        f"""struct('{"+".join(key)}' AS matched_on,
+                   concat('{number}|', {", '|', ".join(key)}) AS token,
+                   {" * ".join(f"{field}_share" for field in key)} AS share)"""
+        for number, key in enumerate(MATCH_KEYS)
+    ]
+    chance = -F.expm1(-F.col("share") * (n_clients - 1))
+    return (
+        identities.selectExpr("node", f"inline(array({', '.join(keys)}))")
+        .dropna(subset="token")
+        .select("node", "matched_on", "token", chance.alias("chance"))
+        .distinct()
+    )
 
 
 def _trusted_links(keys: DataFrame, min_probability: float) -> DataFrame:

@@ -6,7 +6,7 @@ turn towards how often anyone does. A step is left out of the counts that judge
 doesn't vouch for itself. The model is nothing but grouped counts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom.functions.clock import MINUTE, elapsed_seconds, time_slot
@@ -99,17 +99,19 @@ def _step_surprises(steps: DataFrame) -> DataFrame:
         .groupBy("passport_num", "aspect", "step.origin", "step.state")
         .agg(F.count("*").alias("n_step"))
     )
-    margins = {
-        "n_origin": ["passport_num", "aspect", "origin"],
-        "n_person_state": ["passport_num", "aspect", "state"],
-        "n_person": ["passport_num", "aspect"],
-        "n_state": ["aspect", "state"],
-        "n_all": ["aspect"],
-    }
-    table = counts
-    for name, keys in margins.items():
-        margin = counts.groupBy(keys).agg(F.sum("n_step").alias(name))
-        table = lookup(table, margin, keys, match_nulls=True)
+
+    def total(column: str, *keys: str) -> Column:
+        # These windows run over counts, which the number of states bounds.
+        return F.sum(column).over(Window.partitionBy("aspect", *keys))
+
+    everyone = counts.groupBy("aspect", "state").agg(F.sum("n_step").alias("n_state"))
+    own = counts.withColumn("n_person", total("n_step", "passport_num")).withColumns(
+        {
+            "n_origin": total("n_step", "passport_num", "origin"),
+            "n_person_state": total("n_step", "passport_num", "state"),
+        }
+    )
+    table = lookup(own, everyone.withColumn("n_all", total("n_state")), ["aspect", "state"])
 
     def smoothed(part: str, whole: str, prior: Column) -> Column:
         return (F.col(part) - 1 + _PRIOR_WEIGHT * prior) / (F.col(whole) - 1 + _PRIOR_WEIGHT)

@@ -1,4 +1,4 @@
-"""Selecting deliveries by their batch date."""
+"""Selecting deliveries by their batch date, and the stored rows that a delivery can meet."""
 
 from collections.abc import Collection
 from datetime import date
@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudloom.functions.clock import seconds
+
 
 def batch_dates(rows: DataFrame) -> list[date]:
     """The dates that have rows, oldest first. The calendar bounds their number."""
@@ -31,3 +33,16 @@ def earliest_batch(rows: DataFrame) -> DataFrame:
 
 def latest_batch(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("batch_date") == latest_date(rows))
+
+
+def not_older_than(
+    stored: DataFrame, column: str, arrived: DataFrame, margin_seconds: int = 0
+) -> DataFrame:
+    """Leave out stored rows whose time lies more than a margin before that of every arrived row.
+
+    The bound reaches the Parquet scan, which skips the old row groups. What a load reads then
+    follows how late its rows are, and not how much is stored.
+    """
+    oldest = arrived.select(F.unix_micros(column).alias("micros")).dropna().orderBy("micros").first()
+    bound = F.timestamp_micros(F.lit(oldest and oldest.micros)) - seconds(margin_seconds)
+    return stored.where(F.isnull(column) | (F.col(column) >= bound))

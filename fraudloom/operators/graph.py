@@ -5,12 +5,23 @@ with each other, so a token that a third of all nodes share costs no more than i
 iteration is written to shared storage, which keeps plans short and survives lost executors.
 """
 
+import sys
+from collections import defaultdict
+from itertools import count
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.operators.joins import lookup, stack
+from fraudloom.operators.joins import lookup, mark_matches, stack
 from fraudloom.storage.scratch import materialize
 
+# The search of a small component travels with its tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LINKS_PER_TASK = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The least node of its component, `root`, for each `node` that isn't that least node itself.
@@ -26,6 +37,40 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
+def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the `root` and `size` of each node's component. An unlinked node is its own."""
+    roots = connected_components(links)
+    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
+    return lookup(_with_root(nodes, roots), sizes, ["root"]).fillna({"size": 1})
+
+
+def nearest_sources(
+    links: DataFrame, sources: DataFrame, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
+    """The `distance` to the nearest of some nodes, and the least such `source`, for each `node`.
+
+    Nodes out of reach have no row. A breadth-first search takes a step for each link of the
+    longest chain, so each small component is searched in memory by a task, and only those with
+    more than `links_per_task` links are searched step by step across the cluster.
+    """
+    sources = materialize(sources.select("node").distinct())
+    shared_tokens = links.groupBy("token").count().where(F.col("count") > 1)
+    links = materialize(lookup(links, shared_tokens, ["token"], "semi"))
+    links = _with_root(links, connected_components(links))
+    links = materialize(mark_matches(links, sources, "is_source"))
+    components = links.groupBy("root").agg(
+        F.bool_or("is_source").alias("has_source"), (F.count("*") <= links_per_task).alias("small")
+    )
+    links = lookup(links, components.where("has_source"), ["root"], "inner")
+    start = sources.select("node", F.col("node").alias("source"), F.lit(0).alias("distance"))
+    in_small = links.where("small").groupBy("root").applyInArrow(_search_in_memory, start.schema)
+    return stack([start, in_small, *_search_in_steps(materialize(links.where("NOT small")))])
+
+
+def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    return lookup(nodes, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 
@@ -50,25 +95,45 @@ def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with an edge to a lesser node has no other edge."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_upper", "end"))
     degrees = ends.groupBy("end").agg(F.max("is_upper").alias("is_upper"), F.count("*").alias("n"))
-    return degrees.where((F.col("is_upper") == 1) & (F.col("n") > 1)).isEmpty()
+    return degrees.where("is_upper = 1 AND n > 1").isEmpty()
 
 
-def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """The `distance` to the nearest of `sources`, and the least such `source`, for each `node`.
+def _search_in_steps(links: DataFrame) -> list[DataFrame]:
+    """The nodes at distance 1, at distance 2 and so on, each level found by two joins."""
 
-    This is a breadth-first search from all sources at once. Unreachable nodes have no row.
-    """
-    shared = links.groupBy("token").count().where(F.col("count") > 1)
-    links = materialize(lookup(links, shared, ["token"], "left_semi"))
-    levels = [materialize(sources.select("node", F.col("node").alias("source")).distinct())]
+    def pass_on(reached: DataFrame, origin: str, target: str) -> DataFrame:
+        joined = lookup(links, reached, [origin], "inner")
+        return joined.groupBy(target).agg(F.min("source").alias("source"))
+
+    levels = [links.where("is_source").select("node", F.col("node").alias("source")).distinct()]
     while not levels[-1].isEmpty():
-        tokens = _pass_on(levels[-1], links, "node", "token")
-        reached = _pass_on(tokens, links, "token", "node")
+        reached = pass_on(pass_on(levels[-1], "node", "token"), "token", "node")
         # Links work both ways, so a neighbour that was seen before lies in the last two levels.
-        levels.append(materialize(reached.join(stack(levels[-2:]), "node", "left_anti")))
-    return stack(level.withColumn("distance", F.lit(n)) for n, level in enumerate(levels))
-
-
-def _pass_on(reached: DataFrame, links: DataFrame, origin: str, target: str) -> DataFrame:
-    joined = lookup(links, reached, [origin], "inner")
-    return joined.groupBy(target).agg(F.min("source").alias("source"))
+        levels.append(materialize(reached.join(stack(levels[-2:]), "node", "anti")))
+    return [level.withColumn("distance", F.lit(n)) for n, level in enumerate(levels[1:], 1)]
+
+
+def _search_in_memory(component: pa.Table) -> pa.Table:
+    """The same search for one small component. Steps alternate between nodes and tokens."""
+    neighbours, frontier = defaultdict(list), {}
+    for link in component.to_pylist():
+        node, token = ("node", link["node"]), ("token", link["token"])
+        neighbours[node].append(token)
+        neighbours[token].append(node)
+        if link["is_source"]:
+            frontier[node] = link["node"]
+    seen, found = set(frontier), []
+    for step in count(1):
+        reached = {}
+        for vertex, source in frontier.items():
+            for other in neighbours[vertex]:
+                if other not in seen:
+                    reached[other] = min(source, reached.get(other, source))
+        if not reached:
+            break
+        if step % 2 == 0:
+            found += [{"node": v[1], "source": s, "distance": step // 2} for v, s in reached.items()]
+        seen.update(reached)
+        frontier = reached
+    kind = component["node"].type
+    return pa.Table.from_pylist(found, pa.schema({"node": kind, "source": kind, "distance": pa.int32()}))

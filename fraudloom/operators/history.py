@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom.functions.clock import batch_clock, date_array, just_before, open_end
-from fraudloom.functions.columns import any_of, holds
+from fraudloom.functions.columns import any_of
 from fraudloom.operators.joins import lookup, stack
 from fraudloom.schemas import Dimension
 
@@ -186,7 +186,7 @@ def _key_events(
         F.when(F.col("vanishes"), F.struct(next_clock.alias("at"), F.lit(None).alias("state"))),
     )
     return (
-        sightings.withColumns({"alters": ~holds(unchanged), "vanishes": vanishes})
+        sightings.withColumns({"alters": ~unchanged.eqNullSafe(True), "vanishes": vanishes})
         .where(F.col("alters") | F.col("vanishes"))
         .select(dimension.key, F.explode(events).alias("event"))
         .dropna(subset="event")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.operators.sequences import numbered
+from fraudloom.storage.scratch import materialize
 from fraudloom.storage.table import Table
 
 JOURNAL_ORDER = ("trans_date", "trans_id", "card_num", "amt", "terminal")
@@ -21,7 +22,10 @@ def export_journal(enriched: DataFrame, path: str) -> DataFrame:
 
     Read in name order, the files are in `seq_no` order.
     """
-    rows = enriched.select(*JOURNAL_ORDER, "passport_num", "terminal_city")
-    journal = numbered(rows, [F.asc_nulls_last(name) for name in JOURNAL_ORDER], "seq_no")
+    rows = materialize(enriched.select(*JOURNAL_ORDER, "passport_num", "terminal_city"))
+    # A row's place in its scratch file breaks ties, so that a mass of equal rows can be split.
+    rows = rows.withColumn("place", F.col("_metadata.row_index"))
+    order = [F.asc_nulls_last(name) for name in (*JOURNAL_ORDER, "place")]
+    journal = numbered(rows, order, "seq_no").drop("place")
     journal.write.parquet(path)
     return enriched.sparkSession.read.schema(journal.schema).parquet(path)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom.operators.batches import batch_dates, of_batches
+from fraudloom.operators.batches import batch_dates, not_older_than, of_batches
 from fraudloom.operators.facts import latest_rows, split_by_full_key, unseen_rows
 from fraudloom.operators.joins import lookup
 from fraudloom.schemas import DATE, Fact, dated, schema
@@ -25,15 +25,16 @@ class FactTable:
 
     def load(self, deliveries: DataFrame) -> None:
         """Append the deliveries that aren't loaded yet, as if one by one and oldest first."""
-        self.replay(deliveries, set(batch_dates(deliveries)) - set(self.table.batches))
+        self.apply(deliveries, set(batch_dates(deliveries)) - set(self.table.batches))
 
-    def replay(self, deliveries: DataFrame, dates: Collection[date]) -> None:
+    def apply(self, deliveries: DataFrame, dates: Collection[date]) -> None:
         """Load some dates anew, in place of what they appended before."""
         if not dates:
             return
-        others = self.table.read(set(self.table.partitions) - set(dates))
-        unseen = unseen_rows(of_batches(deliveries, dates), self.fact, others)
-        self.table.replace(unseen, dates, batches=dates)
+        deliveries, stored = of_batches(deliveries, dates), None
+        if other_dates := set(self.table.partitions) - set(dates):
+            stored = not_older_than(self.table.read(other_dates), self.fact.time, deliveries)
+        self.table.replace(unseen_rows(deliveries, self.fact, stored), dates, batches=dates)
 
 
 class CorrectedFactTable:
@@ -59,7 +60,8 @@ class CorrectedFactTable:
         keyed, keyless = split_by_full_key(deliveries, self.fact)
         self.quarantine.replace(keyless, dates)
         keys = keyed.select(*self.fact.key).distinct()
-        touched = {*dates, *batch_dates(lookup(self.read(), keys, self.fact.key, "left_semi"))}
+        stored = not_older_than(self.read(), self.fact.time, keyed)
+        touched = {*dates, *batch_dates(lookup(stored, keys, self.fact.key, "semi"))}
         arrived = keyed.withColumn("first_batch", F.col("batch_date"))
         merged = latest_rows(arrived.unionByName(self.table.read(touched)), self.fact)
         self.table.replace(merged, touched, batches=dates)

@@ -1,6 +1,8 @@
 """Stored type-2 histories. One routine serves every dimension."""
 
-from collections.abc import Collection
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,20 +24,38 @@ class StaleSnapshot(ValueError):
     """A snapshot is older than one that was already applied."""
 
 
-def _unapplied(table: Table, dates: Collection[date]) -> list[date]:
-    """The dates after the last one applied. That one may come again; older ones may not."""
-    last = max(table.batches, default=None)
-    if last is not None and min(dates, default=last) < last:
-        raise StaleSnapshot(f"{table.path} is at {last} and can't take the snapshot of {min(dates)}")
-    return sorted(set(dates) - {last})
+class StoredHistory(ABC):
+    """A history table, and a quarantine for snapshot rows with a null or conflicting key."""
 
+    def __init__(self, table: Table, folder: str, dimension: Dimension, null_safe: bool):
+        self.table = table
+        self.dimension = dimension
+        self.null_safe = null_safe
+        columns = schema(dated(dimension.schema), reason=TEXT)
+        path = f"{folder}/quarantine/{dimension.name}_keys"
+        self.quarantine = Table(table.spark, path, columns, "batch_date")
 
-def _key_quarantine(spark: SparkSession, folder: str, dimension: Dimension) -> Table:
-    columns = schema(dated(dimension.schema), reason=TEXT)
-    return Table(spark, f"{folder}/quarantine/{dimension.name}_keys", columns, "batch_date")
+    def merge(self, snapshots: DataFrame) -> None:
+        """Apply snapshots, oldest first. The last one applied may come again; older ones may not."""
+        dates, last = batch_dates(snapshots), max(self.table.batches, default=None)
+        if dates and last and dates[0] < last:
+            raise StaleSnapshot(f"{self.table.path} is at {last} and can't go back to {dates[0]}")
+        self.apply(snapshots, [day for day in dates if day != last])
+
+    @abstractmethod
+    def apply(self, snapshots: DataFrame, dates: Collection[date]) -> None:
+        """Apply the snapshots of some dates. A date without rows closes every key."""
+
+    @contextmanager
+    def _cleaned(self, snapshots: DataFrame, dates: Collection[date]) -> Iterator[DataFrame]:
+        """Quarantine the unusable rows of some snapshots, and lend out the others."""
+        snapshots = of_batches(snapshots, dates)
+        with cached(check_keys(snapshots, self.dimension)) as checked:
+            self.quarantine.replace(unusable_rows(snapshots, checked, self.dimension), dates)
+            yield usable_rows(checked)
 
 
-class History:
+class History(StoredHistory):
     """A history that this library keeps from its first snapshot on.
 
     Versions are stored by the day on which they closed. A merge reads and rewrites the open ones
@@ -45,68 +65,60 @@ class History:
     def __init__(
         self, spark: SparkSession, folder: str, dimension: Dimension, null_safe: bool = False
     ):
-        self.dimension = dimension
-        self.null_safe = null_safe
         columns = schema(dimension.history_schema, closed_on=DATE)
-        self.table = Table(spark, f"{folder}/history/{dimension.name}", columns, "closed_on")
-        self.quarantine = _key_quarantine(spark, folder, dimension)
+        table = Table(spark, f"{folder}/history/{dimension.name}", columns, "closed_on")
+        super().__init__(table, folder, dimension, null_safe)
 
     def read(self, since: date = date.min) -> DataFrame:
-        """All versions, or those that were still open on some day."""
-        return self.table.read([day for day in self.table.partitions if day >= since]).drop("closed_on")
+        """All versions, or only those that hadn't closed before some day."""
+        days = [day for day in self.table.partitions if day >= since]
+        return self.table.read(days).drop("closed_on")
 
-    def merge(self, snapshots: DataFrame) -> None:
-        """Apply snapshots that follow the stored ones, oldest first."""
-        self.replay(snapshots, _unapplied(self.table, batch_dates(snapshots)))
+    def apply(self, snapshots: DataFrame, dates: Collection[date]) -> None:
+        """Wind the history back to before the first of `dates`, then apply them all in one pass.
 
-    def replay(self, snapshots: DataFrame, dates: Collection[date]) -> None:
-        """Wind the history back to before the first of `dates`, then apply those snapshots.
-
-        This is how a snapshot that came late or incomplete is put right. `dates` must include
-        every later one that was applied. A date without rows closes every key.
+        So a snapshot that came late or incomplete can be put right, as long as `dates` includes
+        every later one that was applied.
         """
         if not dates:
             return
         first = min(dates)
         if omitted := [day for day in self.table.batches if day > first and day not in dates]:
-            raise StaleSnapshot(f"a replay from {first} must include {omitted}")
+            raise StaleSnapshot(f"going back to {first} needs the snapshots of {omitted} too")
         open_before = self.read(first).where(F.col("effective_from") < batch_clock(F.lit(first)))
-        snapshots = of_batches(snapshots, dates)
-        with cached(check_keys(snapshots, self.dimension)) as checked:
-            self.quarantine.replace(unusable_rows(snapshots, checked, self.dimension), dates)
-            versions = build_history(
-                usable_rows(checked), self.dimension, dates, open_before, self.null_safe
-            )
+        with self._cleaned(snapshots, dates) as clean:
+            versions = build_history(clean, self.dimension, dates, open_before, self.null_safe)
             versions = versions.withColumn("closed_on", F.to_date("effective_to"))
             self.table.replace(versions, [*dates, _STILL_OPEN], batches=dates)
 
 
-class InheritedHistory:
+class InheritedHistory(StoredHistory):
     """A history taken over from elsewhere, which may have overlaps, repeats or wrong flags.
 
     A merge assumes nothing about it and leaves alone all rows that the snapshot doesn't concern.
     The merged history is a new table version, so the old one stays readable until it is complete.
     """
 
-    def __init__(self, inherited: DataFrame, folder: str, dimension: Dimension):
-        spark = inherited.sparkSession
-        self.dimension = dimension
-        self.table = Table(spark, f"{folder}/inherited/{dimension.name}", dimension.history_schema)
-        self.quarantine = _key_quarantine(spark, folder, dimension)
+    def __init__(
+        self, inherited: DataFrame, folder: str, dimension: Dimension, null_safe: bool = False
+    ):
+        path = f"{folder}/inherited/{dimension.name}"
+        table = Table(inherited.sparkSession, path, dimension.history_schema)
+        super().__init__(table, folder, dimension, null_safe)
         self._inherited = inherited
 
     def read(self) -> DataFrame:
         return self.table.read() if self.table.version else self._inherited
 
-    def merge(self, snapshots: DataFrame) -> None:
-        """Apply snapshots that follow the stored ones, oldest first."""
-        for day in _unapplied(self.table, batch_dates(snapshots)):
-            snapshot, history = of_batches(snapshots, [day]), self.read()
-            with cached(check_keys(snapshot, self.dimension)) as checked:
-                self.quarantine.replace(unusable_rows(snapshot, checked, self.dimension), [day])
-                with cached(diff_snapshot(history, usable_rows(checked), self.dimension)) as changes:
-                    merged = apply_changes(history, changes, self.dimension, batch_clock(F.lit(day)))
-                    self.table.replace(merged, batches=[day])
+    def apply(self, snapshots: DataFrame, dates: Collection[date]) -> None:
+        for day in sorted(dates):
+            history, clock = self.read(), batch_clock(F.lit(day))
+            with (
+                self._cleaned(snapshots, [day]) as clean,
+                cached(diff_snapshot(history, clean, self.dimension, self.null_safe)) as changes,
+            ):
+                merged = apply_changes(history, changes, self.dimension, clock)
+                self.table.replace(merged, batches=[day])
 
 
 def store_compacted(history: DataFrame, folder: str, dimension: Dimension) -> Table:

@@ -37,8 +37,11 @@ class StagedFeed:
     def load(self, landing: Landing, load: int) -> None:
         """Parse a landing's files once and add their rows to both tables."""
         with cached(read_feed(landing, self.feed)) as parsed:
-            self.rows.append(accepted(parsed), load)
-            self.rejects.append(rejected(parsed), load)
+            writes = [
+                partial(self.rows.append, accepted(parsed), load),
+                partial(self.rejects.append, rejected(parsed), load),
+            ]
+            run_together(landing.spark, writes)
 
     def outcomes(self, load: int) -> DataFrame:
         """All rows that a load stored or quarantined. The stored ones have no `reason`."""
@@ -62,7 +65,7 @@ class Staging:
     def pending(self, landing: Landing) -> DataFrame:
         """The catalog of the files that aren't loaded yet."""
         wanted = F.col("feed").isin([feed.name for feed in self.feeds])
-        return landing.catalog().where(wanted).join(self.ledger.read(), "path", "left_anti")
+        return landing.catalog().where(wanted).join(self.ledger.read(), "path", "anti")
 
     def load(self, landing: Landing, files: DataFrame) -> None:
         """Stage pending files and enter them in the ledger with their row counts."""

@@ -20,7 +20,7 @@ from fraudloom.session import configure, run_together
 from fraudloom.sources.landing import Landing, open_landing
 from fraudloom.sources.systems import SourceSystem
 from fraudloom.storage.files import Document
-from fraudloom.storage.scratch import materialize
+from fraudloom.storage.scratch import materialize, scratch_scope
 from fraudloom.storage.table import Table
 
 _REPORT = "report"
@@ -85,9 +85,10 @@ class Warehouse:
 
     def run(self, landing: Landing, sources: SourceSystem, through: date = date.max) -> None:
         """Take in the pending files up to a date, and finish what an earlier run left undone."""
-        self.stage(landing, sources, through)
-        self.load([*DIMENSIONS, *FACTS])
-        self.judge()
+        with scratch_scope(self.spark):
+            self.stage(landing, sources, through)
+            self.load([*DIMENSIONS, *FACTS])
+            self.judge()
 
     def stage(self, landing: Landing, sources: SourceSystem, through: date = date.max) -> None:
         """Load pending files, and copy the source tables for each date that is new."""
@@ -163,7 +164,7 @@ class Warehouse:
             delivered = _dates_by_feed(readable).get(TERMINALS.name, ())
         first = min(self.progress.due(table.name))
         dates = [day for day in delivered if day >= first]
-        (self.histories | self.facts)[table].replay(staged.read(dates), dates)
+        (self.histories | self.facts)[table].apply(staged.read(dates), dates)
 
     def _evidence(self, dates: Collection[date]) -> Evidence:
         histories = {d: history.read(since=min(dates)) for d, history in self.histories.items()}

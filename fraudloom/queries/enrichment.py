@@ -60,5 +60,4 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_by_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Export all enriched transactions as one numbered journal in time order."""
-    journal = export_journal(Bank(spark, folder).enriched(), scratch_path(spark, "journal"))
-    return journal.orderBy("seq_no")
+    return export_journal(Bank(spark, folder).enriched(), scratch_path(spark, "journal"))

@@ -12,8 +12,8 @@ class Evidence:
     """Enriched transactions and the blacklist that they are judged by.
 
     Rows that differ in a `scope` column never affect each other. With `batch_date` there, many
-    batches are judged in one pass and each as if it were alone. `reportable` names a boolean
-    column that is false for rows which only give context and raise no alerts themselves.
+    batches are judged in one pass and each as if it were alone. If `reportable` names a boolean
+    column, only rows in which it is true raise alerts, and the others just give context.
     """
 
     transactions: DataFrame

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fraudloom.functions.clock import HOUR, date_array, seconds
 from fraudloom.operators.batches import of_batches
 from fraudloom.operators.enrich import PER_BATCH, enrich_by_batch
+from fraudloom.operators.joins import stack
 from fraudloom.rules.base import Evidence
 from fraudloom.schemas import Dimension
 
@@ -41,17 +42,17 @@ def batches_with_lookback(
     Those are rows of earlier batches dated from the lookback before the batch's day onwards.
     They complete patterns, but only the batch's own rows raise alerts.
     """
-    loaded_on = F.col("loaded_on")
-    last_relevant = F.greatest(loaded_on, F.to_date(F.col("trans_date") + seconds(lookback_seconds)))
-    seen = _seen_by_batches(transactions, dates, last_relevant)
-    seen = seen.withColumn("is_new", loaded_on == F.col("batch_date"))
-    listed = _seen_by_batches(blacklist, dates, F.lit(date.max))
+    time, lookback = F.col("trans_date"), seconds(lookback_seconds)
+    first_midnight = F.lit(min(dates, default=date.max)).cast("timestamp")
+    recent = transactions.where(time >= first_midnight - lookback)
+    context = _in_later_batches(recent, dates, until=F.to_date(time + lookback))
+    seen = stack([of_batches(transactions, dates).withColumn("is_new", F.lit(True)), context])
+    listed = of_batches(blacklist, dates).union(_in_later_batches(blacklist, dates, F.lit(date.max)))
     return Evidence(enrich_by_batch(seen, histories, dates), listed, PER_BATCH, "is_new")
 
 
-def _seen_by_batches(rows: DataFrame, dates: Collection[date], until: Column) -> DataFrame:
-    """A copy of each row for each of `dates` from the day it was `loaded_on` until a last day."""
-    viewers = F.filter(date_array(dates), lambda day: day.between(F.col("loaded_on"), until))
-    loaded = rows.withColumnRenamed("batch_date", "loaded_on")
-    relevant = loaded.where(until >= min(dates, default=date.max))
-    return relevant.withColumn("batch_date", F.explode(viewers))
+def _in_later_batches(rows: DataFrame, dates: Collection[date], until: Column) -> DataFrame:
+    """A copy of each row for each of `dates` that is after its own batch and not after `until`."""
+    own = F.col("batch_date")
+    later = F.filter(date_array(dates), lambda day: (day > own) & (day <= until))
+    return rows.where(until > own).withColumn("batch_date", F.explode(later))

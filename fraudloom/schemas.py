@@ -54,11 +54,15 @@ class Dimension:
 
 @dataclass(frozen=True, eq=False)
 class Fact:
-    """A table that arrives in deliveries, of which only rows with unseen keys are kept."""
+    """A table that arrives in deliveries, of which only rows with unseen keys are kept.
+
+    `time` is the timestamp among the key's columns.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...]
+    time: str
 
     @property
     def columns(self) -> list[str]:
@@ -100,11 +104,13 @@ TRANSACTIONS = Fact(
         terminal=TEXT,
     ),
     key=("trans_id", "trans_date"),
+    time="trans_date",
 )
 BLACKLIST = Fact(
     "passport_blacklist",
     schema(entry_dt=TIME, passport_num=TEXT),
     key=("entry_dt", "passport_num"),
+    time="entry_dt",
 )
 FACTS = (TRANSACTIONS, BLACKLIST)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,6 +27,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_STARTUP_SETTINGS = {
+    "spark.app.name": "fraudloom",
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run plans many stages, and repeats them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings to a session that was created elsewhere."""
@@ -38,8 +48,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create a session with the required settings and any further ones."""
-    defaults = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-    builder = SparkSession.builder.appName("fraudloom").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
     return configure(builder.getOrCreate())
 
 
@@ -49,5 +58,7 @@ def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> lis
     Returns their results in order. If one fails, the others finish before the error is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [future.result() for future in futures]

@@ -58,7 +58,7 @@ class Landing(ABC):
     def _keep_chosen(self, rows: DataFrame) -> DataFrame:
         if self.chosen is None:
             return rows
-        return lookup(rows, self.chosen.select("path"), ["path"], "left_semi")
+        return lookup(rows, self.chosen.select("path"), ["path"], "semi")
 
 
 class PackedLanding(Landing):

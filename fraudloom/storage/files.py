@@ -1,6 +1,7 @@
 """Small control files, on any file system that the session can write tables to."""
 
 import json
+from bisect import bisect_left
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -45,13 +46,23 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self.qualified()} was written by another job")
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that goes away when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.qualified())
+    def create_folder(self) -> None:
         self._files.mkdirs(self._path)
+
+
+class TemporaryFolder(Location):
+    """A new folder with a name of its own. It goes away, at the latest, with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/fraudloom-{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self.create_folder()
         self._files.deleteOnExit(self._path)
 
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
 
 class Document:
     """A small JSON document with a single writer. Each change adds a numbered file to a folder."""
@@ -59,9 +70,8 @@ class Document:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        names = [name for name in Location(spark, folder).children() if name.endswith(".json")]
-        self.version = int(names[-1].removesuffix(".json")) if names else 0
-        self.content = json.loads(self._file(self.version).read_text()) if names else {}
+        self.version = self._latest_version()
+        self.content = json.loads(self._file(self.version).read_text()) if self.version else {}
 
     def save(self, content: dict) -> None:
         """Store the next version. Fails if another writer has stored one since this was opened."""
@@ -69,5 +79,13 @@ class Document:
         self.version += 1
         self.content = content
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing thousands."""
+        missing = 1
+        while self._file(missing).exists():
+            missing *= 2
+        candidates = range(missing // 2 + 1, missing)
+        return missing // 2 + bisect_left(candidates, True, key=lambda n: not self._file(n).exists())
+
     def _file(self, version: int) -> Location:
         return Location(self._spark, f"{self._folder}/{version:010d}.json")

@@ -3,15 +3,18 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudloom.storage.files import Location
+from fraudloom.storage.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_current_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only local mode can do without one."""
@@ -27,22 +30,36 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/fraudloom-{uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
-    return folder
+def _application_scope(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder(spark))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back, when a block ends, the scratch space taken inside it.
+
+    Jobs that end in a stored table use this, so that a long-running stream doesn't pile it up.
+    """
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _current_scope.set(folder)
+    try:
+        yield
+    finally:
+        _current_scope.reset(outer)
+        folder.discard()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage that lasts as long as the application."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    """An unused path on shared storage. It lasts as long as its scope, or else the application."""
+    scope = _current_scope.get() or _application_scope(spark)
+    return f"{scope.path}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into scratch Parquet, for plans that read them several times.
+    """Compute rows once into scratch Parquet.
 
-    Unlike a cache this cuts the lineage, lets each reader prune columns and rows, and tells
-    the optimizer the true size.
+    Unlike a cache this cuts the lineage, lets each reader prune columns and rows, and tells the
+    optimizer the true size before it plans a join.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
@@ -58,7 +75,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several writes use them."""
+    """Keep rows on the executors while several jobs use them. Lost blocks are computed again."""
     try:
         yield rows.persist()
     finally:

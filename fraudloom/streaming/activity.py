@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.clock import MINUTE, seconds
 from fraudloom.functions.columns import failed, holds, succeeded, total
+from fraudloom.operators.batches import not_older_than
 from fraudloom.operators.joins import lookup
 from fraudloom.operators.spans import merge_spans
 from fraudloom.schemas import LONG, TEXT, TIME, TOTAL, schema
@@ -92,9 +93,9 @@ class SessionStream(StreamJob):
             (F.min("trans_date") - gap).alias("since"), (F.max("trans_date") + gap).alias("until")
         )
         in_reach = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
-        stored = lookup(self.sessions.before(epoch), reach, ["card_num"], "semi", where=in_reach)
+        stored = not_older_than(self.sessions.before(epoch), "ended_at", arrived, self.gap_seconds)
         totals = {"n_transactions": F.sum, "n_failed": F.sum, "success_amt": total}
-        with cached(stored) as reopened:
+        with cached(lookup(stored, reach, ["card_num"], "semi", where=in_reach)) as reopened:
             spans = arrived.unionByName(reopened)
             merged = merge_spans(spans, ["card_num"], "started_at", "ended_at", self.gap_seconds, totals)
             self.sessions.upsert(merged, epoch, withdrawn=reopened)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.clock import time_slot
 from fraudloom.functions.columns import holds, succeeded
+from fraudloom.operators.batches import not_older_than
 from fraudloom.operators.enrich import enrich, with_owner
 from fraudloom.operators.joins import lookup, stack
 from fraudloom.rules.base import Evidence
@@ -19,9 +20,15 @@ from fraudloom.rules.documents import (
     blocked_passports,
     made_while_blocked,
 )
-from fraudloom.rules.probing import PROBING_LIMIT_SECONDS, identified_attempts, probing_matches
+from fraudloom.rules.probing import (
+    PROBING_LIMIT_SECONDS,
+    identified_attempts,
+    near_repeated_failures,
+    probing_matches,
+)
 from fraudloom.rules.report import alerts, raw_alerts
 from fraudloom.schemas import ALERT, AMOUNT, TEXT, TIME, schema
+from fraudloom.storage.scratch import materialize
 from fraudloom.streaming.job import StreamJob
 from fraudloom.streaming.state import KeyedLog, RowLog
 
@@ -39,6 +46,12 @@ def _near(rows: DataFrame, arrived: DataFrame, width: int, first: int, last: int
     return lookup(rows.withColumn("slot", slot), slots.distinct(), slots.columns, "semi").drop("slot")
 
 
+def _with_context(arrived: DataFrame, stored: DataFrame, width: int) -> DataFrame:
+    """The arrived rows, and their passports' stored rows in the same and the adjoining slots."""
+    recent = not_older_than(stored, "trans_date", arrived, 2 * width)
+    return arrived.unionByName(_near(recent, arrived, width, -1, 1))
+
+
 class ExpiryStream(StreamJob):
     """Alerts on expired passports and contracts, each once."""
 
@@ -75,9 +88,9 @@ class CityHopStream(StreamJob):
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         arrived = self.visits.add(enrich(batch, self.owners, self.terminals).where(is_visit()), epoch)
-        context = _near(self.visits.before(epoch), arrived, self.rule.limit_seconds, -1, 1)
+        visits = _with_context(arrived, self.visits.before(epoch), self.rule.limit_seconds)
         # More visits can only add alerts, so none is ever withdrawn.
-        self.alerts.add_unseen(alerts(Evidence(stack([arrived, context])), [self.rule]), epoch)
+        self.alerts.add_unseen(alerts(Evidence(visits), [self.rule]), epoch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -103,8 +116,8 @@ class ProbingStream(StreamJob):
         """A new row can affect matches that end in its slot or the next, so those are found anew."""
         width = self.limit_seconds
         arrived = self.attempts.add(identified_attempts(with_owner(batch, self.owners)), epoch)
-        context = _near(self.attempts.before(epoch), arrived, width, -1, 1)
-        attempts = stack([arrived, context]).distinct().withColumn("copies", F.lit(1))
+        attempts = materialize(_with_context(arrived, self.attempts.before(epoch), width))
+        attempts = near_repeated_failures(attempts, width).distinct().withColumn("copies", F.lit(1))
         self.matches.upsert(
             _near(probing_matches(attempts, width), arrived, width, 0, 1),
             epoch,

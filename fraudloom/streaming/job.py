@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudloom.session import configure
+from fraudloom.storage.scratch import scratch_scope
 
 
 class StreamJob(ABC):
@@ -37,10 +38,14 @@ class StreamJob(ABC):
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.absorb)
+            .foreachBatch(self._absorb_and_tidy)
             .start()
         )
 
     def catch_up(self) -> None:
         """Take in everything that has arrived since the last run."""
         self.start().awaitTermination()
+
+    def _absorb_and_tidy(self, batch: DataFrame, epoch: int) -> None:
+        with scratch_scope(self.spark):
+            self.absorb(batch, epoch)

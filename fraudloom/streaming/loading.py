@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.functions.columns import total
-from fraudloom.operators.batches import batch_dates
+from fraudloom.operators.batches import batch_dates, not_older_than
 from fraudloom.operators.facts import split_by_full_key
 from fraudloom.plans.histories import History
 from fraudloom.plans.staging import StagedFeed
@@ -104,7 +104,8 @@ class UniqueFactStream(StreamJob):
         self.quarantine.add(keyless, epoch)
         row = F.struct("batch_date", *[name for name in self.fact.columns if name not in key])
         earliest = keyed.groupBy(key).agg(F.min(row).alias("row")).select(*key, "row.*")
-        self.facts.add(earliest.join(self.facts.before(epoch), key, "anti"), epoch)
+        stored = not_older_than(self.facts.before(epoch), self.fact.time, keyed)
+        self.facts.add(earliest.join(stored, key, "anti"), epoch)
 
     def result(self) -> DataFrame:
         return self.facts.read()
@@ -119,7 +120,7 @@ class HistoryStream(StreamJob):
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         # A repeated micro-batch winds back its own snapshots and applies them again.
-        self.history.replay(batch, batch_dates(batch))
+        self.history.apply(batch, batch_dates(batch))
 
     def result(self) -> DataFrame:
         return self.history.read()

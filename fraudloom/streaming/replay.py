@@ -20,7 +20,7 @@ class Inbox:
         self.path = scratch_path(rows.sparkSession, "inbox")
         self._rows = rows
         self._day = F.to_date(arrival)
-        Location(rows.sparkSession, self.path).create_temporary_folder()
+        Location(rows.sparkSession, self.path).create_folder()
 
     def stream(self) -> DataFrame:
         return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self.path)

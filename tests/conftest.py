@@ -35,7 +35,6 @@ def spark() -> Iterator[SparkSession]:
             # Many tiny jobs never repay the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "2m",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }

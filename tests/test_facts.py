@@ -19,7 +19,7 @@ def test_later_loads_skip_stored_keys_and_a_repeated_one_adds_nothing(spark, awk
         table = FactTable(spark, str(tmp_path), TRANSACTIONS)
         table.load(deliveries(spark, awkward_bank, *numbers))
     assert table.table.version == 3
-    table.replay(deliveries(spark, awkward_bank, 1), [day(1)])
+    table.apply(deliveries(spark, awkward_bank, 1), [day(1)])
     assert_matches_sql(table.read(), facts_sql.TRANSACTION_FACTS, awkward_bank)
 
 

@@ -73,15 +73,15 @@ def test_a_stored_history_takes_later_snapshots_once_and_refuses_older_ones(spar
     assert bag(reopen().read()) == bag(modelled_history(rows, dates))
 
 
-def test_a_replay_puts_an_incomplete_snapshot_right(spark, tmp_path):
+def test_going_back_puts_an_incomplete_snapshot_right(spark, tmp_path):
     rows, dates = AwkwardBank().terminals, [day(0), day(1), day(3), day(4)]
     incomplete = [row for row in rows if row[-1] != day(1) or row[0] == "T0"]
     history = History(spark, str(tmp_path), TERMINALS)
-    history.replay(frame(spark, incomplete, dated(TERMINALS.schema)), dates)
+    history.apply(frame(spark, incomplete, dated(TERMINALS.schema)), dates)
     complete = frame(spark, rows, dated(TERMINALS.schema))
     with pytest.raises(StaleSnapshot):
-        history.replay(complete, [day(1)])
-    history.replay(complete, dates[1:])
+        history.apply(complete, [day(1)])
+    history.apply(complete, dates[1:])
     assert bag(history.read()) == bag(modelled_history(rows, dates))
 
 
