@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.functions.columns import any_of, holds
+from fraudloom.functions.columns import any_of
 from fraudloom.operators.joins import stack
 from fraudloom.rules.base import Evidence, FlagRule, PatternRule, RowRule, Rule
 from fraudloom.rules.city_hop import CityHop
@@ -60,9 +60,9 @@ def flag_transactions(
     patterns = [rule for rule in rules if isinstance(rule, PatternRule)]
     if patterns:
         evidence = shared(evidence, rules, keep)
-    rows = evidence.transactions.withColumns(
-        {rule.name: holds(rule.fires()) for rule in rules if isinstance(rule, RowRule)}
-    )
+    tests = {rule.name: rule.fires() for rule in rules if isinstance(rule, RowRule)}
+    # Unlike coalesce, this way of making null false lets a filter on the flag reach the scan.
+    rows = evidence.transactions.withColumns({n: t & t.isNotNull() for n, t in tests.items()})
     for rule, findings in zip(patterns, search_all(evidence, patterns), strict=True):
         rows = rule.flag(rows, findings)
     flags = [F.col(rule.name) for rule in rules]

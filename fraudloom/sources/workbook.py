@@ -54,7 +54,9 @@ def sheet_rows(workbooks: DataFrame, width: int) -> DataFrame:
         for rows in batched(_decoded_rows(batches, width), _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(rows), _ARROW_SCHEMA)
 
-    files = workbooks.select("path", "batch_date", "content").repartition("path")
+    # Decoding costs far more per byte than Spark assumes when it sizes partitions.
+    cores = workbooks.sparkSession.sparkContext.defaultParallelism
+    files = workbooks.select("path", "batch_date", "content").repartition(cores, "path")
     return files.mapInArrow(decode, _SPARK_SCHEMA)
 
 

@@ -30,8 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _application_scope(spark: SparkSession) -> TemporaryFolder:
-    return TemporaryFolder(spark, shared_folder(spark))
+def _application_scope(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)
 
 
 @contextmanager
@@ -51,7 +51,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage. It lasts as long as its scope, or else the application."""
-    scope = _current_scope.get() or _application_scope(spark)
+    scope = _current_scope.get() or _application_scope(spark, shared_folder(spark))
     return f"{scope.path}/{purpose}-{uuid4().hex}"
 
 
