@@ -72,13 +72,13 @@ def probing_runs(transactions: DataFrame, limit_seconds: int = PROBING_LIMIT_SEC
     A step is a failure whose next attempt is smaller. Steps are few, and a chain of them ends at
     the first attempt that is no step itself, which a running minimum hands back to all of them.
     """
-    rows = materialize(transactions.select("passport_num", *ATTEMPT_COLUMNS))
-    attempts = identified_attempts(near_repeated_failures(rows, limit_seconds))
+    rows = materialize(identified_attempts(transactions))
+    attempts = near_repeated_failures(rows, limit_seconds).distinct()
     is_step = failed() & (F.col("amt") > F.col("next.amt"))
     next_is_step = failed(F.col("next")) & (F.col("next.amt") > F.col("later.amt"))
-    ending = F.struct(
-        "next.trans_date", "next.trans_id", (-F.col("next.amt")).alias("rank"), "next.amt", "next.oper_result"
-    )
+    # With the negated amount in it, this struct sorts as the attempts do.
+    falling = (-F.col("next.amt")).alias("falling")
+    ending = F.struct("next.trans_date", "next.trans_id", falling, "next.amt", "next.oper_result")
     steps = (
         with_adjacent_attempts(attempts, {"next": 1, "later": 2}, where=is_step)
         .withColumn("ending", F.when(~holds(next_is_step), ending))

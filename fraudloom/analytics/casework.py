@@ -30,7 +30,10 @@ def daily_summary(alerts: DataFrame) -> DataFrame:
 
 
 def top_offenders(alerts: DataFrame, count: int = 100) -> DataFrame:
-    """The passports with the most different labels, and then the most alerts."""
+    """The passports with the most different labels, and then the most alerts.
+
+    Each task keeps its own best, and only the final `count` rows are numbered in one place.
+    """
     order = [F.desc("n_labels"), F.desc("n_alerts"), F.asc("passport")]
     return (
         alerts.dropna(subset="passport")
@@ -86,12 +89,10 @@ def backfill_diff(backfill: DataFrame, daily: DataFrame) -> DataFrame:
     """The alerts that only a full backfill raises, or only the daily report did."""
     sides = {"backfill": backfill.drop("report_dt"), "daily": daily}
     in_daily = F.col("side") == "daily"
+    only_side = F.when(F.every(in_daily), "daily").when(F.every(~in_daily), "backfill")
     return (
         stack(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
         .groupBy("event_dt", "passport", "event_type")
-        .agg(
-            F.when(F.every(in_daily), "daily").when(F.every(~in_daily), "backfill").alias("found_in"),
-            F.min("report_dt").alias("first_report_dt"),
-        )
+        .agg(only_side.alias("found_in"), F.min("report_dt").alias("first_report_dt"))
         .dropna(subset="found_in")
     )

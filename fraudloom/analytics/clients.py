@@ -98,7 +98,7 @@ def distance_to_blacklist(records: DataFrame, blacklist: DataFrame) -> DataFrame
     links = _links(records)
     listed = blacklist.select(_token("passport", F.col("passport_num")).alias("token")).distinct()
     nearest = nearest_sources(links, lookup(links, listed, ["token"], "semi"))
-    return nearest.select("node", "distance", "source").toDF("client_id", "distance", "nearest_listed")
+    return nearest.selectExpr("node AS client_id", "distance", "source AS nearest_listed")
 
 
 def _token(kind: str, value: Column) -> Column:

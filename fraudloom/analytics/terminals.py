@@ -25,7 +25,9 @@ def risk_ranking(flagged: DataFrame, per_city: int = 10, min_transactions: int =
         .withColumn("flagged_share", F.col("n_flagged") / F.col("n_transactions"))
         .withColumn("place", F.row_number().over(in_city))
         .where(F.col("place") <= per_city)
-        .select("terminal_city", "place", "terminal", "n_transactions", "n_flagged", "flagged_share")
+        .select(
+            "terminal_city", "place", "terminal", "n_transactions", "n_flagged", "flagged_share"
+        )
     )
 
 

@@ -11,10 +11,13 @@ from fraudloom.functions.clock import (
     time_slot,
 )
 from fraudloom.operators.joins import lookup, stack
+from fraudloom.operators.sequences import near_variation
 from fraudloom.rules.city_hop import is_visit
 from fraudloom.storage.scratch import materialize
 
 _DEPARTURE = ["passport", "slot", "earlier_city"]
+_EARLIER = {"id": "earlier_id", "dt": "earlier_dt", "city": "earlier_city"}
+_LATER = {"id": "later_id", "dt": "later_dt", "city": "later_city"}
 
 
 def hop_pairs(enriched: DataFrame, limit_seconds: int = HOUR) -> DataFrame:
@@ -23,14 +26,16 @@ def hop_pairs(enriched: DataFrame, limit_seconds: int = HOUR) -> DataFrame:
     The join key includes the other city, so visits within one city never meet and the work
     follows the size of the answer.
     """
-    visits = _visits(enriched, limit_seconds)
-    earlier = visits.withColumnsRenamed({n: f"earlier_{n}" for n in ("id", "dt", "city")})
-    in_time = follows_within(F.col("earlier_dt"), F.col("later_dt"), limit_seconds)
-    return lookup(_arrivals(visits, limit_seconds), earlier, _DEPARTURE, "inner", where=in_time).select(
-        "passport",
-        *[f"{side}_{name}" for side in ("earlier", "later") for name in ("id", "dt", "city")],
-        elapsed_seconds("earlier_dt", "later_dt").alias("gap_seconds"),
+    visits = _visits_of_travellers(enriched, limit_seconds)
+    pairs = lookup(
+        _arrivals(visits, limit_seconds),
+        visits.withColumnsRenamed(_EARLIER),
+        _DEPARTURE,
+        "inner",
+        where=follows_within(F.col("earlier_dt"), F.col("later_dt"), limit_seconds),
     )
+    gap = elapsed_seconds("earlier_dt", "later_dt").alias("gap_seconds")
+    return pairs.select("passport", *_EARLIER.values(), *_LATER.values(), gap)
 
 
 def hop_routes(enriched: DataFrame, limit_seconds: int = HOUR) -> DataFrame:
@@ -39,23 +44,22 @@ def hop_routes(enriched: DataFrame, limit_seconds: int = HOUR) -> DataFrame:
     Arrivals are sorted in among the visits to the city that they may have come from. The pairs
     of an arrival are then the difference of two running counts.
     """
-    moments = _visits(enriched, limit_seconds).groupBy("passport", "slot", "city", "dt").count()
+    visits = _visits_of_travellers(enriched, limit_seconds)
+    moments = visits.groupBy("passport", "slot", "city", "dt").count()
     departures = moments.withColumnsRenamed({"city": "earlier_city", "count": "n_departed"})
     arrivals = _arrivals(moments, limit_seconds).withColumnRenamed("later_dt", "dt")
 
     in_order = Window.partitionBy(*_DEPARTURE).orderBy(F.unix_micros("dt"))
+    limit_micros = limit_seconds * MICROS_PER_SECOND
     before = in_order.rangeBetween(Window.unboundedPreceding, -1)
-    too_early = in_order.rangeBetween(Window.unboundedPreceding, -limit_seconds * MICROS_PER_SECOND - 1)
+    too_early = in_order.rangeBetween(Window.unboundedPreceding, -limit_micros - 1)
     departed = F.sum("n_departed")
+    departed_in_time = departed.over(before) - F.zeroifnull(departed.over(too_early))
     last_departure = F.max(F.when(F.isnotnull("n_departed"), F.col("dt"))).over(before)
     return (
         stack([departures, arrivals])
-        .withColumns(
-            {
-                "n_pairs": F.col("count") * (departed.over(before) - F.zeroifnull(departed.over(too_early))),
-                "gap": elapsed_seconds(last_departure, "dt"),
-            }
-        )
+        .withColumn("n_pairs", F.col("count") * departed_in_time)
+        .withColumn("gap", elapsed_seconds(last_departure, "dt"))
         .where(F.col("n_pairs") > 0)
         .groupBy("earlier_city", "later_city")
         .agg(
@@ -67,11 +71,18 @@ def hop_routes(enriched: DataFrame, limit_seconds: int = HOUR) -> DataFrame:
     )
 
 
-def _visits(enriched: DataFrame, limit_seconds: int) -> DataFrame:
-    """The distinct visits, each in a time slot as wide as the limit."""
-    visits = enriched.where(is_visit()).select("passport_num", "trans_id", "trans_date", "terminal_city")
-    visits = materialize(visits.toDF("passport", "id", "dt", "city").distinct())
-    return visits.withColumn("slot", time_slot("dt", limit_seconds))
+def _visits_of_travellers(enriched: DataFrame, limit_seconds: int) -> DataFrame:
+    """The distinct visits that may be in a pair, each in a time slot as wide as the limit."""
+    columns = {
+        "passport_num": "passport",
+        "trans_id": "id",
+        "trans_date": "dt",
+        "terminal_city": "city",
+    }
+    visits = materialize(enriched.where(is_visit()).select(*columns).withColumnsRenamed(columns))
+    slot = time_slot("dt", limit_seconds)
+    travelling = near_variation(visits, ["passport"], slot, F.col("city"))
+    return materialize(travelling.distinct()).withColumn("slot", slot)
 
 
 def _arrivals(visits: DataFrame, limit_seconds: int) -> DataFrame:
@@ -79,11 +90,12 @@ def _arrivals(visits: DataFrame, limit_seconds: int) -> DataFrame:
     stays = visits.groupBy("passport", "slot", F.col("city").alias("earlier_city")).agg(
         F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt")
     )
-    later = visits.withColumnsRenamed({n: f"later_{n}" for n in ("id", "dt", "city")})
-    later = later.withColumn("slot", F.explode(F.array(F.col("slot") - 1, "slot")))
+    own_and_previous = F.explode(F.array(F.col("slot") - 1, "slot"))
+    later = visits.withColumnsRenamed(_LATER).withColumn("slot", own_and_previous)
     reachable = (
         (F.col("earlier_city") != F.col("later_city"))
         & (F.col("first_dt") < F.col("later_dt"))
         & (elapsed_seconds("last_dt", "later_dt") <= limit_seconds)
     )
-    return lookup(later, stays, ["passport", "slot"], "inner", where=reachable).drop("first_dt", "last_dt")
+    arrivals = lookup(later, stays, ["passport", "slot"], "inner", where=reachable)
+    return arrivals.drop("first_dt", "last_dt")

@@ -1,19 +1,19 @@
 """Command line: `fraudloom run`, `watch`, `status` and `export`."""
 
-import argparse
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from fraudloom.plans.exports import export_report
 from fraudloom.plans.warehouse import Warehouse
 from fraudloom.rules.report import STANDARD_RULES
 from fraudloom.rules.sql_rules import read_rules
 from fraudloom.session import create_session
 from fraudloom.sources.landing import open_landing
-from fraudloom.sources.systems import ExportedSnapshots
-from fraudloom.sources.tables import BankTables
+from fraudloom.sources.systems import open_sources
 from fraudloom.streaming.loading import WarehouseStream
 
 _STATUS_ROWS = 70
@@ -21,67 +21,54 @@ _STATUS_ROWS = 70
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    options.action(SparkSession.getActiveSession() or create_session(), options)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fraudloom", description="Card warehouse and fraud report.")
-    commands = parser.add_subparsers(required=True)
-    run, watch, _, export = (
-        _command(commands, name, action)
-        for name, action in {"run": _run, "watch": _watch, "status": _status, "export": _export}.items()
-    )
-    for loading in (run, watch):
-        loading.add_argument("--landing", required=True, help="where the feed files land")
-        loading.add_argument("--sources", required=True, help="folder of the exported snapshots")
-        loading.add_argument("--rules", help="folder of SQL rules to run besides the standard five")
-        loading.add_argument("--lookback", action="store_true", help="catch patterns across midnight")
-    run.add_argument("--through", type=date.fromisoformat, default=date.max, help="last date to load")
-    watch.add_argument("--every", default="1 minute", help="how often to look for new files")
-    export.add_argument("--to", required=True, help="a new folder for the CSV files")
-    return parser
-
-
-def _command(commands, name: str, action) -> argparse.ArgumentParser:
-    command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-    command.add_argument("--warehouse", required=True, help="folder of the stored tables")
-    command.set_defaults(action=action)
-    return command
-
-
-def _for_loading(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    extra_rules = read_rules(spark, options.rules) if options.rules else []
-    return Warehouse(spark, options.warehouse, [*STANDARD_RULES, *extra_rules], options.lookback)
+    options.command(SparkSession.getActiveSession() or create_session(), options)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def run(spark: SparkSession, options: Namespace) -> None:
     """Load all pending files and report the dates that are ready."""
-    sources = ExportedSnapshots(BankTables(spark, options.sources))
-    _for_loading(spark, options).run(open_landing(spark, options.landing), sources, options.through)
+    landing, sources = open_landing(spark, options.landing), open_sources(spark, options.sources)
+    _open_for_loading(spark, options).run(landing, sources, options.through)
 
 
-def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+def watch(spark: SparkSession, options: Namespace) -> None:
     """Keep loading and reporting as files land."""
-    sources = ExportedSnapshots(BankTables(spark, options.sources))
-    job = WarehouseStream(open_landing(spark, options.landing), sources, _for_loading(spark, options))
+    landing, sources = open_landing(spark, options.landing), open_sources(spark, options.sources)
+    job = WarehouseStream(landing, sources, _open_for_loading(spark, options))
     job.start(options.every).awaitTermination()
 
 
-def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+def status(spark: SparkSession, options: Namespace) -> None:
     """Show what the latest batches added, and which dates are held."""
     warehouse = Warehouse(spark, options.warehouse)
     warehouse.row_counts().orderBy(F.desc("batch_date"), "table_name").show(_STATUS_ROWS)
     print("held:", ", ".join(map(str, warehouse.held_dates())) or "none")
 
 
-def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+def export(spark: SparkSession, options: Namespace) -> None:
     """Write the report in time order as CSV files."""
-    report = Warehouse(spark, options.warehouse).report.read().orderBy(F.asc_nulls_last("event_dt"))
-    report.write.csv(
-        options.to,
-        sep=";",
-        header=True,
-        timestampFormat="yyyy-MM-dd HH:mm:ss",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    export_report(Warehouse(spark, options.warehouse).report.read(), options.to)
+
+
+def _open_for_loading(spark: SparkSession, options: Namespace) -> Warehouse:
+    extra_rules = read_rules(spark, options.rules) if options.rules else []
+    return Warehouse(spark, options.warehouse, [*STANDARD_RULES, *extra_rules], options.lookback)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="fraudloom", description="Card warehouse and fraud report.")
+    subparsers = parser.add_subparsers(required=True)
+    option = {}
+    for command in (run, watch, status, export):
+        subparser = subparsers.add_parser(command.__name__, help=command.__doc__)
+        subparser.set_defaults(command=command)
+        option[command] = subparser.add_argument
+        option[command]("--warehouse", required=True, help="folder of the stored tables")
+    for command in (run, watch):
+        option[command]("--landing", required=True, help="where the feed files land")
+        option[command]("--sources", required=True, help="snapshot folder, or JDBC options as JSON")
+        option[command]("--rules", help="folder of SQL rules to run besides the standard five")
+        option[command]("--lookback", action="store_true", help="catch patterns across midnight")
+    option[run]("--through", type=date.fromisoformat, default=date.max, help="last date to load")
+    option[watch]("--every", default="1 minute", help="how often to look for new files")
+    option[export]("--to", required=True, help="a new folder for the CSV files")
+    return parser

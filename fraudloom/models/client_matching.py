@@ -12,7 +12,6 @@ doesn't hide a person. Which agreements to trust is learned:
 """
 
 import unicodedata
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +47,7 @@ _LATIN_SPELLINGS = {
     "ya": "a",
     "[yj]": "i",
 }
+# The accented Latin letters, and each without its accent.
 _ACCENTED = {
     letter: unicodedata.normalize("NFD", letter)[0]
     for letter in map(chr, range(0xE0, 0x180))
@@ -57,11 +57,11 @@ _ACCENTED = {
 
 def folded_name(name: Column) -> Column:
     """A name without case, accents, punctuation or the choice between Cyrillic and Latin."""
-    latin = F.translate(
-        F.lower(name), "".join(_ACCENTED) + _CYRILLIC, "".join(_ACCENTED.values()) + _CYRILLIC_FOLDED
-    )
-    letters = F.regexp_replace(latin, r"\P{L}", "")
-    return reduce(lambda text, rule: F.regexp_replace(text, *rule), _LATIN_SPELLINGS.items(), letters)
+    letters, folded = "".join(_ACCENTED) + _CYRILLIC, "".join(_ACCENTED.values()) + _CYRILLIC_FOLDED
+    text = F.regexp_replace(F.translate(F.lower(name), letters, folded), r"\P{L}", "")
+    for spellings, letter in _LATIN_SPELLINGS.items():
+        text = F.regexp_replace(text, spellings, letter)
+    return text
 
 
 def match_clients(records: DataFrame, min_probability: float = 0.9) -> DataFrame:

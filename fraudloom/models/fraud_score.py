@@ -66,14 +66,14 @@ def features(enriched: DataFrame) -> DataFrame:
     for keys, aggregates in context.items():
         joined = lookup(joined, rows.groupBy(*keys).agg(*aggregates), keys)
     excess = F.col("log_amount") - F.col("usual")
-    return joined.withColumns(
-        {
-            "above_card_habit": excess,
-            "far_above_card_habit": F.greatest(excess - 1, F.lit(0)),
-            "card_activity": F.log("n_card"),
-            "city_familiarity": F.coalesce(F.col("n_city") / F.col("n_card"), F.lit(1)),
-        }
-    ).select(*TRANSACTIONS.key, *[F.zeroifnull(F.col(n).cast("double")).alias(n) for n in _FEATURES])
+    derived = {
+        "above_card_habit": excess,
+        "far_above_card_habit": F.greatest(excess - 1, F.lit(0)),
+        "card_activity": F.log("n_card"),
+        "city_familiarity": F.coalesce(F.col("n_city") / F.col("n_card"), F.lit(1)),
+    }
+    numbers = [f"zeroifnull(double({name})) AS {name}" for name in _FEATURES]
+    return joined.withColumns(derived).selectExpr(*TRANSACTIONS.key, *numbers)
 
 
 def train(labelled: DataFrame) -> PipelineModel:
@@ -103,7 +103,8 @@ def train_and_score(
 
     A transaction with several rows gets the highest of their scores.
     """
-    rows = with_verdict(features(enriched), reviews).withColumn("is_new", F.col("trans_date") >= cutoff)
+    rows = with_verdict(features(enriched), reviews)
+    rows = rows.withColumn("is_new", F.col("trans_date") >= cutoff)
     rows = materialize(rows.where(F.col("is_new") | F.isnotnull("verdict")))
     train(rows.where(~F.col("is_new"))).save(model_path)
     return (

@@ -10,7 +10,9 @@ from fraudloom.schemas import AMOUNT
 from fraudloom.storage.scratch import materialize
 
 
-def amount_outliers(transactions: DataFrame, min_history: int = 20, deviations: int = 10) -> DataFrame:
+def amount_outliers(
+    transactions: DataFrame, min_history: int = 20, deviations: int = 10
+) -> DataFrame:
     """Distinct successes that exceed their card's median by many median absolute deviations.
 
     Medians are used because the outliers themselves would drag a mean and its deviation along.
@@ -28,10 +30,10 @@ def amount_outliers(transactions: DataFrame, min_history: int = 20, deviations:
     excess = F.col("amt") - F.col("median_amt")
     compared = lookup(spending, usual, ["card_num"], "inner")
     compared = materialize(compared.withColumn("deviation", F.abs(excess).cast(AMOUNT)))
-    spread = lower_medians(compared, "card_num", "deviation").select("card_num", F.col("median").alias("mad"))
+    spread = lower_medians(compared, "card_num", "deviation").withColumnRenamed("median", "mad")
     is_outlier = (F.col("mad") > 0) & (excess > deviations * F.col("mad"))
     return (
         lookup(compared, spread, ["card_num"], "inner", where=is_outlier)
         .withColumn("score", excess.cast("double") / F.col("mad").cast("double"))
-        .drop("deviation")
+        .drop("deviation", "n_values")
     )

@@ -9,7 +9,9 @@ from fraudloom.functions.columns import at_night
 LARGE_AMOUNT = 10_000
 
 
-def candidate_rules(cases: DataFrame, min_cases: int = 5, min_fraud_share: float = 0.5) -> DataFrame:
+def candidate_rules(
+    cases: DataFrame, min_cases: int = 5, min_fraud_share: float = 0.5
+) -> DataFrame:
     """Every set of traits that enough cases share, enough of them with a verdict of fraud.
 
     `cases` are enriched transactions with a `verdict`. A case has at most six traits, so cases

@@ -2,7 +2,7 @@
 
 Every aspect of a transaction is a Markov chain of its own. The chance of a step comes from how
 often the person took it, smoothed towards how often they reach that state at all, and that in
-turn towards how often anyone does. A step is left out of the counts that judge it, so a one-off
+turn towards how often anyone does. A step is left out of the counts that assess it, so a one-off
 doesn't vouch for itself. The model is nothing but grouped counts.
 """
 
@@ -39,12 +39,12 @@ def unusual_steps(flagged: DataFrame, min_history: int = 10, top_share: float =
         )
         scored = lookup(scored, known, ["passport_num", aspect])
     bits = {aspect: F.zeroifnull(f"{aspect}_bits") for aspect in ASPECTS}
-    largest = F.greatest(*[F.struct(b.alias("bits"), F.lit(a).alias("aspect")) for a, b in bits.items()])
+    shares = [F.struct(bits[name].alias("bits"), F.lit(name).alias("aspect")) for name in ASPECTS]
     scored = materialize(
         scored.select(
             *EVENT_COLUMNS,
             "previous_city",
-            largest["aspect"].alias("reason"),
+            F.greatest(*shares)["aspect"].alias("reason"),
             F.round(sum(bits.values()), 2).alias("surprise"),
         ).where(F.col("surprise") > 0)
     )
@@ -54,7 +54,7 @@ def unusual_steps(flagged: DataFrame, min_history: int = 10, top_share: float =
 
 
 def _steps(flagged: DataFrame) -> DataFrame:
-    """Each distinct success with, for each aspect, the state that it left and the one it reached."""
+    """Each distinct success with the states that it left and reached in each aspect."""
     events = (
         flagged.where(succeeded())
         .dropna(subset=["passport_num", "trans_date"])
@@ -118,6 +118,5 @@ def _step_surprises(steps: DataFrame) -> DataFrame:
 
     personal = smoothed("n_person_state", "n_person", F.col("n_state") / F.col("n_all"))
     bits = -F.log2(smoothed("n_step", "n_origin", personal))
-    return table.select(
-        "passport_num", "aspect", F.struct("origin", "state").alias("step"), "n_person", bits.alias("bits")
-    )
+    step = F.struct("origin", "state").alias("step")
+    return table.select("passport_num", "aspect", step, "n_person", bits.alias("bits"))

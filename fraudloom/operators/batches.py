@@ -43,6 +43,9 @@ def not_older_than(
     The bound reaches the Parquet scan, which skips the old row groups. What a load reads then
     follows how late its rows are, and not how much is stored.
     """
-    oldest = arrived.select(F.unix_micros(column).alias("micros")).dropna().orderBy("micros").first()
-    bound = F.timestamp_micros(F.lit(oldest and oldest.micros)) - seconds(margin_seconds)
+    times = arrived.select(F.unix_micros(column).alias("micros")).dropna()
+    oldest = times.orderBy("micros").first()
+    if oldest is None:
+        return stored.where(F.isnull(column))
+    bound = F.timestamp_micros(F.lit(oldest.micros)) - seconds(margin_seconds)
     return stored.where(F.isnull(column) | (F.col(column) >= bound))

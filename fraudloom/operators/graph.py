@@ -7,7 +7,6 @@ iteration is written to shared storage, which keeps plans short and survives los
 
 import sys
 from collections import defaultdict
-from itertools import count
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -114,26 +113,27 @@ def _search_in_steps(links: DataFrame) -> list[DataFrame]:
 
 
 def _search_in_memory(component: pa.Table) -> pa.Table:
-    """The same search for one small component. Steps alternate between nodes and tokens."""
-    neighbours, frontier = defaultdict(list), {}
+    """The same search for the links of one small component."""
+    tokens_of, holders_of, frontier = defaultdict(list), defaultdict(list), {}
     for link in component.to_pylist():
-        node, token = ("node", link["node"]), ("token", link["token"])
-        neighbours[node].append(token)
-        neighbours[token].append(node)
+        tokens_of[link["node"]].append(link["token"])
+        holders_of[link["token"]].append(link["node"])
         if link["is_source"]:
-            frontier[node] = link["node"]
-    seen, found = set(frontier), []
-    for step in count(1):
+            frontier[link["node"]] = link["node"]
+
+    seen, found, distance = set(frontier), [], 0
+    while frontier:
+        distance += 1
         reached = {}
-        for vertex, source in frontier.items():
-            for other in neighbours[vertex]:
-                if other not in seen:
-                    reached[other] = min(source, reached.get(other, source))
-        if not reached:
-            break
-        if step % 2 == 0:
-            found += [{"node": v[1], "source": s, "distance": step // 2} for v, s in reached.items()]
+        # Lesser sources go first, so the first to reach a token or a node is the one that counts.
+        for node in sorted(frontier, key=frontier.get):
+            for token in tokens_of[node]:
+                for holder in set(holders_of.pop(token, ())) - seen:
+                    reached.setdefault(holder, frontier[node])
+        found += [{"node": n, "source": s, "distance": distance} for n, s in reached.items()]
         seen.update(reached)
         frontier = reached
-    kind = component["node"].type
-    return pa.Table.from_pylist(found, pa.schema({"node": kind, "source": kind, "distance": pa.int32()}))
+
+    node_type = component["node"].type
+    columns = pa.schema({"node": node_type, "source": node_type, "distance": pa.int32()})
+    return pa.Table.from_pylist(found, columns)

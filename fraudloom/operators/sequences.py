@@ -12,13 +12,35 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudloom.operators.joins import stack
-from fraudloom.storage.scratch import checkpoint
+from fraudloom.operators.joins import lookup, stack
+from fraudloom.storage.scratch import checkpoint, materialize
 
 _COPIES_PER_CHUNK = 100_000
+# The low bits of `monotonically_increasing_id` count the rows of a partition.
 _POSITION_BITS = 33
 
 
+def near_variation(rows: DataFrame, keys: Sequence[str], slot: Column, value: Column) -> DataFrame:
+    """Keep a key's rows only in neighbouring time slots that hold two different non-null values.
+
+    This spares sorting the rows that can't be in a pattern which needs two such values and is no
+    longer than a slot. Slots are kept or dropped whole, and rows that become neighbours across a
+    dropped slot are too far apart for the pattern, so its matches stay exactly the same.
+    """
+    pair = F.col("_pair")
+    varied = (
+        rows.where(value.isNotNull() & slot.isNotNull())
+        .withColumn("_pair", F.explode(F.array(slot, slot + 1)))
+        .groupBy(*keys, pair)
+        .agg((F.min(value) < F.max(value)).alias("_varies"))
+        .where("_varies")
+        .select(*keys, F.explode(F.array(pair - 1, pair)).alias("_slot"))
+    )
+    slotted = rows.withColumn("_slot", slot)
+    kept = lookup(slotted, materialize(varied), varied.columns, "semi", match_nulls=True)
+    return kept.drop("_slot")
+
+
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,7 +6,7 @@ The histories must be sound: a key's versions never overlap and at most one open
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom.functions.clock import just_before, moment
@@ -55,33 +55,37 @@ def _owner_periods(histories: Mapping[Dimension, DataFrame], tick: timedelta) ->
         return histories[dimension].select(start, stop, *dimension.columns)
 
     with_accounts = _overlay(periods(CARDS), periods(ACCOUNTS), "account")
-    return _overlay(with_accounts, periods(CLIENTS).withColumnRenamed("client_id", "client"), "client")
+    clients = periods(CLIENTS).withColumnRenamed("client_id", "client")
+    return _overlay(with_accounts, clients, "client")
 
 
 def _overlay(periods: DataFrame, linked: DataFrame, key: str) -> DataFrame:
-    """A left join in time: cut `periods` by those of the linked key, with nulls where it has none."""
-    start, stop = F.col("start"), F.col("stop")
-    values = F.struct(*[name for name in linked.columns if name not in (key, "start", "stop")])
-    in_order = Window.partitionBy(key).orderBy(start)
-    pieces = [
-        (F.col("gap_from"), start, F.lit(None)),
-        (start, stop, values),
-        (stop, F.col("gap_until"), F.lit(None)),
-    ]
-    structs = [F.struct(a.alias("since"), b.alias("until"), v.alias("linked")) for a, b, v in pieces]
-    all_time = (
-        linked.withColumns(
-            {
-                "gap_from": F.when(F.lag(start).over(in_order).isNull(), moment(_FIRST_MOMENT)),
-                "gap_until": F.coalesce(F.lead(start).over(in_order), moment(_LAST_MOMENT)),
-            }
-        )
-        .select(key, F.inline(F.array(*structs)))
-        .where(F.col("since") < F.col("until"))
+    """A left join in time: cut `periods` by those of the linked key, with nulls in its gaps."""
+    overlaps = (F.col("since") < F.col("stop")) & (F.col("start") < F.col("until"))
+    return (
+        lookup(periods, _covering_all_time(linked, key), [key], where=overlaps)
+        .withColumns({"start": F.greatest("start", "since"), "stop": F.least("stop", "until")})
+        .select(*periods.columns, "values.*")
+    )
+
+
+def _covering_all_time(periods: DataFrame, key: str) -> DataFrame:
+    """Each key's periods with their `values`, and the gaps around them with none."""
+
+    def piece(since: str, until: str, values: Column) -> Column:
+        bounds = F.col(since).alias("since"), F.col(until).alias("until")
+        return F.struct(*bounds, values.alias("values"))
+
+    in_order = Window.partitionBy(key).orderBy("start")
+    is_first = F.lag("start").over(in_order).isNull()
+    pieces = F.array(
+        piece("gap_from", "start", F.lit(None)),
+        piece("start", "stop", F.struct(periods.drop(key, "start", "stop").columns)),
+        piece("stop", "gap_until", F.lit(None)),
     )
-    overlaps = (F.col("since") < stop) & (start < F.col("until"))
     return (
-        lookup(periods, all_time, [key], where=overlaps)
-        .withColumns({"start": F.greatest(start, "since"), "stop": F.least(stop, "until")})
-        .select(*periods.columns, "linked.*")
+        periods.withColumn("gap_from", F.when(is_first, moment(_FIRST_MOMENT)))
+        .withColumn("gap_until", F.coalesce(F.lead("start").over(in_order), moment(_LAST_MOMENT)))
+        .select(key, F.inline(pieces))
+        .where(F.col("since") < F.col("until"))
     )

@@ -1,4 +1,4 @@
-"""Enriched transactions as tables for other teams."""
+"""Enriched transactions and the report, in the forms that other teams take."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,3 +29,15 @@ def export_journal(enriched: DataFrame, path: str) -> DataFrame:
     journal = numbered(rows, order, "seq_no").drop("place")
     journal.write.parquet(path)
     return enriched.sparkSession.read.schema(journal.schema).parquet(path)
+
+
+def export_report(report: DataFrame, path: str) -> None:
+    """Write a report in time order to a new folder of semicolon-separated files."""
+    report.orderBy(F.asc_nulls_last("event_dt")).write.csv(
+        path,
+        sep=";",
+        header=True,
+        timestampFormat="yyyy-MM-dd HH:mm:ss",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )

@@ -42,11 +42,12 @@ class CorrectedFactTable:
 
     def __init__(self, spark: SparkSession, folder: str, fact: Fact):
         self.fact = fact
-        columns = dated(fact.schema)
-        self.table = Table(
-            spark, f"{folder}/corrected/{fact.name}", schema(columns, first_batch=DATE), "batch_date"
+        delivered = dated(fact.schema)
+        columns = schema(delivered, first_batch=DATE)
+        self.table = Table(spark, f"{folder}/corrected/{fact.name}", columns, "batch_date")
+        self.quarantine = Table(
+            spark, f"{folder}/quarantine/{fact.name}_keys", delivered, "batch_date"
         )
-        self.quarantine = Table(spark, f"{folder}/quarantine/{fact.name}_keys", columns, "batch_date")
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -36,7 +36,7 @@ class StoredHistory(ABC):
         self.quarantine = Table(table.spark, path, columns, "batch_date")
 
     def merge(self, snapshots: DataFrame) -> None:
-        """Apply snapshots, oldest first. The last one applied may come again; older ones may not."""
+        """Apply snapshots, oldest first. The last one applied may come again, but no older one."""
         dates, last = batch_dates(snapshots), max(self.table.batches, default=None)
         if dates and last and dates[0] < last:
             raise StaleSnapshot(f"{self.table.path} is at {last} and can't go back to {dates[0]}")

@@ -16,7 +16,7 @@ from fraudloom.storage.table import Table
 
 
 class Report:
-    """Alerts stored by batch date. Judging a batch again replaces its alerts and no others."""
+    """Alerts stored by batch date. Assessing a batch again replaces its alerts and no others."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Sequence[Rule] = STANDARD_RULES):
         self.rules = rules
@@ -38,12 +38,12 @@ class Report:
         return sorted(with_transactions ^ with_blacklist)
 
     def replace(self, evidence: Evidence, dates: Collection[date]) -> None:
-        """Judge evidence that is scoped by batch date. A date without alerts ends up empty."""
+        """Assess evidence that is scoped by batch date. A date without alerts ends up empty."""
         if dates:
             self._store(alerts(evidence, self.rules), dates)
 
     def backfill(self, evidence: Evidence, batch_date: date) -> None:
-        """Judge all of the evidence as one batch and store the alerts under one date."""
+        """Assess all of the evidence as one batch and store the alerts under one date."""
         found = alerts(evidence, self.rules).withColumn("batch_date", F.lit(batch_date))
         self._store(found, [batch_date])
 

@@ -18,7 +18,7 @@ from fraudloom.rules.report import STANDARD_RULES
 from fraudloom.schemas import DIMENSIONS, FACTS, SOURCE_DIMENSIONS, TERMINALS, Dimension, Fact
 from fraudloom.session import configure, run_together
 from fraudloom.sources.landing import Landing, open_landing
-from fraudloom.sources.systems import SourceSystem
+from fraudloom.sources.systems import SourceSystem, open_sources
 from fraudloom.storage.files import Document
 from fraudloom.storage.scratch import materialize, scratch_scope
 from fraudloom.storage.table import Table
@@ -62,8 +62,8 @@ class Warehouse:
     them one by one would have. A file for an earlier date revises what depends on it, so the
     tables depend only on which files have landed and not on when.
 
-    With `lookback`, a batch is judged with the blacklist so far and the hour before its day, and
-    resent rows raise no alerts. Otherwise each batch is judged alone.
+    With `lookback`, a batch is assessed with the blacklist so far and the hour before its day, and
+    resent rows raise no alerts. Otherwise each batch is assessed alone.
     """
 
     def __init__(
@@ -88,7 +88,7 @@ class Warehouse:
         with scratch_scope(self.spark):
             self.stage(landing, sources, through)
             self.load([*DIMENSIONS, *FACTS])
-            self.judge()
+            self.write_report()
 
     def stage(self, landing: Landing, sources: SourceSystem, through: date = date.max) -> None:
         """Load pending files, and copy the source tables for each date that is new."""
@@ -106,7 +106,7 @@ class Warehouse:
         run_together(self.spark, [partial(self._load, table) for table in due])
         self.progress.strike_off([table.name for table in due])
 
-    def judge(self) -> None:
+    def write_report(self) -> None:
         """Report the changed dates that have both fact feeds. The others are held."""
         if due := self.progress.due(_REPORT):
             if dates := due & self.ready_dates():
@@ -132,7 +132,10 @@ class Warehouse:
         return (
             stack(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
             .groupBy("table_name", "batch_date")
-            .agg(F.count("*").alias("n_rows"), F.count_if(F.col("deleted_flg") == 1).alias("n_closed"))
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.count_if(F.col("deleted_flg") == 1).alias("n_closed"),
+            )
         )
 
     def _known_dates(self) -> set[date]:
@@ -178,8 +181,8 @@ def _dates_by_feed(files: DataFrame) -> dict[str, set[date]]:
     return {feed: set(dates) for feed, dates in feeds}
 
 
-def run_warehouse(spark: SparkSession, landing: str, sources: SourceSystem, folder: str) -> Warehouse:
+def run_warehouse(spark: SparkSession, landing: str, sources: str, folder: str) -> Warehouse:
     """Take everything that is pending at a landing location into the warehouse in a folder."""
     warehouse = Warehouse(spark, folder)
-    warehouse.run(open_landing(spark, landing), sources)
+    warehouse.run(open_landing(spark, landing), open_sources(spark, sources))
     return warehouse

@@ -64,7 +64,8 @@ class Bank(BankTables):
 
     def enriched(self) -> DataFrame:
         """All staged transactions with their current owners and terminals."""
-        return enrich(self.transactions().drop("batch_date"), self.owners(), self.current(TERMINALS))
+        transactions = self.transactions().drop("batch_date")
+        return enrich(transactions, self.owners(), self.current(TERMINALS))
 
     def evidence(self) -> Evidence:
         """All staged transactions and blacklist entries as one batch."""

@@ -22,7 +22,7 @@ def full_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def default_open_expiry(spark: SparkSession, folder: str) -> DataFrame:
-    """The passport expiry by which each of those clients is judged."""
+    """The passport expiry by which each of those clients is assessed."""
     return client_profile(spark, folder).select("client_id", "passport_num", "passport_valid_to")
 
 
@@ -53,7 +53,7 @@ def card_ownership_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
-    """Broken links, which leave transactions without an owner or a city and hide them from rules."""
+    """Broken links. They leave transactions without an owner or a city, unseen by the rules."""
     bank = Bank(spark, folder)
     return broken_links(bank.transactions(), {d: bank.current(d) for d in DIMENSIONS})
 

@@ -65,14 +65,16 @@ FROM (SELECT DISTINCT card_num FROM ({HISTORY[CARDS]})),
       UNION SELECT batch_date FROM client_snapshots)
 """
 
+_BY_CARD = "PARTITION BY card_num ORDER BY clock"
+
 CARD_OWNERSHIP_TIMELINE = f"""
 WITH changes AS (
     SELECT * FROM ({owned_at(_CARDS_AT_EVERY_CLOCK, "clock")})
     QUALIFY (card_known, account, client, passport_num) IS DISTINCT FROM
-        lag((card_known, account, client, passport_num)) OVER (PARTITION BY card_num ORDER BY clock))
+        lag((card_known, account, client, passport_num)) OVER ({_BY_CARD}))
 SELECT card_num, clock AS effective_from,
-       strftime(coalesce(lead(clock) OVER (PARTITION BY card_num ORDER BY clock) - INTERVAL 1 SECOND,
-                         {OPEN_END}), {TIME_FORMAT}) AS effective_to,
+       strftime(coalesce(lead(clock) OVER ({_BY_CARD}) - INTERVAL 1 SECOND, {OPEN_END}),
+                {TIME_FORMAT}) AS effective_to,
        account, client, passport_num
 FROM changes QUALIFY card_known
 """

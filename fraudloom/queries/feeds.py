@@ -70,7 +70,8 @@ def scan_source_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     def copy(dimension: Dimension) -> DataFrame:
         table = source_copy(spark, staging, dimension)
         table.replace(latest_batch(sources.exports(dimension)))
-        return table.read().select(F.lit(dimension.name).alias("source"), "batch_date", *dimension.columns)
+        source = F.lit(dimension.name).alias("source")
+        return table.read().select(source, "batch_date", *dimension.columns)
 
     return stack(run_together(spark, [partial(copy, d) for d in SOURCE_DIMENSIONS]))
 
@@ -78,13 +79,14 @@ def scan_source_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def batch_date_from_name(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed file with the date in its name, if any, to see why a file was passed over."""
     files = Bank(spark, folder).landing().files()
-    return files.select("path", date_in_name(F.substring_index("path", "/", -1)).alias("batch_date"))
+    return files.select("path", date_in_name(catalog.file_name()).alias("batch_date"))
 
 
 def parse_decimal_comma(spark: SparkSession, folder: str) -> DataFrame:
     """The amount field of every transaction line beside the amount that it is read as."""
     fields = split_transactions(Bank(spark, folder).landing().transaction_lines())
-    return fields.select("path", F.col("amt").alias("text"), parse_amount(F.col("amt")).alias("amt"))
+    text = F.col("amt")
+    return fields.select("path", text.alias("text"), parse_amount(text).alias("amt"))
 
 
 def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,7 +119,9 @@ SNAPSHOT_KEY_AUDIT = " UNION ALL ".join(
     for dimension in DIMENSIONS
 )
 
-MISSED_NULL_CHANGES = f"WITH h AS ({HISTORY[CLIENTS]}), s AS ({CURRENT[CLIENTS]})" + " UNION ALL ".join(
+MISSED_NULL_CHANGES = f"""
+WITH h AS ({HISTORY[CLIENTS]}), s AS ({CURRENT[CLIENTS]})
+""" + " UNION ALL ".join(
     f"""
     SELECT client_id, '{name}' AS column_name, {_text("h", name)} AS history_value,
            {_text("s", name)} AS source_value, effective_from
@@ -174,7 +176,8 @@ starts AS (
 SELECT chain AS effective_from, strftime(max(effective_to), {TIME_FORMAT}) AS effective_to,
        min(deleted_flg) AS deleted_flg, {_CLIENT}, count(*) AS n_merged
 FROM (SELECT *, (SELECT max(chain) FROM starts s
-                 WHERE s.content IS NOT DISTINCT FROM r.content AND chain <= effective_from) AS chain
+                 WHERE s.content IS NOT DISTINCT FROM r.content
+                   AND chain <= effective_from) AS chain
       FROM ranges r)
 GROUP BY chain, {_CLIENT}
 """

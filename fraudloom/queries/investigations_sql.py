@@ -39,7 +39,8 @@ WITH gaps AS (
     FROM ({DISTINCT_ALERTS}) WHERE passport IS NOT NULL AND event_dt IS NOT NULL)
 SELECT passport, min(event_dt) AS opened_at, max(event_dt) AS closed_at, count(*) AS n_alerts,
        string_agg(DISTINCT event_type, '|' ORDER BY event_type) AS event_types
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY passport ORDER BY event_dt) AS n FROM gaps)
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY passport ORDER BY event_dt) AS n
+      FROM gaps)
 GROUP BY passport, n
 """
 
@@ -63,7 +64,7 @@ FROM ({FLAGS}) WHERE flagged GROUP BY ALL
 """
 
 RULE_PRECISION = f"""
-WITH judged AS (
+WITH assessed AS (
     SELECT *, (trans_id, trans_date) AS id
     FROM ({FLAGS}) LEFT JOIN ({VERDICTS}) USING (trans_id, trans_date)
     WHERE trans_id IS NOT NULL AND trans_date IS NOT NULL)
@@ -74,7 +75,7 @@ WITH judged AS (
            count(DISTINCT id) FILTER ({flag} AND verdict = 1) AS n_fraud,
            n_fraud / nullif(n_reviewed, 0) AS precision,
            n_fraud / nullif(count(DISTINCT id) FILTER (verdict = 1), 0) AS recall
-    FROM judged
+    FROM assessed
     """
     for rule, flag in ({name: name for name in LABELS} | {"any": "flagged"}).items()
 )
@@ -110,7 +111,8 @@ WHERE verdict = 1 GROUP BY card_num
 COMMON_PURCHASE_POINTS = f"""
 SELECT terminal,
        count(DISTINCT card_num)
-           FILTER (trans_date < fraud_at AND trans_date >= fraud_at - INTERVAL 72 HOUR) AS n_victims,
+           FILTER (trans_date < fraud_at AND trans_date >= fraud_at - INTERVAL 72 HOUR)
+           AS n_victims,
        count(DISTINCT card_num) AS n_cards, n_victims / n_cards AS victim_share
 FROM ({TRANSACTIONS}) LEFT JOIN ({_DEFRAUDED_CARDS}) USING (card_num)
 WHERE terminal IS NOT NULL GROUP BY terminal HAVING n_victims >= 3
@@ -171,7 +173,8 @@ changes AS (
       AND (phone_changed OR passport_changed))
 SELECT c.*, count(oper_result) AS n_transactions, coalesce(sum(amt), 0)::DECIMAL(25, 2) AS total_amt
 FROM changes c LEFT JOIN (SELECT * FROM ({OWNED_FACTS}) WHERE oper_result = 'SUCCESS')
-    ON client = client_id AND trans_date >= changed_at AND trans_date < changed_at + INTERVAL 48 HOUR
+    ON client = client_id
+   AND trans_date >= changed_at AND trans_date < changed_at + INTERVAL 48 HOUR
 GROUP BY ALL
 """
 

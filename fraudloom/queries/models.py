@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudloom.analytics.verdicts import with_verdict
-from fraudloom.models import client_matching, fraud_score, outliers, rule_mining, segments, sequences
+from fraudloom.models import (
+    client_matching,
+    fraud_score,
+    outliers,
+    rule_mining,
+    segments,
+    sequences,
+)
 from fraudloom.operators.batches import latest_date
 from fraudloom.operators.enrich import enrich
 from fraudloom.operators.joins import stack
@@ -27,7 +34,8 @@ def fraud_score_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_behaviour_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Sort the cards into five peer groups by their amounts, cash use and night use."""
-    return segments.segment_cards(Bank(spark, folder).transactions(), scratch_path(spark, "segments"))
+    model_path = scratch_path(spark, "segments")
+    return segments.segment_cards(Bank(spark, folder).transactions(), model_path)
 
 
 def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,14 +46,15 @@ def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def candidate_rule_mining(spark: SparkSession, folder: str) -> DataFrame:
     """Combinations of traits that analysts mostly found to be fraud."""
     bank = Bank(spark, folder)
-    judged = with_verdict(bank.transactions().drop("batch_date"), bank.reviews(), "inner").distinct()
-    return rule_mining.candidate_rules(enrich(judged, bank.owners(), bank.current(TERMINALS)))
+    decided = with_verdict(bank.transactions().drop("batch_date"), bank.reviews(), "inner")
+    cases = enrich(decided.distinct(), bank.owners(), bank.current(TERMINALS))
+    return rule_mining.candidate_rules(cases)
 
 
 def unusual_sequence_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Successes that break their owner's habits of place, time or amount, yet fire no rule."""
-    flagged = flag_transactions(Bank(spark, folder).evidence(), [*sequences.EVENT_COLUMNS, "oper_result"])
-    return sequences.unusual_steps(flagged)
+    columns = [*sequences.EVENT_COLUMNS, "oper_result"]
+    return sequences.unusual_steps(flag_transactions(Bank(spark, folder).evidence(), columns))
 
 
 def fuzzy_client_matching(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,13 +24,15 @@ from fraudloom.storage.scratch import scratch_path
 
 
 def fraud_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge all staged transactions as one batch by the five rules, and store the alerts."""
+    """Assess all staged transactions as one batch by the five rules, and store the alerts."""
     bank = Bank(spark, folder)
     bank.require([*FACTS, *DIMENSIONS])
     return _backfilled(bank, bank.evidence(), STANDARD_RULES).orderBy(F.asc_nulls_last("event_dt"))
 
 
-def custom_rule_report(spark: SparkSession, folder: str, rule_folder: str | None = None) -> DataFrame:
+def custom_rule_report(
+    spark: SparkSession, folder: str, rule_folder: str | None = None
+) -> DataFrame:
     """Build the report from a folder of SQL rule files, by default from the starter rules."""
     bank = Bank(spark, folder)
     rules = starter_rules() if rule_folder is None else read_rules(spark, rule_folder)
@@ -48,7 +50,7 @@ def distinct_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_fraud_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Report each staged day that has both feeds, judged alone by what was known that day."""
+    """Report each staged day that has both feeds, assessed alone by what was known that day."""
     bank = Bank(spark, folder)
     report = Report(spark, scratch_path(spark, "report"))
     report.append_ready(bank.transactions(), bank.blacklist(), bank.histories())
@@ -80,9 +82,8 @@ def report_backfill_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole job from the landed files into an empty warehouse, and return its report."""
-    bank, target = Bank(spark, folder), scratch_path(spark, "warehouse")
-    warehouse = run_warehouse(spark, bank.landing().location, ExportedSnapshots(bank), target)
-    return warehouse.report.read()
+    landing = Bank(spark, folder).landing().location
+    return run_warehouse(spark, landing, folder, scratch_path(spark, "warehouse")).report.read()
 
 
 def warehouse_run_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,8 +100,8 @@ def warehouse_run_restart(spark: SparkSession, folder: str) -> DataFrame:
             interrupted.run(landing, sources, through=dates[0])
         interrupted.stage(landing, sources, through=dates[-1])
         interrupted.load(DIMENSIONS)
-    run_warehouse(spark, landing.location, sources, target)
-    return run_warehouse(spark, landing.location, sources, target).row_counts()
+    run_warehouse(spark, landing.location, folder, target)
+    return run_warehouse(spark, landing.location, folder, target).row_counts()
 
 
 def _backfilled(bank: Bank, evidence: Evidence, rules: Sequence[Rule]) -> DataFrame:

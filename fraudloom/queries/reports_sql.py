@@ -17,7 +17,7 @@ def _alerts_by_batch(transactions: str, blacklist: str) -> str:
 
 
 def daily_report(transactions: str) -> str:
-    """The report of some transactions when each batch with a blacklist is judged alone."""
+    """The report of some transactions when each batch with a blacklist is assessed alone."""
     return _alerts_by_batch(
         f"""SELECT *, batch_date AS batch FROM ({transactions})
             WHERE batch_date IN (SELECT batch_date FROM passport_blacklist)""",

@@ -101,4 +101,5 @@ def probing_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _hits(evidence: Evidence, rule: FlagRule) -> DataFrame:
-    return flag_transactions(evidence, TRACE_COLUMNS, [rule]).where("flagged").select(*TRACE_COLUMNS)
+    flagged = flag_transactions(evidence, TRACE_COLUMNS, [rule])
+    return flagged.where("flagged").select(*TRACE_COLUMNS)

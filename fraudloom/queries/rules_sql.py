@@ -41,7 +41,8 @@ def with_flags(
         QUALIFY {is_probe(probing_seconds)})
     SELECT *, {" OR ".join(LABELS)} AS flagged FROM (
         SELECT *,
-            (oper_result = 'SUCCESS' AND trans_date > passport_valid_to) IS TRUE AS expired_passport,
+            (oper_result = 'SUCCESS' AND trans_date > passport_valid_to) IS TRUE
+                AS expired_passport,
             (oper_result = 'SUCCESS') IS TRUE AND EXISTS (
                 SELECT 1 FROM blocked b
                 WHERE b.batch = e.batch AND b.trans_id = e.trans_id AND b.trans_date = e.trans_date

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 
 @dataclass(frozen=True)
 class Evidence:
-    """Enriched transactions and the blacklist that they are judged by.
+    """Enriched transactions and the blacklist that they are assessed by.
 
     Rows that differ in a `scope` column never affect each other. With `batch_date` there, many
-    batches are judged in one pass and each as if it were alone. If `reportable` names a boolean
+    batches are assessed in one pass and each as if it were alone. If `reportable` names a boolean
     column, only rows in which it is true raise alerts, and the others just give context.
     """
 

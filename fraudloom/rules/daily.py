@@ -1,4 +1,4 @@
-"""Evidence for judging each batch by what the warehouse knew on its day."""
+"""Evidence for assessing each batch by what the warehouse knew on its day."""
 
 from collections.abc import Collection, Mapping
 from datetime import date
@@ -47,7 +47,8 @@ def batches_with_lookback(
     recent = transactions.where(time >= first_midnight - lookback)
     context = _in_later_batches(recent, dates, until=F.to_date(time + lookback))
     seen = stack([of_batches(transactions, dates).withColumn("is_new", F.lit(True)), context])
-    listed = of_batches(blacklist, dates).union(_in_later_batches(blacklist, dates, F.lit(date.max)))
+    carried_on = _in_later_batches(blacklist, dates, until=F.lit(date.max))
+    listed = stack([of_batches(blacklist, dates), carried_on])
     return Evidence(enrich_by_batch(seen, histories, dates), listed, PER_BATCH, "is_new")
 
 

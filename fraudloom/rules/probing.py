@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from fraudloom.functions.clock import MINUTE, follows_within, time_slot
 from fraudloom.functions.columns import all_of, failed, succeeded
 from fraudloom.operators.joins import lookup
-from fraudloom.operators.sequences import with_neighbours
+from fraudloom.operators.sequences import near_variation, with_neighbours
 from fraudloom.rules.base import Evidence, PatternRule
 from fraudloom.rules.labels import AMOUNT_PROBING
-from fraudloom.storage.scratch import materialize
 
 PROBING_LIMIT_SECONDS = 20 * MINUTE
 ATTEMPT_COLUMNS = ("trans_id", "trans_date", "amt", "oper_result")
@@ -24,38 +23,22 @@ _UNDATED_BLOCK_DIGITS = 6
 def near_repeated_failures(
     transactions: DataFrame, limit_seconds: int, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Narrow transactions to those that a probing sequence could involve, before any sorting.
-
-    Such a sequence lies within two neighbouring time slots as wide as the limit, which hold
-    failures of different amounts. Slots are kept or dropped whole, and rows that become
-    neighbours across a dropped slot are too far apart to match, so no answer changes.
-    """
-    keys = ["passport_num", *scope]
-    slot, pair = time_slot("trans_date", limit_seconds), F.col("pair")
-    suspicious = (
-        transactions.where(failed() & F.isnotnull("trans_date"))
-        .withColumn("pair", F.explode(F.array(slot, slot + 1)))
-        .groupBy(*keys, pair)
-        .agg((F.min("amt") < F.max("amt")).alias("amounts_differ"))
-        .where("amounts_differ")
-        .select(*keys, F.explode(F.array(pair - 1, pair)).alias("slot"))
-    )
-    slotted = transactions.withColumn("slot", slot)
-    kept = lookup(slotted, materialize(suspicious), [*keys, "slot"], "semi", match_nulls=True)
-    return kept.drop("slot")
+    """The transactions that a probing sequence could involve, which takes two unequal failures."""
+    slot = time_slot("trans_date", limit_seconds)
+    failed_amount = F.when(failed(), F.col("amt"))
+    return near_variation(transactions, ["passport_num", *scope], slot, failed_amount)
 
 
 def distinct_attempts(transactions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each passport's different attempts, with the number of `copies` of each."""
-    return transactions.groupBy("passport_num", *scope, *ATTEMPT_COLUMNS).agg(
-        F.count("*").alias("copies")
-    )
+    alike = transactions.groupBy("passport_num", *scope, *ATTEMPT_COLUMNS)
+    return alike.agg(F.count("*").alias("copies"))
 
 
 def identified_attempts(transactions: DataFrame) -> DataFrame:
-    """The distinct attempts that have a passport, an id and a time."""
+    """The attempts that have a passport, an id and a time."""
     known = transactions.dropna(subset=["passport_num", "trans_id", "trans_date"])
-    return known.select("passport_num", *ATTEMPT_COLUMNS).distinct()
+    return known.select("passport_num", *ATTEMPT_COLUMNS)
 
 
 def with_adjacent_attempts(
@@ -76,8 +59,8 @@ def with_adjacent_attempts(
         F.desc_nulls_last("amt"),
         F.asc_nulls_last("oper_result"),
     ]
-    undated_block = F.when(F.isnull("trans_date"), F.substring("trans_id", 1, _UNDATED_BLOCK_DIGITS))
-    block = F.struct(time_slot("trans_date", MINUTE), undated_block)
+    id_range = F.substring("trans_id", 1, _UNDATED_BLOCK_DIGITS)
+    block = F.struct(time_slot("trans_date", MINUTE), F.when(F.isnull("trans_date"), id_range))
     values = [name for name in attempts.columns if name not in keys]
     return with_neighbours(attempts, keys, order, block, values, offsets, where)
 
@@ -93,19 +76,25 @@ def conditions(
     }
 
 
-def probing_matches(attempts: DataFrame, limit_seconds: int, scope: Sequence[str] = ()) -> DataFrame:
-    """The distinct attempts that end a probing sequence, and when it `started_at`."""
+def probing_matches(
+    attempts: DataFrame, limit_seconds: int, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The `distinct_attempts` that end a probing sequence, and when it `started_at`."""
     first, second, third = F.col("first"), F.col("second"), F.struct(*ATTEMPT_COLUMNS)
+    matches = all_of(conditions(first, second, third, limit_seconds).values())
     # A repeated second attempt follows a copy of itself, whose amount is no greater.
-    matches = all_of(conditions(first, second, third, limit_seconds).values()) & (second.copies == 1)
-    return with_adjacent_attempts(attempts, {"first": -2, "second": -1}, scope, matches).select(
-        "passport_num", *scope, "trans_id", "trans_date", "amt", first.trans_date.alias("started_at")
-    )
+    matches &= second["copies"] == 1
+    endings = with_adjacent_attempts(attempts, {"first": -2, "second": -1}, scope, matches)
+    started_at = first["trans_date"].alias("started_at")
+    return endings.select("passport_num", *scope, "trans_id", "trans_date", "amt", started_at)
 
 
 @dataclass(frozen=True)
 class AmountProbing(PatternRule):
-    """The success that ends a probing sequence, and every other row with its transaction id."""
+    """A success straight after two failures, with falling amounts and all within the limit.
+
+    Every other row with the transaction id of that success fires too.
+    """
 
     name = "amount_probing"
     label = AMOUNT_PROBING
@@ -115,9 +104,12 @@ class AmountProbing(PatternRule):
     def search(self, evidence: Evidence) -> DataFrame:
         """The ids that end a sequence, each with the time that its quickest sequence took."""
         scope, limit = evidence.scope, self.limit_seconds
-        attempts = distinct_attempts(near_repeated_failures(evidence.transactions, limit, scope), scope)
-        quickest = F.min(F.col("trans_date") - F.col("started_at")).alias("probing_took")
-        return probing_matches(attempts, limit, scope).groupBy("trans_id", *scope).agg(quickest)
+        candidates = near_repeated_failures(evidence.transactions, limit, scope)
+        return (
+            probing_matches(distinct_attempts(candidates, scope), limit, scope)
+            .groupBy("trans_id", *scope)
+            .agg(F.min(F.col("trans_date") - F.col("started_at")).alias("probing_took"))
+        )
 
     def flag(self, rows: DataFrame, findings: DataFrame) -> DataFrame:
         """Also adds `probing_took` to the rows that fire."""

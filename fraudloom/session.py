@@ -42,10 +42,17 @@ _STARTUP_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings to a session that was created elsewhere."""
-    present = spark.conf.getAll
-    for name, value in (DEFAULT_SETTINGS | present | REQUIRED_SETTINGS).items():
+    defaults, present = dict(DEFAULT_SETTINGS), spark.conf.getAll
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in (defaults | present | REQUIRED_SETTINGS).items():
         if present.get(name) != value:
             spark.conf.set(name, value)
     return spark

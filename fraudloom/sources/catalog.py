@@ -1,6 +1,6 @@
 """Sorting landed files into feeds and dates by their names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.functions.parsing import date_in_name
@@ -12,12 +12,16 @@ FEED_EXTENSIONS = {TRANSACTIONS: "txt", TERMINALS: "xlsx", BLACKLIST: "xlsx"}
 CATALOG_COLUMNS = ("path", "folder", "feed", "batch_date", "n_bytes")
 
 
+def file_name() -> Column:
+    return F.substring_index("path", "/", -1)
+
+
 def feed_files(files: DataFrame) -> DataFrame:
     """Keep the files whose `path` names a feed and a real date; add folder, feed and batch date.
 
     Backups, half-sent files and anything else in a landing folder are ignored.
     """
-    name = F.substring_index("path", "/", -1)
+    name = file_name()
     feeds = [
         F.when(name.rlike(rf"\A{feed.name}_[0-9]{{8}}\.{extension}\z"), feed.name)
         for feed, extension in FEED_EXTENSIONS.items()

@@ -14,6 +14,7 @@ from fraudloom.session import configure
 from fraudloom.sources.catalog import CATALOG_COLUMNS, FEED_EXTENSIONS, feed_files, of_feed
 from fraudloom.storage.files import Location
 
+_LINES_PER_CHUNK = 4096
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -84,7 +85,7 @@ class PackedLanding(Landing):
             .select("path", "batch_date", F.posexplode(lines).alias("position", "line"))
             .where((F.col("position") > 0) & (F.col("line") != ""))
             # One file may hold most of the lines. Spread them before they are parsed.
-            .repartition("path", F.shiftright("position", 12))
+            .repartition("path", F.floor(F.col("position") / _LINES_PER_CHUNK))
             .drop("position")
         )
 
@@ -93,7 +94,7 @@ class PackedLanding(Landing):
 
 
 class FolderLanding(Landing):
-    """Files anywhere below a folder. Paths are relative to it, and text files are read in splits."""
+    """Files anywhere below a folder, by their paths from there. Text files are read in splits."""
 
     def watch(self) -> DataFrame:
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)

@@ -1,5 +1,6 @@
 """The bank's own card, account and client tables, of which every batch takes a full copy."""
 
+import json
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -12,6 +13,7 @@ from fraudloom.functions.clock import date_array
 from fraudloom.operators.batches import of_batches
 from fraudloom.schemas import Dimension, dated
 from fraudloom.sources.tables import BankTables, without_padding
+from fraudloom.storage.files import Location
 
 # The source types that convert to each warehouse type without loss.
 _CONVERTIBLE = {
@@ -80,3 +82,10 @@ class Database:
         }
         table = self.spark.read.format("jdbc").options(**options).load()
         return conform(table.withColumn("batch_date", F.explode(date_array(dates))), dimension)
+
+
+def open_sources(spark: SparkSession, location: str) -> SourceSystem:
+    """Open a folder of exports, or a database whose `.json` file holds the two kinds of options."""
+    if location.endswith(".json"):
+        return Database(spark, **json.loads(Location(spark, location).read_text()))
+    return ExportedSnapshots(BankTables(spark, location))

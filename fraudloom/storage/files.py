@@ -81,11 +81,11 @@ class Document:
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing thousands."""
-        missing = 1
+        present, missing = 0, 1
         while self._file(missing).exists():
-            missing *= 2
-        candidates = range(missing // 2 + 1, missing)
-        return missing // 2 + bisect_left(candidates, True, key=lambda n: not self._file(n).exists())
+            present, missing = missing, 2 * missing
+        between = range(present + 1, missing)
+        return present + bisect_left(between, True, key=lambda n: not self._file(n).exists())
 
     def _file(self, version: int) -> Location:
         return Location(self._spark, f"{self._folder}/{version:010d}.json")

@@ -106,7 +106,8 @@ class Table:
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
-            return self.spark.range(0).selectExpr(*[_typed("NULL", f) for f in self.schema]).limit(0)
+            nulls = [_typed("NULL", field) for field in self.schema]
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{p.folder}" for p in parts]).select(self.schema.names)
 

@@ -13,14 +13,9 @@ from fraudloom.storage.scratch import cached
 from fraudloom.streaming.job import StreamJob
 from fraudloom.streaming.state import KeyedLog
 
-SESSION = schema(
-    card_num=TEXT,
-    started_at=TIME,
-    ended_at=TIME,
-    n_transactions=LONG,
-    n_failed=LONG,
-    success_amt=TOTAL,
-)
+_WINDOW = schema(terminal=TEXT, window_start=TIME, window_end=TIME)
+_SESSION = schema(card_num=TEXT, started_at=TIME, ended_at=TIME)
+_COUNTS = schema(n_transactions=LONG, n_failed=LONG)
 
 
 class DeclineStream(StreamJob):
@@ -57,7 +52,8 @@ class DeclineStream(StreamJob):
             .drop("window")
         )
         super().__init__(bursts, folder)
-        self.bursts = KeyedLog(self.spark, f"{folder}/bursts", bursts.schema, ["terminal", "window_start"])
+        totals = schema(_COUNTS, failed_amt=TOTAL)
+        self.bursts = KeyedLog(self.spark, f"{folder}/bursts", _WINDOW, totals)
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         self.bursts.upsert(batch, epoch)
@@ -76,8 +72,8 @@ class SessionStream(StreamJob):
     def __init__(self, transactions: DataFrame, folder: str, gap_seconds: int = 20 * MINUTE):
         super().__init__(transactions.dropna(subset=["card_num", "trans_date"]), folder)
         self.gap_seconds = gap_seconds
-        key = ["card_num", "started_at", "ended_at"]
-        self.sessions = KeyedLog(self.spark, f"{folder}/sessions", SESSION, key)
+        totals = schema(_COUNTS, success_amt=TOTAL)
+        self.sessions = KeyedLog(self.spark, f"{folder}/sessions", _SESSION, totals)
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         arrived = batch.select(
@@ -88,17 +84,26 @@ class SessionStream(StreamJob):
             holds(failed()).cast("int").alias("n_failed"),
             F.when(succeeded(), F.col("amt")).alias("success_amt"),
         )
-        gap = seconds(self.gap_seconds)
-        reach = batch.groupBy("card_num").agg(
-            (F.min("trans_date") - gap).alias("since"), (F.max("trans_date") + gap).alias("until")
-        )
-        in_reach = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
-        stored = not_older_than(self.sessions.before(epoch), "ended_at", arrived, self.gap_seconds)
-        totals = {"n_transactions": F.sum, "n_failed": F.sum, "success_amt": total}
-        with cached(lookup(stored, reach, ["card_num"], "semi", where=in_reach)) as reopened:
-            spans = arrived.unionByName(reopened)
-            merged = merge_spans(spans, ["card_num"], "started_at", "ended_at", self.gap_seconds, totals)
+        with cached(self._within_reach(arrived, epoch)) as reopened:
+            merged = merge_spans(
+                arrived.unionByName(reopened),
+                keys=["card_num"],
+                start="started_at",
+                end="ended_at",
+                gap_seconds=self.gap_seconds,
+                totals={"n_transactions": F.sum, "n_failed": F.sum, "success_amt": total},
+            )
             self.sessions.upsert(merged, epoch, withdrawn=reopened)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
+
+    def _within_reach(self, arrived: DataFrame, epoch: int) -> DataFrame:
+        """The stored sessions within a gap of the period that their card's new rows span."""
+        gap = seconds(self.gap_seconds)
+        reach = arrived.groupBy("card_num").agg(
+            (F.min("started_at") - gap).alias("since"), (F.max("ended_at") + gap).alias("until")
+        )
+        in_reach = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
+        stored = not_older_than(self.sessions.before(epoch), "ended_at", arrived, self.gap_seconds)
+        return lookup(stored, reach, ["card_num"], "semi", where=in_reach)

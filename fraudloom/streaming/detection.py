@@ -1,7 +1,7 @@
 """The fraud rules on a live stream.
 
-Owners and terminals are static. A micro-batch is judged together with only those stored rows
-that its own rows can interact with, so the result doesn't depend on how the stream is cut.
+Owners and terminals are static. A micro-batch is evaluated together with only those stored rows
+that its own rows can interact with, and the result doesn't depend on how the stream is cut.
 """
 
 from pyspark.sql import DataFrame
@@ -26,30 +26,18 @@ from fraudloom.rules.probing import (
     near_repeated_failures,
     probing_matches,
 )
-from fraudloom.rules.report import alerts, raw_alerts
+from fraudloom.rules.report import raw_alerts
 from fraudloom.schemas import ALERT, AMOUNT, TEXT, TIME, schema
 from fraudloom.storage.scratch import materialize
 from fraudloom.streaming.job import StreamJob
 from fraudloom.streaming.state import KeyedLog, RowLog
 
-VISIT = schema(passport_num=TEXT, trans_date=TIME, terminal_city=TEXT, oper_result=TEXT, fio=TEXT, phone=TEXT)
-ATTEMPT = schema(passport_num=TEXT, trans_id=TEXT, trans_date=TIME, amt=AMOUNT, oper_result=TEXT)
-PROBE = schema(passport_num=TEXT, trans_id=TEXT, trans_date=TIME, amt=AMOUNT)
-SUCCESS = schema(trans_id=TEXT, trans_date=TIME, card_num=TEXT, passport_num=TEXT)
-BLOCKED = schema(passport_num=TEXT, blocked_since=TIME)
-
-
-def _near(rows: DataFrame, arrived: DataFrame, width: int, first: int, last: int) -> DataFrame:
-    """The rows that lie from `first` to `last` time slots after an arrived row of their passport."""
-    slot = time_slot("trans_date", width)
-    slots = arrived.select("passport_num", F.explode(F.sequence(slot + first, slot + last)).alias("slot"))
-    return lookup(rows.withColumn("slot", slot), slots.distinct(), slots.columns, "semi").drop("slot")
-
-
-def _with_context(arrived: DataFrame, stored: DataFrame, width: int) -> DataFrame:
-    """The arrived rows, and their passports' stored rows in the same and the adjoining slots."""
-    recent = not_older_than(stored, "trans_date", arrived, 2 * width)
-    return arrived.unionByName(_near(recent, arrived, width, -1, 1))
+_EVENT = schema(passport_num=TEXT, trans_id=TEXT, trans_date=TIME)
+_VISIT = schema(_EVENT, terminal_city=TEXT, oper_result=TEXT, fio=TEXT, phone=TEXT)
+_ATTEMPT = schema(_EVENT, amt=AMOUNT, oper_result=TEXT)
+_PROBE = schema(_EVENT, amt=AMOUNT)
+_SUCCESS = schema(trans_id=TEXT, trans_date=TIME, card_num=TEXT, passport_num=TEXT)
+_BLOCK = schema(blocked_since=TIME)
 
 
 class ExpiryStream(StreamJob):
@@ -83,14 +71,15 @@ class CityHopStream(StreamJob):
         self.owners = owners
         self.terminals = terminals
         self.rule = CityHop(limit_seconds)
-        self.visits = RowLog(self.spark, f"{folder}/visits", VISIT)
+        self.visits = RowLog(self.spark, f"{folder}/visits", _VISIT)
         self.alerts = RowLog(self.spark, f"{folder}/alerts", ALERT)
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
-        arrived = self.visits.add(enrich(batch, self.owners, self.terminals).where(is_visit()), epoch)
+        enriched = enrich(batch, self.owners, self.terminals)
+        arrived = self.visits.add(enriched.where(is_visit()), epoch)
         visits = _with_context(arrived, self.visits.before(epoch), self.rule.limit_seconds)
         # More visits can only add alerts, so none is ever withdrawn.
-        self.alerts.add_unseen(alerts(Evidence(visits), [self.rule]), epoch)
+        self.alerts.add_unseen(raw_alerts(Evidence(visits), [self.rule]), epoch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -109,19 +98,20 @@ class ProbingStream(StreamJob):
         super().__init__(transactions, folder)
         self.owners = owners
         self.limit_seconds = limit_seconds
-        self.attempts = RowLog(self.spark, f"{folder}/attempts", ATTEMPT)
-        self.matches = KeyedLog(self.spark, f"{folder}/matches", schema(PROBE, started_at=TIME), PROBE.names)
+        self.attempts = RowLog(self.spark, f"{folder}/attempts", _ATTEMPT)
+        self.matches = KeyedLog(self.spark, f"{folder}/matches", _PROBE, schema(started_at=TIME))
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
-        """A new row can affect matches that end in its slot or the next, so those are found anew."""
         width = self.limit_seconds
         arrived = self.attempts.add(identified_attempts(with_owner(batch, self.owners)), epoch)
-        attempts = materialize(_with_context(arrived, self.attempts.before(epoch), width))
-        attempts = near_repeated_failures(attempts, width).distinct().withColumn("copies", F.lit(1))
+        nearby = materialize(_with_context(arrived, self.attempts.before(epoch), width))
+        once_each = near_repeated_failures(nearby, width).distinct().withColumn("copies", F.lit(1))
+        # A new row affects the matches that end in its slot or the next. Those are found anew.
+        affected = materialize(_slots_around(arrived, width, before=0))
         self.matches.upsert(
-            _near(probing_matches(attempts, width), arrived, width, 0, 1),
+            _in_slots(probing_matches(once_each, width), affected, width),
             epoch,
-            withdrawn=_near(self.matches.before(epoch), arrived, width, 0, 1),
+            withdrawn=_in_slots(self.matches.before(epoch), affected, width),
         )
 
     def result(self) -> DataFrame:
@@ -131,23 +121,27 @@ class ProbingStream(StreamJob):
 class BlacklistStream(StreamJob):
     """Matches two streams, so that a backdated entry also catches the successes already seen."""
 
-    def __init__(self, transactions: DataFrame, blacklist: DataFrame, folder: str, owners: DataFrame):
-        sides = {"transaction": transactions, "entry": blacklist}
-        super().__init__(stack(s.select(F.struct("*").alias(n)) for n, s in sides.items()), folder)
+    def __init__(
+        self, transactions: DataFrame, blacklist: DataFrame, folder: str, owners: DataFrame
+    ):
+        sides = [
+            transactions.select(F.struct("*").alias("transaction")),
+            blacklist.select(F.struct("*").alias("entry")),
+        ]
+        super().__init__(stack(sides), folder)
         self.owners = owners
-        self.successes = RowLog(self.spark, f"{folder}/successes", SUCCESS)
-        self.blocked = KeyedLog(self.spark, f"{folder}/blocked", BLOCKED, ["passport_num"])
-        self.hits = KeyedLog(self.spark, f"{folder}/hits", schema(SUCCESS, blocked_since=TIME), SUCCESS.names)
+        self.successes = RowLog(self.spark, f"{folder}/successes", _SUCCESS)
+        self.blocked = KeyedLog(self.spark, f"{folder}/blocked", schema(passport_num=TEXT), _BLOCK)
+        self.hits = KeyedLog(self.spark, f"{folder}/hits", _SUCCESS, _BLOCK)
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
-        successes = batch.select("transaction.*").where(succeeded() & F.isnotnull("trans_id"))
-        successes = with_owner(successes, self.owners).select(SUCCESS.names).dropna()
-        arrived = self.successes.add(successes, epoch)
+        successes = with_owner(batch.select("transaction.*").where(succeeded()), self.owners)
+        arrived = self.successes.add(successes.dropna(subset=_SUCCESS.names), epoch)
 
         known = self.blocked.before(epoch).withColumnRenamed("blocked_since", "known_since")
         entries = lookup(blocked_passports(batch.select("entry.*")), known, ["passport_num"])
-        is_news = ~holds(F.col("known_since") <= F.col("blocked_since"))
-        backdated = self.blocked.upsert(entries.where(is_news), epoch)
+        blocks_earlier = ~holds(F.col("known_since") <= F.col("blocked_since"))
+        backdated = self.blocked.upsert(entries.where(blocks_earlier), epoch)
 
         hits = [
             made_while_blocked(arrived, self.blocked.read()),
@@ -157,3 +151,21 @@ class BlacklistStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self.hits.read().withColumnRenamed("passport_num", "passport")
+
+
+def _slots_around(rows: DataFrame, width: int, before: int) -> DataFrame:
+    """Each passport's time slots that hold a row, with the one after and some number before."""
+    slot = time_slot("trans_date", width)
+    around = F.explode(F.sequence(slot - before, slot + 1))
+    return rows.select("passport_num", around.alias("slot")).distinct()
+
+
+def _in_slots(rows: DataFrame, slots: DataFrame, width: int) -> DataFrame:
+    slotted = rows.withColumn("slot", time_slot("trans_date", width))
+    return lookup(slotted, slots, slots.columns, "semi").drop("slot")
+
+
+def _with_context(arrived: DataFrame, stored: DataFrame, width: int) -> DataFrame:
+    """The arrived rows, and their passports' stored rows in the same and the adjoining slots."""
+    recent = not_older_than(stored, "trans_date", arrived, 2 * width)
+    return arrived.unionByName(_in_slots(recent, _slots_around(arrived, width, before=1), width))

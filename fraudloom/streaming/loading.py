@@ -73,7 +73,8 @@ class FeedIngestStream(StreamJob):
                 F.max("trans_date").alias("last_event"),
             )
         )
-        self.totals.add(of_feed(arrived.catalog(), TRANSACTIONS).join(by_file, "path", "left"), epoch)
+        files = of_feed(arrived.catalog(), TRANSACTIONS)
+        self.totals.add(files.join(by_file, "path", "left"), epoch)
 
     def result(self) -> DataFrame:
         return (

@@ -5,8 +5,6 @@ storage take any amount of it, and a micro-batch joins them with adaptive execut
 hot keys. A state store would pin each key to one task.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -56,9 +54,9 @@ class KeyedLog:
     because the log is folded up at regular intervals.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType, key: Sequence[str]):
-        self.key = list(key)
-        self.table = Table(spark, path, schema(columns, epoch=LONG, live=BOOLEAN))
+    def __init__(self, spark: SparkSession, path: str, key: StructType, values: StructType):
+        self.key = key.names
+        self.table = Table(spark, path, schema(key, values, epoch=LONG, live=BOOLEAN))
 
     def read(self) -> DataFrame:
         return self._live(self.table.read()).drop("epoch", "live")

@@ -6,10 +6,11 @@ and changes to and from null far more common than in any sample of real size.
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from random import Random
 
-from tests.support.files import transaction_file, workbook
+from tests.support.files import transaction_file, transaction_line, workbook
 from tests.support.rows import OPEN_END, at, day, write_bank
 
 # With this seed every query has rows to return.
@@ -22,6 +23,10 @@ TERMINALS = [f"T{n}" for n in range(8)]
 CARDS = [f"{n:04d}" for n in range(14)]
 ACCOUNTS = [f"a{n}" for n in range(12)]
 CLIENTS = [f"c{n:02d}" for n in range(10)]
+OFFICES = ["north", "south east/№ 1+2%"]
+BROKEN_LINES = ["", " ", "1;2", "1;2024-02-30;1;;;;", "1;;1e3;;;;", "1;;;;;;TOOLONG"]
+# How a key appears in a snapshot, and how often.
+FATES = {"once": 30, "absent": 2, "twice": 3, "conflict": 1}
 AMOUNTS = [Decimal(text) for text in "-5 0 10 11 12 13 14.50 15 16 900 10000 25000".split()]
 
 
@@ -30,16 +35,25 @@ class AwkwardBank:
         self.random = Random(seed)
         expiries = [at(days=2), at(300, days=4), at(days=DAYS), at(days=DAYS + 30), at(days=900)]
         names = ["Ая", "Бо", "Бо ", ""]
-        self.person = [names, names, names, [datetime(1899, 1, 1), at(days=-9000)], PASSPORTS, expiries, PHONES]
+        self.person = [
+            names,
+            names,
+            names,
+            [datetime(1899, 1, 1), at(days=-9000)],
+            PASSPORTS,
+            expiries,
+            PHONES,
+        ]
         self.terminals = self.snapshots(TERMINALS, [["ATM", "POS"], CITIES, ["a", "b"]], skipped=2)
         self.cards = self.snapshots(CARDS, [[*ACCOUNTS, "a0  ", "none"]], skipped=None, padded=True)
-        self.accounts = self.snapshots(ACCOUNTS, [expiries, [*CLIENTS, "none"]], skipped=3, padded=True)
+        self.accounts = self.snapshots(
+            ACCOUNTS, [expiries, [*CLIENTS, "none"]], skipped=3, padded=True
+        )
         self.clients = self.snapshots(CLIENTS, self.person, skipped=None) + self.chain_of_clients()
         self.transactions = [row for number in range(DAYS) for row in self.delivery(number)]
         self.transactions += self.resends()
-        entries = [
-            (self.pick([at(days=n) for n in range(DAYS)]), self.pick(PASSPORTS[:5])) for _ in range(9)
-        ]
+        midnights = [at(days=number) for number in range(DAYS)]
+        entries = [(self.pick(midnights), self.pick(PASSPORTS[:5])) for _ in range(9)]
         self.blacklist = [
             (*entry, day(number))
             for number in range(DAYS)
@@ -50,7 +64,9 @@ class AwkwardBank:
     def pick(self, values: list, nulls: float = 0.06):
         return None if self.random.random() < nulls else self.random.choice(values)
 
-    def snapshots(self, keys: list, domains: list, skipped: int | None, padded: bool = False) -> list:
+    def snapshots(
+        self, keys: list, domains: list, skipped: int | None, padded: bool = False
+    ) -> list:
         rows = []
         for key in [*keys, None]:
             values = [self.pick(domain) for domain in domains]
@@ -58,9 +74,14 @@ class AwkwardBank:
                 if self.random.random() < 0.4:
                     column = self.random.randrange(len(domains))
                     values[column] = self.pick(domains[column], nulls=0.3)
-                fate = self.random.choices(["once", "absent", "twice", "conflict"], [30, 2, 3, 1])[0]
+                (fate,) = self.random.choices(list(FATES), FATES.values())
                 other = [self.pick(domain) for domain in domains]
-                copies = {"once": [values], "absent": [], "twice": [values] * 2, "conflict": [values, other]}
+                copies = {
+                    "once": [values],
+                    "absent": [],
+                    "twice": [values] * 2,
+                    "conflict": [values, other],
+                }
                 for copy in copies[fate] if number != skipped else []:
                     padding = " " * self.random.randrange(3) if padded else ""
                     rows.append((key and key + padding, *copy, day(number)))
@@ -71,7 +92,17 @@ class AwkwardBank:
         ids = self.random.sample(range(100, 200), 9)
         passports = [PASSPORTS[0], *[f"link {(n + 1) // 2}" for n in range(1, len(ids))]]
         return [
-            (f"c{client}", "Цеп", None, None, None, passports[n], None, f"link {n // 2}", day(n % DAYS))
+            (
+                f"c{client}",
+                "Цеп",
+                None,
+                None,
+                None,
+                passports[n],
+                None,
+                f"link {n // 2}",
+                day(n % DAYS),
+            )
             for n, client in enumerate(ids)
         ]
 
@@ -79,10 +110,13 @@ class AwkwardBank:
         rows = []
         for _ in range(60):
             # Bursts sit around midnight, six in the morning and noon, and some are days off.
-            hour, shift = self.random.choice([0, 5.5, 12, 23.5]), self.random.choice([0] * 9 + [-3, -1, 1])
+            hour = self.random.choice([0, 5.5, 12, 23.5])
+            shift = self.random.choice([0] * 9 + [-3, -1, 1])
             second = 3600 * hour + 300 * self.random.randrange(13)
             card = self.pick([*CARDS, *["0000 "] * 4, "none"])
-            amounts = sorted(self.random.choices(AMOUNTS, k=self.random.randint(1, 5)), reverse=True)
+            amounts = sorted(
+                self.random.choices(AMOUNTS, k=self.random.randint(1, 5)), reverse=True
+            )
             for place, amount in enumerate(amounts, 1):
                 second += self.random.choice([0, 0, 0.5, 1, 7, 7, 600, 600, 1200])
                 likely = "SUCCESS" if place == len(amounts) else "REJECT"
@@ -107,15 +141,21 @@ class AwkwardBank:
             amount = self.random.choice([amount, amount, self.pick(AMOUNTS)])
             card = self.random.choice([card, card, self.pick(CARDS)])
             resent = min(sent + timedelta(days=self.random.randrange(3)), day(DAYS - 1))
-            rows += [(trans_id, time, amount, card, *rest, resent)] * self.random.choice([1, 1, 1, 4])
+            copies = self.random.choice([1, 1, 1, 4])
+            rows += [(trans_id, time, amount, card, *rest, resent)] * copies
         return rows
 
     def client_history(self) -> list:
         rows = []
-        for client, *values, _ in [row for row in self.clients if row[-1] == day(0)][2:] + [self.clients[-1]]:
+        first_snapshot = [row for row in self.clients if row[-1] == day(0)]
+        for client, *values, _ in [*first_snapshot[2:], self.clients[-1]]:
             for _ in range(self.random.randint(1, 7)):
                 start = datetime(2023, self.random.choice([1, 4, 7, 10]), 1)
-                ends = [datetime(2023, month, 1) - timedelta(seconds=n) for month in (4, 7, 10) for n in range(3)]
+                ends = [
+                    datetime(2023, month, 1) - timedelta(seconds=n)
+                    for month in (4, 7, 10)
+                    for n in range(3)
+                ]
                 end = self.random.choice([*ends, *[OPEN_END] * 3])
                 flag = int((end != OPEN_END) != (self.random.random() < 0.15))
                 if self.random.random() < 0.3:
@@ -142,21 +182,20 @@ class AwkwardBank:
     def feed_files(self) -> dict[str, bytes]:
         """`feed_rows` as the files of two offices, with deliberately broken lines and files."""
         feeds, files = self.feed_rows(), {}
-        for number in range(DAYS):
-            for half, office in enumerate(["north", "south east/№ 1+2%"]):
-                name = f"{office}/{{}}_{day(number):%d%m%Y}.{{}}".format
-                rows = {t: [r[:-1] for r in feeds[t] if r[-1] == day(number)][half::2] for t in feeds}
-                lines = [
-                    ";".join("" if value is None else str(value) for value in row).replace(".", ",")
-                    for row in rows["card_transactions"]
-                ]
-                lines += ["", " ", "1;2", "1;2024-02-30;1;;;;", "1;;1e3;;;;", "1;;;;;;TOOLONG"]
-                files[name("transactions", "txt")] = transaction_file(*lines, ending=["\n", "\r\n"][half])
-                if places := rows["terminal_snapshots"]:
-                    files[name("terminals", "xlsx")] = workbook(*places, ("T9", "KIOSK"), shared=bool(half))
-                if entries := rows["passport_blacklist"]:
-                    entries = [(time and str(time), passport) for time, passport in entries]
-                    files[name("passport_blacklist", "xlsx")] = workbook(*entries, ("soon", "1"))
+        for date, (half, office) in product(map(day, range(DAYS)), enumerate(OFFICES)):
+            transactions, terminals, entries = (
+                [row[:-1] for row in rows if row[-1] == date][half::2] for rows in feeds.values()
+            )
+            lines = [*map(transaction_line, transactions), *BROKEN_LINES]
+            text = transaction_file(*lines, ending="\r\n" if half else "\n")
+            files[f"{office}/transactions_{date:%d%m%Y}.txt"] = text
+            if terminals:
+                book = workbook(*terminals, ("T9", "KIOSK"), shared=bool(half))
+                files[f"{office}/terminals_{date:%d%m%Y}.xlsx"] = book
+            if entries:
+                cells = [(time and str(time), passport) for time, passport in entries]
+                book = workbook(*cells, ("soon", "1"))
+                files[f"{office}/passport_blacklist_{date:%d%m%Y}.xlsx"] = book
         return files | {
             f"north/terminals_{day(2):%d%m%Y}.xlsx": workbook(("T1", "ATM"))[:200],
             f"north/passport_blacklist_{day(4):%d%m%Y}.xlsx": b"",

@@ -11,24 +11,32 @@ _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
+def transaction_line(row: Sequence) -> str:
+    return ";".join("" if value is None else str(value) for value in row).replace(".", ",")
+
+
 def transaction_file(*lines: str, ending: str = "\n") -> bytes:
-    return "".join(line + ending for line in ("id;time;sum;card;type;result;place", *lines)).encode()
+    return ending.join(["id;time;sum;card;type;result;place", *lines, ""]).encode()
 
 
 def workbook(*rows: Sequence, shared: bool = True) -> bytes:
     """A workbook with a header and these rows. Numbers give number cells, and None no cell."""
     strings, sheet = [], []
+
+    def cell(address: str, value) -> str:
+        if value is None:
+            return ""
+        if not isinstance(value, str):
+            return f'<c r="{address}"><v>{value}</v></c>'
+        text = f'<t xml:space="preserve">{escape(value)}</t>'
+        if not shared:
+            return f'<c r="{address}" t="inlineStr"><is>{text}</is></c>'
+        strings.append(f"<si>{text}</si>")
+        return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
+
     for number, row in enumerate([("first", "second"), *rows], 1):
-        cells = []
-        for column, value in zip("ABCDEF", row):
-            if isinstance(value, str):
-                text = f'<t xml:space="preserve">{escape(value)}</t>'
-                kind, body = ("s", f"<v>{len(strings)}</v>") if shared else ("inlineStr", f"<is>{text}</is>")
-                strings.append(f"<si>{text}</si>")
-                cells.append(f'<c r="{column}{number}" t="{kind}">{body}</c>')
-            elif value is not None:
-                cells.append(f'<c r="{column}{number}"><v>{value}</v></c>')
-        sheet.append(f'<row r="{number}">{"".join(cells)}</row>')
+        cells = "".join(cell(f"{column}{number}", value) for column, value in zip("ABCDEF", row))
+        sheet.append(f'<row r="{number}">{cells}</row>')
     return raw_workbook("".join(sheet), "".join(strings) if shared else None)
 
 

@@ -41,11 +41,15 @@ def at(seconds: float = 0, days: int = 0) -> datetime:
 
 def arrow_table(rows: Iterable[Sequence | Mapping], schema: StructType) -> pa.Table:
     """Rows are tuples, or dictionaries whose missing columns are null."""
-    records = [r if isinstance(r, Mapping) else dict(zip(schema.names, r, strict=True)) for r in rows]
+    records = [
+        r if isinstance(r, Mapping) else dict(zip(schema.names, r, strict=True)) for r in rows
+    ]
     return pa.Table.from_pylist(records, to_arrow_schema(schema, timestamp_utc=False))
 
 
-def frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: StructType | str) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: StructType | str
+) -> DataFrame:
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     return spark.createDataFrame(arrow_table(rows, schema), schema)

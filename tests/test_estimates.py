@@ -27,7 +27,9 @@ def test_distinct_cards(spark, bank):
             GROUP BY GROUPING SETS (terminal, batch_date, ())"""
     )
     truth = {row[:3]: row[3] for row in exact.fetchall()}
-    found = {row[1:4]: row.approx_cards for row in estimates.approx_distinct_cards(spark, bank).collect()}
+    found = {
+        row[1:4]: row.approx_cards for row in estimates.approx_distinct_cards(spark, bank).collect()
+    }
     assert found == pytest.approx(truth, rel=0.05, abs=2)
 
 
@@ -48,7 +50,7 @@ def test_amount_quantiles(spark, bank):
 
 
 def test_heavy_cards(spark, bank):
-    exact = f"SELECT card_num, count(*) FROM ({TRANSACTIONS}) WHERE card_num IS NOT NULL GROUP BY ALL"
+    exact = f"SELECT card_num, count(*) FROM ({TRANSACTIONS}) WHERE card_num IS NOT NULL GROUP BY 1"
     counts = dict(duck(bank).execute(exact).fetchall())
     total = sum(counts.values())
     found = {row.card_num: row for row in estimates.approx_heavy_cards(spark, bank).collect()}
@@ -77,8 +79,8 @@ def test_the_bloom_filter_is_small_misses_nothing_and_passes_few_others(spark):
 
 
 def test_the_blacklist_screen_confirms_its_candidates(spark, bank):
-    listed = """SELECT passport_num FROM client_snapshots
-                INTERSECT SELECT passport_num FROM passport_blacklist WHERE passport_num IS NOT NULL"""
+    listed = """SELECT passport_num FROM client_snapshots INTERSECT
+                SELECT passport_num FROM passport_blacklist WHERE passport_num IS NOT NULL"""
     found = estimates.approx_blacklist_screen(spark, bank)
     assert bag(found.where("listed").drop("listed")) == bag(duck(bank).execute(listed).fetchall())
 

@@ -14,7 +14,9 @@ def deliveries(spark, bank: str, *numbers: int):
     return of_batches(BankTables(spark, bank).transactions(), [day(n) for n in numbers])
 
 
-def test_later_loads_skip_stored_keys_and_a_repeated_one_adds_nothing(spark, awkward_bank, tmp_path):
+def test_later_loads_skip_stored_keys_and_a_repeated_one_adds_nothing(
+    spark, awkward_bank, tmp_path
+):
     for numbers in [(0,), (1, 2), (0, 2), (2, 3, 4, 5)]:
         table = FactTable(spark, str(tmp_path), TRANSACTIONS)
         table.load(deliveries(spark, awkward_bank, *numbers))

@@ -23,7 +23,9 @@ SNAPSHOT_ROWS = st.tuples(
 
 def modelled_history(rows: list[tuple], dates: list, null_safe: bool = False) -> list[tuple]:
     def differs(old, new) -> bool:
-        return any(a != b and (null_safe or None not in (a, b)) for a, b in zip(old, new, strict=True))
+        return any(
+            a != b and (null_safe or None not in (a, b)) for a, b in zip(old, new, strict=True)
+        )
 
     closed, current = [], {}
     for date in dates:
@@ -45,9 +47,11 @@ def test_all_snapshots_at_once_equal_one_at_a_time(spark, rows, null_safe):
     assert bag(history) == bag(modelled_history(rows, DAYS, null_safe))
 
 
-def test_a_change_is_judged_against_the_open_version_not_the_last_snapshot(spark):
+def test_a_change_is_measured_against_the_open_version_not_the_last_snapshot(spark):
     accounts = {"via null": ["a", None, "b"], "from null": [None, "a", "b"]}
-    rows = [(card, account, day(n)) for card, path in accounts.items() for n, account in enumerate(path)]
+    rows = [
+        (card, account, day(n)) for card, path in accounts.items() for n, account in enumerate(path)
+    ]
     history = build_history(frame(spark, rows, dated(CARDS.schema)), CARDS, DAYS[:3])
     assert bag(history.select(CARDS.columns)) == bag(
         [("via null", "a"), ("via null", "b"), ("from null", None)]
@@ -55,10 +59,14 @@ def test_a_change_is_judged_against_the_open_version_not_the_last_snapshot(spark
 
 
 @pytest.mark.parametrize("inherited", [False, True])
-def test_a_stored_history_takes_later_snapshots_once_and_refuses_older_ones(spark, tmp_path, inherited):
+def test_a_stored_history_takes_later_snapshots_once_and_refuses_older_ones(
+    spark, tmp_path, inherited
+):
     def reopen():
         if inherited:
-            return InheritedHistory(frame(spark, [], TERMINALS.history_schema), str(tmp_path), TERMINALS)
+            return InheritedHistory(
+                frame(spark, [], TERMINALS.history_schema), str(tmp_path), TERMINALS
+            )
         return History(spark, str(tmp_path), TERMINALS)
 
     rows, dates = AwkwardBank().terminals, [day(0), day(1), day(3)]
@@ -86,7 +94,11 @@ def test_going_back_puts_an_incomplete_snapshot_right(spark, tmp_path):
 
 
 def test_unusable_keys_are_quarantined_and_count_as_absent(spark, tmp_path):
-    unusable = [("1", "a", day(1), "conflict"), ("1", None, day(1), "conflict"), (None, "a", day(1), "null_key")]
+    unusable = [
+        ("1", "a", day(1), "conflict"),
+        ("1", None, day(1), "conflict"),
+        (None, "a", day(1), "null_key"),
+    ]
     rows = [("1", "a", day(0))] * 2 + [row[:-1] for row in unusable]
     history = History(spark, str(tmp_path), CARDS)
     history.merge(frame(spark, rows, dated(CARDS.schema)))

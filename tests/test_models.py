@@ -25,7 +25,8 @@ def test_the_fraud_score_ranks_held_out_fraud_above_honest_use(spark, sample_ban
     newest = f"""
         SELECT DISTINCT trans_id, trans_date, verdict
         FROM card_transactions LEFT JOIN ({VERDICTS}) USING (trans_id, trans_date)
-        WHERE trans_id IS NOT NULL AND trans_date >= (SELECT max(batch_date) - 2 FROM card_transactions)
+        WHERE trans_id IS NOT NULL
+          AND trans_date >= (SELECT max(batch_date) - 2 FROM card_transactions)
     """
     assert_matches_sql(scored.drop("score"), newest, sample_bank)
     rows = scored.collect()
@@ -54,7 +55,8 @@ def test_segments_are_tight_and_every_card_is_nearest_its_own(spark, sample_bank
                avg(if(oper_type IN ('WITHDRAW', 'DEPOSIT'), 1, 0)) AS cash_share,
                avg(if(hour(trans_date) < 6, 1, 0)) AS night_share
         FROM ({TRANSACTIONS})
-        WHERE oper_result = 'SUCCESS' AND amt > 0 AND card_num IS NOT NULL AND trans_date IS NOT NULL
+        WHERE oper_result = 'SUCCESS' AND amt > 0
+          AND card_num IS NOT NULL AND trans_date IS NOT NULL
         GROUP BY card_num HAVING count(*) >= 5
     """
     assert_matches_sql(found.drop("segment"), habits, sample_bank)
@@ -63,7 +65,8 @@ def test_segments_are_tight_and_every_card_is_nearest_its_own(spark, sample_bank
     assert set(assigned) == set(range(5))
     centres = np.array([points[assigned == segment].mean(axis=0) for segment in range(5)])
     assert ((points - centres[assigned]) ** 2).sum() <= 0.35 * points.size
-    assert (((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == assigned).mean() >= 0.95
+    nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == assigned).mean() >= 0.95
 
 
 def test_a_single_card_gets_a_segment_and_a_stored_model(spark, awkward_bank, tmp_path):
@@ -76,8 +79,9 @@ def test_a_planted_departure_from_habit_stands_out_unless_a_rule_has_it(spark):
     random, rows = Random(0), []
     for person in range(30):
         for number in range(40):
-            time, amount = at(3600 * random.choice([9, 13, 18]), days=number), random.randint(100, 200)
-            rows.append((str(person), time, f"{person}/{number}", amount, f"city {person % 3}", False))
+            time = at(3600 * random.choice([9, 13, 18]), days=number)
+            amount, city = random.randint(100, 200), f"city {person % 3}"
+            rows.append((str(person), time, f"{person}/{number}", amount, city, False))
     rows += [
         ("1", at(7200, days=20), "planted", 90_000, "far away", False),
         ("2", at(7200, days=20), "already flagged", 90_000, "far away", True),
@@ -97,15 +101,24 @@ def test_a_planted_departure_from_habit_stands_out_unless_a_rule_has_it(spark):
 
 
 def test_unusual_sequences_are_new_to_the_rules(spark, sample_bank):
-    found = models.unusual_sequence_detection(spark, sample_bank).select("trans_id", "trans_date", "card_num")
-    flagged = duck(sample_bank).execute(f"SELECT {', '.join(found.columns)} FROM ({FLAGGED_TRANSACTIONS})")
+    found = models.unusual_sequence_detection(spark, sample_bank).select(
+        "trans_id", "trans_date", "card_num"
+    )
+    flagged = duck(sample_bank).execute(
+        f"SELECT {', '.join(found.columns)} FROM ({FLAGGED_TRANSACTIONS})"
+    )
     rows = set(map(tuple, found.collect()))
     assert rows and not rows & set(flagged.fetchall())
 
 
 def test_spellings_of_a_name_fold_together(spark):
-    groups = [["Жукёва-Шор", "ZHUKYOVA SHOR ", "Žukeva-Šor", "Жукёва-Шор"], ["Юрий", "Yuriy", "yurij"]]
-    names = frame(spark, [(n, name) for n, group in enumerate(groups) for name in group], "n int, name string")
+    groups = [
+        ["Жукёва-Шор", "ZHUKYOVA SHOR ", "Žukeva-Šor", "Жукёва-Шор"],
+        ["Юрий", "Yuriy", "yurij"],
+    ]
+    names = frame(
+        spark, [(n, name) for n, group in enumerate(groups) for name in group], "n int, name string"
+    )
     folded = names.select("n", folded_name(F.col("name"))).distinct().collect()
     assert sorted(map(tuple, folded)) == [(0, "zukevasor"), (1, "urii")]
 
@@ -114,7 +127,9 @@ def test_matching_finds_planted_duplicates_and_no_strangers(spark):
     random = Random(0)
 
     def name(choices: int) -> str:
-        return "".join("бвгдклмнпр"[int(digit)] + "а" for digit in f"{random.randrange(choices):03d}")
+        return "".join(
+            "бвгдклмнпр"[int(digit)] + "а" for digit in f"{random.randrange(choices):03d}"
+        )
 
     def person(client: str) -> dict:
         return {
@@ -128,14 +143,22 @@ def test_matching_finds_planted_duplicates_and_no_strangers(spark):
         }
 
     originals = [person(f"a{number:03d}") for number in range(600)]
-    renewed = [("phone",), ("passport_num", "phone"), ("last_name", "passport_num", "phone"), ("first_name",)]
+    renewed = [
+        ("phone",),
+        ("passport_num", "phone"),
+        ("last_name", "passport_num", "phone"),
+        ("first_name",),
+    ]
     duplicates = []
     for number, original in enumerate(originals[:80]):
         other = person(f"b{number:03d}")
-        duplicate = original | {field: other[field] for field in ("client_id", *renewed[number % 4])}
+        duplicate = original | {
+            field: other[field] for field in ("client_id", *renewed[number % 4])
+        }
         duplicates.append(duplicate | {"patronymic": duplicate["patronymic"].upper() + " "})
     twin = originals[99] | {"client_id": "twin", "first_name": "иная", "passport_num": "1"}
-    records = originals + duplicates + [twin, {"client_id": "blank"}, originals[0] | {"client_id": None}]
+    unmatchable = [twin, {"client_id": "blank"}, originals[0] | {"client_id": None}]
+    records = originals + duplicates + unmatchable
     found = match_clients(frame(spark, records, CLIENTS.schema)).collect()
     assert len(found) == len(records) - 1
     assert {row.client_id: row.person_id for row in found if row.client_id != row.person_id} == {

@@ -30,7 +30,9 @@ def sequences(points: set) -> dict:
 def test_neighbours_do_not_depend_on_the_blocks(spark, points, width):
     offsets = {"two_back": -2, "back": -1, "ahead": 2}
     rows = frame(spark, points, "key string, n int")
-    found = with_neighbours(rows, block=F.floor(rows.n / width), values=["n"], offsets=offsets, **SEQUENCE)
+    found = with_neighbours(
+        rows, block=F.floor(rows.n / width), values=["n"], offsets=offsets, **SEQUENCE
+    )
     assert bag(found.select("key", "n", *[f"{name}.n" for name in offsets])) == bag(
         (key, n, *[dict(enumerate(values)).get(place + offset) for offset in offsets.values()])
         for key, values in sequences(points).items()
@@ -50,7 +52,10 @@ def test_running_sums_do_not_depend_on_the_blocks(spark, points, width, inclusiv
     )
 
 
-@given(spans=st.lists(st.tuples(st.integers(0, 300), st.integers(0, 20)), min_size=12), gap=st.integers(1, 9))
+@given(
+    spans=st.lists(st.tuples(st.integers(0, 300), st.integers(0, 20)), min_size=12),
+    gap=st.integers(1, 9),
+)
 def test_merged_spans(spark, spans, gap):
     expected = []
     for start, length in sorted(spans):
@@ -73,16 +78,23 @@ def test_numbering_runs_across_partitions(spark):
 
 def test_rows_are_repeated_exactly(spark):
     rows = frame(spark, [(-1,), (0,), (1,), (100_000,), (250_001,)], "n long")
-    assert bag(repeated(rows, rows.n).groupBy("n").count()) == bag((n, n) for n in (1, 100_000, 250_001))
+    assert bag(repeated(rows, rows.n).groupBy("n").count()) == bag(
+        (n, n) for n in (1, 100_000, 250_001)
+    )
 
 
 def test_medians_are_exact_for_groups_far_larger_than_the_sketch(spark):
     random = Random(0)
-    groups = {size: [Decimal(random.randrange(10**15)) / 100 for _ in range(size)] for size in (1, 2, 3, 4, 99, 60_000)}
+    groups = {
+        size: [Decimal(random.randrange(10**15)) / 100 for _ in range(size)]
+        for size in (1, 2, 3, 4, 99, 60_000)
+    }
     groups[0] = [Decimal(1)] * 500 + [Decimal(2)] * 500
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     found = lower_medians(frame(spark, rows, "key int, value decimal(15,2)"), "key", "value")
-    assert bag(found) == bag((key, len(values), median_low(values)) for key, values in groups.items())
+    assert bag(found) == bag(
+        (key, len(values), median_low(values)) for key, values in groups.items()
+    )
 
 
 def test_null_keys_match_only_on_request(spark):
@@ -109,7 +121,19 @@ def test_components_of_a_long_chain_and_a_crowded_token(spark):
 def test_the_nearest_source_wins_and_ties_go_to_the_least(spark, links_per_task):
     links = chain([9, 1, 2, 3, 7, 4]) + chain([20, 21]) + [(node, "crowd") for node in (4, 5, 6)]
     sources = frame(spark, [(9,), (7,), (30,)], "node int")
-    found = nearest_sources(frame(spark, [*links, (30, "alone")], "node int, token string"), sources, links_per_task)
+    found = nearest_sources(
+        frame(spark, [*links, (30, "alone")], "node int, token string"), sources, links_per_task
+    )
     assert bag(found.select("node", "distance", "source")) == bag(
-        [(9, 0, 9), (7, 0, 7), (30, 0, 30), (1, 1, 9), (3, 1, 7), (4, 1, 7), (2, 2, 7), (5, 2, 7), (6, 2, 7)]
+        [
+            (9, 0, 9),
+            (7, 0, 7),
+            (30, 0, 30),
+            (1, 1, 9),
+            (3, 1, 7),
+            (4, 1, 7),
+            (2, 2, 7),
+            (5, 2, 7),
+            (6, 2, 7),
+        ]
     )

@@ -25,7 +25,19 @@ def test_amounts(spark):
         "0" * 60 + "12,5": "12.50",
         "9999999999999,994": "9999999999999.99",
     }
-    invalid = ["9999999999999,995", "1" * 14, "1,", ",5", "+1", "1e3", " 1", "1\n", "1 000", "١", "-"]
+    invalid = [
+        "9999999999999,995",
+        "1" * 14,
+        "1,",
+        ",5",
+        "+1",
+        "1e3",
+        " 1",
+        "1\n",
+        "1 000",
+        "١",
+        "-",
+    ]
     assert_parses(spark, parse_amount, {k: Decimal(v) for k, v in valid.items()}, invalid)
 
 

@@ -29,7 +29,7 @@ OK, NO = "SUCCESS", "REJECT"
 
 def row(second, result=OK, amt=None, city=None, **columns) -> dict:
     amount = None if amt is None else Decimal(amt)
-    return {"trans_date": at(second), "oper_result": result, "amt": amount, "terminal_city": city} | columns
+    return dict(columns, trans_date=at(second), oper_result=result, amt=amount, terminal_city=city)
 
 
 def evidence(spark, people: dict[str, list[dict]], blacklist=()) -> Evidence:
@@ -43,11 +43,11 @@ def evidence(spark, people: dict[str, list[dict]], blacklist=()) -> Evidence:
 
 def assert_fires(spark, rule, cases: dict[str, tuple[list[dict], list]], blacklist=()):
     """Each case is a person's rows and the seconds at which the rule must raise an alert."""
-    found = alerts(evidence(spark, {name: rows for name, (rows, _) in cases.items()}, blacklist), [rule])
-    seconds = [(alert.passport, (alert.event_dt - START).total_seconds()) for alert in found.collect()]
-    assert sorted(seconds, key=str) == sorted(
-        ((name, float(second)) for name, (_, expected) in cases.items() for second in expected), key=str
-    )
+    people = {name: rows for name, (rows, _) in cases.items()}
+    found = {name: [] for name in cases}
+    for alert in alerts(evidence(spark, people, blacklist), [rule]).orderBy("event_dt").collect():
+        found[alert.passport].append((alert.event_dt - START).total_seconds())
+    assert found == {name: seconds for name, (_, seconds) in cases.items()}
 
 
 @pytest.mark.parametrize(
@@ -57,7 +57,9 @@ def test_expiry(spark, rule, column):
     limit = {column: at(0)}
     cases = {
         "at the limit and after": ([row(0, **limit), row(1, **limit)], [1]),
-        "no success": ([row(1, result, **limit) for result in (NO, "success", "SUCCESS ", None)], []),
+        "no success": (
+            [row(1, result, **limit) for result in (NO, "success", "SUCCESS ", None)], []
+        ),
         "no limit": ([row(1)], []),
     }
     assert_fires(spark, rule, cases)
@@ -66,7 +68,9 @@ def test_expiry(spark, rule, column):
 def test_blacklist(spark):
     blacklist = [(at(0), "listed"), (at(5), "listed"), (None, "undated"), (at(0), None)]
     cases = {
-        "listed": ([row(0), row(1), row(9), row(20, NO, trans_id="x"), row(30, trans_id=None)], [1, 9]),
+        "listed": (
+            [row(0), row(1), row(9), row(20, NO, trans_id="x"), row(30, trans_id=None)], [1, 9]
+        ),
         "shares id and time": ([row(20, trans_id="x"), row(21, trans_id="x")], [20]),
         "undated": ([row(1)], []),
         None: ([row(1)], []),
@@ -97,7 +101,9 @@ def test_city_hop(spark):
 def test_amount_probing(spark):
     twice = row(5, NO, 600, trans_id="twice")
     cases = {
-        "exactly twenty minutes": ([row(0, NO, 900), row(300, NO, 600), row(1200, OK, 300)], [1200]),
+        "exactly twenty minutes": (
+            [row(0, NO, 900), row(300, NO, 600), row(1200, OK, 300)], [1200]
+        ),
         "just over": ([row(0, NO, 900), row(300, NO, 600), row(1201, OK, 300)], []),
         "all at once": ([row(0, NO, 900), row(0, NO, 600), row(0, OK, 300)], []),
         "two at once": ([row(0, NO, 900), row(1, NO, 600), row(1, OK, 300, trans_id="z")], [1]),

@@ -1,4 +1,4 @@
-"""How work spreads when one key holds a third of all rows and nothing is small enough to broadcast."""
+"""How work spreads when one key holds a third of all rows and nothing can be broadcast."""
 
 import pytest
 from pyspark.sql import DataFrame
@@ -91,6 +91,8 @@ def test_a_rule_reads_only_its_columns_and_rows(spark, awkward_bank, capsys):
         investigations.spend_after_client_change,
     ],
 )
-def test_time_ranges_need_no_forced_broadcast_or_single_task(scaled_down, awkward_bank, capsys, query):
+def test_time_ranges_need_no_forced_broadcast_or_single_task(
+    scaled_down, awkward_bank, capsys, query
+):
     plan = plan_of(query(scaled_down, awkward_bank), capsys)
     assert not [step for step in ("Cartesian", "Broadcast", "SinglePartition") if step in plan]

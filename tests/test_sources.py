@@ -1,5 +1,6 @@
 """Landing folders, feed files and source systems. Broken files here are broken on purpose."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -10,7 +11,7 @@ from fraudloom.schemas import ACCOUNTS, BLACKLIST, CARDS, TERMINALS, TRANSACTION
 from fraudloom.sources.catalog import FEED_EXTENSIONS, earliest_files
 from fraudloom.sources.feeds import accepted, read_feed, rejected
 from fraudloom.sources.landing import open_landing
-from fraudloom.sources.systems import Database, SchemaMismatch, conform
+from fraudloom.sources.systems import SchemaMismatch, conform, open_sources
 from fraudloom.sources.tables import BankTables
 from tests.support.awkward_bank import AwkwardBank
 from tests.support.files import land, raw_workbook, transaction_file, workbook
@@ -37,8 +38,12 @@ def test_only_whole_feed_names_with_real_dates_count(landing_of):
         "a/transactions_01012024_txt",
         "a/terminals_01012024.txt",
     ]
-    files = dict.fromkeys([*ignored, "a/transactions_01012024.txt", "a/transactions_31122023.txt"], b"x")
-    catalog = landing_of(files | {"terminals_02012024.xlsx": b"x", "a/terminals_02012024.xlsx": b""})
+    files = dict.fromkeys(
+        [*ignored, "a/transactions_01012024.txt", "a/transactions_31122023.txt"], b"x"
+    )
+    catalog = landing_of(
+        files | {"terminals_02012024.xlsx": b"x", "a/terminals_02012024.xlsx": b""}
+    )
     assert bag(earliest_files(catalog.catalog())) == bag(
         [
             ("a", "transactions", "a/transactions_31122023.txt", date(2023, 12, 31), 2),
@@ -49,7 +54,15 @@ def test_only_whole_feed_names_with_real_dates_count(landing_of):
 
 def test_every_data_line_is_either_accepted_or_rejected(landing_of):
     header = "007;2024-01-01;1;c;t;r;p"
-    lines = ["\N{BYTE ORDER MARK}" + header, header, "", ";;;   ;;;", "a\rb;;;c  ;;;", " ", "1;x;y;;;;"]
+    lines = [
+        "\N{BYTE ORDER MARK}" + header,
+        header,
+        "",
+        ";;;   ;;;",
+        "a\rb;;;c  ;;;",
+        " ",
+        "1;x;y;;;;",
+    ]
     content = "\r\n".join(lines).encode() + "\n1;;;;;;я".encode()[:-1]
     parsed = read_feed(landing_of({"transactions_01012024.txt": content}), TRANSACTIONS)
     assert bag(accepted(parsed).select("trans_id", "card_num", "terminal")) == bag(
@@ -81,14 +94,20 @@ def test_workbook_cells_of_every_kind(landing_of):
     )
     files = {
         "a/terminals_01012024.xlsx": raw_workbook(unaddressed, rich),
-        "b/terminals_01012024.xlsx": workbook(("T1", None, " <Аск> ", 12.0), (), ("", ""), shared=False),
+        "b/terminals_01012024.xlsx": workbook(
+            ("T1", None, " <Аск> ", 12.0), (), ("", ""), shared=False
+        ),
         "c/terminals_01012024.xlsx": workbook(("T12345", "ATM"), (None, None, None, "x" * 255)),
         "d/terminals_01012024.xlsx": workbook(("T2", "ATM"))[:-30],
         "e/terminals_01012024.xlsx": raw_workbook('<row r="2"><c><v>1</v></c></row><row><c'),
     }
     parsed = read_feed(landing_of(files), TERMINALS)
     assert bag(accepted(parsed).select(TERMINALS.columns)) == bag(
-        [("1200", "POS", "Новый", None), ("T1", None, " <Аск> ", "12"), (None, None, None, "x" * 255)]
+        [
+            ("1200", "POS", "Новый", None),
+            ("T1", None, " <Аск> ", "12"),
+            (None, None, None, "x" * 255),
+        ]
     )
     assert {row.path[0]: row.reason for row in rejected(parsed).collect()} == {
         "c": "too_long",
@@ -98,7 +117,13 @@ def test_workbook_cells_of_every_kind(landing_of):
 
 
 def test_blacklist_dates_may_be_cells_or_text(landing_of):
-    rows = [(45292.5, "0001 000001"), ("2024-01-01", 1000002), (None, "3"), ("45292", "4"), (1, "5" * 12)]
+    rows = [
+        (45292.5, "0001 000001"),
+        ("2024-01-01", 1000002),
+        (None, "3"),
+        ("45292", "4"),
+        (1, "5" * 12),
+    ]
     parsed = read_feed(landing_of({"passport_blacklist_01012024.xlsx": workbook(*rows)}), BLACKLIST)
     assert bag(accepted(parsed).select(BLACKLIST.columns)) == bag(
         [(datetime(2024, 1, 1, 12), "0001 000001"), (datetime(2024, 1, 1), "1000002"), (None, "3")]
@@ -144,12 +169,14 @@ def test_missing_tables_are_named_together(spark, tmp_path):
         BankTables(spark, str(tmp_path)).require([CARDS, TRANSACTIONS])
 
 
-def test_a_jdbc_table_is_copied_in_parallel_for_each_date(spark):
+def test_a_jdbc_table_is_copied_in_parallel_for_each_date(spark, tmp_path):
     # Spark ships this embedded engine. It runs inside the session's JVM and opens no port.
     url = "jdbc:derby:memory:bank;create=true"
     rows = [(number, f"{number}  ", "a1") for number in range(8)]
     frame(spark, rows, "ID int, CARD_NUM string, ACCOUNT string").write.jdbc(url, "cards")
     split = {"partitionColumn": "ID", "lowerBound": "0", "upperBound": "8", "numPartitions": "4"}
-    copy = Database(spark, {"url": url}, {"cards": split}).snapshots(CARDS, [day(0), day(1)])
+    settings = tmp_path / "bank.json"
+    settings.write_text(json.dumps({"options": {"url": url}, "table_options": {"cards": split}}))
+    copy = open_sources(spark, str(settings)).snapshots(CARDS, [day(0), day(1)])
     assert copy.rdd.getNumPartitions() == 4
     assert bag(copy) == bag((str(n), "a1", day(d)) for n in range(8) for d in range(2))

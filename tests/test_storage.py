@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudloom.schemas import INT, dated, schema
-from fraudloom.storage.scratch import materialize, shared_folder
+from fraudloom.session import run_together
+from fraudloom.storage.files import Document
+from fraudloom.storage.scratch import materialize, scratch_scope, shared_folder
 from fraudloom.storage.table import Table
 from tests.support.rows import bag, day, frame
 
@@ -57,9 +59,24 @@ def test_the_second_of_two_writers_fails(spark, reopen):
     assert reopen().read().first().n == 1
 
 
-def test_scratch_rows_go_to_the_shared_folder(spark):
-    path = materialize(spark.range(1)).inputFiles()[0]
-    assert Path(shared_folder(spark).removeprefix("file:")) in Path(path.removeprefix("file:")).parents
+def test_scratch_rows_go_to_the_shared_folder_and_last_as_long_as_their_scope(spark):
+    def scratch_file() -> Path:
+        return Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file:"))
+
+    lasting = scratch_file()
+    with scratch_scope(spark):
+        (passing,) = run_together(spark, [scratch_file])
+        assert passing.exists()
+    assert lasting.exists() and not passing.exists()
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    assert shared in lasting.parents and shared in passing.parents
+
+
+def test_a_document_reopens_at_its_latest_version(spark, tmp_path):
+    for version in range(10):
+        document = Document(spark, str(tmp_path))
+        assert (document.version, document.content.get("n", 0)) == (version, version)
+        document.save({"n": version + 1})
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

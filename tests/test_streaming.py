@@ -5,16 +5,33 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fraudloom.schemas import BLACKLIST, CARDS, INT, TERMINALS, TEXT, TIME, TRANSACTIONS, dated, schema
+from fraudloom.schemas import (
+    BLACKLIST,
+    CARDS,
+    INT,
+    TERMINALS,
+    TEXT,
+    TIME,
+    TRANSACTIONS,
+    dated,
+    schema,
+)
 from fraudloom.streaming.activity import DeclineStream, SessionStream
-from fraudloom.streaming.detection import BlacklistStream, CityHopStream, ExpiryStream, ProbingStream
+from fraudloom.streaming.detection import (
+    BlacklistStream,
+    CityHopStream,
+    ExpiryStream,
+    ProbingStream,
+)
 from fraudloom.streaming.job import StreamJob
 from fraudloom.streaming.loading import HistoryStream, UniqueFactStream
 from fraudloom.streaming.replay import Inbox
 from fraudloom.streaming.state import EPOCHS_PER_COMPACTION, KeyedLog, RowLog
 from tests.support.rows import at, bag, day, frame
 
-OWNER = schema(card_num=TEXT, passport_num=TEXT, fio=TEXT, phone=TEXT, valid_to=TIME, passport_valid_to=TIME)
+OWNER = schema(
+    card_num=TEXT, passport_num=TEXT, fio=TEXT, phone=TEXT, valid_to=TIME, passport_valid_to=TIME
+)
 OK, NO = "SUCCESS", "REJECT"
 
 
@@ -26,7 +43,16 @@ def owners(spark):
 def inbox_of(spark, *deliveries: list[tuple]) -> Inbox:
     """Transactions on one card, given for each delivery as second, result, amount and terminal."""
     rows = [
-        (f"{second:06d}", at(second), Decimal(amount), "card", "PAYMENT", result, terminal, day(number))
+        (
+            f"{second:06d}",
+            at(second),
+            Decimal(amount),
+            "card",
+            "PAYMENT",
+            result,
+            terminal,
+            day(number),
+        )
         for number, delivery in enumerate(deliveries)
         for second, result, amount, terminal in delivery
     ]
@@ -64,23 +90,38 @@ def results(new_job, inboxes: list[Inbox], *columns: str) -> list:
 
 
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
-    inbox = inbox_of(spark, [(0, OK, 1, "A"), (2400, NO, 1, "A"), (3601, OK, 1, "A")], [(1200, OK, 1, "A")])
-    found = results(lambda: SessionStream(inbox.stream(), str(tmp_path)), [inbox], "started_at", "n_transactions")
+    inbox = inbox_of(
+        spark, [(0, OK, 1, "A"), (2400, NO, 1, "A"), (3601, OK, 1, "A")], [(1200, OK, 1, "A")]
+    )
+    found = results(
+        lambda: SessionStream(inbox.stream(), str(tmp_path)),
+        [inbox],
+        "started_at",
+        "n_transactions",
+    )
     assert found == [[(at(0), 1), (at(2400), 1), (at(3601), 1)], [(at(0), 3), (at(3601), 1)]]
 
 
 def test_a_late_row_completes_one_probe_and_undoes_another(spark, tmp_path, owners):
     complete = [(1100, NO, 9, "A"), (1150, NO, 8, "A"), (1300, OK, 7, "A")]
     incomplete = [(9100, NO, 8, "A"), (9700, OK, 7, "A")]
-    inbox = inbox_of(spark, complete + incomplete, [(1160, OK, 50, "A"), (9000, NO, 9, "A"), incomplete[0]])
-    found = results(lambda: ProbingStream(inbox.stream(), str(tmp_path), owners), [inbox], "started_at")
+    inbox = inbox_of(
+        spark, complete + incomplete, [(1160, OK, 50, "A"), (9000, NO, 9, "A"), incomplete[0]]
+    )
+    found = results(
+        lambda: ProbingStream(inbox.stream(), str(tmp_path), owners), [inbox], "started_at"
+    )
     assert found == [[(at(1100),)], [(at(9000),)]]
 
 
 def test_a_late_earlier_visit_raises_the_alert_for_the_later_one(spark, tmp_path, owners):
     terminals = frame(spark, [(name, "POS", name, None) for name in "AB"], TERMINALS.schema)
-    inbox = inbox_of(spark, [(3700, OK, 1, "A"), (3800, OK, 1, "B")], [(100, OK, 1, "B"), (3800, OK, 1, "B")])
-    found = results(lambda: CityHopStream(inbox.stream(), str(tmp_path), owners, terminals), [inbox], "event_dt")
+    inbox = inbox_of(
+        spark, [(3700, OK, 1, "A"), (3800, OK, 1, "B")], [(100, OK, 1, "B"), (3800, OK, 1, "B")]
+    )
+    found = results(
+        lambda: CityHopStream(inbox.stream(), str(tmp_path), owners, terminals), [inbox], "event_dt"
+    )
     assert found == [[(at(3800),)], [(at(3700),), (at(3800),)]]
 
 
@@ -99,31 +140,47 @@ def test_a_backdated_entry_catches_earlier_successes(spark, tmp_path, owners):
 
 def test_an_expiry_alert_is_stored_once(spark, tmp_path, owners):
     inbox = inbox_of(spark, [(5, OK, 1, "A"), (6, OK, 1, "A")], [(6, OK, 2, "A"), (7, OK, 1, "A")])
-    found = results(lambda: ExpiryStream(inbox.stream(), str(tmp_path), owners), [inbox], "event_dt")
+    found = results(
+        lambda: ExpiryStream(inbox.stream(), str(tmp_path), owners), [inbox], "event_dt"
+    )
     assert found == [[(at(6),)], [(at(6),), (at(7),)]]
 
 
 def test_late_declines_count_in_their_own_windows(spark, tmp_path):
-    inbox = inbox_of(spark, [(0, NO, 1, "A"), (600, NO, 1, "A"), (601, NO, 1, "A"), (99999, OK, 1, "A")], [(1199, NO, 1, "A")])
-    found = results(lambda: DeclineStream(inbox.stream(), str(tmp_path)), [inbox], "window_start", "n_failed")
+    inbox = inbox_of(
+        spark,
+        [(0, NO, 1, "A"), (600, NO, 1, "A"), (601, NO, 1, "A"), (99999, OK, 1, "A")],
+        [(1199, NO, 1, "A")],
+    )
+    found = results(
+        lambda: DeclineStream(inbox.stream(), str(tmp_path)), [inbox], "window_start", "n_failed"
+    )
     assert found == [[(at(0), 3)], [(at(0), 4), (at(600), 3)]]
 
 
 def test_a_key_keeps_its_first_delivery(spark, tmp_path):
     inbox = inbox_of(spark, [(1, OK, 5, "A")] * 2, [(1, OK, 4, "A"), (2, OK, 6, "A")])
-    found = results(lambda: UniqueFactStream(inbox.stream(), str(tmp_path), TRANSACTIONS), [inbox], "amt")
+    found = results(
+        lambda: UniqueFactStream(inbox.stream(), str(tmp_path), TRANSACTIONS), [inbox], "amt"
+    )
     assert found == [[(5,)], [(5,), (6,)]]
 
 
 def test_a_snapshot_is_merged_once(spark, tmp_path):
     inbox = Inbox(frame(spark, [("1", "a", day(0)), ("1", "b", day(1))], dated(CARDS.schema)))
-    found = results(lambda: HistoryStream(inbox.stream(), str(tmp_path), CARDS), [inbox], "account", "deleted_flg")
+    found = results(
+        lambda: HistoryStream(inbox.stream(), str(tmp_path), CARDS),
+        [inbox],
+        "account",
+        "deleted_flg",
+    )
     assert found == [[("a", 0)], [("a", 1), ("b", 0)]]
 
 
 def test_compaction_keeps_the_content_even_if_its_epoch_is_repeated(spark, tmp_path):
     columns = schema(key=INT, n=INT)
-    log, keyed = RowLog(spark, f"{tmp_path}/log", columns), KeyedLog(spark, f"{tmp_path}/keyed", columns, ["key"])
+    log = RowLog(spark, f"{tmp_path}/log", columns)
+    keyed = KeyedLog(spark, f"{tmp_path}/keyed", schema(key=INT), schema(n=INT))
     changes = [(-2, [(1, 1), (2, 1)]), (-1, [(1, 2)]), (0, [(3, 9)]), (0, [(3, 3)])]
     for offset, rows in changes:
         epoch = EPOCHS_PER_COMPACTION + offset

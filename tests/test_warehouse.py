@@ -65,10 +65,11 @@ def test_the_command_line_loads_everything_and_a_second_run_writes_nothing(
     assert f"held: {day(4)}" in capsys.readouterr().out
     main(["export", "--to", f"{tmp_path}/export", *target])
     report = warehouse.report.read()
-    assert bag(spark.read.csv(f"{tmp_path}/export", report.schema, sep=";", header=True)) == bag(report)
+    exported = spark.read.csv(f"{tmp_path}/export", report.schema, sep=";", header=True)
+    assert bag(exported) == bag(report)
 
 
-def test_the_job_survives_failures_between_its_writes(spark, bank, sources, tmp_path, monkeypatch):
+def test_the_job_survives_failures_between_its_writes(spark, bank, tmp_path, monkeypatch):
     # Each of these control files fails to be written once, after the data that it would commit.
     failures = ["staging/ledger", "history/cards", "progress/0000000002", "report/_manifest"]
     create_text = Location.create_text
@@ -79,7 +80,7 @@ def test_the_job_survives_failures_between_its_writes(spark, bank, sources, tmp_
         create_text(location, text)
 
     monkeypatch.setattr(Location, "create_text", failing_once)
-    arguments = spark, land(tmp_path / "landing", FILES), sources, f"{tmp_path}/warehouse"
+    arguments = spark, land(tmp_path / "landing", FILES), bank, f"{tmp_path}/warehouse"
     for failure in list(failures):
         with pytest.raises(OSError, match=failure):
             run_warehouse(*arguments)
@@ -115,7 +116,10 @@ def test_packed_files_give_the_same_report_in_any_order(spark, bank, query):
 
 
 def test_the_recovery_drill_counts_the_rows_of_an_uninterrupted_run(spark, bank):
-    tables = {d.name: (sql, "effective_from::DATE - 1", "deleted_flg") for d, sql in bank_sql.HISTORY.items()}
+    tables = {
+        d.name: (sql, "effective_from::DATE - 1", "deleted_flg")
+        for d, sql in bank_sql.HISTORY.items()
+    }
     tables["transactions"] = facts_sql.TRANSACTION_FACTS, "batch_date", "0"
     tables["passport_blacklist"] = facts_sql.BLACKLIST_FACTS, "batch_date", "0"
     tables["report"] = reports_sql.DAILY_FRAUD_REPORT, "report_dt::DATE - 1", "0"
@@ -123,4 +127,6 @@ def test_the_recovery_drill_counts_the_rows_of_an_uninterrupted_run(spark, bank)
         f"SELECT '{name}', {batch}, count(*), sum({closed}) FROM ({rows}) GROUP BY ALL"
         for name, (rows, batch, closed) in tables.items()
     )
-    assert bag(reports.warehouse_run_restart(spark, bank)) == bag(duck(bank).execute(counts).fetchall())
+    assert bag(reports.warehouse_run_restart(spark, bank)) == bag(
+        duck(bank).execute(counts).fetchall()
+    )
