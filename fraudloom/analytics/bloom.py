@@ -1,7 +1,7 @@
 """A blocked Bloom filter kept as a table, so that neither building nor probing needs one machine.
 
 A value hashes to one 256-bit block and sets two bits in each of its four words. At twelve values
-to a block, a value costs three bytes and about one absent value in 2,000 passes.
+to a block, a value costs three bytes and fewer than one absent value in a thousand passes.
 """
 
 import math
@@ -13,25 +13,25 @@ from fraudloom.functions.columns import all_of
 from fraudloom.operators.joins import lookup
 
 _VALUES_PER_BLOCK = 12
-_WORDS = ("word_0", "word_1", "word_2", "word_3")
+_WORDS = range(4)
 
 
-def build_filter(rows: DataFrame, column: str) -> DataFrame:
-    """The filter of a column's non-null values: one row for each block that has any."""
-    values = rows.select(column).dropna()
-    n_blocks = max(1, math.ceil(values.distinct().count() / _VALUES_PER_BLOCK))
-    return (
-        values.groupBy(_block(column, n_blocks).alias("block"))
-        .agg(*[F.bit_or(_bits(column, word)).alias(word) for word in _WORDS])
-        .withColumn("n_blocks", F.lit(n_blocks))
-    )
+def build_filter(values: DataFrame, column: str) -> DataFrame:
+    """The filter of a column of distinct values: a row of `words` for each `block`."""
+    values = values.select(column).dropna()
+    n_blocks = max(1, math.ceil(values.count() / _VALUES_PER_BLOCK))
+    words = F.array(*[F.bit_or(_bits(column, word)) for word in _WORDS])
+    used = values.groupBy(_block(column, n_blocks).alias("block")).agg(words.alias("words"))
+    # Unused blocks get a row too, so that the table tells how many there are.
+    blocks = values.sparkSession.range(n_blocks).selectExpr("int(id) AS block")
+    return blocks.join(used, "block", "left").hint("rebalance")
 
 
 def possibly_in(rows: DataFrame, column: str, blocks: DataFrame) -> DataFrame:
     """The rows whose value the filter may hold. None that it does hold is missed."""
-    n_blocks = blocks.agg(F.max("n_blocks")).first()[0] or 1
-    all_set = all_of(_bits(column, word).bitwiseAND(F.bitwise_not(word)) == 0 for word in _WORDS)
-    placed = rows.dropna(subset=column).withColumn("block", _block(column, n_blocks))
+    missing_bits = [_bits(column, n).bitwiseAND(F.bitwise_not(F.col("words")[n])) for n in _WORDS]
+    placed = rows.dropna(subset=column).withColumn("block", _block(column, blocks.count()))
+    all_set = all_of(bits == 0 for bits in missing_bits)
     return lookup(placed, blocks, ["block"], "semi", where=all_set).drop("block")
 
 
@@ -39,9 +39,9 @@ def _block(column: str, n_blocks: int) -> Column:
     return F.pmod(F.xxhash64(column), n_blocks).cast("int")
 
 
-def _bits(column: str, word: str) -> Column:
+def _bits(column: str, word: int) -> Column:
     def bit(draw: int) -> Column:
-        position = F.pmod(F.xxhash64(column, F.lit(word), F.lit(draw)), 64).cast("int")
+        position = F.pmod(F.xxhash64(column, F.lit(draw)), 64).cast("int")
         return F.call_function("shiftleft", F.lit(1).cast("long"), position)
 
-    return bit(0).bitwiseOR(bit(1))
+    return bit(2 * word).bitwiseOR(bit(2 * word + 1))

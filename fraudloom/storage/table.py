@@ -5,7 +5,7 @@ So each write goes to a new folder, and a manifest that is stored afterwards lis
 that count. A job that dies half-way leaves the table as it was. Nothing is ever deleted.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
@@ -95,6 +95,15 @@ class Table:
             kept = [part for part in self._parts() if part.day not in days]
         self._commit(kept + written, batches)
 
+    def compact_loads(
+        self, before: int, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Rewrite loads that will not be repeated as one, of which `reduce` may keep fewer rows."""
+        parts = self._parts()
+        if settled := [part for part in parts if part.load is not None and part.load < before]:
+            kept = [part for part in parts if part not in settled]
+            self._commit(kept + self._write(reduce(self._scan(settled)), None), ())
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, for a retention job to remove between runs."""
         used = {part.folder.partition("/")[0] for part in self._parts()}

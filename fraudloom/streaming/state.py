@@ -3,6 +3,9 @@
 Deliveries hold rows that are weeks late, so no watermark could ever expire state. Tables on shared
 storage take any amount of it, and a micro-batch joins them with adaptive execution, which splits
 hot keys. A state store would pin each key to one task.
+
+An epoch writes only its own rows. At intervals the recent epochs' small files are rewritten
+together, so each row is written twice at most.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,7 +39,7 @@ class RowLog:
     def add(self, rows: DataFrame, epoch: int) -> DataFrame:
         """Store rows, and return them as stored so that they needn't be computed again."""
         if _compaction_is_due(epoch):
-            self.table.replace(self.before(epoch))
+            self.table.compact_loads(before=epoch)
         self.table.append(rows, epoch)
         return self.table.read_load(epoch)
 
@@ -48,34 +51,34 @@ class RowLog:
 
 
 class KeyedLog:
-    """Rows that micro-batches replace or withdraw by key.
-
-    An epoch writes only its changes. A reader takes each key's last one, of which there are few,
-    because the log is folded up at regular intervals.
-    """
+    """Rows that micro-batches replace or withdraw by key. A reader takes each key's last change."""
 
     def __init__(self, spark: SparkSession, path: str, key: StructType, values: StructType):
         self.key = key.names
         self.table = Table(spark, path, schema(key, values, epoch=LONG, live=BOOLEAN))
 
     def read(self) -> DataFrame:
-        return self._live(self.table.read()).drop("epoch", "live")
+        return _live(self._last_changes(self.table.read()))
 
     def before(self, epoch: int) -> DataFrame:
         """The rows as the epoch found them, even if an attempt at it has already written."""
-        return self._live(self.table.read_without(epoch)).drop("epoch", "live")
+        return _live(self._last_changes(self.table.read_without(epoch)))
 
     def upsert(self, rows: DataFrame, epoch: int, withdrawn: DataFrame | None = None) -> DataFrame:
         """Remove the keys of `withdrawn`, then store `rows` by key and return them as stored."""
         if _compaction_is_due(epoch):
-            self.table.replace(self._live(self.table.read_without(epoch)))
+            self.table.compact_loads(before=epoch, reduce=self._last_changes)
         changes = rows.withColumn("live", F.lit(True))
         if withdrawn is not None:
             changes = stack([changes, withdrawn.select(*self.key, F.lit(False).alias("live"))])
         self.table.append(changes.withColumn("epoch", F.lit(epoch)), epoch)
-        return self.table.read_load(epoch).where("live").drop("epoch", "live")
+        return _live(self.table.read_load(epoch))
 
-    def _live(self, changes: DataFrame) -> DataFrame:
+    def _last_changes(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("epoch"), F.desc("live"))
-        is_live = (F.row_number().over(newest_first) == 1) & F.col("live")
-        return changes.withColumn("live", is_live).where("live")
+        numbered = changes.withColumn("age", F.row_number().over(newest_first))
+        return numbered.where("age = 1").drop("age")
+
+
+def _live(changes: DataFrame) -> DataFrame:
+    return changes.where("live").drop("epoch", "live")

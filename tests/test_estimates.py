@@ -68,13 +68,15 @@ def test_heavy_cards_among_far_more_cards_than_counters(spark):
     ]
 
 
-def test_the_bloom_filter_is_small_misses_nothing_and_passes_few_others(spark):
+@pytest.mark.parametrize("size", [0, 3, 50, 20_000])
+def test_the_bloom_filter_is_small_misses_nothing_and_passes_few_others(spark, tmp_path, size):
     def passports(start: int, stop: int):
         return spark.range(start, stop).select(F.format_string("%010d", "id").alias("passport"))
 
-    blocks = bloom.build_filter(passports(0, 20_000), "passport")
-    assert blocks.count() * 40 <= 4 * 20_000
-    assert bloom.possibly_in(passports(0, 20_000), "passport", blocks).count() == 20_000
+    bloom.build_filter(passports(0, size), "passport").write.parquet(f"{tmp_path}/filter")
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) <= 4 * size + 1024
+    blocks = spark.read.parquet(f"{tmp_path}/filter")
+    assert bloom.possibly_in(passports(0, size), "passport", blocks).count() == size
     assert bloom.possibly_in(passports(20_000, 120_000), "passport", blocks).count() < 100
 
 

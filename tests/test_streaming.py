@@ -188,4 +188,6 @@ def test_compaction_keeps_the_content_even_if_its_epoch_is_repeated(spark, tmp_p
         keyed.upsert(frame(spark, rows, columns), epoch, withdrawn=frame(spark, [(2, 0)], columns))
     assert bag(log.read()) == bag([(1, 1), (2, 1), (1, 2), (3, 3)])
     assert bag(keyed.read()) == bag([(1, 2), (3, 3)])
-    assert keyed.table.read_without(EPOCHS_PER_COMPACTION).count() == 1
+    compacted = keyed.table.read_without(EPOCHS_PER_COMPACTION)
+    assert bag(compacted.select("key", "live")) == bag([(1, True), (2, False)])
+    assert len(log.table.unused_folders()) == 3
