@@ -1,4 +1,4 @@
-"""Window calculations that never bring all rows of a key into one task.
+"""Window calculations that spread a hot key over many tasks.
 
 A plain window sorts a whole key in one task. These operators cut each key's sequence into
 blocks, work on the blocks in parallel and pass only a few rows for each block between them.
@@ -58,6 +58,7 @@ def with_neighbours(
     """
     depth = max(abs(offset) for offset in offsets.values())
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
+    # Edges have no inner block, and so share a partition. Inner rows just pass through their own.
     across = Window.partitionBy(*keys, "_inner_block").orderBy(*order)
     value, present = F.struct(*values), F.lit(True)
     wanted = present if where is None else where
@@ -121,7 +122,7 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     ordered = checkpoint(rows.orderBy(*order)).withColumn("_partition", F.spark_partition_id())
     sizes = dict(ordered.groupBy("_partition").count().collect())
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=1)
-    start = F.array(*[F.lit(number).cast("long") for number in starts])[F.col("_partition")]
+    start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})[_partition]")
     position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
     return ordered.select((start + position).alias(name), *rows.columns)
 

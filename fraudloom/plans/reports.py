@@ -3,7 +3,7 @@
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudloom.functions.clock import batch_clock
@@ -12,6 +12,7 @@ from fraudloom.rules.base import Evidence, Rule
 from fraudloom.rules.daily import isolated_batches
 from fraudloom.rules.report import STANDARD_RULES, alerts
 from fraudloom.schemas import REPORT, Dimension, dated
+from fraudloom.storage.scratch import scratch_scope
 from fraudloom.storage.table import Table
 
 
@@ -40,12 +41,14 @@ class Report:
     def replace(self, evidence: Evidence, dates: Collection[date]) -> None:
         """Assess evidence that is scoped by batch date. A date without alerts ends up empty."""
         if dates:
-            self._store(alerts(evidence, self.rules), dates)
+            self._store(evidence, F.col("batch_date"), dates)
 
     def backfill(self, evidence: Evidence, batch_date: date) -> None:
         """Assess all of the evidence as one batch and store the alerts under one date."""
-        found = alerts(evidence, self.rules).withColumn("batch_date", F.lit(batch_date))
-        self._store(found, [batch_date])
+        self._store(evidence, F.lit(batch_date), [batch_date])
 
-    def _store(self, rows: DataFrame, dates: Collection[date]) -> None:
-        self.table.replace(rows.withColumn("report_dt", batch_clock()), dates, batches=dates)
+    def _store(self, evidence: Evidence, batch_date: Column, dates: Collection[date]) -> None:
+        stamps = {"batch_date": batch_date, "report_dt": batch_clock(batch_date)}
+        with scratch_scope(self.table.spark):
+            rows = alerts(evidence, self.rules).withColumns(stamps)
+            self.table.replace(rows, dates, batches=dates)

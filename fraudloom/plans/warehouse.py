@@ -93,10 +93,10 @@ class Warehouse:
     def stage(self, landing: Landing, sources: SourceSystem, through: date = date.max) -> None:
         """Load pending files, and copy the source tables for each date that is new."""
         files = materialize(self.staging.pending(landing).where(F.col("batch_date") <= through))
-        arrived = _dates_by_feed(files)
-        self.progress.note(self._work_for(arrived))
+        self.progress.note(self._work_for(_dates_by_feed(files)))
         jobs = [partial(self._copy_source, sources, dimension) for dimension in SOURCE_DIMENSIONS]
-        if arrived:
+        # After a stop even a load of no files has a purpose: it replaces a half-staged one.
+        if any(self.progress.due(feed.name) for feed in self.staging.feeds):
             jobs.append(partial(self.staging.load, landing, files))
         run_together(self.spark, jobs)
 
@@ -143,12 +143,15 @@ class Warehouse:
 
     def _work_for(self, arrived: Mapping[str, set[date]]) -> dict[str, set[date]]:
         """The dates that files of these feeds and dates make due, for each table."""
-        known, dates = self._known_dates(), set().union(*arrived.values())
-        work = {**arrived, **{dimension.name: dates - known for dimension in SOURCE_DIMENSIONS}}
-        # What a batch sees of earlier days reaches the reports of all later ones.
-        carried = [*DIMENSIONS, *FACTS] if self.lookback else DIMENSIONS
-        revised = min((day for t in carried for day in work.get(t.name, ())), default=date.max)
-        return work | {_REPORT: dates | {day for day in known if day > revised}}
+        known_dates, dates = self._known_dates(), set().union(*arrived.values())
+        work = dict(arrived)
+        for dimension in SOURCE_DIMENSIONS:
+            work[dimension.name] = dates - known_dates
+        # Later batches see these tables too, so a change in them revises later reports as well.
+        seen_later = [*DIMENSIONS, *FACTS] if self.lookback else DIMENSIONS
+        changes = [day for table in seen_later for day in work.get(table.name, ())]
+        work[_REPORT] = dates | {day for day in known_dates if changes and day > min(changes)}
+        return work
 
     def _copy_source(self, sources: SourceSystem, dimension: Dimension) -> None:
         copy = self.copies[dimension]
@@ -159,6 +162,7 @@ class Warehouse:
         return self.copies.get(table) or self.staging.feeds[table].rows
 
     def _load(self, table: Dimension | Fact) -> None:
+        """Load a table anew from its first due date on, since later dates build on that one."""
         staged = self._staged(table)
         delivered = staged.partitions
         if table is TERMINALS:
@@ -167,13 +171,16 @@ class Warehouse:
             delivered = _dates_by_feed(readable).get(TERMINALS.name, ())
         first = min(self.progress.due(table.name))
         dates = [day for day in delivered if day >= first]
-        (self.histories | self.facts)[table].apply(staged.read(dates), dates)
+        target = self.histories.get(table) or self.facts[table]
+        target.apply(staged.read(dates), dates)
 
     def _evidence(self, dates: Collection[date]) -> Evidence:
         histories = {d: history.read(since=min(dates)) for d, history in self.histories.items()}
         if self.lookback:
-            return batches_with_lookback(*[self.facts[f].read() for f in FACTS], histories, dates)
-        return isolated_batches(*[self._staged(f).read(dates) for f in FACTS], histories, dates)
+            transactions, blacklist = (self.facts[fact].read() for fact in FACTS)
+            return batches_with_lookback(transactions, blacklist, histories, dates)
+        transactions, blacklist = (self._staged(fact).read(dates) for fact in FACTS)
+        return isolated_batches(transactions, blacklist, histories, dates)
 
 
 def _dates_by_feed(files: DataFrame) -> dict[str, set[date]]:

@@ -72,19 +72,24 @@ def flag_transactions(
 def raw_alerts(evidence: Evidence, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """One alert for each rule and reportable transaction that fires it."""
     keep = [*ALERT_COLUMNS, *evidence.scope, *filter(None, [evidence.reportable])]
-    # Queries are planned first, so that a broken one is refused before any work is spent.
-    hits = [
-        rule.select(evidence.transactions).select(*keep, F.lit(rule.label).alias("event_type"))
-        for rule in rules
-        if not isinstance(rule, FlagRule)
-    ]
+    hits = []
+    if query_rules := [rule for rule in rules if not isinstance(rule, FlagRule)]:
+        # Planning a query reads no data, so a broken one is refused before any work is spent.
+        for rule in query_rules:
+            rule.select(evidence.transactions)
+        evidence = replace(evidence, transactions=materialize(evidence.transactions))
+        for rule in query_rules:
+            label = F.lit(rule.label).alias("event_type")
+            hits.append(rule.select(evidence.transactions).select(*keep, label))
     if flag_rules := [rule for rule in rules if isinstance(rule, FlagRule)]:
         labels = F.array_compact(F.array(*[F.when(F.col(r.name), r.label) for r in flag_rules]))
         flagged = flag_transactions(evidence, keep, flag_rules).where("flagged")
         hits.append(flagged.select(*keep, F.explode(labels).alias("event_type")))
-    reportable = stack(hits).where(evidence.reportable or "true")
-    return reportable.select(*ALERT_COLUMNS, "event_type", *evidence.scope).withColumnsRenamed(
-        ALERT_COLUMNS
+    return (
+        stack(hits)
+        .where(evidence.reportable or "true")
+        .select(*ALERT_COLUMNS, "event_type", *evidence.scope)
+        .withColumnsRenamed(ALERT_COLUMNS)
     )
 
 

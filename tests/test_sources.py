@@ -1,12 +1,20 @@
 """Landing folders, feed files and source systems. Broken files here are broken on purpose."""
 
+import html
 import json
-from datetime import date, datetime
+import re
+from collections import defaultdict
+from contextlib import suppress
+from datetime import date, datetime, timedelta
+from decimal import Decimal
+from io import BytesIO
+from zipfile import ZipFile, is_zipfile
 
 import pytest
 
 from fraudloom.plans.staging import Staging
 from fraudloom.queries import feeds
+from fraudloom.queries.feeds_sql import FEED_CATALOG
 from fraudloom.schemas import ACCOUNTS, BLACKLIST, CARDS, TERMINALS, TRANSACTIONS
 from fraudloom.sources.catalog import FEED_EXTENSIONS, earliest_files
 from fraudloom.sources.feeds import accepted, read_feed, rejected
@@ -15,7 +23,7 @@ from fraudloom.sources.systems import SchemaMismatch, conform, open_sources
 from fraudloom.sources.tables import BankTables
 from tests.support.awkward_bank import AwkwardBank
 from tests.support.files import land, raw_workbook, transaction_file, workbook
-from tests.support.rows import at, bag, day, frame, settings_of, write_bank
+from tests.support.rows import at, bag, day, duck, frame, settings_of, write_bank
 
 
 @pytest.fixture(params=["folders", "packed"])
@@ -139,6 +147,52 @@ def test_workbooks_give_back_the_rows_that_were_written(spark, awkward_bank):
     assert bag(blacklist) == bag(written["passport_blacklist"])
 
 
+def plain_sheet_rows(content: bytes) -> list[dict]:
+    """The sample workbooks' data rows by column letter, found with patterns and no XML parser."""
+    if not is_zipfile(BytesIO(content)):
+        return []
+    with ZipFile(BytesIO(content)) as archive:
+        parts = {name: archive.read(name).decode() for name in archive.namelist()}
+    link = re.search(r'<sheet [^>]*r:id="(\w+)"', parts["xl/workbook.xml"])[1]
+    sheet = re.search(rf'Id="{link}"[^>]*Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"])[1]
+    strings = re.findall(r"(?s)<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""))
+    rows = defaultdict(dict)
+    cells = re.findall(r'(?s)<c r="([A-Z])(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/{sheet}"])
+    for column, number, kind, body in cells:
+        if 't="s"' in kind:
+            body = strings[int(re.sub("<.*?>", "", body))]
+        if number != "1" and (text := html.unescape(re.sub("<.*?>", "", body))):
+            rows[number][column] = text if " t=" in kind else Decimal(text)
+    return list(rows.values())
+
+
+def plain_entry_time(cell: Decimal | str | None) -> datetime | None:
+    if isinstance(cell, Decimal):
+        return datetime(1899, 12, 30) + timedelta(seconds=round(cell * 86400))
+    time = cell and datetime.fromisoformat(cell)
+    if time and cell not in (str(time), str(time.date())):
+        raise ValueError(cell)
+    return time
+
+
+def test_the_sample_workbooks_against_a_plain_reader(spark, sample_data):
+    bank = str(sample_data / "sf0.1")
+    files = f"""SELECT feed, content, path, batch_date
+                FROM ({FEED_CATALOG}) JOIN landing_files USING (path)"""
+    terminals, entries = [], []
+    for feed, content, *origin in duck(bank).execute(files).fetchall():
+        for row in plain_sheet_rows(content):
+            texts = [str(row[column]) if column in row else None for column in "ABCD"]
+            if feed == TERMINALS.name:
+                if all(len(text or "") <= limit for text, limit in zip(texts, (5, 3, 70, 255))):
+                    terminals.append((*texts, *origin))
+            elif len(texts[1] or "") <= 11:
+                with suppress(ValueError):
+                    entries.append((plain_entry_time(row.get("A")), texts[1], *origin))
+    assert bag(feeds.scan_terminals_xlsx(spark, bank)) == bag(terminals)
+    assert bag(feeds.scan_blacklist_xlsx(spark, bank)) == bag(entries)
+
+
 def test_the_ledger_accounts_for_every_file_and_row(spark, tmp_path):
     files = {
         "transactions_01012024.txt": transaction_file("1;;;;;;", "1;;;;;;", "", "bad"),
