@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.functions.columns import all_of
+from fraudloom.functions.columns import all_of, holds
 from fraudloom.operators.joins import lookup
 from fraudloom.schemas import Fact
 from fraudloom.storage.scratch import materialize
@@ -14,20 +14,24 @@ _BEFORE_ANY_BATCH = "0000-01-01"
 def unseen_rows(deliveries: DataFrame, fact: Fact, stored: DataFrame | None = None) -> DataFrame:
     """The rows whose key is neither stored nor in an earlier one of these deliveries.
 
-    Null equals null in a key. Repeats within a key's first delivery all stay. Only keys are
-    shuffled to find the resent ones, which are few, and those are then taken out.
+    Null equals null in a key. Repeats within a key's first delivery all stay.
     """
     keys = deliveries.select(*fact.key, "batch_date")
     if stored is not None:
         keys = keys.union(stored.select(*fact.key, F.lit(_BEFORE_ANY_BATCH).cast("date")))
-    resent = (
-        keys.groupBy(*fact.key)
-        .agg(F.min("batch_date").alias("first_seen"), F.max("batch_date").alias("last_seen"))
-        .where(F.col("first_seen") < F.col("last_seen"))
-    )
     seen_before = F.col("first_seen") < F.col("batch_date")
-    return lookup(
-        deliveries, materialize(resent), fact.key, "anti", where=seen_before, match_nulls=True
+    resent = _resent_keys(keys, fact, since="batch_date")
+    return lookup(deliveries, resent, fact.key, "anti", where=seen_before, match_nulls=True)
+
+
+def latest_rows(rows: DataFrame, fact: Fact) -> DataFrame:
+    """Each key's distinct rows from its latest batch, with the least `first_batch` of the key."""
+    return (
+        lookup(rows, _resent_keys(rows, fact, since="first_batch"), fact.key)
+        .where(~holds(F.col("batch_date") < F.col("last_seen")))
+        .withColumn("first_batch", F.coalesce("first_seen", "first_batch"))
+        .select(rows.columns)
+        .distinct()
     )
 
 
@@ -37,10 +41,13 @@ def split_by_full_key(rows: DataFrame, fact: Fact) -> tuple[DataFrame, DataFrame
     return rows.where(complete), rows.where(~complete)
 
 
-def latest_rows(rows: DataFrame, fact: Fact) -> DataFrame:
-    """Each key's distinct rows from its latest batch, with the least `first_batch` of the key."""
-    spans = rows.groupBy(*fact.key).agg(
-        F.max("batch_date").alias("batch_date"), F.min("first_batch").alias("first_batch")
+def _resent_keys(rows: DataFrame, fact: Fact, since: str) -> DataFrame:
+    """The keys of more than one batch, with their first and last.
+
+    Only keys are shuffled to find them. While they are few, whole rows needn't be shuffled at all.
+    """
+    return materialize(
+        rows.groupBy(*fact.key)
+        .agg(F.min(since).alias("first_seen"), F.max("batch_date").alias("last_seen"))
+        .where(F.col("first_seen") < F.col("last_seen"))
     )
-    candidates = rows.select(*fact.columns, "batch_date")
-    return lookup(candidates, spans, [*fact.key, "batch_date"], "inner").distinct()
