@@ -1,5 +1,6 @@
-"""Command line: `fraudloom run`, `watch`, `status` and `export`."""
+"""Command line: `fraudloom run`, `watch`, `status`, `export` and `unused`."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
@@ -21,13 +22,18 @@ _STATUS_ROWS = 70
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("fraudloom").setLevel(logging.INFO)
     options.command(SparkSession.getActiveSession() or create_session(), options)
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Load all pending files and report the dates that are ready."""
     landing, sources = open_landing(spark, options.landing), open_sources(spark, options.sources)
-    _open_for_loading(spark, options).run(landing, sources, options.through)
+    warehouse = _open_for_loading(spark, options)
+    if options.reassess:
+        warehouse.reassess(since=options.reassess)
+    warehouse.run(landing, sources, options.through)
 
 
 def watch(spark: SparkSession, options: Namespace) -> None:
@@ -49,6 +55,12 @@ def export(spark: SparkSession, options: Namespace) -> None:
     export_report(Warehouse(spark, options.warehouse).report.read(), options.to)
 
 
+def unused(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of replaced or abandoned writes."""
+    for folder in Warehouse(spark, options.warehouse).unused_folders():
+        print(folder)
+
+
 def _open_for_loading(spark: SparkSession, options: Namespace) -> Warehouse:
     extra_rules = read_rules(spark, options.rules) if options.rules else []
     return Warehouse(spark, options.warehouse, [*STANDARD_RULES, *extra_rules], options.lookback)
@@ -58,7 +70,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="fraudloom", description="Card warehouse and fraud report.")
     subparsers = parser.add_subparsers(required=True)
     option = {}
-    for command in (run, watch, status, export):
+    for command in (run, watch, status, export, unused):
         subparser = subparsers.add_parser(command.__name__, help=command.__doc__)
         subparser.set_defaults(command=command)
         option[command] = subparser.add_argument
@@ -69,6 +81,7 @@ def _parser() -> ArgumentParser:
         option[command]("--rules", help="folder of SQL rules to run besides the standard five")
         option[command]("--lookback", action="store_true", help="catch patterns across midnight")
     option[run]("--through", type=date.fromisoformat, default=date.max, help="last date to load")
+    option[run]("--reassess", type=date.fromisoformat, help="report again from this date on")
     option[watch]("--every", default="1 minute", help="how often to look for new files")
     option[export]("--to", required=True, help="a new folder for the CSV files")
     return parser

@@ -1,5 +1,6 @@
 """The whole job: from landed files to staging, histories, fact tables and the fraud report."""
 
+import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -24,6 +25,7 @@ from fraudloom.storage.scratch import materialize, scratch_scope
 from fraudloom.storage.table import Table
 
 _REPORT = "report"
+_log = logging.getLogger(__name__)
 
 
 class Progress:
@@ -53,6 +55,7 @@ class Progress:
     def _save(self, content: dict) -> None:
         if content != self._document.content:
             self._document.save(content)
+            _log.info("still to do: %s", content or "nothing")
 
 
 class Warehouse:
@@ -109,10 +112,17 @@ class Warehouse:
     def write_report(self) -> None:
         """Report the changed dates that have both fact feeds. The others are held."""
         if due := self.progress.due(_REPORT):
-            if dates := due & self.ready_dates():
+            dates = due & self.ready_dates()
+            for held in sorted(due - dates):
+                _log.warning("the report of %s is held until both fact feeds are in", held)
+            if dates:
                 self.report.replace(self._evidence(dates), dates)
             self.progress.strike_off([_REPORT])
 
+    def reassess(self, since: date) -> None:
+        """Have the next run report all dates from one on again, as after a change of rules."""
+        self.progress.note({_REPORT: [day for day in self._known_dates() if day >= since]})
+
     def ready_dates(self) -> set[date]:
         """The dates for which a transaction file and a blacklist file were loaded."""
         loaded = _dates_by_feed(self.staging.ledger.read())
@@ -138,6 +148,16 @@ class Warehouse:
             )
         )
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no table needs any more. They can be removed while no job is running."""
+        tables = [self.staging.ledger, *self.copies.values(), self.report.table]
+        tables += [fact.table for fact in self.facts.values()]
+        for feed in self.staging.feeds.values():
+            tables += [feed.rows, feed.rejects]
+        for history in self.histories.values():
+            tables += [history.table, history.quarantine]
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def _known_dates(self) -> set[date]:
         return set.intersection(*[set(copy.batches) for copy in self.copies.values()])
 

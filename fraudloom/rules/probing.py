@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.functions.clock import MINUTE, follows_within, time_slot
-from fraudloom.functions.columns import all_of, failed, succeeded
+from fraudloom.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, follows_within, time_slot
+from fraudloom.functions.columns import all_of, failed, holds, succeeded
 from fraudloom.operators.joins import lookup
 from fraudloom.operators.sequences import near_variation, with_neighbours
 from fraudloom.rules.base import Evidence, PatternRule
@@ -16,8 +16,9 @@ from fraudloom.rules.labels import AMOUNT_PROBING
 PROBING_LIMIT_SECONDS = 20 * MINUTE
 ATTEMPT_COLUMNS = ("trans_id", "trans_date", "amt", "oper_result")
 
-# Undated attempts sort last, by id. This many leading characters of it cut them into blocks.
-_UNDATED_BLOCK_DIGITS = 6
+# Attempts without a time of day pile up at midnight or, undated, at the very end, where they sort
+# by id. This many leading characters of the id cut such a pile into blocks.
+_BLOCK_ID_LENGTH = 7
 
 
 def near_repeated_failures(
@@ -59,8 +60,9 @@ def with_adjacent_attempts(
         F.desc_nulls_last("amt"),
         F.asc_nulls_last("oper_result"),
     ]
-    id_range = F.substring("trans_id", 1, _UNDATED_BLOCK_DIGITS)
-    block = F.struct(time_slot("trans_date", MINUTE), F.when(F.isnull("trans_date"), id_range))
+    has_time_of_day = holds(F.unix_micros("trans_date") % (DAY * MICROS_PER_SECOND) != 0)
+    id_range = F.when(~has_time_of_day, F.substring("trans_id", 1, _BLOCK_ID_LENGTH))
+    block = F.struct(time_slot("trans_date", MINUTE), has_time_of_day, id_range)
     values = [name for name in attempts.columns if name not in keys]
     return with_neighbours(attempts, keys, order, block, values, offsets, where)
 

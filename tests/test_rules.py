@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from fraudloom.analytics.attempts import with_next_two
 from fraudloom.plans.reports import Report
 from fraudloom.rules.base import Evidence
 from fraudloom.rules.city_hop import CityHop
@@ -119,6 +120,15 @@ def test_amount_probing(spark):
     assert_fires(spark, AmountProbing(), cases)
 
 
+def test_attempts_without_a_time_of_day_keep_their_order_across_id_blocks(spark):
+    ids = ["", "1", *[f"{block:07d}{n:04d}" for block in (1, 2, 10**6) for n in range(6)]]
+    in_order = [(time, i) for time in (at(0), at(0.5), at(1), None) for i in [*sorted(ids), None]]
+    rows = frame(spark, [{"trans_date": time, "trans_id": i} for time, i in in_order], ENRICHED)
+    found = with_next_two(rows).select("date_1", "trans_id_1", "date_3", "trans_id_3")
+    two_ahead = [*in_order[2:], (None, None), (None, None)]
+    assert bag(found) == bag(a + b for a, b in zip(in_order, two_ahead, strict=True))
+
+
 def test_equal_alerts_collapse_but_different_labels_do_not(spark):
     lapsed = row(1, passport_valid_to=at(0), valid_to=at(0))
     found = alerts(evidence(spark, {"p": [lapsed, lapsed]}, [(at(0), "p")]))

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from fraudloom.cli import main
+from fraudloom.operators.batches import batch_dates
 from fraudloom.plans.warehouse import Warehouse, run_warehouse
 from fraudloom.queries import bank_sql, facts_sql, reports, reports_sql, streams
 from fraudloom.schemas import BLACKLIST, TRANSACTIONS
@@ -49,9 +50,7 @@ def without(*fragments: str) -> dict[str, bytes]:
     return {path: data for path, data in FILES.items() if not any(f in path for f in fragments)}
 
 
-def test_the_command_line_loads_everything_and_a_second_run_writes_nothing(
-    spark, bank, tmp_path, capsys
-):
+def test_the_command_line_loads_once_then_exports_and_reassesses(spark, bank, tmp_path, capsys):
     target = ["--warehouse", f"{tmp_path}/warehouse"]
     run = ["run", "--landing", land(tmp_path / "landing", FILES), "--sources", bank, *target]
     main(run)
@@ -68,6 +67,12 @@ def test_the_command_line_loads_everything_and_a_second_run_writes_nothing(
     exported = spark.read.csv(f"{tmp_path}/export", report.schema, sep=";", header=True)
     assert bag(exported) == bag(report)
 
+    rules = land(tmp_path / "rules", {"all.sql": b"-- label: Any\nSELECT * FROM enriched"})
+    main([*run, "--rules", rules, "--reassess", str(day(3))])
+    revised = Warehouse(spark, target[1]).report.table.read()
+    assert batch_dates(revised.where("event_type = 'Any'")) == [day(3), day(5)]
+    assert bag(revised.where("event_type <> 'Any'").drop("batch_date")) == bag(report)
+
 
 def test_the_job_survives_failures_between_its_writes(spark, bank, tmp_path, monkeypatch):
     # Each of these control files fails to be written once, after the data that it would commit.
@@ -84,7 +89,10 @@ def test_the_job_survives_failures_between_its_writes(spark, bank, tmp_path, mon
     for failure in list(failures):
         with pytest.raises(OSError, match=failure):
             run_warehouse(*arguments)
-    assert_complete(run_warehouse(*arguments), bank)
+    warehouse = run_warehouse(*arguments)
+    assert_complete(warehouse, bank)
+    abandoned = {Path(folder).parent.name for folder in warehouse.unused_folders()}
+    assert {"ledger", "cards", "report"} <= abandoned
 
 
 @pytest.mark.parametrize(
