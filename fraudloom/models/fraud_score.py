@@ -36,24 +36,26 @@ _FEATURES = (
 )
 
 
-def features(enriched: DataFrame) -> DataFrame:
-    """The key and features of each transaction: its own traits, and how it fits its card."""
+def traits(enriched: DataFrame) -> DataFrame:
+    """The key of each transaction, and what it shows on its own."""
     time = F.col("trans_date")
-    rows = materialize(
-        enriched.dropna(subset=list(TRANSACTIONS.key)).select(
-            *TRANSACTIONS.key,
-            "card_num",
-            F.when(F.isnotnull("terminal_city"), F.xxhash64("terminal_city")).alias("city"),
-            time_slot(time, HOUR).alias("hour"),
-            F.log1p(F.abs("amt")).alias("log_amount"),
-            at_night().alias("night"),
-            (F.col("oper_type") == "WITHDRAW").alias("withdrawal"),
-            (F.col("terminal_type") == "ATM").alias("cash_machine"),
-            failed().alias("declined"),
-            F.isnull("passport_num").alias("unknown_owner"),
-            (time > F.least("valid_to", "passport_valid_to")).alias("lapsed_papers"),
-        )
+    return enriched.dropna(subset=list(TRANSACTIONS.key)).select(
+        *TRANSACTIONS.key,
+        "card_num",
+        F.when(F.isnotnull("terminal_city"), F.xxhash64("terminal_city")).alias("city"),
+        time_slot(time, HOUR).alias("hour"),
+        F.log1p(F.abs("amt")).alias("log_amount"),
+        at_night().alias("night"),
+        (F.col("oper_type") == "WITHDRAW").alias("withdrawal"),
+        (F.col("terminal_type") == "ATM").alias("cash_machine"),
+        failed().alias("declined"),
+        F.isnull("passport_num").alias("unknown_owner"),
+        (time > F.least("valid_to", "passport_valid_to")).alias("lapsed_papers"),
     )
+
+
+def with_features(rows: DataFrame, all_rows: DataFrame) -> DataFrame:
+    """Add to some rows of `traits` how they fit their card's use. Unknown features become 0."""
     context = {
         ("card_num",): [F.avg("log_amount").alias("usual"), F.count("*").alias("n_card")],
         ("card_num", "city"): [F.count("*").alias("n_city")],
@@ -62,9 +64,8 @@ def features(enriched: DataFrame) -> DataFrame:
             (F.min("city") != F.max("city")).alias("cities_in_hour"),
         ],
     }
-    joined = rows
     for keys, aggregates in context.items():
-        joined = lookup(joined, rows.groupBy(*keys).agg(*aggregates), keys)
+        rows = lookup(rows, all_rows.groupBy(*keys).agg(*aggregates), keys)
     excess = F.col("log_amount") - F.col("usual")
     derived = {
         "above_card_habit": excess,
@@ -72,8 +73,8 @@ def features(enriched: DataFrame) -> DataFrame:
         "card_activity": F.log("n_card"),
         "city_familiarity": F.coalesce(F.col("n_city") / F.col("n_card"), F.lit(1)),
     }
-    numbers = [f"zeroifnull(double({name})) AS {name}" for name in _FEATURES]
-    return joined.withColumns(derived).selectExpr(*TRANSACTIONS.key, *numbers)
+    numbers = {name: F.expr(f"zeroifnull(double({name}))") for name in _FEATURES}
+    return rows.withColumns(derived).withColumns(numbers)
 
 
 def train(labelled: DataFrame) -> PipelineModel:
@@ -103,9 +104,9 @@ def train_and_score(
 
     A transaction with several rows gets the highest of their scores.
     """
-    rows = with_verdict(features(enriched), reviews)
-    rows = rows.withColumn("is_new", F.col("trans_date") >= cutoff)
-    rows = materialize(rows.where(F.col("is_new") | F.isnotnull("verdict")))
+    all_rows = materialize(traits(enriched).withColumn("is_new", F.col("trans_date") >= cutoff))
+    needed = with_verdict(all_rows, reviews).where(F.col("is_new") | F.isnotnull("verdict"))
+    rows = materialize(with_features(needed, all_rows))
     train(rows.where(~F.col("is_new"))).save(model_path)
     return (
         score(PipelineModel.load(model_path), rows.where("is_new"))

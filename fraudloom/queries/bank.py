@@ -46,9 +46,9 @@ class Bank(BankTables):
         built = run_together(self.spark, [partial(self.history, d) for d in dimensions])
         return dict(zip(dimensions, built, strict=True))
 
-    def inherited_clients(self) -> DataFrame:
-        """The clients that were current in the inherited history when it was handed over."""
-        return current_versions(self.client_history(), moment(HANDOVER)).select(CLIENTS.columns)
+    def inherited_clients(self, clock: str) -> DataFrame:
+        """The inherited history's current clients whose version holds at a clock."""
+        return current_versions(self.client_history(), moment(clock)).select(CLIENTS.columns)
 
     def owners(self) -> DataFrame:
         """Each current card with its account and client."""

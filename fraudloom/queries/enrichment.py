@@ -6,14 +6,15 @@ from fraudloom.analytics.quality import broken_links
 from fraudloom.operators import temporal
 from fraudloom.operators.enrich import client_profiles
 from fraudloom.plans.exports import export_journal, store_enriched
-from fraudloom.queries.bank import Bank, as_text
+from fraudloom.queries.bank import HANDOVER, Bank, as_text
 from fraudloom.schemas import DIMENSIONS, SOURCE_DIMENSIONS
 from fraudloom.storage.scratch import scratch_path
 
 
-def client_profile(spark: SparkSession, folder: str) -> DataFrame:
+def client_profile(spark: SparkSession, folder: str, clock: str = HANDOVER) -> DataFrame:
     """The inherited history's current clients, with the columns that enrichment needs."""
-    return as_text(client_profiles(Bank(spark, folder).inherited_clients()), "passport_valid_to")
+    profiles = client_profiles(Bank(spark, folder).inherited_clients(clock))
+    return as_text(profiles, "passport_valid_to")
 
 
 def full_name(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Building, reading and auditing the type-2 histories of the four dimensions."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from fraudloom.operators.batches import earliest_batch, earliest_date
 from fraudloom.operators.joins import stack
 from fraudloom.operators.snapshots import clean
 from fraudloom.plans.histories import History, InheritedHistory, store_compacted
-from fraudloom.queries.bank import Bank, as_text
+from fraudloom.queries.bank import HANDOVER, Bank, as_text
 from fraudloom.schemas import ACCOUNTS, CLIENTS, DIMENSIONS, TERMINALS, VALIDITY, Dimension
 from fraudloom.session import run_together
 from fraudloom.storage.scratch import scratch_path
@@ -115,14 +116,16 @@ def dim_current(spark: SparkSession, folder: str) -> DataFrame:
     return history.current_versions(Bank(spark, folder).client_history()).select(CLIENTS.columns)
 
 
-def dim_valid_at(spark: SparkSession, folder: str) -> DataFrame:
-    """The current clients whose version also held when the history was handed over."""
-    return Bank(spark, folder).inherited_clients()
+def dim_valid_at(spark: SparkSession, folder: str, clock: str = HANDOVER) -> DataFrame:
+    """The current clients whose version also holds at a clock, by default at the handover."""
+    return Bank(spark, folder).inherited_clients(clock)
 
 
-def clients_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The client register as it stood at the start of each quarter of 2023."""
-    return history_audit.as_of(Bank(spark, folder).client_history(), CLIENTS, AUDIT_MOMENTS)
+def clients_as_of(
+    spark: SparkSession, folder: str, moments: Sequence[str] = AUDIT_MOMENTS
+) -> DataFrame:
+    """The client register as it stood at past moments, by default each quarter of 2023."""
+    return history_audit.as_of(Bank(spark, folder).client_history(), CLIENTS, moments)
 
 
 def snapshot_key_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,18 +95,22 @@ def probing_matches(
 class AmountProbing(PatternRule):
     """A success straight after two failures, with falling amounts and all within the limit.
 
-    Every other row with the transaction id of that success fires too.
+    Every other row with the transaction id of that success fires too. Transactions without a known
+    passport count as one person's, unless `skip_unknown` leaves them out of the search.
     """
 
     name = "amount_probing"
     label = AMOUNT_PROBING
     reads = ("passport_num", *ATTEMPT_COLUMNS)
     limit_seconds: int = PROBING_LIMIT_SECONDS
+    skip_unknown: bool = False
 
     def search(self, evidence: Evidence) -> DataFrame:
         """The ids that end a sequence, each with the time that its quickest sequence took."""
-        scope, limit = evidence.scope, self.limit_seconds
-        candidates = near_repeated_failures(evidence.transactions, limit, scope)
+        rows, scope, limit = evidence.transactions, evidence.scope, self.limit_seconds
+        if self.skip_unknown:
+            rows = rows.dropna(subset="passport_num")
+        candidates = near_repeated_failures(rows, limit, scope)
         return (
             probing_matches(distinct_attempts(candidates, scope), limit, scope)
             .groupBy("trans_id", *scope)

@@ -1,8 +1,8 @@
 """Typing and validating the three file feeds.
 
 Each parser returns one row for each data row: the feed's columns, its `path` and `batch_date`,
-its text as `line`, and a `reason` that is null if the row is valid. Columns bind by position,
-whatever the header says, and a bad row or file never affects another.
+and, if it is invalid, its text as `line` and a `reason`. Columns bind by position, whatever the
+header says, and a bad row or file never affects another.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -99,6 +99,8 @@ def _too_long(feed: Dimension | Fact) -> Column:
 
 
 def _parsed(typed: DataFrame, feed: Dimension | Fact, line: Column, reason: Column) -> DataFrame:
-    return typed.select(
-        *feed.columns, "path", "batch_date", line.alias("line"), reason.alias("reason")
-    )
+    # A filter can't be pushed through a generator. Without this one, a filter on the reason would
+    # repeat the parsing for every field that it tests, in the task that read the whole file.
+    checked = typed.withColumn("reason", F.explode(F.array(reason)))
+    rejected_line = F.when(F.isnotnull("reason"), line).alias("line")
+    return checked.select(*feed.columns, "path", "batch_date", rejected_line, "reason")

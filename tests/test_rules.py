@@ -118,6 +118,7 @@ def test_amount_probing(spark):
         None: ([row(-1, NO, 900), row(60, NO, 600), row(120, OK, 300)], [120]),
     }
     assert_fires(spark, AmountProbing(), cases)
+    assert_fires(spark, AmountProbing(skip_unknown=True), cases | {None: (cases[None][0], [])})
 
 
 def test_attempts_without_a_time_of_day_keep_their_order_across_id_blocks(spark):

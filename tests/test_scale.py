@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fraudloom.operators.batches import not_older_than
 from fraudloom.operators.joins import lookup
 from fraudloom.plans.exports import export_journal
-from fraudloom.queries import enrichment, investigations, rules
+from fraudloom.queries import enrichment, feeds, investigations, rules
 from fraudloom.sources.tables import BankTables
 from tests.support.rows import at, frame, settings_of
 
@@ -75,6 +75,12 @@ def test_a_load_pushes_its_time_bound_into_the_scan_of_stored_rows(spark, awkwar
     assert "PushedFilters: [Or(IsNull(trans_date),GreaterThanOrEqual(trans_date,2024-03-01" in plan
 
 
+def test_lines_are_spread_out_first_and_then_split_once(spark, awkward_bank, capsys):
+    plan = plan_of(feeds.scan_transactions_csv(spark, awkward_bank), capsys)
+    assert plan.count("split(line") == 1
+    assert plan.index("hashpartitioning(") < plan.index("split(line")
+
+
 def test_a_rule_reads_only_its_columns_and_rows(spark, awkward_bank, capsys):
     plan = plan_of(rules.fraud_expired_contract(spark, awkward_bank), capsys)
     assert "ReadSchema: struct<trans_date:timestamp,card_num:string,oper_result:string>" in plan
