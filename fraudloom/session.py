@@ -24,7 +24,6 @@ DEFAULT_SETTINGS = {
     # Transactions needn't be sorted for a join whose other side proves small in every partition.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state can outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,10 +31,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These apply only to a session that this library creates.
 _STARTUP_SETTINGS = {
     "spark.app.name": "fraudloom",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Unlike Spark's default, this type has the statistics by which a scan skips old rows.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A run plans many stages, and repeats them for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
