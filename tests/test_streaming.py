@@ -25,7 +25,7 @@ from fraudloom.streaming.detection import (
 )
 from fraudloom.streaming.job import StreamJob
 from fraudloom.streaming.loading import HistoryStream, UniqueFactStream
-from fraudloom.streaming.replay import Inbox
+from fraudloom.streaming.replay import Inbox, replay
 from fraudloom.streaming.state import EPOCHS_PER_COMPACTION, KeyedLog, RowLog
 from tests.support.rows import at, bag, day, frame
 
@@ -146,18 +146,25 @@ def test_an_expiry_alert_is_stored_once(spark, tmp_path, owners):
     assert found == [[(at(6),)], [(at(6),), (at(7),)]]
 
 
+def late_declines(spark) -> Inbox:
+    punctual = [(0, NO, 1, "A"), (600, NO, 1, "A"), (601, NO, 1, "A"), (99999, OK, 1, "A")]
+    return inbox_of(spark, punctual, [(1199, NO, 1, "A")])
+
+
 def test_late_declines_count_in_their_own_windows(spark, tmp_path):
-    inbox = inbox_of(
-        spark,
-        [(0, NO, 1, "A"), (600, NO, 1, "A"), (601, NO, 1, "A"), (99999, OK, 1, "A")],
-        [(1199, NO, 1, "A")],
-    )
+    inbox = late_declines(spark)
     found = results(
         lambda: DeclineStream(inbox.stream(), str(tmp_path)), [inbox], "window_start", "n_failed"
     )
     assert found == [[(at(0), 3)], [(at(0), 4), (at(600), 3)]]
 
 
+def test_declines_beyond_a_chosen_lateness_are_ignored(spark, tmp_path):
+    inbox = late_declines(spark)
+    bursts = replay(DeclineStream(inbox.stream(), str(tmp_path), lateness="1 hour"), inbox)
+    assert bag(bursts.select("window_start", "n_failed")) == bag([(at(0), 3)])
+
+
 def test_a_key_keeps_its_first_delivery(spark, tmp_path):
     inbox = inbox_of(spark, [(1, OK, 5, "A")] * 2, [(1, OK, 4, "A"), (2, OK, 6, "A")])
     found = results(
