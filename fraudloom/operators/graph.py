@@ -40,7 +40,7 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add the `root` and `size` of each node's component. An unlinked node is its own."""
     roots = connected_components(links)
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
-    return lookup(_with_root(nodes, roots), sizes, ["root"]).fillna({"size": 1})
+    return lookup(with_root(nodes, roots), sizes, ["root"]).fillna({"size": 1})
 
 
 def nearest_sources(
@@ -55,7 +55,7 @@ def nearest_sources(
     sources = materialize(sources.select("node").distinct())
     shared_tokens = links.groupBy("token").count().where(F.col("count") > 1)
     links = materialize(lookup(links, shared_tokens, ["token"], "semi"))
-    links = _with_root(links, connected_components(links))
+    links = with_root(links, connected_components(links))
     links = materialize(mark_matches(links, sources, "is_source"))
     components = links.groupBy("root").agg(
         F.bool_or("is_source").alias("has_source"), (F.count("*") <= links_per_task).alias("small")
@@ -66,7 +66,8 @@ def nearest_sources(
     return stack([start, in_small, *_search_in_steps(materialize(links.where("NOT small")))])
 
 
-def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+def with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add to each `node` its `root` from `connected_components`."""
     return lookup(nodes, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
 
 

@@ -1,10 +1,10 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +52,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage. It lasts as long as its scope, or else the application."""
-    scope = _current_scope.get() or _application_scope(spark, shared_folder(spark))
-    return f"{scope.path}/{purpose}-{uuid4().hex}"
+    scope = _current_scope.get()
+    return f"{scope.path}/{purpose}-{uuid4().hex}" if scope else lasting_path(spark, purpose)
+
+
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path on shared storage that lasts as long as the application."""
+    return f"{_application_scope(spark, shared_folder(spark)).path}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -62,10 +67,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache this cuts the lineage, lets each reader prune columns and rows, and tells the
     optimizer the true size before it plans a join.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job store its result, and then give back all other scratch space that it took.
+
+    The job's first argument is a session or a DataFrame.
+    """
+
+    @wraps(job)
+    def run(first: SparkSession | DataFrame, *arguments, **options) -> DataFrame:
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
+        path = scratch_path(spark, "result")
+        with scratch_scope(spark):
+            return _write_and_read(job(first, *arguments, **options), path)
+
+    return run
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
