@@ -17,12 +17,8 @@ REQUIRED_SETTINGS = {
 
 # These apply unless the session has a value of its own.
 DEFAULT_SETTINGS = {
-    # The rows of a hot key compress very well, so they are split well before Spark's 256 MB.
+    # The rows of a hot key compress very well, so a partition is split at twice the usual size.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-    # Transactions needn't be sorted for a join whose other side proves small in every partition.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streaming state can outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,6 +27,20 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# One machine's tables are small, and so are its partitions.
+_LOCAL_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Transactions needn't be sorted for a join whose other side proves small in every partition.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+}
+
+# On a cluster a shuffle starts with many partitions, and adaptive execution merges the small ones.
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_PARTITIONS_PER_CORE = 16
+_LEAST_CLUSTER_PARTITIONS = 1000
+
 # These apply only to a session that this library creates.
 _STARTUP_SETTINGS = {
     "spark.app.name": "fraudloom",
@@ -52,14 +62,23 @@ def is_local(spark: SparkSession) -> bool:
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings to a session that was created elsewhere."""
     defaults, present = dict(DEFAULT_SETTINGS), spark.conf.getAll
+    cores = spark.sparkContext.defaultParallelism
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults |= _LOCAL_SETTINGS | {_PARTITIONS: str(cores)}
+    elif _PARTITIONS not in present:
+        partitions = max(_PARTITIONS_PER_CORE * cores, _LEAST_CLUSTER_PARTITIONS)
+        defaults[_INITIAL_PARTITIONS] = str(partitions)
     for name, value in (defaults | present | REQUIRED_SETTINGS).items():
         if present.get(name) != value:
             spark.conf.set(name, value)
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_PARTITIONS))
+
+
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create a session with the required settings and any further ones."""
     builder = SparkSession.builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
