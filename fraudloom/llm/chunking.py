@@ -59,6 +59,9 @@ class Chunker:
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         starts = cuts[cuts <= n_words - self.min_words]
         ends = cuts[np.searchsorted(cuts, starts + self.min_words)]
+        if ends[-1] < n_words:
+            # The last words are too few for a chunk of their own.
+            starts, ends = np.append(starts, starts[-1]), np.append(ends, cuts[-1])
 
         offsets = np.concatenate([[0], spaces + 1])
         spans = zip(offsets[starts].tolist(), offsets[ends].tolist())
