@@ -5,22 +5,12 @@ with each other, so a token that a third of all nodes share costs no more than i
 iteration is written to shared storage, which keeps plans short and survives lost executors.
 """
 
-import sys
-from collections import defaultdict
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.operators.joins import lookup, mark_matches, stack
 from fraudloom.storage.scratch import materialize
 
-# The search of a small component travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-LINKS_PER_TASK = 100_000
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The least node of its component, `root`, for each `node` that isn't that least node itself.
@@ -43,27 +33,25 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(with_root(nodes, roots), sizes, ["root"]).fillna({"size": 1})
 
 
-def nearest_sources(
-    links: DataFrame, sources: DataFrame, links_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
+def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """The `distance` to the nearest of some nodes, and the least such `source`, for each `node`.
 
-    Nodes out of reach have no row. A breadth-first search takes a step for each link of the
-    longest chain, so each small component is searched in memory by a task, and only those with
-    more than `links_per_task` links are searched step by step across the cluster.
+    Nodes out of reach have no row. This is a breadth-first search from all sources at once, in
+    which each level is found from the one before by two joins.
     """
-    sources = materialize(sources.select("node").distinct())
     shared_tokens = links.groupBy("token").count().where(F.col("count") > 1)
     links = materialize(lookup(links, shared_tokens, ["token"], "semi"))
-    links = with_root(links, connected_components(links))
-    links = materialize(mark_matches(links, sources, "is_source"))
-    components = links.groupBy("root").agg(
-        F.bool_or("is_source").alias("has_source"), (F.count("*") <= links_per_task).alias("small")
-    )
-    links = lookup(links, components.where("has_source"), ["root"], "inner")
-    start = sources.select("node", F.col("node").alias("source"), F.lit(0).alias("distance"))
-    in_small = links.where("small").groupBy("root").applyInArrow(_search_in_memory, start.schema)
-    return stack([start, in_small, *_search_in_steps(materialize(links.where("NOT small")))])
+
+    def pass_on(reached: DataFrame, origin: str, target: str) -> DataFrame:
+        joined = lookup(links, reached, [origin], "inner")
+        return joined.groupBy(target).agg(F.min("source").alias("source"))
+
+    levels = [materialize(sources.select("node", F.col("node").alias("source")).distinct())]
+    while not levels[-1].isEmpty():
+        reached = pass_on(pass_on(levels[-1], "node", "token"), "token", "node")
+        # Links work both ways, so a neighbour that was seen before lies in the last two levels.
+        levels.append(materialize(reached.join(stack(levels[-2:]), "node", "anti")))
+    return stack(level.withColumn("distance", F.lit(n)) for n, level in enumerate(levels))
 
 
 def with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -96,45 +84,3 @@ def _are_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_upper", "end"))
     degrees = ends.groupBy("end").agg(F.max("is_upper").alias("is_upper"), F.count("*").alias("n"))
     return degrees.where("is_upper = 1 AND n > 1").isEmpty()
-
-
-def _search_in_steps(links: DataFrame) -> list[DataFrame]:
-    """The nodes at distance 1, at distance 2 and so on, each level found by two joins."""
-
-    def pass_on(reached: DataFrame, origin: str, target: str) -> DataFrame:
-        joined = lookup(links, reached, [origin], "inner")
-        return joined.groupBy(target).agg(F.min("source").alias("source"))
-
-    levels = [links.where("is_source").select("node", F.col("node").alias("source")).distinct()]
-    while not levels[-1].isEmpty():
-        reached = pass_on(pass_on(levels[-1], "node", "token"), "token", "node")
-        # Links work both ways, so a neighbour that was seen before lies in the last two levels.
-        levels.append(materialize(reached.join(stack(levels[-2:]), "node", "anti")))
-    return [level.withColumn("distance", F.lit(n)) for n, level in enumerate(levels[1:], 1)]
-
-
-def _search_in_memory(component: pa.Table) -> pa.Table:
-    """The same search for the links of one small component."""
-    tokens_of, holders_of, frontier = defaultdict(list), defaultdict(list), {}
-    for link in component.to_pylist():
-        tokens_of[link["node"]].append(link["token"])
-        holders_of[link["token"]].append(link["node"])
-        if link["is_source"]:
-            frontier[link["node"]] = link["node"]
-
-    seen, found, distance = set(frontier), [], 0
-    while frontier:
-        distance += 1
-        reached = {}
-        # Lesser sources go first, so the first to reach a token or a node is the one that counts.
-        for node in sorted(frontier, key=frontier.get):
-            for token in tokens_of[node]:
-                for holder in set(holders_of.pop(token, ())) - seen:
-                    reached.setdefault(holder, frontier[node])
-        found += [{"node": n, "source": s, "distance": distance} for n, s in reached.items()]
-        seen.update(reached)
-        frontier = reached
-
-    node_type = component["node"].type
-    columns = pa.schema({"node": node_type, "source": node_type, "distance": pa.int32()})
-    return pa.Table.from_pylist(found, columns)

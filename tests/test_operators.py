@@ -5,7 +5,6 @@ from itertools import accumulate
 from random import Random
 from statistics import median_low
 
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -117,12 +116,11 @@ def test_components_of_a_long_chain_and_a_crowded_token(spark):
     assert bag(connected_components(links)) == bag(expected)
 
 
-@pytest.mark.parametrize("links_per_task", [5, 100])
-def test_the_nearest_source_wins_and_ties_go_to_the_least(spark, links_per_task):
+def test_the_nearest_source_wins_and_ties_go_to_the_least(spark):
     links = chain([9, 1, 2, 3, 7, 4]) + chain([20, 21]) + [(node, "crowd") for node in (4, 5, 6)]
     sources = frame(spark, [(9,), (7,), (30,)], "node int")
     found = nearest_sources(
-        frame(spark, [*links, (30, "alone")], "node int, token string"), sources, links_per_task
+        frame(spark, [*links, (30, "alone")], "node int, token string"), sources
     )
     assert bag(found.select("node", "distance", "source")) == bag(
         [
