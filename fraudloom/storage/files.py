@@ -1,12 +1,19 @@
 """Small control files, on any file system that the session can write tables to."""
 
 import json
+import re
 from bisect import bisect_left
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """Spark reads every path as a pattern. This one matches only the path itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
 
@@ -22,6 +29,22 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
+    def count_folders(self) -> int:
+        """How many folders lie below this one, at any depth."""
+        return self._files.getContentSummary(self._path).getDirectoryCount() - 1
+
+    def hidden_folders(self) -> list[str]:
+        """The folders at any depth below this one whose names make Spark pass over them."""
+        found, level = [], literal_pattern(self.qualified())
+        while self._matches(f"{level}/*"):
+            hidden = self._matches(f"{level}/[_.]*")
+            found += [status.getPath().toString() for status in hidden if status.isDirectory()]
+            level += "/*"
+        return found
+
     def children(self) -> list[str]:
         """The names in this folder, none if there is no such folder."""
         if not self.exists():
@@ -52,6 +75,9 @@ class Location:
     def create_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(Location(self._spark, pattern)._path) or ()
+
 
 class TemporaryFolder(Location):
     """A new folder with a name of its own. It goes away, at the latest, with the application."""
@@ -82,6 +108,11 @@ class Document:
         self.version += 1
         self.content = content
 
+    def create_if_absent(self) -> None:
+        """Give a document that was never saved an empty file, for readers that need one."""
+        if not self.version and not self._file(0).exists():
+            self._file(0).create_text("{}")
+
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing thousands."""
         present, missing = 0, 1

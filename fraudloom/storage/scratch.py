@@ -73,7 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a job store its result, and then give back all other scratch space that it took.
 
-    The job's first argument is a session or a DataFrame.
+    The job's first argument is a session or a DataFrame. If it took no space, nothing is stored.
     """
 
     @wraps(job)
@@ -81,7 +81,8 @@ def only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         spark = first.sparkSession if isinstance(first, DataFrame) else first
         path = scratch_path(spark, "result")
         with scratch_scope(spark):
-            return _write_and_read(job(first, *arguments, **options), path)
+            result = job(first, *arguments, **options)
+            return _write_and_read(result, path) if _current_scope.get().children() else result
 
     return run
 

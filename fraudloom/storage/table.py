@@ -15,6 +15,11 @@ from pyspark.sql.types import StructField, StructType
 
 from fraudloom.storage.files import Document, Location
 
+# Holds no rows. It tells a plain reader the columns while the table is empty.
+_SCHEMA_FOLDER = "write=schema"
+
+type Change = Callable[[DataFrame], DataFrame]
+
 
 def _typed(value: str, field: StructField) -> str:
     return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
@@ -29,16 +34,23 @@ class _Part(NamedTuple):
 class Table:
     """A table as it was when it was opened, plus this object's own writes.
 
-    `partition_by` names a date column by which rows are stored, read and replaced.
+    `partition_by` names a date column by which rows are stored, read and replaced. Within a file
+    they are in the order of `sort_by`, so that a filter on that column skips most of the file.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        sort_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self._partition_by = partition_by
+        self._sort_by = sort_by
         self._manifest = Document(spark, f"{path}/_manifest")
 
     @property
@@ -74,7 +86,7 @@ class Table:
     def append(self, rows: DataFrame, load: int) -> None:
         """Add the rows of a numbered load, in place of any earlier attempt at that load."""
         kept = [part for part in self._parts() if part.load != load]
-        self._commit(kept + self._write(rows, load), ())
+        self._commit(kept + self._write(rows, load), self.batches)
 
     def replace(
         self,
@@ -84,29 +96,48 @@ class Table:
     ) -> None:
         """Replace all rows, or those of some partitions, and record `batches` as done.
 
-        A named partition for which there are no new rows ends up empty.
+        A named partition for which there are no new rows ends up empty, and it stays recorded as
+        done only if it is among the `batches`.
         """
-        written = self._write(rows, None)
+        written = self._write(rows, None, one_day=len(partitions or ()) == 1)
         kept = []
         if partitions is not None:
             days = {day.isoformat() for day in partitions}
             if strays := sorted({part.day for part in written} - days):
                 raise ValueError(f"{self.path}: rows for {strays} lie outside the replaced dates")
             kept = [part for part in self._parts() if part.day not in days]
-        self._commit(kept + written, batches)
+        self._commit(kept + written, set(self.batches).difference(partitions or ()).union(batches))
 
-    def compact_loads(
-        self, before: int, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> None:
+    def rewrite_without(self, load: int, partitions: Collection[date], change: Change) -> None:
+        """Change the rows of some partitions, but not those that one load appended."""
+        days = {day.isoformat() for day in partitions}
+        self._rewrite([p for p in self._parts() if p.day in days and p.load != load], change)
+
+    def compact_loads(self, before: int, reduce: Change = lambda rows: rows) -> None:
         """Rewrite loads that will not be repeated as one, of which `reduce` may keep fewer rows."""
-        parts = self._parts()
-        if settled := [part for part in parts if part.load is not None and part.load < before]:
-            kept = [part for part in parts if part not in settled]
-            self._commit(kept + self._write(reduce(self._scan(settled)), None), ())
+        self._rewrite([p for p in self._parts() if p.load is not None and p.load < before], reduce)
+
+    def as_sql(self, columns: Collection[str]) -> str:
+        """A query for some columns of a partitioned table, which is right whenever it is run.
+
+        It picks the folders of the latest manifest by itself, so it needs nothing of this library.
+        """
+        folder = f"{self.path}/{_SCHEMA_FOLDER}/{self._partition_by}=1970-01-01"
+        self._scan([]).drop(self._partition_by).write.parquet(folder, mode="ignore")
+        self._manifest.create_if_absent()
+        root = Location(self.spark, self.path).qualified().replace("`", "``")
+        return f"""
+            SELECT {", ".join(columns)} FROM parquet.`{root}`
+            WHERE array_contains(
+                (SELECT transform(from_json(latest, 'parts array<array<string>>').parts, p -> p[0])
+                 FROM (SELECT max_by(value, _metadata.file_name) AS latest
+                       FROM text.`{root}/_manifest/*.json`)),
+                concat('write=', write, '/{self._partition_by}=', string({self._partition_by})))
+        """
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, for a retention job to remove between runs."""
-        used = {part.folder.partition("/")[0] for part in self._parts()}
+        used = {_SCHEMA_FOLDER, *(part.folder.partition("/")[0] for part in self._parts())}
         names = Location(self.spark, self.path).children()
         return [f"{self.path}/{n}" for n in names if n.startswith("write=") and n not in used]
 
@@ -120,10 +151,20 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{p.folder}" for p in parts]).select(self.schema.names)
 
-    def _write(self, rows: DataFrame, load: int | None) -> list[_Part]:
+    def _rewrite(self, old: list[_Part], change: Change) -> None:
+        if old:
+            kept = [part for part in self._parts() if part not in old]
+            self._commit(kept + self._write(change(self._scan(old)), None), self.batches)
+
+    def _write(self, rows: DataFrame, load: int | None, one_day: bool = False) -> list[_Part]:
         folder = f"write=w{uuid4().hex}"
         target = f"{self.path}/{folder}"
         rows = rows.selectExpr(*[_typed(f"`{field.name}`", field) for field in self.schema])
+        if self._partition_by and not one_day:
+            # Otherwise every task would write a small file for every date.
+            rows = rows.hint("rebalance", self._partition_by)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [self._partition_by, self._sort_by]))
         if self._partition_by is None:
             rows.write.parquet(target)
             return [_Part(folder, None, load)]
@@ -133,5 +174,5 @@ class Table:
         return [_Part(f"{folder}/{name}", name.removeprefix(prefix), load) for name in names]
 
     def _commit(self, parts: list[_Part], batches: Collection[date]) -> None:
-        done = sorted(day.isoformat() for day in {*self.batches, *batches})
+        done = sorted(day.isoformat() for day in batches)
         self._manifest.save({"parts": parts, "batches": done})
