@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.functions.clock import MINUTE, elapsed_seconds, seconds, time_slot
+from fraudloom.functions.clock import elapsed_seconds, seconds
 from fraudloom.functions.columns import failed, holds, succeeded
-from fraudloom.operators.sequences import repeated, with_running
+from fraudloom.operators.sequences import balanced_blocks, repeated, with_running
 from fraudloom.rules.probing import (
     ATTEMPT_COLUMNS,
     PROBING_LIMIT_SECONDS,
@@ -27,7 +27,7 @@ def triples(transactions: DataFrame) -> DataFrame:
     Only the last two copies of a repeated row can see anything but further copies, so only they
     enter the sequence.
     """
-    attempts = distinct_attempts(transactions)
+    attempts = materialize(distinct_attempts(transactions))
     itself = F.struct(*ATTEMPT_COLUMNS)
     last_copies = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2))))
     sequence = attempts.withColumn("copy", last_copies).drop("copy", "copies")
@@ -73,25 +73,25 @@ def probing_runs(transactions: DataFrame, limit_seconds: int = PROBING_LIMIT_SEC
     the first attempt that is no step itself, which a running minimum hands back to all of them.
     """
     rows = materialize(identified_attempts(transactions))
-    attempts = near_repeated_failures(rows, limit_seconds).distinct()
+    attempts = materialize(near_repeated_failures(rows, limit_seconds).distinct())
     is_step = failed() & (F.col("amt") > F.col("next.amt"))
     next_is_step = failed(F.col("next")) & (F.col("next.amt") > F.col("later.amt"))
     # With the negated amount in it, this struct sorts as the attempts do.
     falling = (-F.col("next.amt")).alias("falling")
     ending = F.struct("next.trans_date", "next.trans_id", falling, "next.amt", "next.oper_result")
-    steps = (
+    steps = materialize(
         with_adjacent_attempts(attempts, {"next": 1, "later": 2}, where=is_step)
         .withColumn("ending", F.when(~holds(next_is_step), ending))
         .drop("next", "later")
     )
     chains = with_running(
-        materialize(steps),
+        steps,
         "ending",
         F.min,
         F.col("ending"),
         keys=["passport_num"],
         order=[F.desc("trans_date"), F.desc("trans_id"), F.asc("amt")],
-        block=-time_slot("trans_date", MINUTE),
+        block=-balanced_blocks(steps, ["passport_num", "trans_date", "trans_id", -F.col("amt")]),
     )
     in_time = F.col("ending.trans_date") <= F.col("trans_date") + seconds(limit_seconds)
     return (

@@ -3,7 +3,7 @@
 A plain window sorts a whole key in one task. These operators cut each key's sequence into
 blocks, work on the blocks in parallel and pass only a few rows for each block between them.
 A `block` is any expression that is equal for a run of neighbouring rows and for no others,
-such as the minute of the time that they are ordered by.
+such as the day of the time that they are ordered by, or `balanced_blocks`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,11 +13,46 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom.operators.joins import lookup, stack
+from fraudloom.session import shuffle_partitions
 from fraudloom.storage.scratch import checkpoint, materialize
 
 _COPIES_PER_CHUNK = 100_000
 # The low bits of `monotonically_increasing_id` count the rows of a partition.
 _POSITION_BITS = 33
+# Blocks vary in size, so a task gets several. Their number is limited since plans hold the borders.
+_BLOCKS_PER_PARTITION = 8
+_MOST_BLOCKS = 50_000
+_LEAST_BLOCK_ROWS = 256
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+
+
+def nulls_last(*columns: Column | str) -> list[Column | str]:
+    """Values that, in plain ascending order, sort by some columns with their nulls last."""
+    return [part for column in columns for part in (F.isnull(column), column)]
+
+
+def balanced_blocks(rows: DataFrame, order: Sequence[Column | str]) -> Column:
+    """A block number that ascends with some values, and cuts the rows into blocks of like size.
+
+    However the rows crowd, only those that are equal in every value have to share a block. The
+    borders are a sample of the rows, drawn once by a hash, so a repeated task cuts alike. This
+    reads `rows`, which should therefore be stored.
+    """
+    values = [F.col(value) if isinstance(value, str) else value for value in order]
+    place = F.struct(*[value.alias(f"value_{n}") for n, value in enumerate(values)])
+    places = rows.select(place.alias("place"))
+    blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_BLOCKS)
+    stride = max(rows.count() // blocks, _LEAST_BLOCK_ROWS)
+    drawn = places.where(F.xxhash64("place") % stride == 0).distinct().limit(2 * blocks)
+    texts = [text for (text,) in drawn.select(F.to_json("place", _EXACT_TIMES)).collect()]
+    kind = f"array<{places.schema['place'].dataType.simpleString()}>"
+    borders = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), kind, _EXACT_TIMES))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(borders, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    halving_steps = [1 << bit for bit in reversed(range(max(len(texts).bit_length(), 1)))]
+    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
 
 
 def near_variation(rows: DataFrame, keys: Sequence[str], slot: Column, value: Column) -> DataFrame:
@@ -53,26 +88,20 @@ def with_neighbours(
     """Add, for each named offset, a struct of `values` from the row that many places away.
 
     Negative offsets look back. The struct is null beyond the ends of the key's sequence.
-    Rows first look inside their block. Those at the edges of a block then meet the edges of the
-    key's other blocks. `where` filters the result, and for inner rows it does so before that step.
+    Rows first look inside their block. Only those at the edges of a block then go on to meet the
+    edges of the key's other blocks. `where` filters the result.
     """
     depth = max(abs(offset) for offset in offsets.values())
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    # Edges have no inner block, and so share a partition. Inner rows just pass through their own.
-    across = Window.partitionBy(*keys, "_inner_block").orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy(*order)
     value, present = F.struct(*values), F.lit(True)
-    wanted = present if where is None else where
     is_inner = F.lag(present, depth).over(inside) & F.lead(present, depth).over(inside)
     near = {name: F.lead(value, offset).over(inside) for name, offset in offsets.items()}
     far = {name: F.coalesce(name, F.lead(value, n).over(across)) for name, n in offsets.items()}
-    return (
-        rows.withColumn("_block", block)
-        .withColumns(near | {"_inner_block": F.when(is_inner, F.xxhash64("_block"))})
-        .where(F.isnull("_inner_block") | wanted)
-        .withColumns(far)
-        .where(wanted)
-        .drop("_block", "_inner_block")
-    )
+    blocked = rows.withColumn("_block", block).withColumns(near | {"_is_inner": is_inner})
+    edges = blocked.where(F.isnull("_is_inner")).withColumns(far)
+    found = blocked.where("_is_inner").unionByName(edges).drop("_block", "_is_inner")
+    return found if where is None else found.where(where)
 
 
 def with_running(

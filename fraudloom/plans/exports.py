@@ -1,10 +1,12 @@
 """Enriched transactions and the report, in the forms that other teams take."""
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudloom.operators.sequences import numbered
-from fraudloom.storage.scratch import materialize
+from fraudloom.operators.sequences import balanced_blocks, nulls_last
+from fraudloom.storage.scratch import materialize, scratch_scope
 from fraudloom.storage.table import Table
 
 JOURNAL_ORDER = ("trans_date", "trans_id", "card_num", "amt", "terminal")
@@ -20,15 +22,25 @@ def store_enriched(enriched: DataFrame, folder: str) -> Table:
 def export_journal(enriched: DataFrame, path: str) -> DataFrame:
     """Write all transactions, numbered in time order, to a new folder of Parquet files.
 
-    Read in name order, the files are in `seq_no` order.
+    Read in the order of their paths, the files are in `seq_no` order: each has a folder whose
+    number is padded with zeros. The sizes of the blocks tell where each starts counting, so the
+    rows are sorted and written only once.
     """
-    rows = materialize(enriched.select(*JOURNAL_ORDER, "passport_num", "terminal_city"))
-    # A row's place in its scratch file breaks ties, so that a mass of equal rows can be split.
-    rows = rows.withColumn("place", F.col("_metadata.row_index"))
-    order = [F.asc_nulls_last(name) for name in (*JOURNAL_ORDER, "place")]
-    journal = numbered(rows, order, "seq_no").drop("place")
-    journal.write.parquet(path)
-    return enriched.sparkSession.read.schema(journal.schema).parquet(path)
+    spark, columns = enriched.sparkSession, [*JOURNAL_ORDER, "passport_num", "terminal_city"]
+    with scratch_scope(spark):
+        rows = materialize(enriched.select(columns))
+        # A row's place in its scratch file breaks ties, so that a mass of equal rows can be split.
+        rows = rows.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+        order = [*nulls_last(*JOURNAL_ORDER), "place"]
+        rows = rows.withColumn("block", balanced_blocks(rows, order))
+        sizes = dict(rows.groupBy("block").count().collect())
+        earlier = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+        start = F.expr(f"array({', '.join(f'{number}L' for number in earlier)})[block]")
+        seq_no = start + F.row_number().over(Window.partitionBy("part").orderBy(*order))
+        rows = rows.withColumn("part", F.format_string("%08d", "block"))
+        journal = rows.select(seq_no.alias("seq_no"), *columns, "part")
+        journal.write.option("maxRecordsPerFile", 0).partitionBy("part").parquet(path)
+    return spark.read.schema(journal.schema).parquet(path).drop("part")
 
 
 def export_report(report: DataFrame, path: str) -> None:

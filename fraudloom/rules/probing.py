@@ -6,20 +6,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, follows_within, time_slot
-from fraudloom.functions.columns import all_of, failed, holds, succeeded
+from fraudloom.functions.clock import MINUTE, follows_within, time_slot
+from fraudloom.functions.columns import all_of, failed, succeeded
 from fraudloom.operators.joins import lookup
-from fraudloom.operators.sequences import near_variation, with_neighbours
+from fraudloom.operators.sequences import (
+    balanced_blocks,
+    near_variation,
+    nulls_last,
+    with_neighbours,
+)
 from fraudloom.rules.base import Evidence, PatternRule
 from fraudloom.rules.labels import AMOUNT_PROBING
+from fraudloom.storage.scratch import materialize
 
 PROBING_LIMIT_SECONDS = 20 * MINUTE
 ATTEMPT_COLUMNS = ("trans_id", "trans_date", "amt", "oper_result")
 
-# Attempts without a time of day pile up at midnight or, undated, at the very end, where they sort
-# by id. This many leading characters of the id cut such a pile into blocks.
-_BLOCK_ID_LENGTH = 7
-
 
 def near_repeated_failures(
     transactions: DataFrame, limit_seconds: int, scope: Sequence[str] = ()
@@ -52,17 +54,11 @@ def with_adjacent_attempts(
 
     A sequence spans all cards of a passport, and attempts without a passport form one too.
     Ties in time go by id, falling amount and result, so the order is always the same.
+    The attempts are read more than once, so they should be stored.
     """
     keys = ["passport_num", *scope]
-    order = [
-        F.asc_nulls_last("trans_date"),
-        F.asc_nulls_last("trans_id"),
-        F.desc_nulls_last("amt"),
-        F.asc_nulls_last("oper_result"),
-    ]
-    has_time_of_day = holds(F.unix_micros("trans_date") % (DAY * MICROS_PER_SECOND) != 0)
-    id_range = F.when(~has_time_of_day, F.substring("trans_id", 1, _BLOCK_ID_LENGTH))
-    block = F.struct(time_slot("trans_date", MINUTE), has_time_of_day, id_range)
+    order = nulls_last("trans_date", "trans_id", -F.col("amt"), "oper_result")
+    block = balanced_blocks(attempts, [*keys, *order])
     values = [name for name in attempts.columns if name not in keys]
     return with_neighbours(attempts, keys, order, block, values, offsets, where)
 
@@ -86,7 +82,8 @@ def probing_matches(
     matches = all_of(conditions(first, second, third, limit_seconds).values())
     # A repeated second attempt follows a copy of itself, whose amount is no greater.
     matches &= second["copies"] == 1
-    endings = with_adjacent_attempts(attempts, {"first": -2, "second": -1}, scope, matches)
+    offsets = {"first": -2, "second": -1}
+    endings = with_adjacent_attempts(materialize(attempts), offsets, scope, matches)
     started_at = first["trans_date"].alias("started_at")
     return endings.select("passport_num", *scope, "trans_id", "trans_date", "amt", started_at)
 
