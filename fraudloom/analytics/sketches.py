@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.columns import succeeded
 from fraudloom.operators.joins import stack
+from fraudloom.storage.scratch import materialize
 
 # 2**13 registers give a standard error of about 1.2%, in at most 8 KiB.
 _REGISTER_BITS = 13
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 10_000
 _COUNTERS_PER_HEAVY_CARD = 40
+# A split passes on the cards that have this part of a heavy card's share in it.
+_NOTABLE_PART = 1 / 8
 
 
 def card_sketches(transactions: DataFrame) -> DataFrame:
@@ -55,14 +58,24 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
 def heavy_cards(transactions: DataFrame, share: float = 0.002) -> DataFrame:
     """Every card with at least a share of all rows, and none with under half of that share.
 
-    A frequent-items sketch finds them in one pass and shuffles no keys. Its error is a small
-    part of the share, so the cut is made half-way between the two limits.
+    Each input split has a frequent-items sketch of its own, and no task merges them: the few
+    notable cards of each are added up by card. What a sketch misjudges and what a split leaves
+    out are both small parts of the share, so the cut is made half-way between the two limits.
     """
-    most_cards, counters = math.ceil(2 / share), math.ceil(_COUNTERS_PER_HEAVY_CARD / share)
+    notable = _NOTABLE_PART * share
+    most_cards, counters = math.ceil(1 / notable), math.ceil(_COUNTERS_PER_HEAVY_CARD / share)
     heaviest = F.call_function("approx_top_k", "card_num", F.lit(most_cards), F.lit(counters))
-    return (
+    splits = materialize(
         transactions.dropna(subset="card_num")
-        .agg(heaviest.alias("cards"), F.count("*").alias("total_rows"))
-        .select(F.inline("cards").alias("card_num", "approx_rows"), "total_rows")
+        .select("card_num", F.spark_partition_id().alias("split"))
+        .groupBy("split")
+        .agg(heaviest.alias("cards"), F.count("*").alias("n"))
+        .withColumn("cards", F.filter("cards", lambda card: card["count"] >= notable * F.col("n")))
+    )
+    return (
+        splits.select(F.inline("cards").alias("card_num", "n"))
+        .groupBy("card_num")
+        .agg(F.sum("n").alias("approx_rows"))
+        .withColumn("total_rows", splits.agg(F.sum("n")).scalar())
         .where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
     )
