@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.functions.clock import DAY, moment, open_end, time_slot, time_text
+from fraudloom.functions.clock import DAY, just_before, moment, open_end, time_slot, time_text
 from fraudloom.operators.history import current_versions, holds_at, is_current
-from fraudloom.operators.sequences import with_neighbours, with_running
+from fraudloom.operators.sequences import nulls_last, with_neighbours, with_running
 from fraudloom.operators.snapshots import check_keys, usable_rows
 from fraudloom.operators.spans import merge_spans
 from fraudloom.schemas import INT, TIME, Dimension, schema
+from fraudloom.storage.scratch import materialize
 
 
 def as_of(history: DataFrame, dimension: Dimension, moments: Sequence[str]) -> DataFrame:
@@ -113,6 +114,34 @@ def compact(history: DataFrame, dimension: Dimension) -> tuple[DataFrame, DataFr
     return merged.select(*dimension.history_schema.names, "n_merged"), history.where(~valid)
 
 
+def repair(history: DataFrame, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
+    """A history in which no key has two versions at once, and the rows left out with a `reason`.
+
+    Times are cut to whole seconds. Of versions that start together the longest stays, then a
+    current one, then that with the least values. A version ends before the next begins, and is
+    current exactly if it has the open end. `repaired` marks those whose end or flag had to change.
+    """
+    start, end, flag = F.col("effective_from"), F.col("effective_to"), F.col("deleted_flg")
+    whole = {name: F.date_trunc("second", name) for name in ("effective_from", "effective_to")}
+    history = history.select(dimension.history_schema.names).withColumns(whole)
+    rank = F.struct(-F.unix_seconds(end), flag, *nulls_last(*dimension.attributes))
+    kept = materialize(
+        history.where(_has_valid_range(dimension))
+        .groupBy(dimension.key, start)
+        .agg(F.min_by(F.struct(*history.columns), rank).alias("version"))
+        .select("version.*")
+    )
+    block = time_slot(start, DAY)
+    linked = with_neighbours(kept, [dimension.key], [start], block, ["effective_from"], {"next": 1})
+    new_end = F.least(end, just_before(F.col("next.effective_from")))
+    new_flag = (new_end != open_end()).cast("int")
+    changed = (new_end != end) | (new_flag != flag)
+    repairs = {"effective_to": new_end, "deleted_flg": new_flag, "repaired": changed}
+    reason = F.when(F.isnull(dimension.key), "null_key").when(_is_inverted(), "inverted")
+    left_out = history.exceptAll(kept).withColumn("reason", reason.otherwise("same_start"))
+    return linked.withColumns(repairs).drop("next"), left_out
+
+
 def _is_inverted() -> Column:
     return F.col("effective_to") < F.col("effective_from")
 

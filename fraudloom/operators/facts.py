@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.columns import all_of, holds
 from fraudloom.operators.joins import lookup
+from fraudloom.operators.reach import with_keys_of
 from fraudloom.schemas import Fact
 from fraudloom.storage.scratch import materialize
 
@@ -16,22 +17,26 @@ def unseen_rows(deliveries: DataFrame, fact: Fact, stored: DataFrame | None = No
 
     Null equals null in a key. Repeats within a key's first delivery all stay.
     """
-    keys = deliveries.select(*fact.key, "batch_date")
     if stored is not None:
-        keys = keys.union(stored.select(*fact.key, F.lit(_BEFORE_ANY_BATCH).cast("date")))
+        stored = stored.withColumn("batch_date", F.lit(_BEFORE_ANY_BATCH).cast("date"))
     seen_before = F.col("first_seen") < F.col("batch_date")
-    resent = _resent_keys(keys, fact, since="batch_date")
+    resent = resent_keys(deliveries, fact, stored)
     return lookup(deliveries, resent, fact.key, "anti", where=seen_before, match_nulls=True)
 
 
-def latest_rows(rows: DataFrame, fact: Fact) -> DataFrame:
-    """Each key's distinct rows from its latest batch, with the least `first_batch` of the key."""
-    return (
-        lookup(rows, _resent_keys(rows, fact, since="first_batch"), fact.key)
-        .where(~holds(F.col("batch_date") < F.col("last_seen")))
-        .withColumn("first_batch", F.coalesce("first_seen", "first_batch"))
-        .select(rows.columns)
-        .distinct()
+def resent_keys(deliveries: DataFrame, fact: Fact, stored: DataFrame | None = None) -> DataFrame:
+    """The keys that are in more than one batch, with the `first_seen` and the `last_seen`.
+
+    Only keys are shuffled to find them, and of the stored keys only those within the deliveries'
+    reach. While resent keys are few, whole rows needn't be shuffled at all.
+    """
+    keys = deliveries.select(*fact.key, "batch_date")
+    if stored is not None:
+        keys = keys.union(with_keys_of(stored, keys, fact.key, fact.time).select(keys.columns))
+    return materialize(
+        keys.groupBy(*fact.key)
+        .agg(F.min("batch_date").alias("first_seen"), F.max("batch_date").alias("last_seen"))
+        .where(F.col("first_seen") < F.col("last_seen"))
     )
 
 
@@ -39,15 +44,3 @@ def split_by_full_key(rows: DataFrame, fact: Fact) -> tuple[DataFrame, DataFrame
     """The rows that have every part of the key, and those that don't."""
     complete = all_of(F.col(name).isNotNull() for name in fact.key)
     return rows.where(complete), rows.where(~complete)
-
-
-def _resent_keys(rows: DataFrame, fact: Fact, since: str) -> DataFrame:
-    """The keys of more than one batch, with their first and last.
-
-    Only keys are shuffled to find them. While they are few, whole rows needn't be shuffled at all.
-    """
-    return materialize(
-        rows.groupBy(*fact.key)
-        .agg(F.min(since).alias("first_seen"), F.max("batch_date").alias("last_seen"))
-        .where(F.col("first_seen") < F.col("last_seen"))
-    )

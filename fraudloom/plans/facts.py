@@ -6,10 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom.operators.batches import batch_dates, not_older_than, of_batches
-from fraudloom.operators.facts import latest_rows, split_by_full_key, unseen_rows
+from fraudloom.functions.columns import holds
+from fraudloom.operators.batches import batch_dates, of_batches
+from fraudloom.operators.facts import resent_keys, split_by_full_key, unseen_rows
 from fraudloom.operators.joins import lookup
+from fraudloom.operators.reach import with_keys_of
 from fraudloom.schemas import DATE, Fact, dated, schema
+from fraudloom.storage.scratch import materialize, scratch_scope
 from fraudloom.storage.table import Table
 
 
@@ -18,7 +21,8 @@ class FactTable:
 
     def __init__(self, spark: SparkSession, folder: str, fact: Fact):
         self.fact = fact
-        self.table = Table(spark, f"{folder}/facts/{fact.name}", dated(fact.schema), "batch_date")
+        path = f"{folder}/facts/{fact.name}"
+        self.table = Table(spark, path, dated(fact.schema), "batch_date", sort_by=fact.time)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -31,38 +35,68 @@ class FactTable:
         """Load some dates anew, in place of what they appended before."""
         if not dates:
             return
-        deliveries, stored = of_batches(deliveries, dates), None
-        if other_dates := set(self.table.partitions) - set(dates):
-            stored = not_older_than(self.table.read(other_dates), self.fact.time, deliveries)
-        self.table.replace(unseen_rows(deliveries, self.fact, stored), dates, batches=dates)
+        other_dates = set(self.table.partitions) - set(dates)
+        stored = self.table.read(other_dates) if other_dates else None
+        with scratch_scope(self.table.spark):
+            rows = unseen_rows(of_batches(deliveries, dates), self.fact, stored)
+            self.table.replace(rows, dates, batches=dates)
+
+    def revise(self, staged: Table, dates: Collection[date]) -> None:
+        """Load some dates anew from staging, and those later dates that this affects.
+
+        These are the dates that hold a key which now came earlier, and those that resent a key
+        which no longer did.
+        """
+        dates = set(dates)
+        if later := {day for day in staged.partitions if day > min(dates)} - dates:
+            columns = [*self.fact.key, "batch_date"]
+            old, new = (table.read(dates).select(columns) for table in (self.table, staged))
+            dates |= self._dates_with(self.table.read(later), new.subtract(old))
+            dates |= self._dates_with(staged.read(later), old.subtract(new))
+        self.apply(staged.read(dates), dates)
+
+    def _dates_with(self, rows: DataFrame, keys: DataFrame) -> set[date]:
+        with scratch_scope(self.table.spark):
+            keys = materialize(keys.select(*self.fact.key))
+            rows = with_keys_of(rows, keys, self.fact.key, self.fact.time)
+            return set(batch_dates(lookup(rows, keys, self.fact.key, "semi", match_nulls=True)))
 
 
 class CorrectedFactTable:
-    """Keeps the latest delivery of each key, so that a resent row corrects the stored one."""
+    """Shows the latest delivery of each key, so that a resent row corrects the stored one.
+
+    A correction rewrites no earlier day. Its own row notes the first and the last batch of its key,
+    and a reader hides the rows that such a note outdates.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, fact: Fact):
         self.fact = fact
         delivered = dated(fact.schema)
-        columns = schema(delivered, first_batch=DATE)
-        self.table = Table(spark, f"{folder}/corrected/{fact.name}", columns, "batch_date")
+        columns = schema(delivered, first_seen=DATE, last_seen=DATE)
+        path = f"{folder}/corrected/{fact.name}"
+        self.table = Table(spark, path, columns, "batch_date", sort_by=fact.time)
         self.quarantine = Table(
             spark, f"{folder}/quarantine/{fact.name}_keys", delivered, "batch_date"
         )
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """Each key's distinct rows from its latest batch, with the key's `first_batch`."""
+        stored, delivered = self.table.read(), self.quarantine.schema.names
+        notes = stored.dropna(subset="last_seen").groupBy(*self.fact.key)
+        notes = notes.agg(F.min("first_seen").alias("first"), F.max("last_seen").alias("last"))
+        return (
+            lookup(stored, notes, self.fact.key)
+            .where(~holds(F.col("batch_date") < F.col("last")))
+            .select(*delivered, F.coalesce("first", "batch_date").alias("first_batch"))
+        )
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Upsert deliveries in any order: the batch date, not the arrival, decides what is newer.
-
-        Only the partitions of these deliveries and those that hold one of their keys are rewritten.
-        """
+        """Upsert deliveries in any order: the batch date, not the arrival, decides what is newer."""
         dates = batch_dates(deliveries)
         keyed, keyless = split_by_full_key(deliveries, self.fact)
         self.quarantine.replace(keyless, dates)
-        keys = keyed.select(*self.fact.key).distinct()
-        stored = not_older_than(self.read(), self.fact.time, keyed)
-        touched = {*dates, *batch_dates(lookup(stored, keys, self.fact.key, "semi"))}
-        arrived = keyed.withColumn("first_batch", F.col("batch_date"))
-        merged = latest_rows(arrived.unionByName(self.table.read(touched)), self.fact)
-        self.table.replace(merged, touched, batches=dates)
+        rows = keyed.unionByName(self.table.read(dates).select(keyed.columns))
+        stored = self.table.read() if self.table.partitions else None
+        with scratch_scope(self.table.spark):
+            noted = lookup(rows.distinct(), resent_keys(rows, self.fact, stored), self.fact.key)
+            self.table.replace(noted, dates, batches=dates)

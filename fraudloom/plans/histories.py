@@ -1,20 +1,26 @@
 """Stored type-2 histories. One routine serves every dimension."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom.analytics.history_audit import compact
-from fraudloom.functions.clock import OPEN_END, batch_clock
+from fraudloom.analytics.history_audit import compact, repair
+from fraudloom.functions.clock import OPEN_END, batch_clock, date_array
 from fraudloom.operators.batches import batch_dates, of_batches
-from fraudloom.operators.history import apply_changes, build_history, diff_snapshot
+from fraudloom.operators.history import (
+    apply_changes,
+    build_history,
+    diff_snapshot,
+    versions_by_batch,
+)
+from fraudloom.operators.joins import stack
 from fraudloom.operators.snapshots import check_keys, unusable_rows, usable_rows
 from fraudloom.schemas import DATE, TEXT, Dimension, dated, schema
-from fraudloom.storage.scratch import cached
+from fraudloom.storage.scratch import cached, materialize, scratch_scope
 from fraudloom.storage.table import Table
 
 _STILL_OPEN = date.fromisoformat(OPEN_END[:10])
@@ -50,7 +56,8 @@ class StoredHistory(ABC):
     def _cleaned(self, snapshots: DataFrame, dates: Collection[date]) -> Iterator[DataFrame]:
         """Quarantine the unusable rows of some snapshots, and lend out the others."""
         snapshots = of_batches(snapshots, dates)
-        with cached(check_keys(snapshots, self.dimension)) as checked:
+        checking = cached(check_keys(snapshots, self.dimension))
+        with scratch_scope(self.table.spark), checking as checked:
             self.quarantine.replace(unusable_rows(snapshots, checked, self.dimension), dates)
             yield usable_rows(checked)
 
@@ -85,12 +92,40 @@ class History(StoredHistory):
         first = min(dates)
         if omitted := [day for day in self.table.batches if day > first and day not in dates]:
             raise StaleSnapshot(f"going back to {first} needs the snapshots of {omitted} too")
-        open_before = self.read(first).where(F.col("effective_from") < batch_clock(F.lit(first)))
         with self._cleaned(snapshots, dates) as clean:
-            versions = build_history(clean, self.dimension, dates, open_before, self.null_safe)
-            versions = versions.withColumn("closed_on", F.to_date("effective_to"))
+            versions = self._rebuilt(clean, dates, first)
             self.table.replace(versions, [*dates, _STILL_OPEN], batches=dates)
 
+    def revise(
+        self,
+        snapshots: DataFrame,
+        dates: Collection[date],
+        since: date,
+        readers: Collection[date],
+        announce: Callable[[list[date]], None],
+    ) -> None:
+        """Make the snapshots of `dates` the only ones from a day on, and write only what changes.
+
+        `readers` are batch dates that have looked at the history. Before anything is stored,
+        `announce` is told those among them for which a lookup will now give other values.
+        """
+        old = self.table.read([day for day in self.table.partitions if day >= since])
+        withdrawn = {day for day in self.table.batches if day >= since} - set(dates)
+        with self._cleaned(of_batches(snapshots, dates), [*dates, *withdrawn]) as clean:
+            new = materialize(self._rebuilt(clean, dates, since))
+            differences = materialize(old.subtract(new)), materialize(new.subtract(old))
+            before, after = (versions_by_batch(v, self.dimension, readers) for v in differences)
+            announce(batch_dates(before.subtract(after).union(after.subtract(before))))
+            days = batch_dates(stack(differences).selectExpr("closed_on AS batch_date"))
+            changed = new.where(F.array_contains(date_array(days), F.col("closed_on")))
+            self.table.replace(changed, {*days, *withdrawn}, batches=dates)
+
+    def _rebuilt(self, clean: DataFrame, dates: Collection[date], since: date) -> DataFrame:
+        """The versions that hadn't closed before a day, when clean snapshots follow from then."""
+        open_before = self.read(since).where(F.col("effective_from") < batch_clock(F.lit(since)))
+        versions = build_history(clean, self.dimension, dates, open_before, self.null_safe)
+        return versions.withColumn("closed_on", F.to_date("effective_to"))
+
 
 class InheritedHistory(StoredHistory):
     """A history taken over from elsewhere, which may have overlaps, repeats or wrong flags.
@@ -123,9 +158,20 @@ class InheritedHistory(StoredHistory):
 
 def store_compacted(history: DataFrame, folder: str, dimension: Dimension) -> Table:
     """Store a compacted copy of a history, and quarantine the rows that can't be compacted."""
-    spark = history.sparkSession
-    merged, left_out = compact(history, dimension)
-    Table(spark, f"{folder}/quarantine/{dimension.name}_versions", history.schema).replace(left_out)
-    table = Table(spark, f"{folder}/compacted/{dimension.name}", merged.schema)
-    table.replace(merged)
+    return _store(*compact(history, dimension), folder, "compacted", dimension)
+
+
+def store_repaired(history: DataFrame, folder: str, dimension: Dimension) -> Table:
+    """Store a repaired copy of a history, and quarantine the rows that it leaves out."""
+    with scratch_scope(history.sparkSession):
+        return _store(*repair(history, dimension), folder, "repaired", dimension)
+
+
+def _store(
+    versions: DataFrame, left_out: DataFrame, folder: str, kind: str, dimension: Dimension
+) -> Table:
+    spark, quarantine = versions.sparkSession, f"{folder}/quarantine/{dimension.name}_not_{kind}"
+    Table(spark, quarantine, left_out.schema).replace(left_out)
+    table = Table(spark, f"{folder}/{kind}/{dimension.name}", versions.schema)
+    table.replace(versions)
     return table

@@ -1,23 +1,39 @@
 """The staging area: typed feed rows, a quarantine, and a ledger of the files behind them."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom.operators.joins import stack
-from fraudloom.schemas import BOOLEAN, DATE, LONG, TEXT, Dimension, Fact, dated, schema
+from fraudloom.operators.joins import lookup, stack
+from fraudloom.schemas import (
+    BOOLEAN,
+    DATE,
+    LONG,
+    TEXT,
+    TIME,
+    TOTAL,
+    TRANSACTIONS,
+    Dimension,
+    Fact,
+    dated,
+    schema,
+)
 from fraudloom.session import run_together
-from fraudloom.sources.catalog import FEED_EXTENSIONS
+from fraudloom.sources.catalog import FEED_EXTENSIONS, dates_by_feed
 from fraudloom.sources.feeds import REJECT, UNREADABLE, accepted, read_feed, rejected
 from fraudloom.sources.landing import Landing
-from fraudloom.storage.scratch import cached
+from fraudloom.storage.files import Document
+from fraudloom.storage.scratch import cached, materialize
 from fraudloom.storage.table import Table
 
-LEDGER = schema(
+FILE_COUNTS = schema(
     path=TEXT, feed=TEXT, batch_date=DATE, readable=BOOLEAN, n_loaded=LONG, n_rejected=LONG
 )
+_VERSION = schema(n_bytes=LONG, modified_at=TIME, digest=TEXT)
+_LEDGER = schema(FILE_COUNTS, _VERSION, folder=TEXT, total_amt=TOTAL, last_event=TIME)
 
 
 def source_copy(spark: SparkSession, folder: str, dimension: Dimension) -> Table:
@@ -32,7 +48,7 @@ class StagedFeed:
         self.feed = feed
         columns = schema(feed.schema, path=TEXT, batch_date=DATE)
         self.rows = Table(spark, f"{folder}/staging/{feed.name}", columns, "batch_date")
-        self.rejects = Table(spark, f"{folder}/quarantine/{feed.name}_rows", REJECT)
+        self.rejects = Table(spark, f"{folder}/quarantine/{feed.name}_rows", REJECT, "batch_date")
 
     def load(self, landing: Landing, load: int) -> None:
         """Parse a landing's files once and add their rows to both tables."""
@@ -43,13 +59,28 @@ class StagedFeed:
             ]
             run_together(landing.spark, writes)
 
-    def outcomes(self, load: int) -> DataFrame:
-        """All rows that a load stored or quarantined. The stored ones have no `reason`."""
-        return stack([self.rows.read_load(load), self.rejects.read_load(load)])
+    def withdraw(self, files: DataFrame, dates: Collection[date], load: int) -> None:
+        """Remove what some files of some dates gave before a load."""
+        without_files = partial(lookup, table=files.select("path"), keys=["path"], how="anti")
+        for table in (self.rows, self.rejects):
+            table.rewrite_without(load, dates, without_files)
+
+    def accounts(self, load: int) -> DataFrame:
+        """For each `path`, what a load stored and quarantined."""
+        reason = F.col("reason")
+        totals = [
+            (F.count_if(reason == UNREADABLE) == 0).alias("readable"),
+            F.count_if(reason.isNull()).alias("n_loaded"),
+            F.count_if(reason != UNREADABLE).alias("n_rejected"),
+        ]
+        if self.feed is TRANSACTIONS:
+            totals += [F.sum("amt").alias("total_amt"), F.max("trans_date").alias("last_event")]
+        outcomes = stack([self.rows.read_load(load), self.rejects.read_load(load)])
+        return outcomes.groupBy("path").agg(*totals)
 
 
 class Staging:
-    """Loads each landed file once.
+    """Holds the rows of the latest content of each landed file.
 
     The ledger is written last and numbers the loads. After a failure the same files are still
     pending and the load gets the same number, so its rows replace those of the failed attempt.
@@ -60,27 +91,61 @@ class Staging:
     ):
         self.spark = spark
         self.feeds = {feed: StagedFeed(spark, folder, feed) for feed in feeds}
-        self.ledger = Table(spark, f"{folder}/staging/ledger", LEDGER)
+        self.ledger = Table(spark, f"{folder}/staging/ledger", _LEDGER)
+        self._withdrawals = Document(spark, f"{folder}/staging/withdrawals")
 
-    def pending(self, landing: Landing) -> DataFrame:
-        """The catalog of the files that aren't loaded yet."""
+    def pending(self, landing: Landing, through: date = date.max) -> DataFrame:
+        """The files up to a date that have landed since they were last looked at.
+
+        A file is opened only if its size or time isn't the ledger's. It is `known` if its path was
+        loaded before, and `changed` unless that was with the same content.
+        """
         wanted = F.col("feed").isin([feed.name for feed in self.feeds])
-        return landing.catalog().where(wanted).join(self.ledger.read(), "path", "anti")
+        loaded = self.ledger.read().select("path", F.struct(*_VERSION.names).alias("loaded"))
+        untouched = F.expr(
+            "n_bytes <=> loaded.n_bytes AND modified_at <=> loaded.modified_at"
+            " AND (digest IS NULL OR digest = loaded.digest)"
+        )
+        files = landing.versions().where(wanted & (F.col("batch_date") <= through))
+        files = materialize(files.join(loaded, "path", "left").where(~untouched))
+        files = landing.with_digests(files)
+        # A load that stopped may have withdrawn rows that the ledger still accounts for.
+        trusted = self._withdrawals.content.get("load") != self.ledger.version + 1
+        same = F.col("digest").eqNullSafe(F.col("loaded.digest")) & trusted
+        return files.withColumns({"known": F.isnotnull("loaded"), "changed": ~same}).drop("loaded")
 
     def load(self, landing: Landing, files: DataFrame) -> None:
-        """Stage pending files and enter them in the ledger with their row counts."""
-        load = self.ledger.version + 1
-        chosen = landing.only(files)
+        """Stage the `pending` files that changed, in place of their earlier rows. Note them all."""
+        load, changed = self.ledger.version + 1, files.where("changed")
+        chosen = landing.only(changed)
         run_together(self.spark, [partial(f.load, chosen, load) for f in self.feeds.values()])
-        reason = F.col("reason")
-        counts = (
-            stack(feed.outcomes(load).select("path", "reason") for feed in self.feeds.values())
-            .groupBy("path")
-            .agg(
-                (F.count_if(reason == UNREADABLE) == 0).alias("readable"),
-                F.count_if(reason.isNull()).alias("n_loaded"),
-                F.count_if(reason != UNREADABLE).alias("n_rejected"),
-            )
-        )
+        if self.ledger.version:
+            self._withdraw(changed.where("known"), load)
+
+        accounts = stack(feed.accounts(load) for feed in self.feeds.values())
         header_only = {"readable": True, "n_loaded": 0, "n_rejected": 0}
-        self.ledger.append(files.join(counts, "path", "left").fillna(header_only), load)
+        entries, touched = self.ledger.read(), files.where("NOT changed")
+        entries = [
+            entries.join(files, "path", "anti"),
+            entries.drop(*_VERSION.names).join(touched.select("path", *_VERSION.names), "path"),
+            changed.join(accounts, "path", "left").fillna(header_only),
+        ]
+        self.ledger.replace(stack(entries))
+
+    def row_counts(self) -> DataFrame:
+        """For each batch date, the `n_rows` stored under the `table_name` staged or rejected."""
+        staged = stack(feed.rows.read() for feed in self.feeds.values())
+        rejects = stack(feed.rejects.read() for feed in self.feeds.values())
+        tables = {"staged": staged, "rejected": rejects.where(F.col("reason") != UNREADABLE)}
+        return (
+            stack(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+            .groupBy("table_name", "batch_date")
+            .agg(F.count("*").alias("n_rows"))
+        )
+
+    def _withdraw(self, files: DataFrame, load: int) -> None:
+        if dates := dates_by_feed(files):
+            self._withdrawals.save({"load": load})
+            feeds = [staged for feed, staged in self.feeds.items() if feed.name in dates]
+            jobs = [partial(f.withdraw, files, dates[f.feed.name], load) for f in feeds]
+            run_together(self.spark, jobs)

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,11 @@ from fraudloom.rules.daily import batches_with_lookback, isolated_batches
 from fraudloom.rules.report import STANDARD_RULES
 from fraudloom.schemas import DIMENSIONS, FACTS, SOURCE_DIMENSIONS, TERMINALS, Dimension, Fact
 from fraudloom.session import configure, run_together
+from fraudloom.sources.catalog import dates_by_feed
 from fraudloom.sources.landing import Landing, open_landing
 from fraudloom.sources.systems import SourceSystem, open_sources
 from fraudloom.storage.files import Document
-from fraudloom.storage.scratch import materialize, scratch_scope
+from fraudloom.storage.scratch import scratch_scope
 from fraudloom.storage.table import Table
 
 _REPORT = "report"
@@ -37,17 +39,19 @@ class Progress:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._document = Document(spark, f"{folder}/progress")
+        self._noting = Lock()
 
     def due(self, table: str) -> set[date]:
         return {date.fromisoformat(day) for day in self._document.content.get(table, [])}
 
     def note(self, work: Mapping[str, Collection[date]]) -> None:
-        due = {
-            table: sorted(day.isoformat() for day in self.due(table).union(dates))
-            for table, dates in work.items()
-            if dates
-        }
-        self._save(self._document.content | due)
+        with self._noting:
+            due = {
+                table: sorted(day.isoformat() for day in self.due(table).union(dates))
+                for table, dates in work.items()
+                if dates
+            }
+            self._save(self._document.content | due)
 
     def strike_off(self, tables: Collection[str]) -> None:
         self._save({t: dates for t, dates in self._document.content.items() if t not in tables})
@@ -62,8 +66,9 @@ class Warehouse:
     """All stored tables below one folder. Only one job may write to it at a time.
 
     A run takes in all pending dates in one pass over each table, with the result that running
-    them one by one would have. A file for an earlier date revises what depends on it, so the
-    tables depend only on which files have landed and not on when.
+    them one by one would have. A late or corrected file revises what depends on it, so the
+    tables depend only on the files' latest contents and not on when they landed. The exception is
+    a source without a past: it isn't copied for a date that is older than its last copy.
 
     With `lookback`, a batch is assessed with the blacklist so far and the hour before its day, and
     resent rows raise no alerts. Otherwise each batch is assessed alone.
@@ -95,11 +100,11 @@ class Warehouse:
 
     def stage(self, landing: Landing, sources: SourceSystem, through: date = date.max) -> None:
         """Load pending files, and copy the source tables for each date that is new."""
-        files = materialize(self.staging.pending(landing).where(F.col("batch_date") <= through))
-        self.progress.note(self._work_for(_dates_by_feed(files)))
+        files = self.staging.pending(landing, through)
+        self.progress.note(self._work_for(dates_by_feed(files.where("changed"))))
         jobs = [partial(self._copy_source, sources, dimension) for dimension in SOURCE_DIMENSIONS]
         # After a stop even a load of no files has a purpose: it replaces a half-staged one.
-        if any(self.progress.due(feed.name) for feed in self.staging.feeds):
+        if any(self.progress.due(feed.name) for feed in self.staging.feeds) or not files.isEmpty():
             jobs.append(partial(self.staging.load, landing, files))
         run_together(self.spark, jobs)
 
@@ -121,11 +126,32 @@ class Warehouse:
 
     def reassess(self, since: date) -> None:
         """Have the next run report all dates from one on again, as after a change of rules."""
-        self.progress.note({_REPORT: [day for day in self._known_dates() if day >= since]})
+        self._report_again([day for day in self._known_dates() if day >= since])
+
+    def publish(self, prefix: str = "dwh_") -> list[str]:
+        """Give the report, the fact tables and the histories names for plain SQL, and list them.
+
+        They are views that find the committed rows whenever they are queried, so they follow the
+        writes of every job. A prefix that names a schema, such as `bank.`, makes them permanent.
+        """
+        tables = {_REPORT: (self.report.table, self.report.table.schema)}
+        for fact, stored in self.facts.items():
+            tables[fact.name] = stored.table, stored.table.schema
+        for dimension, history in self.histories.items():
+            tables[f"{dimension.name}_history"] = history.table, dimension.history_schema
+        kind = "VIEW" if "." in prefix else "TEMPORARY VIEW"
+
+        def create(name: str) -> str:
+            table, columns = tables[name]
+            query = table.as_sql(columns.names)
+            self.spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {query}")
+            return prefix + name
+
+        return run_together(self.spark, [partial(create, name) for name in tables])
 
     def ready_dates(self) -> set[date]:
         """The dates for which a transaction file and a blacklist file were loaded."""
-        loaded = _dates_by_feed(self.staging.ledger.read())
+        loaded = dates_by_feed(self.staging.ledger.read())
         return set.intersection(*[loaded.get(fact.name, set()) for fact in FACTS])
 
     def held_dates(self) -> list[date]:
@@ -167,32 +193,43 @@ class Warehouse:
         work = dict(arrived)
         for dimension in SOURCE_DIMENSIONS:
             work[dimension.name] = dates - known_dates
-        # Later batches see these tables too, so a change in them revises later reports as well.
-        seen_later = [*DIMENSIONS, *FACTS] if self.lookback else DIMENSIONS
-        changes = [day for table in seen_later for day in work.get(table.name, ())]
+        # With lookback, later batches see the fact tables too, and so are reported again.
+        changes = [day for fact in FACTS if self.lookback for day in work.get(fact.name, ())]
         work[_REPORT] = dates | {day for day in known_dates if changes and day > min(changes)}
         return work
 
     def _copy_source(self, sources: SourceSystem, dimension: Dimension) -> None:
         copy = self.copies[dimension]
         if dates := self.progress.due(dimension.name) - set(copy.batches):
-            copy.replace(sources.snapshots(dimension, dates), dates, batches=dates)
+            # A copy of a live table would write today's values into the past.
+            earliest = date.min if sources.keeps_past else max(copy.batches, default=date.min)
+            rows = sources.snapshots(dimension, [day for day in dates if day >= earliest])
+            copy.replace(rows, dates, batches=dates)
 
     def _staged(self, table: Dimension | Fact) -> Table:
         return self.copies.get(table) or self.staging.feeds[table].rows
 
     def _load(self, table: Dimension | Fact) -> None:
-        """Load a table anew from its first due date on, since later dates build on that one."""
-        staged = self._staged(table)
+        """Load a table's due dates, and revise the later ones that built on them."""
+        staged, due = self._staged(table), self.progress.due(table.name)
+        if table in self.facts:
+            self.facts[table].revise(staged, due)
+            return
         delivered = staged.partitions
         if table is TERMINALS:
             # A readable workbook is a snapshot even if it holds no valid row.
             readable = self.staging.ledger.read().where("readable")
-            delivered = _dates_by_feed(readable).get(TERMINALS.name, ())
-        first = min(self.progress.due(table.name))
+            delivered = dates_by_feed(readable).get(TERMINALS.name, ())
+        history, first = self.histories[table], min(due)
         dates = [day for day in delivered if day >= first]
-        target = self.histories.get(table) or self.facts[table]
-        target.apply(staged.read(dates), dates)
+        reported = [day for day in self.report.table.batches if day >= first]
+        if reported or any(day >= first for day in history.table.batches):
+            history.revise(staged.read(dates), dates, first, reported, self._report_again)
+        else:
+            history.apply(staged.read(dates), dates)
+
+    def _report_again(self, dates: Collection[date]) -> None:
+        self.progress.note({_REPORT: dates})
 
     def _evidence(self, dates: Collection[date]) -> Evidence:
         histories = {d: history.read(since=min(dates)) for d, history in self.histories.items()}
@@ -203,11 +240,6 @@ class Warehouse:
         return isolated_batches(transactions, blacklist, histories, dates)
 
 
-def _dates_by_feed(files: DataFrame) -> dict[str, set[date]]:
-    feeds = files.groupBy("feed").agg(F.collect_set("batch_date")).collect()
-    return {feed: set(dates) for feed, dates in feeds}
-
-
 def run_warehouse(spark: SparkSession, landing: str, sources: str, folder: str) -> Warehouse:
     """Take everything that is pending at a landing location into the warehouse in a folder."""
     warehouse = Warehouse(spark, folder)

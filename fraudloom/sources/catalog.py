@@ -1,5 +1,7 @@
 """Sorting landed files into feeds and dates by their names."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def of_feed(files: DataFrame, feed: Dimension | Fact) -> DataFrame:
     return files.where(F.col("feed") == feed.name)
 
 
+def dates_by_feed(files: DataFrame) -> dict[str, set[date]]:
+    feeds = files.groupBy("feed").agg(F.collect_set("batch_date")).collect()
+    return {feed: set(dates) for feed, dates in feeds}
+
+
 def earliest_files(catalog: DataFrame) -> DataFrame:
     """The next file to load and the size of the backlog, for each feed of each folder."""
     return catalog.groupBy("folder", "feed").agg(

@@ -1,21 +1,32 @@
 """Where feed files land: a tree of folders, or a Parquet table with one file in each row."""
 
+import sys
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom.operators.batches import batch_dates
-from fraudloom.operators.joins import lookup
+from fraudloom.operators.joins import lookup, stack
 from fraudloom.schemas import PACKED_FILE, TRANSACTIONS, Dimension, Fact
 from fraudloom.session import configure
 from fraudloom.sources.catalog import CATALOG_COLUMNS, FEED_EXTENSIONS, feed_files, of_feed
-from fraudloom.storage.files import Location
+from fraudloom.storage.files import Location, literal_pattern
+from fraudloom.storage.scratch import materialize
+
+# Dropping headers travels with its tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LINES_PER_CHUNK = 4096
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_FILE_SCHEMAS = {
+    "binaryFile": "path string, modificationTime timestamp, length long, content binary",
+    "text": "value string",
+}
 
 
 @dataclass(frozen=True)
@@ -25,24 +36,33 @@ class Landing(ABC):
     spark: SparkSession
     location: str
     chosen: DataFrame | None = None
-    arrivals: DataFrame | None = None
 
     def catalog(self) -> DataFrame:
         """One row for each feed file. An empty file counts as not yet arrived."""
-        files = feed_files(self._sizes()).where(F.col("n_bytes") > 0)
-        return self._keep_chosen(files).select(*CATALOG_COLUMNS)
+        return self._feed_files().select(*CATALOG_COLUMNS)
 
-    def only(self, catalog: DataFrame) -> Self:
-        """This landing, narrowed to some rows of its catalog."""
-        return replace(self, chosen=catalog)
+    def versions(self) -> DataFrame:
+        """The catalog with each path's latest `modified_at`, and a `digest` if one is at hand."""
+        version = F.struct("modified_at", "digest", "n_bytes")
+        names = [name for name in CATALOG_COLUMNS if name != "n_bytes"]
+        latest = self._feed_files().groupBy(names).agg(F.max(version).alias("version"))
+        return latest.select(*names, "version.*")
 
-    def increment(self, arrivals: DataFrame) -> Self:
-        """This landing, narrowed to one micro-batch of `watch`."""
-        return replace(self, arrivals=arrivals)
+    def only(self, versions: DataFrame) -> Self:
+        """This landing, with its contents narrowed to some of its `versions`."""
+        return replace(self, chosen=versions)
+
+    @abstractmethod
+    def with_digests(self, versions: DataFrame) -> DataFrame:
+        """Fill in the `digest` of some `versions`. Files with equal digests give equal rows."""
 
     @abstractmethod
     def watch(self) -> DataFrame:
-        """A stream with one row for each file that lands."""
+        """A stream that has a micro-batch whenever files may have landed."""
+
+    @abstractmethod
+    def increment(self, batch: DataFrame) -> Self:
+        """This landing, narrowed as far as it can be to one micro-batch of `watch`."""
 
     @abstractmethod
     def contents(self, feed: Dimension | Fact) -> DataFrame:
@@ -53,29 +73,42 @@ class Landing(ABC):
         """The path, batch date and text of each line that is neither a header nor empty."""
 
     @abstractmethod
-    def _sizes(self) -> DataFrame:
-        """The `path` and `n_bytes` of each file, whatever its name."""
+    def _listing(self) -> DataFrame:
+        """The `path`, `n_bytes`, `modified_at` and `digest` of each file, whatever its name."""
 
-    def _keep_chosen(self, rows: DataFrame) -> DataFrame:
-        if self.chosen is None:
-            return rows
-        return lookup(rows, self.chosen.select("path"), ["path"], "semi")
+    def _feed_files(self) -> DataFrame:
+        return feed_files(self._listing()).where(F.col("n_bytes") > 0)
 
 
+@dataclass(frozen=True)
 class PackedLanding(Landing):
-    """Files packed into a Parquet table of `path`, `modified_at` and `content`."""
+    """Files packed into a Parquet table of `path`, `modified_at` and `content`.
+
+    A file lands again as a changed row, or as a further row with a later time.
+    """
+
+    arrivals: DataFrame | None = None
 
     def files(self) -> DataFrame:
         if self.arrivals is not None:
             return self.arrivals
         return self.spark.read.schema(PACKED_FILE).parquet(self.location)
 
+    def with_digests(self, versions: DataFrame) -> DataFrame:
+        return versions
+
     def watch(self) -> DataFrame:
         return self.spark.readStream.schema(PACKED_FILE).parquet(self.location)
 
+    def increment(self, batch: DataFrame) -> Self:
+        return replace(self, arrivals=batch)
+
     def contents(self, feed: Dimension | Fact) -> DataFrame:
         files = of_feed(feed_files(self.files()), feed).where(F.length("content") > 0)
-        return self._keep_chosen(files).select("path", "batch_date", "content")
+        if self.chosen is not None:
+            version = ["path", "modified_at"]
+            files = lookup(files, self.chosen.select(version), version, "semi", match_nulls=True)
+        return files.select("path", "batch_date", "content")
 
     def transaction_lines(self) -> DataFrame:
         text = F.make_valid_utf8(F.col("content").cast("string"))
@@ -89,56 +122,74 @@ class PackedLanding(Landing):
             .drop("position")
         )
 
-    def _sizes(self) -> DataFrame:
-        return self.files().select("path", F.length("content").cast("long").alias("n_bytes"))
+    def _listing(self) -> DataFrame:
+        size = F.length("content").cast("long").alias("n_bytes")
+        return self.files().select("path", size, "modified_at", _digest_of_content())
 
 
 class FolderLanding(Landing):
     """Files anywhere below a folder, by their paths from there. Text files are read in splits."""
 
+    def with_digests(self, versions: DataFrame) -> DataFrame:
+        files = self.only(versions)
+        # A sum of the lines' hashes can be taken in splits, however large a file is.
+        total = F.sum(F.xxhash64("line").cast("decimal(20,0)")).cast("string").alias("digest")
+        digests = [files.transaction_lines().groupBy("path").agg(total)]
+        for feed in FEED_EXTENSIONS.keys() - {TRANSACTIONS}:
+            digests.append(files.contents(feed).select("path", _digest_of_content()))
+        versions = versions.drop("digest").join(stack(digests), "path", "left")
+        return materialize(versions.fillna({"digest": ""}))
+
     def watch(self) -> DataFrame:
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        return self._listing(reader.load(self.location, recursiveFileLookup=True))
+        # A stream of files would name each path once, and miss a file that is replaced.
+        return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+
+    def increment(self, batch: DataFrame) -> Self:
+        return self
 
     def contents(self, feed: Dimension | Fact) -> DataFrame:
-        files = self._scan(feed, "binaryFile").select(self._relative_path(), "content")
+        files = self._open(feed, "binaryFile").select(self._relative_path(), "content")
         return self._with_batch_date(files, feed)
 
     def transaction_lines(self) -> DataFrame:
-        lines = self._scan(TRANSACTIONS, "text", lineSep="\n").select(
+        lines = self._open(TRANSACTIONS, "text", lineSep="\n").select(
             self._relative_path(),
             F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
+            (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         )
-        place = F.row_number().over(Window.partitionBy("path", "split").orderBy("position"))
-        data = (
-            lines.withColumn("is_header", (F.col("split") == 0) & (place == 1))
-            .where(~F.col("is_header") & (F.col("line") != ""))
-            .select("path", "line")
+        data = lines.mapInArrow(_without_headers, "path string, line string")
+        return self._with_batch_date(data.where(F.col("line") != ""), TRANSACTIONS)
+
+    def _listing(self) -> DataFrame:
+        files, root = self._list([self.location]), Location(self.spark, self.location)
+        depths = F.sequence(F.lit(0), F.regexp_count("path", F.lit("/")))
+        parents = F.transform(depths, lambda n: F.slice(F.split("path", "/"), 1, n))
+        seen = files.select(F.explode(parents).alias("names")).where("size(names) > 0").distinct()
+        # Only if the listing doesn't account for every folder can it have passed one over.
+        if seen.count() < root.count_folders() and (hidden := root.hidden_folders()):
+            return files.union(self._list(hidden))
+        return files
+
+    def _list(self, folders: list[str]) -> DataFrame:
+        return self._read(folders, "binaryFile", recursiveFileLookup="true").select(
+            self._relative_path(),
+            F.col("length").alias("n_bytes"),
+            F.col("modificationTime").alias("modified_at"),
+            F.lit(None).cast("string").alias("digest"),
         )
-        return self._with_batch_date(data, TRANSACTIONS)
-
-    def _sizes(self) -> DataFrame:
-        if self.arrivals is not None:
-            return self.arrivals
-        files = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
-        return self._listing(files)
-
-    def _listing(self, files: DataFrame) -> DataFrame:
-        return files.select(self._relative_path(), F.col("length").alias("n_bytes"))
 
     def _wanted(self, feed: Dimension | Fact) -> DataFrame:
         catalog = self.catalog() if self.chosen is None else self.chosen
         return of_feed(catalog, feed).select("path", "batch_date")
 
-    def _scan(self, feed: Dimension | Fact, file_format: str, **options: str) -> DataFrame:
-        """Read a feed's files, opening only those of the wanted dates."""
-        days = ",".join(f"{d:%d%m}{d.year:04d}" for d in batch_dates(self._wanted(feed)))
-        names = f"{feed.name}_{{{days}}}.{FEED_EXTENSIONS[feed]}"
-        return self.spark.read.load(
-            self.location, file_format, recursiveFileLookup=True, pathGlobFilter=names, **options
-        )
+    def _open(self, feed: Dimension | Fact, file_format: str, **options: str) -> DataFrame:
+        """Read a feed's wanted files by their names, without listing the tree again."""
+        paths = [f"{self.location}/{file.path}" for file in self._wanted(feed).collect()]
+        return self._read(paths, file_format, **options)
+
+    def _read(self, paths: list[str], file_format: str, **options: str) -> DataFrame:
+        patterns = [literal_pattern(path) for path in paths]
+        return self.spark.read.load(patterns, file_format, _FILE_SCHEMAS[file_format], **options)
 
     def _with_batch_date(self, rows: DataFrame, feed: Dimension | Fact) -> DataFrame:
         return lookup(rows, self._wanted(feed), ["path"], "inner")
@@ -150,6 +201,21 @@ class FolderLanding(Landing):
         return F.substr(path, F.lit(len(root) + 2)).alias("path")
 
 
+def _digest_of_content() -> Column:
+    return F.sha2("content", 256).alias("digest")
+
+
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task reads split after split, so a header is where a file's first split begins."""
+    last = pa.array([""])
+    for batch in filter(len, batches):
+        opened = pc.if_else(batch["in_first_split"], batch["path"], "").cast(pa.string())
+        begins = pc.not_equal(opened, pa.concat_arrays([last, opened[:-1]]))
+        is_header = pc.and_(begins, batch["in_first_split"])
+        yield batch.select(["path", "line"]).filter(pc.invert(is_header))
+        last = opened[-1:]
+
+
 def open_landing(spark: SparkSession, location: str) -> Landing:
     """Open a packed landing if the location ends in `.parquet`, and a tree of folders otherwise."""
     kind = PackedLanding if location.rstrip("/").endswith(".parquet") else FolderLanding

@@ -4,7 +4,7 @@ import json
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,10 @@ class SchemaMismatch(ValueError):
 
 
 class SourceSystem(Protocol):
+    """`keeps_past` tells whether it can show a table as it was on an earlier date."""
+
+    keeps_past: ClassVar[bool]
+
     def snapshots(self, dimension: Dimension, dates: Collection[date]) -> DataFrame:
         """The dimension's rows for each of the dates, in its fixed schema plus `batch_date`."""
 
@@ -51,6 +55,7 @@ def conform(source: DataFrame, dimension: Dimension) -> DataFrame:
 class ExportedSnapshots:
     """Daily exports in Parquet. A date that wasn't exported has no rows."""
 
+    keeps_past = True
     tables: BankTables
 
     def exports(self, dimension: Dimension) -> DataFrame:
@@ -69,6 +74,7 @@ class Database:
     `partitionColumn`, `lowerBound`, `upperBound` and `numPartitions` there to read it in parallel.
     """
 
+    keeps_past = False
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
     table_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict)

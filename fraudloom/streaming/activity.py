@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.functions.clock import MINUTE, seconds
+from fraudloom.functions.clock import MINUTE
 from fraudloom.functions.columns import failed, holds, succeeded, total
-from fraudloom.operators.batches import not_older_than
-from fraudloom.operators.joins import lookup
+from fraudloom.operators.reach import in_slots, slots_around
 from fraudloom.operators.spans import merge_spans
 from fraudloom.schemas import LONG, TEXT, TIME, TOTAL, schema
-from fraudloom.storage.scratch import cached
+from fraudloom.storage.scratch import cached, materialize
 from fraudloom.streaming.job import StreamJob
 from fraudloom.streaming.state import KeyedLog
 
@@ -73,7 +72,7 @@ class SessionStream(StreamJob):
         super().__init__(transactions.dropna(subset=["card_num", "trans_date"]), folder)
         self.gap_seconds = gap_seconds
         totals = schema(_COUNTS, success_amt=TOTAL)
-        self.sessions = KeyedLog(self.spark, f"{folder}/sessions", _SESSION, totals)
+        self.sessions = KeyedLog(self.spark, f"{folder}/sessions", _SESSION, totals, "ended_at")
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         arrived = batch.select(
@@ -99,11 +98,9 @@ class SessionStream(StreamJob):
         return self.sessions.read()
 
     def _within_reach(self, arrived: DataFrame, epoch: int) -> DataFrame:
-        """The stored sessions within a gap of the period that their card's new rows span."""
-        gap = seconds(self.gap_seconds)
-        reach = arrived.groupBy("card_num").agg(
-            (F.min("started_at") - gap).alias("since"), (F.max("ended_at") + gap).alias("until")
+        """The stored sessions that reach into the time slots around a new row of their card."""
+        width = self.gap_seconds
+        slots = materialize(slots_around(arrived, "card_num", "started_at", width))
+        return self.sessions.before(
+            epoch, lambda changes: in_slots(changes, slots, "started_at", width, until="ended_at")
         )
-        in_reach = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
-        stored = not_older_than(self.sessions.before(epoch), "ended_at", arrived, self.gap_seconds)
-        return lookup(stored, reach, ["card_num"], "semi", where=in_reach)

@@ -4,14 +4,15 @@ Owners and terminals are static. A micro-batch is evaluated together with only t
 that its own rows can interact with, and the result doesn't depend on how the stream is cut.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.functions.clock import time_slot
 from fraudloom.functions.columns import holds, succeeded
-from fraudloom.operators.batches import not_older_than
 from fraudloom.operators.enrich import enrich, with_owner
 from fraudloom.operators.joins import lookup, stack
+from fraudloom.operators.reach import MOST_KEYS, in_slots, slots_around
 from fraudloom.rules.base import Evidence
 from fraudloom.rules.city_hop import CityHop, is_visit
 from fraudloom.rules.documents import (
@@ -36,6 +37,7 @@ _EVENT = schema(passport_num=TEXT, trans_id=TEXT, trans_date=TIME)
 _VISIT = schema(_EVENT, terminal_city=TEXT, oper_result=TEXT, fio=TEXT, phone=TEXT)
 _ATTEMPT = schema(_EVENT, amt=AMOUNT, oper_result=TEXT)
 _PROBE = schema(_EVENT, amt=AMOUNT)
+_START = schema(started_at=TIME)
 _SUCCESS = schema(trans_id=TEXT, trans_date=TIME, card_num=TEXT, passport_num=TEXT)
 _BLOCK = schema(blocked_since=TIME)
 
@@ -46,7 +48,7 @@ class ExpiryStream(StreamJob):
     def __init__(self, transactions: DataFrame, folder: str, owners: DataFrame):
         super().__init__(transactions, folder)
         self.owners = owners
-        self.alerts = RowLog(self.spark, f"{folder}/alerts", ALERT)
+        self.alerts = RowLog(self.spark, f"{folder}/alerts", ALERT, "event_dt")
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         evidence = Evidence(with_owner(batch, self.owners))
@@ -71,8 +73,8 @@ class CityHopStream(StreamJob):
         self.owners = owners
         self.terminals = terminals
         self.rule = CityHop(limit_seconds)
-        self.visits = RowLog(self.spark, f"{folder}/visits", _VISIT)
-        self.alerts = RowLog(self.spark, f"{folder}/alerts", ALERT)
+        self.visits = RowLog(self.spark, f"{folder}/visits", _VISIT, "trans_date")
+        self.alerts = RowLog(self.spark, f"{folder}/alerts", ALERT, "event_dt")
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         enriched = enrich(batch, self.owners, self.terminals)
@@ -98,8 +100,8 @@ class ProbingStream(StreamJob):
         super().__init__(transactions, folder)
         self.owners = owners
         self.limit_seconds = limit_seconds
-        self.attempts = RowLog(self.spark, f"{folder}/attempts", _ATTEMPT)
-        self.matches = KeyedLog(self.spark, f"{folder}/matches", _PROBE, schema(started_at=TIME))
+        self.attempts = RowLog(self.spark, f"{folder}/attempts", _ATTEMPT, "trans_date")
+        self.matches = KeyedLog(self.spark, f"{folder}/matches", _PROBE, _START, "trans_date")
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         width = self.limit_seconds
@@ -107,12 +109,10 @@ class ProbingStream(StreamJob):
         nearby = materialize(_with_context(arrived, self.attempts.before(epoch), width))
         once_each = near_repeated_failures(nearby, width).distinct().withColumn("copies", F.lit(1))
         # A new row affects the matches that end in its slot or the next. Those are found anew.
-        affected = materialize(_slots_around(arrived, width, before=0))
-        self.matches.upsert(
-            _in_slots(probing_matches(once_each, width), affected, width),
-            epoch,
-            withdrawn=_in_slots(self.matches.before(epoch), affected, width),
-        )
+        slots = materialize(slots_around(arrived, "passport_num", "trans_date", width, before=0))
+        affected = partial(in_slots, slots=slots, time="trans_date", width=width)
+        found = affected(probing_matches(once_each, width))
+        self.matches.upsert(found, epoch, withdrawn=self.matches.before(epoch, affected))
 
     def result(self) -> DataFrame:
         return self.matches.read().withColumnRenamed("passport_num", "passport")
@@ -130,7 +130,7 @@ class BlacklistStream(StreamJob):
         ]
         super().__init__(stack(sides), folder)
         self.owners = owners
-        self.successes = RowLog(self.spark, f"{folder}/successes", _SUCCESS)
+        self.successes = RowLog(self.spark, f"{folder}/successes", _SUCCESS, "trans_date")
         self.blocked = KeyedLog(self.spark, f"{folder}/blocked", schema(passport_num=TEXT), _BLOCK)
         self.hits = KeyedLog(self.spark, f"{folder}/hits", _SUCCESS, _BLOCK)
 
@@ -143,29 +143,20 @@ class BlacklistStream(StreamJob):
         blocks_earlier = ~holds(F.col("known_since") <= F.col("blocked_since"))
         backdated = self.blocked.upsert(entries.where(blocks_earlier), epoch)
 
-        hits = [
-            made_while_blocked(arrived, self.blocked.read()),
-            made_while_blocked(self.successes.before(epoch), backdated),
-        ]
+        hits = [made_while_blocked(arrived, self.blocked.read())]
+        earliest = F.min(F.unix_micros("blocked_since"))
+        n_backdated, since = backdated.agg(F.count("*"), earliest).first()
+        if n_backdated:
+            recent = F.col("trans_date") > F.timestamp_micros(F.lit(since))
+            backdated = F.broadcast(backdated) if n_backdated <= MOST_KEYS else backdated
+            hits.append(made_while_blocked(self.successes.before(epoch).where(recent), backdated))
         self.hits.upsert(stack(hits).distinct(), epoch)
 
     def result(self) -> DataFrame:
         return self.hits.read().withColumnRenamed("passport_num", "passport")
 
 
-def _slots_around(rows: DataFrame, width: int, before: int) -> DataFrame:
-    """Each passport's time slots that hold a row, with the one after and some number before."""
-    slot = time_slot("trans_date", width)
-    around = F.explode(F.sequence(slot - before, slot + 1))
-    return rows.select("passport_num", around.alias("slot")).distinct()
-
-
-def _in_slots(rows: DataFrame, slots: DataFrame, width: int) -> DataFrame:
-    slotted = rows.withColumn("slot", time_slot("trans_date", width))
-    return lookup(slotted, slots, slots.columns, "semi").drop("slot")
-
-
 def _with_context(arrived: DataFrame, stored: DataFrame, width: int) -> DataFrame:
     """The arrived rows, and their passports' stored rows in the same and the adjoining slots."""
-    recent = not_older_than(stored, "trans_date", arrived, 2 * width)
-    return arrived.unionByName(_in_slots(recent, _slots_around(arrived, width, before=1), width))
+    slots = materialize(slots_around(arrived, "passport_num", "trans_date", width))
+    return arrived.unionByName(in_slots(stored, slots, "trans_date", width))

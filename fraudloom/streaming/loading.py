@@ -4,36 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.functions.columns import total
-from fraudloom.operators.batches import batch_dates, not_older_than
+from fraudloom.operators.batches import batch_dates
 from fraudloom.operators.facts import split_by_full_key
+from fraudloom.operators.reach import with_keys_of
 from fraudloom.plans.histories import History
-from fraudloom.plans.staging import StagedFeed
+from fraudloom.plans.staging import Staging, source_copy
 from fraudloom.plans.warehouse import Warehouse
-from fraudloom.schemas import (
-    DATE,
-    LONG,
-    TEXT,
-    TIME,
-    TOTAL,
-    TRANSACTIONS,
-    Dimension,
-    Fact,
-    dated,
-    schema,
-)
-from fraudloom.sources.catalog import of_feed
+from fraudloom.schemas import TRANSACTIONS, Dimension, Fact, dated
 from fraudloom.sources.landing import Landing
 from fraudloom.sources.systems import SourceSystem
 from fraudloom.streaming.job import StreamJob
 from fraudloom.streaming.state import RowLog
 
-CONTROL_TOTALS = schema(
-    folder=TEXT, batch_date=DATE, n_loaded=LONG, n_rejected=LONG, total_amt=TOTAL, last_event=TIME
-)
-
 
 class WarehouseStream(StreamJob):
-    """Runs the warehouse on files as they land, in any order.
+    """Runs the warehouse on files as they land or are replaced, in any order.
 
     The warehouse's own ledger and progress make a repeated micro-batch harmless.
     """
@@ -57,32 +42,21 @@ class FeedIngestStream(StreamJob):
     def __init__(self, landing: Landing, folder: str):
         super().__init__(landing.watch(), folder)
         self.landing = landing
-        self.staged = StagedFeed(self.spark, folder, TRANSACTIONS)
-        self.totals = RowLog(self.spark, f"{folder}/control_totals", CONTROL_TOTALS)
+        self.staging = Staging(self.spark, folder, [TRANSACTIONS])
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         arrived = self.landing.increment(batch)
-        self.staged.load(arrived, epoch)
-        by_file = (
-            self.staged.outcomes(epoch)
-            .groupBy("path")
-            .agg(
-                F.count_if(F.isnull("reason")).alias("n_loaded"),
-                F.count("reason").alias("n_rejected"),
-                F.sum("amt").alias("total_amt"),
-                F.max("trans_date").alias("last_event"),
-            )
-        )
-        files = of_feed(arrived.catalog(), TRANSACTIONS)
-        self.totals.add(files.join(by_file, "path", "left"), epoch)
+        files = self.staging.pending(arrived)
+        if not files.isEmpty():
+            self.staging.load(arrived, files)
 
     def result(self) -> DataFrame:
         return (
-            self.totals.read()
+            self.staging.ledger.read()
             .groupBy("folder", "batch_date")
             .agg(
-                F.zeroifnull(F.sum("n_loaded")).alias("n_loaded"),
-                F.zeroifnull(F.sum("n_rejected")).alias("n_rejected"),
+                F.sum("n_loaded").alias("n_loaded"),
+                F.sum("n_rejected").alias("n_rejected"),
                 total("total_amt").alias("total_amt"),
                 F.max("last_event").alias("last_event"),
             )
@@ -96,7 +70,7 @@ class UniqueFactStream(StreamJob):
         super().__init__(deliveries, folder)
         self.fact = fact
         columns = dated(fact.schema)
-        self.facts = RowLog(self.spark, f"{folder}/unique/{fact.name}", columns)
+        self.facts = RowLog(self.spark, f"{folder}/unique/{fact.name}", columns, fact.time)
         self.quarantine = RowLog(self.spark, f"{folder}/quarantine/{fact.name}_keyless", columns)
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
@@ -105,7 +79,7 @@ class UniqueFactStream(StreamJob):
         self.quarantine.add(keyless, epoch)
         row = F.struct("batch_date", *[name for name in self.fact.columns if name not in key])
         earliest = keyed.groupBy(key).agg(F.min(row).alias("row")).select(*key, "row.*")
-        stored = not_older_than(self.facts.before(epoch), self.fact.time, keyed)
+        stored = with_keys_of(self.facts.before(epoch), keyed, key, self.fact.time)
         self.facts.add(earliest.join(stored, key, "anti"), epoch)
 
     def result(self) -> DataFrame:
@@ -113,15 +87,19 @@ class UniqueFactStream(StreamJob):
 
 
 class HistoryStream(StreamJob):
-    """Merges whole snapshots, which arrive in date order, into a stored history."""
+    """Merges snapshots into a stored history. They may arrive in parts and in any order."""
 
     def __init__(self, snapshots: DataFrame, folder: str, dimension: Dimension):
         super().__init__(snapshots, folder)
+        self.parts = source_copy(self.spark, folder, dimension)
         self.history = History(self.spark, folder, dimension)
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
-        # A repeated micro-batch winds back its own snapshots and applies them again.
-        self.history.apply(batch, batch_dates(batch))
+        self.parts.append(batch, epoch)
+        if arrived := batch_dates(self.parts.read_load(epoch)):
+            # The history is wound back, and each snapshot applied with all of its parts so far.
+            dates = [day for day in self.parts.partitions if day >= arrived[0]]
+            self.history.apply(self.parts.read(dates), dates)
 
     def result(self) -> DataFrame:
         return self.history.read()

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraudloom.operators.joins import lookup, stack
+from fraudloom.operators.reach import with_keys_of
 from fraudloom.schemas import BOOLEAN, LONG, schema
-from fraudloom.storage.table import Table
+from fraudloom.storage.scratch import materialize
+from fraudloom.storage.table import Change, Table
 
 EPOCHS_PER_COMPACTION = 64
 
@@ -24,10 +26,13 @@ def _compaction_is_due(epoch: int) -> bool:
 
 
 class RowLog:
-    """Rows that micro-batches only ever add to."""
+    """Rows that micro-batches only ever add to. They are looked up by the column `time`."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType):
-        self.table = Table(spark, path, columns)
+    def __init__(
+        self, spark: SparkSession, path: str, columns: StructType, time: str | None = None
+    ):
+        self.time = time
+        self.table = Table(spark, path, columns, sort_by=time)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -46,23 +51,34 @@ class RowLog:
     def add_unseen(self, rows: DataFrame, epoch: int) -> None:
         """Add, once each, the rows that no earlier epoch added."""
         columns = self.table.schema.names
-        distinct = rows.select(columns).distinct()
-        self.add(lookup(distinct, self.before(epoch), columns, "anti", match_nulls=True), epoch)
+        distinct = materialize(rows.select(columns).distinct())
+        seen = with_keys_of(self.before(epoch), distinct, columns, self.time)
+        self.add(lookup(distinct, seen, columns, "anti", match_nulls=True), epoch)
 
 
 class KeyedLog:
     """Rows that micro-batches replace or withdraw by key. A reader takes each key's last change."""
 
-    def __init__(self, spark: SparkSession, path: str, key: StructType, values: StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: StructType,
+        values: StructType,
+        time: str | None = None,
+    ):
         self.key = key.names
-        self.table = Table(spark, path, schema(key, values, epoch=LONG, live=BOOLEAN))
+        self.table = Table(spark, path, schema(key, values, epoch=LONG, live=BOOLEAN), sort_by=time)
 
     def read(self) -> DataFrame:
         return _live(self._last_changes(self.table.read()))
 
-    def before(self, epoch: int) -> DataFrame:
-        """The rows as the epoch found them, even if an attempt at it has already written."""
-        return _live(self._last_changes(self.table.read_without(epoch)))
+    def before(self, epoch: int, narrow: Change = lambda changes: changes) -> DataFrame:
+        """The rows as the epoch found them, even if an attempt at it has already written.
+
+        `narrow` picks keys before their changes are shuffled to find the last.
+        """
+        return _live(self._last_changes(narrow(self.table.read_without(epoch))))
 
     def upsert(self, rows: DataFrame, epoch: int, withdrawn: DataFrame | None = None) -> DataFrame:
         """Remove the keys of `withdrawn`, then store `rows` by key and return them as stored."""

@@ -4,11 +4,19 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.operators.batches import not_older_than
+from fraudloom.analytics import attempts, clients, travel, velocity
 from fraudloom.operators.joins import lookup
+from fraudloom.operators.reach import with_keys_of
 from fraudloom.plans.exports import export_journal
-from fraudloom.queries import enrichment, feeds, investigations, rules
+from fraudloom.queries import enrichment, feeds, rules
+from fraudloom.queries.bank import Bank
+from fraudloom.rules.probing import with_adjacent_attempts
+from fraudloom.schemas import CLIENTS
+from fraudloom.sources.landing import open_landing
 from fraudloom.sources.tables import BankTables
+from fraudloom.storage.scratch import materialize
+from tests.support.files import land, transaction_file
+from tests.support.meter import metered
 from tests.support.rows import at, frame, settings_of
 
 ROWS = 240_000
@@ -58,9 +66,9 @@ def test_the_journal_spreads_equal_rows_over_files_in_name_order(scaled_down, tm
     )
     files = (
         export_journal(rows, f"{tmp_path}/journal")
-        .groupBy("_metadata.file_name")
+        .groupBy("_metadata.file_path")
         .agg(F.min("seq_no").alias("first"), F.max("seq_no").alias("last"), F.count("*").alias("n"))
-        .orderBy("file_name")
+        .orderBy("file_path")
         .collect()
     )
     assert [file.first for file in files] == [1, *[file.last + 1 for file in files[:-1]]]
@@ -68,11 +76,35 @@ def test_the_journal_spreads_equal_rows_over_files_in_name_order(scaled_down, tm
     assert all(file.n == file.last - file.first + 1 < 0.1 * ROWS for file in files)
 
 
-def test_a_load_pushes_its_time_bound_into_the_scan_of_stored_rows(spark, awkward_bank, capsys):
+@pytest.mark.parametrize("hot_seconds", [1, 60])
+def test_a_hot_moment_is_split_and_only_edges_are_shuffled_twice(scaled_down, hot_seconds):
+    rows = scaled_down.range(ROWS).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 500)) AS passport_num",
+        "lpad(id, 11, '0') AS trans_id",
+        f"timestamp_seconds(if(id % 3 = 0, 43200 + id div 3 % {hot_seconds}, id)) AS trans_date",
+        "1 AS amt",
+        "'SUCCESS' AS oper_result",
+    )
+    linked = with_adjacent_attempts(materialize(rows), {"next": 1})
+    with metered(scaled_down) as work:
+        linked = materialize(linked)
+    assert work.most_rows_in_a_task < 0.1 * ROWS and work.rows_shuffled < 1.1 * ROWS
+    assert linked.where("next IS NULL").count() == 501
+
+
+def test_a_load_pushes_its_periods_into_the_scan_of_stored_rows(spark, awkward_bank, capsys):
     stored = BankTables(spark, awkward_bank).transactions()
     arrived = frame(spark, [(at(days=3),), (None,)], "trans_date timestamp")
-    plan = plan_of(not_older_than(stored, "trans_date", arrived), capsys)
-    assert "PushedFilters: [Or(IsNull(trans_date),GreaterThanOrEqual(trans_date,2024-03-01" in plan
+    plan = plan_of(with_keys_of(stored, arrived, ["trans_date"], "trans_date"), capsys)
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(trans_date,2024-03-01 00:00:00" in plan
+
+
+def test_headers_are_dropped_without_shuffling_the_lines(spark, tmp_path):
+    content = transaction_file(*[f"{number};;;;;;" for number in range(15_000)])
+    files = {f"{office}/transactions_01012024.txt": content for office in "abc"}
+    with metered(spark) as work:
+        assert open_landing(spark, land(tmp_path, files)).transaction_lines().count() == 45_000
+    assert work.rows_shuffled < 100
 
 
 def test_lines_are_spread_out_first_and_then_split_once(spark, awkward_bank, capsys):
@@ -88,17 +120,17 @@ def test_a_rule_reads_only_its_columns_and_rows(spark, awkward_bank, capsys):
 
 
 @pytest.mark.parametrize(
-    "query",
+    "job",
     [
-        enrichment.enrich_at_event_time,
-        rules.city_hop_pairs,
-        rules.next_two_transactions,
-        investigations.card_velocity,
-        investigations.spend_after_client_change,
+        lambda bank: enrichment.enrich_at_event_time(bank.spark, bank.folder),
+        lambda bank: travel.hop_pairs(bank.enriched()),
+        lambda bank: attempts.with_next_two(bank.owned_transactions()),
+        lambda bank: velocity.card_velocity(bank.transactions()),
+        lambda bank: clients.spend_after_changes(bank.history(CLIENTS), bank.owned_facts()),
     ],
 )
 def test_time_ranges_need_no_forced_broadcast_or_single_task(
-    scaled_down, awkward_bank, capsys, query
+    scaled_down, awkward_bank, capsys, job
 ):
-    plan = plan_of(query(scaled_down, awkward_bank), capsys)
+    plan = plan_of(job(Bank(scaled_down, awkward_bank)), capsys)
     assert not [step for step in ("Cartesian", "Broadcast", "SinglePartition") if step in plan]

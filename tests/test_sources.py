@@ -206,6 +206,36 @@ def test_the_ledger_accounts_for_every_file_and_row(spark, tmp_path):
     assert bag(ledger) == bag((path, *row) for path, row in zip(files, counts, strict=True))
 
 
+def test_folders_that_spark_would_hide_or_take_for_patterns_are_read(landing_of):
+    folders = ["_hq", "a/.b/_c", "a", "[x]{y,z}*"]
+    files = {f"{name}/transactions_01012024.txt": transaction_file("1;;;;;;") for name in folders}
+    assert bag(read_feed(landing_of(files), TRANSACTIONS).select("path")) == bag(zip(files))
+
+
+def test_a_changed_file_replaces_its_rows_and_an_unchanged_one_adds_none(
+    spark, landing_of, tmp_path
+):
+    def deliver(*lines: str) -> Staging:
+        files = {"a": transaction_file(*lines), "b": transaction_file("9;;;;;;", "bad")}
+        landing = landing_of({f"{n}/transactions_01012024.txt": data for n, data in files.items()})
+        staging = Staging(spark, f"{tmp_path}/warehouse", [TRANSACTIONS])
+        pending = staging.pending(landing)
+        changed.append([row.folder for row in pending.where("known AND changed").collect()])
+        staging.load(landing, pending)
+        assert staging.pending(landing).isEmpty()
+        return staging
+
+    changed = []
+    deliver("1;;;;;;", "2;;;;;.")
+    staging = deliver("3;;;;;;", "2;;;;;;")
+    staged = staging.feeds[TRANSACTIONS]
+    assert changed == [[], ["a"]]
+    assert bag(staged.rows.read().select("trans_id")) == bag(zip("239"))
+    assert bag(staged.rejects.read().select("line")) == bag([("bad",)])
+    ledger = staging.ledger.read().select("folder", "n_loaded", "n_rejected")
+    assert bag(ledger) == bag([("a", 2, 0), ("b", 1, 1)])
+
+
 def test_an_empty_landing_has_nothing_to_load(spark, landing_of, tmp_path):
     landing = landing_of({})
     assert Staging(spark, f"{tmp_path}/warehouse").pending(landing).isEmpty()

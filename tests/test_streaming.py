@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from fraudloom.schemas import (
     BLACKLIST,
     CARDS,
+    DATE,
     INT,
     TERMINALS,
     TEXT,
@@ -184,6 +185,19 @@ def test_a_snapshot_is_merged_once(spark, tmp_path):
     assert found == [[("a", 0)], [("a", 1), ("b", 0)]]
 
 
+def test_a_snapshot_in_two_micro_batches_gives_the_history_of_a_whole_one(spark, tmp_path):
+    rows = [(card, "a", day(number), day(0)) for card, number in [("1", 0), ("2", 0), ("1", 1)]]
+    columns = schema(dated(CARDS.schema), arrival=DATE)
+    inbox = Inbox(frame(spark, [*rows, ("2", "a", day(1), day(1))], columns), "arrival")
+    found = results(
+        lambda: HistoryStream(inbox.stream(), str(tmp_path), CARDS),
+        [inbox],
+        "card_num",
+        "deleted_flg",
+    )
+    assert found == [[("1", 0), ("2", 1)], [("1", 0), ("2", 0)]]
+
+
 def test_compaction_keeps_the_content_even_if_its_epoch_is_repeated(spark, tmp_path):
     columns = schema(key=INT, n=INT)
     log = RowLog(spark, f"{tmp_path}/log", columns)

@@ -12,14 +12,14 @@ from fraudloom.cli import main
 from fraudloom.operators.batches import batch_dates
 from fraudloom.plans.warehouse import Warehouse, run_warehouse
 from fraudloom.queries import bank_sql, facts_sql, reports, reports_sql, streams
-from fraudloom.schemas import BLACKLIST, TRANSACTIONS
+from fraudloom.schemas import BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS
 from fraudloom.sources.landing import open_landing
 from fraudloom.sources.systems import ExportedSnapshots
 from fraudloom.sources.tables import BankTables
 from fraudloom.storage.files import Location
 from fraudloom.streaming.loading import WarehouseStream
 from tests.support.awkward_bank import AwkwardBank
-from tests.support.files import land
+from tests.support.files import land, transaction_file, workbook
 from tests.support.rows import assert_matches_sql, bag, day, duck, write_bank
 
 FILES = AwkwardBank().feed_files()
@@ -138,3 +138,91 @@ def test_the_recovery_drill_counts_the_rows_of_an_uninterrupted_run(spark, bank)
     assert bag(reports.warehouse_run_restart(spark, bank)) == bag(
         duck(bank).execute(counts).fetchall()
     )
+
+
+def test_corrected_files_put_everything_right_and_leave_other_dates_unwritten(
+    spark, bank, sources, tmp_path
+):
+    def catch_up(files: dict[str, bytes]) -> Warehouse:
+        warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+        landing = open_landing(spark, land(tmp_path / "landing", files))
+        WarehouseStream(landing, sources, warehouse).catch_up()
+        return warehouse
+
+    def path(feed: str, number: int) -> str:
+        return next(p for p in FILES if p.startswith(f"north/{feed}_{day(number):%d%m}"))
+
+    def files_of(warehouse: Warehouse, *numbers: int) -> list[set[str]]:
+        tables = warehouse.report.table, warehouse.facts[TRANSACTIONS].table
+        return [set(table.read([day(n) for n in numbers]).inputFiles()) for table in tables]
+
+    faulty = {
+        path("transactions", 1): FILES[path("transactions", 3)],
+        path("passport_blacklist", 1): FILES[path("passport_blacklist", 1)][:100],
+        path("terminals", 1): FILES[path("terminals", 1)][:100],
+        # The true file is unreadable, so this date has to lose its snapshot again.
+        path("terminals", 2): workbook(("T0", "ATM", "Elsewhere")),
+    }
+    before = files_of(catch_up(FILES | faulty), 0)
+    warehouse = catch_up(FILES)
+    assert_complete(warehouse, bank)
+    assert day(2) not in warehouse.histories[TERMINALS].table.batches
+    assert files_of(warehouse, 0) == before
+
+    # No later date has this transaction, and the next snapshot, on day 3, closes this terminal.
+    before = files_of(warehouse, 0, 3, 4, 5)
+    late = {
+        f"west/transactions_{day(1):%d%m%Y}.txt": transaction_file("new;;;;;;"),
+        f"west/terminals_{day(1):%d%m%Y}.xlsx": workbook(("T8", "ATM")),
+    }
+    warehouse = catch_up(late)
+    assert warehouse.facts[TRANSACTIONS].read().where("trans_id = 'new'").count() == 1
+    assert warehouse.histories[TERMINALS].read().where("terminal_id = 'T8'").count() == 1
+    assert files_of(warehouse, 0, 3, 4, 5) == before
+
+
+def test_a_live_source_is_not_copied_for_an_earlier_date(spark, bank, sources, tmp_path):
+    class LiveTables:
+        keeps_past = False
+        snapshots = sources.snapshots
+
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    for number in (3, 1):
+        files = {f"transactions_{day(number):%d%m%Y}.txt": transaction_file()}
+        warehouse.stage(open_landing(spark, land(tmp_path / "landing", files)), LiveTables())
+        warehouse.load([CARDS])
+    assert warehouse.copies[CARDS].partitions == warehouse.histories[CARDS].table.batches == [day(3)]
+    assert warehouse.held_dates() == [day(1), day(3)]
+
+
+def test_published_names_follow_the_writes_of_other_jobs(spark, bank, tmp_path):
+    names = Warehouse(spark, str(tmp_path)).publish("early_")
+    assert len(names) == 7 and all(spark.table(name).isEmpty() for name in names)
+    writer, tables = Warehouse(spark, str(tmp_path)), BankTables(spark, bank)
+    writer.facts[TRANSACTIONS].load(tables.transactions())
+    writer.facts[TRANSACTIONS].apply(tables.transactions(), [day(1)])
+    writer.histories[CARDS].merge(tables.deliveries(CARDS))
+    tables.transactions().write.parquet(
+        f"{tmp_path}/facts/transactions/write=unfinished", partitionBy="batch_date"
+    )
+    assert_matches_sql(spark.table("early_transactions"), facts_sql.TRANSACTION_FACTS, bank)
+    assert_matches_sql(spark.table("early_cards_history"), bank_sql.HISTORY[CARDS], bank)
+    assert [Path(folder).name for folder in writer.unused_folders()] == ["write=unfinished"]
+
+
+def test_an_analyst_reads_each_alert_once_from_the_published_tables(spark, bank):
+    overview = f"""
+        SELECT report_dt, event_type, count(*) AS n_alerts, count(DISTINCT passport) AS n_passports,
+               count(DISTINCT passport)
+                   FILTER (passport IN (SELECT passport_num FROM passport_blacklist)) AS n_listed,
+               list_unique(flatten(list(clients))) AS n_clients, any_value(n) AS n_batch_transactions
+        FROM (SELECT *,
+                     (SELECT list(client_id) FROM ({bank_sql.HISTORY[CLIENTS]})
+                      WHERE passport_num = passport
+                        AND report_dt BETWEEN effective_from AND effective_to) AS clients,
+                     (SELECT count(*) FROM ({facts_sql.TRANSACTION_FACTS})
+                      WHERE batch_date + 1 = report_dt) AS n
+              FROM ({reports_sql.DAILY_FRAUD_REPORT}))
+        GROUP BY report_dt, event_type
+    """
+    assert_matches_sql(reports.warehouse_sql_publish(spark, bank), overview, bank)
