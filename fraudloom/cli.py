@@ -1,4 +1,4 @@
-"""Command line: `fraudloom run`, `watch`, `status`, `export` and `unused`."""
+"""Command line: `fraudloom run`, `watch`, `status`, `sql`, `publish`, `export` and `unused`."""
 
 import logging
 from argparse import ArgumentParser, Namespace
@@ -50,6 +50,17 @@ def status(spark: SparkSession, options: Namespace) -> None:
     print("held:", ", ".join(map(str, warehouse.held_dates())) or "none")
 
 
+def sql(spark: SparkSession, options: Namespace) -> None:
+    """Show the result of a query on dwh_report, dwh_transactions, dwh_cards_history and so on."""
+    Warehouse(spark, options.warehouse).publish()
+    spark.sql(options.query).show(options.rows, truncate=False)
+
+
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Create permanent views of the stored tables in a schema of the session's catalog."""
+    print(*Warehouse(spark, options.warehouse).publish(f"{options.schema}."), sep="\n")
+
+
 def export(spark: SparkSession, options: Namespace) -> None:
     """Write the report in time order as CSV files."""
     export_report(Warehouse(spark, options.warehouse).report.read(), options.to)
@@ -62,15 +73,16 @@ def unused(spark: SparkSession, options: Namespace) -> None:
 
 
 def _open_for_loading(spark: SparkSession, options: Namespace) -> Warehouse:
-    extra_rules = read_rules(spark, options.rules) if options.rules else []
-    return Warehouse(spark, options.warehouse, [*STANDARD_RULES, *extra_rules], options.lookback)
+    rules = read_rules(spark, *options.rulebook) if options.rulebook else STANDARD_RULES
+    rules = [*rules, *read_rules(spark, *options.rules)]
+    return Warehouse(spark, options.warehouse, rules, options.lookback)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="fraudloom", description="Card warehouse and fraud report.")
     subparsers = parser.add_subparsers(required=True)
     option = {}
-    for command in (run, watch, status, export, unused):
+    for command in (run, watch, status, sql, publish, export, unused):
         subparser = subparsers.add_parser(command.__name__, help=command.__doc__)
         subparser.set_defaults(command=command)
         option[command] = subparser.add_argument
@@ -78,10 +90,14 @@ def _parser() -> ArgumentParser:
     for command in (run, watch):
         option[command]("--landing", required=True, help="where the feed files land")
         option[command]("--sources", required=True, help="snapshot folder, or JDBC options as JSON")
-        option[command]("--rules", help="folder of SQL rules to run besides the standard five")
+        option[command]("--rulebook", nargs="+", help="SQL rules in place of the standard five")
+        option[command]("--rules", nargs="+", default=[], help="SQL rules to run in addition")
         option[command]("--lookback", action="store_true", help="catch patterns across midnight")
     option[run]("--through", type=date.fromisoformat, default=date.max, help="last date to load")
     option[run]("--reassess", type=date.fromisoformat, help="report again from this date on")
     option[watch]("--every", default="1 minute", help="how often to look for new files")
+    option[sql]("query")
+    option[sql]("--rows", type=int, default=_STATUS_ROWS, help="how many rows to show")
+    option[publish]("--schema", required=True, help="an existing schema for the views")
     option[export]("--to", required=True, help="a new folder for the CSV files")
     return parser

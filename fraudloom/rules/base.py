@@ -59,8 +59,8 @@ class QueryRule(Protocol):
 
     label: str
 
-    def select(self, enriched: DataFrame) -> DataFrame:
-        """The rows that fire, with all of their columns."""
+    def select(self, enriched: DataFrame, blacklist: DataFrame | None) -> DataFrame:
+        """The rows of one batch that fire, with all of their columns."""
 
 
 type Rule = FlagRule | QueryRule

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.functions.columns import any_of
+from fraudloom.functions.columns import all_of, any_of
 from fraudloom.operators.joins import stack
-from fraudloom.rules.base import Evidence, FlagRule, PatternRule, RowRule, Rule
+from fraudloom.rules.base import Evidence, FlagRule, PatternRule, QueryRule, RowRule, Rule
 from fraudloom.rules.city_hop import CityHop
 from fraudloom.rules.documents import BlacklistedPassport, ExpiredContract, ExpiredPassport
 from fraudloom.rules.probing import AmountProbing
@@ -69,18 +70,21 @@ def flag_transactions(
     return rows.select(*keep, *flags, any_of(flags).alias("flagged"))
 
 
+def check_queries(evidence: Evidence, rules: Sequence[QueryRule]) -> None:
+    """Planning a query reads no data, so a broken one is refused before any work is spent."""
+    for rule in rules:
+        rule.select(evidence.transactions, evidence.blacklist)
+
+
 def raw_alerts(evidence: Evidence, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """One alert for each rule and reportable transaction that fires it."""
     keep = [*ALERT_COLUMNS, *evidence.scope, *filter(None, [evidence.reportable])]
     hits = []
     if query_rules := [rule for rule in rules if not isinstance(rule, FlagRule)]:
-        # Planning a query reads no data, so a broken one is refused before any work is spent.
-        for rule in query_rules:
-            rule.select(evidence.transactions)
+        check_queries(evidence, query_rules)
         evidence = replace(evidence, transactions=materialize(evidence.transactions))
-        for rule in query_rules:
-            label = F.lit(rule.label).alias("event_type")
-            hits.append(rule.select(evidence.transactions).select(*keep, label))
+        for rule, tables in product(query_rules, _each_scope(evidence)):
+            hits.append(rule.select(*tables).select(*keep, F.lit(rule.label).alias("event_type")))
     if flag_rules := [rule for rule in rules if isinstance(rule, FlagRule)]:
         labels = F.array_compact(F.array(*[F.when(F.col(r.name), r.label) for r in flag_rules]))
         flagged = flag_transactions(evidence, keep, flag_rules).where("flagged")
@@ -96,3 +100,14 @@ def raw_alerts(evidence: Evidence, rules: Sequence[Rule] = STANDARD_RULES) -> Da
 def alerts(evidence: Evidence, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """The distinct alerts of the rules: one person, time and label is reported once."""
     return raw_alerts(evidence, rules).distinct()
+
+
+def _each_scope(evidence: Evidence) -> list[tuple[DataFrame, DataFrame | None]]:
+    """The transactions and blacklist of each batch, since a query could relate any two rows."""
+    transactions, blacklist = evidence.transactions, evidence.blacklist
+    batches = transactions.select(*evidence.scope).distinct().collect() if evidence.scope else []
+    tests = [all_of(F.col(name) == batch[name] for name in evidence.scope) for batch in batches]
+    return [
+        (transactions.where(test), None if blacklist is None else blacklist.where(test))
+        for test in tests or [F.lit(True)]
+    ]

@@ -6,13 +6,15 @@ import pytest
 
 from fraudloom.analytics.attempts import with_next_two
 from fraudloom.plans.reports import Report
+from fraudloom.queries.bank import Bank
 from fraudloom.rules.base import Evidence
 from fraudloom.rules.city_hop import CityHop
+from fraudloom.rules.daily import isolated_batches
 from fraudloom.rules.documents import BlacklistedPassport, ExpiredContract, ExpiredPassport
 from fraudloom.rules.labels import INVALID_CONTRACT, INVALID_PASSPORT
 from fraudloom.rules.probing import AmountProbing
 from fraudloom.rules.report import alerts
-from fraudloom.rules.sql_rules import InvalidRule, read_rules
+from fraudloom.rules.sql_rules import RULEBOOKS, InvalidRule, packaged_rules, read_rules
 from fraudloom.schemas import BLACKLIST, TEXT, TIME, TRANSACTIONS, schema
 from tests.support.rows import START, at, bag, day, frame
 
@@ -167,3 +169,19 @@ def test_a_missing_or_malformed_rule_is_refused_before_anything_is_written(spark
         report = Report(spark, f"{tmp_path}/out", read_rules(spark, str(tmp_path)))
         report.backfill(evidence(spark, {"p": [row(1)]}), day(0))
     assert not (tmp_path / "out").exists()
+
+
+def test_a_named_rule_must_exist_and_a_folder_hides_none(spark, tmp_path):
+    for name in ("day.sql", "night.SQL"):
+        (tmp_path / name).write_text(f"-- label: {name}\nSELECT * FROM enriched")
+    with pytest.raises(InvalidRule, match="night.sql"):
+        read_rules(spark, f"{tmp_path}/day.sql", f"{tmp_path}/night.sql")
+    with pytest.raises(InvalidRule, match="night.sql"):
+        packaged_rules("city_hop.sql", "night.sql")
+    assert [rule.label for rule in read_rules(spark, str(tmp_path))] == ["day.sql", "night.SQL"]
+
+
+def test_the_sql_rulebook_assesses_each_batch_alone_as_the_built_in_rules_do(spark, awkward_bank):
+    bank, dates = Bank(spark, awkward_bank), [day(2), day(3)]
+    days = isolated_batches(bank.transactions(), bank.blacklist(), bank.histories(), dates)
+    assert bag(alerts(days, packaged_rules(*RULEBOOKS["standard"]))) == bag(alerts(days))
