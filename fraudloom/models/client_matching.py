@@ -2,8 +2,9 @@
 
 A match key is a combination of fields, such as first name, patronymic and date of birth. Records
 that agree in a key are linked whatever became of their other fields, so a new passport or surname
-doesn't hide a person. Which agreements to trust is learned:
+doesn't hide a person. Names agree if they sound alike. The rest is learned:
 
+- A rare spelling that is one slip away from a far more common one is taken for that one.
 - The frequencies of a record's values give the chance that some stranger shares its key.
 - For each key, the records that are shared beyond what chance explains give its rate of true
   duplicates.
@@ -47,6 +48,18 @@ _LATIN_SPELLINGS = {
     "ya": "a",
     "[yj]": "i",
 }
+# Spellings of one sound in a folded name, and the one that stands for them all.
+_SOUNDS = {
+    "x": "ks",
+    "w": "v",
+    "ph": "f",
+    "i+(?=[aeu])": "",
+    "(?<=[dt])er$": "r",
+    r"(.)\1+": "$1",
+}
+# A spelling is a slip for another that has this many times its clients and this many letters.
+_SLIP_RATIO = 8
+_SLIP_LETTERS = 5
 # The accented Latin letters, and each without its accent.
 _ACCENTED = {
     letter: unicodedata.normalize("NFD", letter)[0]
@@ -64,13 +77,21 @@ def folded_name(name: Column) -> Column:
     return text
 
 
+def name_sound(name: Column) -> Column:
+    """A `folded_name` without the choices that give Наталья and Наталия, or Maksim and Maxim."""
+    text = folded_name(name)
+    for spellings, sound in _SOUNDS.items():
+        text = F.regexp_replace(text, spellings, sound)
+    return text
+
+
 def match_clients(records: DataFrame, min_probability: float = 0.9) -> DataFrame:
     """Give every client id in any number of client records a `person_id`: the person's least id.
 
     `n_clients` counts the person's ids. For a matched id, `matched_on` names the fields of its
     best match and `probability` tells how sure that is.
     """
-    identities = materialize(_identities(records))
+    identities = materialize(_without_slips(materialize(_identities(records))))
     clients = identities.select("node").distinct()
     keys = materialize(_match_keys(identities, max(1, clients.count())))
     links = materialize(_trusted_links(keys, min_probability))
@@ -85,7 +106,7 @@ def match_clients(records: DataFrame, min_probability: float = 0.9) -> DataFrame
 
 def _identities(records: DataFrame) -> DataFrame:
     """The normalized fields that each client, as `node`, has had. An empty field is null."""
-    normalized = {name: folded_name(F.col(name)) for name in NAME_FIELDS} | {
+    normalized = {name: name_sound(F.col(name)) for name in NAME_FIELDS} | {
         "date_of_birth": F.to_date("date_of_birth").cast("string"),
         "passport_num": F.regexp_replace(F.upper("passport_num"), r"[^\p{L}0-9]", ""),
         "phone": F.regexp_replace("phone", "[^0-9]", ""),
@@ -94,6 +115,37 @@ def _identities(records: DataFrame) -> DataFrame:
     return distinct.withColumns(normalized).replace("", None, subset=list(FIELDS))
 
 
+def _without_slips(identities: DataFrame) -> DataFrame:
+    """Replace each rare name by the commonest that is one inner letter, or one swap, away.
+
+    Two such names become equal when each loses at most one letter. So names meet by those
+    shortened forms, and none are paired. The first and last letters must agree, since they are
+    all that tells Marina from Karina, or Aleksandr from Aleksandra.
+    """
+    names = materialize(
+        identities.unpivot("node", list(NAME_FIELDS), "field", "name")
+        .where(F.length("name") >= _SLIP_LETTERS - 1)
+        .groupBy("field", "name")
+        .agg(F.count_distinct("node").alias("n"))
+    )
+    inner = F.sequence(F.lit(2), F.length("name") - 1)
+    shortened = F.transform(inner, lambda at: F.overlay("name", F.lit(""), at, 1))
+    forms = names.withColumn("form", F.explode(F.array_append(shortened, F.col("name"))))
+    commonest = forms.where(F.length("name") >= _SLIP_LETTERS).groupBy("field", "form")
+    commonest = commonest.agg(F.max(F.struct("n", "name")).alias("usual"))
+    slips = materialize(
+        lookup(forms, commonest, ["field", "form"], "inner")
+        .where(F.col("usual.n") >= _SLIP_RATIO * F.col("n"))
+        .groupBy("field", "name")
+        .agg(F.max("usual")["name"].alias("meant"))
+    )
+    for field in NAME_FIELDS:
+        own = slips.where(F.col("field") == field).drop("field").toDF(field, "meant")
+        identities = lookup(identities, own, [field])
+        identities = identities.withColumn(field, F.coalesce("meant", field)).drop("meant")
+    return identities
+
+
 def _match_keys(identities: DataFrame, n_clients: int) -> DataFrame:
     """Each client's distinct keys as a `token`, with the `chance` that a stranger shares each."""
     shares = materialize(

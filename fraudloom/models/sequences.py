@@ -2,71 +2,75 @@
 
 Every aspect of a transaction is a Markov chain of its own. The chance of a step comes from how
 often the person took it, smoothed towards how often they reach that state at all, and that in
-turn towards how often anyone does. A step is left out of the counts that assess it, so a one-off
-doesn't vouch for itself. The model is nothing but grouped counts.
+turn towards how often anyone does, which is all there is to go by for a newcomer. A step is left
+out of the counts that assess it, so a one-off doesn't vouch for itself. The model is nothing but
+grouped counts.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudloom.functions.clock import MINUTE, elapsed_seconds, time_slot
-from fraudloom.functions.columns import succeeded
+from fraudloom.functions.clock import elapsed_seconds
 from fraudloom.operators.joins import lookup
-from fraudloom.operators.sequences import with_neighbours
+from fraudloom.operators.sequences import balanced_blocks, with_neighbours
 from fraudloom.storage.scratch import materialize
 
-EVENT_COLUMNS = ("passport_num", "trans_date", "trans_id", "card_num", "amt", "terminal_city")
-ASPECTS = ("place", "time_of_day", "amount", "pace")
+EVENT_KEY = ("passport_num", "trans_id", "trans_date")
+EVENT_COLUMNS = (*EVENT_KEY, "amt", "terminal_city")
+
+# The points for a bit of surprise in each aspect, and for each doubling of the usual amount.
+ASPECTS = {"place": 1.0, "time_of_day": 0.5, "amount": 0.5, "pace": 0.25}
+POINTS_PER_DOUBLING = 2.0
+# After ten transactions, a new city together with twenty times any other amount always scores more.
+THRESHOLD = 12.0
 
 _HOURS_PER_BAND = 4
 _AMOUNT_BAND_RATIO = 3.0
 _PACE_BAND_RATIO = 10.0
 # How many observations the next wider estimate counts for.
-_PRIOR_WEIGHT = 5.0
+_PRIOR_WEIGHT = 1.0
+# What a person's only positive amount counts as.
+_DOUBLINGS_FROM_NOTHING = 5.0
 
 
-def unusual_steps(flagged: DataFrame, min_history: int = 10, top_share: float = 0.005) -> DataFrame:
-    """The most surprising successes of people with enough history that no rule has `flagged`.
+def score_steps(flagged: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """A `score` for every transaction with a passport, an id and a time, whatever its result.
 
-    `surprise` is in bits, and `reason` names the aspect that gave most of it.
+    It is `unusual` if its own score passes the threshold and no rule has `flagged` it, however
+    many others do too. Of differing rows of one transaction, the most surprising counts.
     """
     steps = materialize(_steps(flagged))
-    chances = materialize(_step_surprises(steps).where(F.col("n_person") >= min_history))
-    scored = steps.where(~F.col("flagged"))
+    surprises = materialize(_step_surprises(steps))
+    scored = _with_doublings(steps)
     for aspect in ASPECTS:
-        known = chances.where(F.col("aspect") == aspect).select(
+        known = surprises.where(F.col("aspect") == aspect).select(
             "passport_num", F.col("step").alias(aspect), F.col("bits").alias(f"{aspect}_bits")
         )
         scored = lookup(scored, known, ["passport_num", aspect])
-    bits = {aspect: F.zeroifnull(f"{aspect}_bits") for aspect in ASPECTS}
-    shares = [F.struct(bits[name].alias("bits"), F.lit(name).alias("aspect")) for name in ASPECTS]
-    scored = materialize(
-        scored.select(
-            *EVENT_COLUMNS,
-            "previous_city",
-            F.greatest(*shares)["aspect"].alias("reason"),
-            F.round(sum(bits.values()), 2).alias("surprise"),
-        ).where(F.col("surprise") > 0)
+    points = [weight * F.zeroifnull(f"{aspect}_bits") for aspect, weight in ASPECTS.items()]
+    score = F.round(sum(points) + POINTS_PER_DOUBLING * F.col("doublings"), 6)
+    unusual = (F.col("score") > threshold) & ~F.col("rule_hit")
+    return (
+        scored.groupBy(*EVENT_KEY)
+        .agg(F.max(score).alias("score"), F.bool_or("flagged").alias("rule_hit"))
+        .select(*EVENT_KEY, "score", unusual.alias("unusual"), "rule_hit")
     )
-    # Rounded surprises take few distinct values, so their exact percentile is cheap.
-    threshold = scored.agg(F.percentile("surprise", 1 - top_share)).scalar()
-    return scored.where(F.col("surprise") > threshold).withColumnRenamed("passport_num", "passport")
 
 
 def _steps(flagged: DataFrame) -> DataFrame:
-    """Each distinct success with the states that it left and reached in each aspect."""
-    events = (
-        flagged.where(succeeded())
-        .dropna(subset=["passport_num", "trans_date"])
+    """Each distinct event with the states that it left and reached in each aspect."""
+    events = materialize(
+        flagged.dropna(subset=EVENT_KEY)
         .groupBy(*EVENT_COLUMNS)
         .agg(F.bool_or("flagged").alias("flagged"))
     )
     observed = ["trans_date", "amt", "terminal_city"]
+    order = ["trans_date", "trans_id", "amt", "terminal_city"]
     events = with_neighbours(
         events,
         keys=["passport_num"],
-        order=EVENT_COLUMNS[1:],
-        block=time_slot("trans_date", MINUTE),
+        order=order,
+        block=balanced_blocks(events, ["passport_num", *order]),
         values=observed,
         offsets={"previous": -1, "earlier": -2},
     )
@@ -75,7 +79,6 @@ def _steps(flagged: DataFrame) -> DataFrame:
     return events.select(
         *EVENT_COLUMNS,
         "flagged",
-        F.col("previous.terminal_city").alias("previous_city"),
         *[F.struct(before[a].alias("origin"), after[a].alias("state")).alias(a) for a in ASPECTS],
     )
 
@@ -85,17 +88,16 @@ def _states(event: Column, previous: Column) -> dict[str, Column]:
     states = {
         "place": event["terminal_city"],
         "time_of_day": F.floor(F.hour(event["trans_date"]) / _HOURS_PER_BAND),
-        "amount": F.floor(F.log(_AMOUNT_BAND_RATIO, F.abs(event["amt"]) + 1)),
+        "amount": F.floor(F.log(_AMOUNT_BAND_RATIO, event["amt"])),
         "pace": F.floor(F.log(_PACE_BAND_RATIO, pause + 1)),
     }
     return {aspect: state.cast("string") for aspect, state in states.items()}
 
 
 def _step_surprises(steps: DataFrame) -> DataFrame:
-    """The surprise in `bits` of each step that each person took in each aspect."""
+    """The surprise in `bits` of each step into a known state: half its own, half that state's."""
     counts = materialize(
         steps.unpivot("passport_num", list(ASPECTS), "aspect", "step")
-        .where(F.isnotnull("step.state"))
         .groupBy("passport_num", "aspect", "step.origin", "step.state")
         .agg(F.count("*").alias("n_step"))
     )
@@ -111,12 +113,30 @@ def _step_surprises(steps: DataFrame) -> DataFrame:
             "n_person_state": total("n_step", "passport_num", "state"),
         }
     )
-    table = lookup(own, everyone.withColumn("n_all", total("n_state")), ["aspect", "state"])
+    everyone = everyone.withColumn("n_all", total("n_state"))
+    table = lookup(own, everyone, ["aspect", "state"], "inner")
 
     def smoothed(part: str, whole: str, prior: Column) -> Column:
         return (F.col(part) - 1 + _PRIOR_WEIGHT * prior) / (F.col(whole) - 1 + _PRIOR_WEIGHT)
 
     personal = smoothed("n_person_state", "n_person", F.col("n_state") / F.col("n_all"))
-    bits = -F.log2(smoothed("n_step", "n_origin", personal))
+    bits = -F.log2(personal * smoothed("n_step", "n_origin", personal)) / 2
     step = F.struct("origin", "state").alias("step")
-    return table.select("passport_num", "aspect", step, "n_person", bits.alias("bits"))
+    return table.select("passport_num", "aspect", step, bits.alias("bits"))
+
+
+def _with_doublings(steps: DataFrame) -> DataFrame:
+    """Add how far each amount is above the geometric mean of the person's other positive ones.
+
+    The fewer others there are, the less this counts.
+    """
+    size = F.log2("amt")
+    people = steps.groupBy("passport_num").agg(
+        (F.count("*") - 1).alias("n_others"),
+        F.count(size).alias("n_sizes"),
+        F.sum(size).alias("all_sizes"),
+    )
+    usual = F.try_divide(F.col("all_sizes") - size, F.col("n_sizes") - 1)
+    excess = F.greatest(size - F.coalesce(usual, size - _DOUBLINGS_FROM_NOTHING), F.lit(0.0))
+    trust = F.col("n_others") / (F.col("n_others") + _PRIOR_WEIGHT)
+    return lookup(steps, people, ["passport_num"]).withColumn("doublings", excess * trust)

@@ -1,6 +1,7 @@
 """Learned jobs, by held-out accuracy and by patterns planted in made-up rows."""
 
 from decimal import Decimal
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 
 from fraudloom.models import fraud_score, segments
 from fraudloom.models.client_matching import folded_name, match_clients
-from fraudloom.models.sequences import unusual_steps
+from fraudloom.models.sequences import score_steps
 from fraudloom.queries import models
 from fraudloom.queries.bank import Bank
 from fraudloom.queries.bank_sql import TRANSACTIONS, VERDICTS
-from fraudloom.queries.rules_sql import FLAGGED_TRANSACTIONS
+from fraudloom.queries.rules_sql import FLAGS
 from fraudloom.schemas import CLIENTS
 from fraudloom.storage.scratch import materialize
-from tests.support.rows import assert_matches_sql, at, duck, frame
+from tests.support.rows import assert_matches_sql, at, day, duck, frame, write_bank
 
 
 def test_the_fraud_score_ranks_held_out_fraud_above_honest_use(spark, sample_bank):
@@ -75,40 +76,84 @@ def test_a_single_card_gets_a_segment_and_a_stored_model(spark, awkward_bank, tm
     assert len(PipelineModel.load(f"{tmp_path}/model").stages[-1].clusterCenters()) == 1
 
 
-def test_a_planted_departure_from_habit_stands_out_unless_a_rule_has_it(spark):
+def daily_payments() -> list[tuple]:
+    """Thirty people who each make a modest payment in their home town every day."""
     random, rows = Random(0), []
-    for person in range(30):
-        for number in range(40):
-            time = at(3600 * random.choice([9, 13, 18]), days=number)
-            amount, city = random.randint(100, 200), f"city {person % 3}"
-            rows.append((str(person), time, f"{person}/{number}", amount, city, False))
-    rows += [
-        ("1", at(7200, days=20), "planted", 90_000, "far away", False),
-        ("2", at(7200, days=20), "already flagged", 90_000, "far away", True),
-        ("newcomer", at(7200, days=20), "no history", 90_000, "far away", False),
-        ("3", None, "undated", None, None, False),
-    ]
-    events = frame(
-        spark,
-        [(*row[:3], "card", row[3] and Decimal(row[3]), *row[4:], "SUCCESS") for row in rows],
-        "passport_num string, trans_date timestamp, trans_id string, card_num string,"
-        "amt decimal(15,2), terminal_city string, flagged boolean, oper_result string",
-    )
-    found = [row.trans_id for row in unusual_steps(events).orderBy(F.desc("surprise")).collect()]
-    assert found[0] == "planted"
-    assert len(found) <= 0.005 * len(rows)
-    assert not {"already flagged", "no history"} & set(found)
+    for person, number in product(range(30), range(40)):
+        time = at(3600 * random.choice([9, 13, 18]), days=number)
+        amount, city = random.randint(100, 200), f"city {person % 3}"
+        rows.append((str(person), time, f"{person}/{number}", amount, city, False))
+    return rows
 
 
-def test_unusual_sequences_are_new_to_the_rules(spark, sample_bank):
-    found = models.unusual_sequence_detection(spark, sample_bank).select(
-        "trans_id", "trans_date", "card_num"
-    )
-    flagged = duck(sample_bank).execute(
-        f"SELECT {', '.join(found.columns)} FROM ({FLAGGED_TRANSACTIONS})"
+def scored_steps(spark, rows: list[tuple]) -> dict:
+    events = frame(
+        spark,
+        [(*row[:3], None if row[3] is None else Decimal(row[3]), *row[4:]) for row in rows],
+        "passport_num string, trans_date timestamp, trans_id string, amt decimal(15,2),"
+        "terminal_city string, flagged boolean",
     )
-    rows = set(map(tuple, found.collect()))
-    assert rows and not rows & set(flagged.fetchall())
+    return {row.trans_id: row for row in score_steps(events).collect()}
+
+
+def test_a_whole_wave_of_departures_is_flagged_and_no_ordinary_row(spark):
+    wave = [(str(n), at(7200, days=20), f"planted {n}", 90_000, "far", False) for n in range(30)]
+    found = scored_steps(spark, daily_payments() + wave)
+    assert {name for name, row in found.items() if row.unusual} == {row[2] for row in wave}
+
+
+def test_the_least_clear_departure_passes_and_newcomers_and_nulls_are_scored(spark):
+    # Everyone else pays the same amount in the same city at the same hour.
+    crowd = [(str(n // 11), at(days=n % 11), str(n), 201, "big", False) for n in range(330)]
+    rows = [
+        *[("small", at(days=n), f"small/{n}", 10, "home", False) for n in range(10)],
+        *[("idle", at(days=n), f"idle/{n}", 0, None, False) for n in range(10)],
+        *[(who, at(days=10), who, 201, "big", False) for who in ("small", "idle")],
+        ("2", at(days=20), "already flagged", 90_000, "far away", True),
+        ("new", at(days=20), "ordinary newcomer", 201, "big", False),
+        ("newer", at(60_000), "odd newcomer", 90_000, "far away", False),
+        ("3", at(days=20), "blank", None, None, False),
+        ("3", None, "undated", None, None, False),
+    ]
+    found = scored_steps(spark, crowd + rows)
+    assert found["small"].unusual and found["idle"].unusual and "undated" not in found
+    assert found["already flagged"].rule_hit and not found["already flagged"].unusual
+    assert found["odd newcomer"].score > 10 * found["ordinary newcomer"].score > 0
+    assert all(np.isfinite(row.score) for row in found.values())
+    assert not any(found[row[2]].unusual for row in crowd)
+
+
+def test_unusual_sequences_are_new_to_the_rules_and_rich_in_fraud(spark, sample_data):
+    bank = str(sample_data / "sf0.1")
+    found = models.unusual_sequence_detection(spark, bank).toArrow()
+    connection = duck(bank)
+    connection.register("found", found)
+    rows = connection.execute(
+        f"""
+        WITH expected AS (
+            SELECT passport_num, trans_id, trans_date, bool_or(flagged) AS flagged,
+                   bool_or(terminal_city IS NOT NULL AND 10 * in_city < in_all) AS rare_city
+            FROM (SELECT *, count(*) OVER (PARTITION BY passport_num) AS in_all,
+                         count(*) OVER (PARTITION BY passport_num, terminal_city) AS in_city
+                  FROM ({FLAGS}))
+            WHERE passport_num IS NOT NULL AND trans_id IS NOT NULL AND trans_date IS NOT NULL
+            GROUP BY ALL)
+        FROM expected FULL JOIN found USING (passport_num, trans_id, trans_date)
+        """
+    ).df()
+    assert len(rows) == len(found) and (rows.rule_hit == rows.flagged).all()
+    assert not (rows.unusual & rows.rule_hit).any()
+
+    def area_under_curve(scores, positive) -> float:
+        return (scores.rank()[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
+
+    missed = rows[~rows.rule_hit]
+    decided = missed.dropna(subset="verdict")
+    fraud = decided.verdict == 1
+    assert area_under_curve(missed.score, missed.rare_city) >= 0.85
+    assert area_under_curve(decided.score, fraud) >= 0.6
+    assert decided.unusual[fraud].mean() >= 0.05
+    assert fraud[decided.unusual].mean() >= 1.5 * fraud.mean()
 
 
 def test_spellings_of_a_name_fold_together(spark):
@@ -164,3 +209,40 @@ def test_matching_finds_planted_duplicates_and_no_strangers(spark):
     assert {row.client_id: row.person_id for row in found if row.client_id != row.person_id} == {
         f"b{number:03d}": f"a{number:03d}" for number in range(80)
     }
+
+
+def test_respelled_names_match_in_the_sample_bank_and_twins_do_not(spark, sample_bank, tmp_path):
+    respelled = [
+        ("Наталья", "Наталия"),
+        ("Софья", "София"),
+        ("Александр", "Alexander"),
+        ("Алексей", "Alexey"),
+        ("Дмитрий", "Dmitry"),
+        ("Юлия", "Julia"),
+        ("Максим", "Maxim"),
+        ("Светлана", "Свтелана"),
+    ]
+    twins = [("Александр", "Александра"), ("Марина", "Карина"), ("Алина", "Алёна"), ("Ян", "Яна")]
+    # These made-up people differ from their second record only in first name and passport.
+    planted = [
+        {
+            "client_id": f"planted {number:02d}{side}",
+            "last_name": f"Выдумкин{letter}",
+            "first_name": name,
+            "patronymic": f"Небылич{letter}",
+            "date_of_birth": at(days=-9000 - number),
+            "passport_num": f"9999 {number:05d}{side}",
+            "phone": f"+0 999 {number:07d}",
+            "batch_date": day(0),
+        }
+        for number, (pair, letter) in enumerate(zip(respelled + twins, "абвгдеклмопр"))
+        for side, name in enumerate(pair)
+    ]
+    namesakes = [{"client_id": f"namesake {n}", "first_name": "Светлана"} for n in range(9)]
+    sample = duck(sample_bank).execute("FROM client_snapshots").fetchall()
+    bank = write_bank(tmp_path, client_snapshots=[*sample, *planted, *namesakes])
+    found = models.fuzzy_client_matching(spark, bank).where("client_id > 'a' AND n_clients > 1")
+    assert {row.client_id: row.person_id for row in found.collect()} == {
+        f"planted {number:02d}{side}": f"planted {number:02d}0"
+        for number, side in product(range(len(respelled)), range(2))
+    }
