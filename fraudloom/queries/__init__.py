@@ -1,7 +1,8 @@
 """Ready-made queries. Each takes a session and a folder of the bank's tables.
 
 Queries that keep tables put them in scratch space, which lasts as long as the application. To
-keep them for good, give the jobs in `fraudloom.plans` and `fraudloom.streaming` a folder.
+keep them for good, give the jobs in `fraudloom.plans` and `fraudloom.streaming` a folder. Besides
+those tables, a query leaves nothing behind but its result.
 
 Beside each module, one ending in `_sql` states the same results in DuckDB's SQL, as plainly as
 possible and with no regard for scale. The tests compare the two.

@@ -8,7 +8,7 @@ from fraudloom.operators.enrich import client_profiles
 from fraudloom.plans.exports import export_journal, store_enriched
 from fraudloom.queries.bank import HANDOVER, Bank, as_text
 from fraudloom.schemas import DIMENSIONS, SOURCE_DIMENSIONS
-from fraudloom.storage.scratch import scratch_path
+from fraudloom.storage.scratch import lasting_path
 
 
 def client_profile(spark: SparkSession, folder: str, clock: str = HANDOVER) -> DataFrame:
@@ -34,7 +34,7 @@ def card_owner(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Store each transaction with its current card, account, client and terminal."""
-    table = store_enriched(Bank(spark, folder).enriched(), scratch_path(spark, "exports"))
+    table = store_enriched(Bank(spark, folder).enriched(), lasting_path(spark, "exports"))
     return as_text(table.read(), "passport_valid_to")
 
 
@@ -61,4 +61,4 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_by_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Export all enriched transactions as one numbered journal in time order."""
-    return export_journal(Bank(spark, folder).enriched(), scratch_path(spark, "journal"))
+    return export_journal(Bank(spark, folder).enriched(), lasting_path(spark, "journal"))

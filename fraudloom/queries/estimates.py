@@ -6,7 +6,7 @@ from fraudloom.analytics import bloom, sketches
 from fraudloom.operators.joins import mark_matches
 from fraudloom.queries.bank import Bank
 from fraudloom.schemas import CLIENTS
-from fraudloom.storage.scratch import scratch_path
+from fraudloom.storage.scratch import lasting_path
 from fraudloom.storage.table import Table
 
 
@@ -37,6 +37,6 @@ def approx_blacklist_screen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored(summary: DataFrame, name: str) -> DataFrame:
-    table = Table(summary.sparkSession, scratch_path(summary.sparkSession, name), summary.schema)
+    table = Table(summary.sparkSession, lasting_path(summary.sparkSession, name), summary.schema)
     table.replace(summary)
     return table.read()

@@ -10,7 +10,7 @@ from fraudloom.operators.facts import unseen_rows
 from fraudloom.plans.facts import CorrectedFactTable, FactTable
 from fraudloom.queries.bank import Bank
 from fraudloom.schemas import BLACKLIST, TRANSACTIONS, Fact
-from fraudloom.storage.scratch import scratch_path
+from fraudloom.storage.scratch import lasting_path, only_result
 
 
 def fact_transactions_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +23,7 @@ def fact_blacklist_load(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded(spark, folder, BLACKLIST)
 
 
+@only_result
 def fact_unseen_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the latest transaction delivery that a load would append."""
     deliveries = Bank(spark, folder).transactions()
@@ -32,7 +33,7 @@ def fact_unseen_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_corrections_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a transaction table in which a resent, corrected row replaces the stored one."""
-    table = CorrectedFactTable(spark, scratch_path(spark, "facts"), TRANSACTIONS)
+    table = CorrectedFactTable(spark, lasting_path(spark, "facts"), TRANSACTIONS)
     table.merge(Bank(spark, folder).transactions())
     return table.read()
 
@@ -58,6 +59,6 @@ def blacklist_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, folder: str, fact: Fact) -> DataFrame:
-    table = FactTable(spark, scratch_path(spark, "facts"), fact)
+    table = FactTable(spark, lasting_path(spark, "facts"), fact)
     table.load(Bank(spark, folder).deliveries(fact))
     return table.read()

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from fraudloom.functions.parsing import date_in_name, parse_amount, parse_time
 from fraudloom.operators.batches import latest_batch
 from fraudloom.operators.joins import stack
-from fraudloom.plans.staging import StagedFeed, Staging, source_copy
+from fraudloom.plans.staging import FILE_COUNTS, StagedFeed, Staging, source_copy
 from fraudloom.queries.bank import Bank
 from fraudloom.schemas import BLACKLIST, SOURCE_DIMENSIONS, TERMINALS, TRANSACTIONS, Dimension, Fact
 from fraudloom.session import run_together
 from fraudloom.sources import catalog
 from fraudloom.sources.feeds import accepted, read_feed, rejected, split_transactions
 from fraudloom.sources.systems import ExportedSnapshots
-from fraudloom.storage.scratch import materialize, scratch_path
+from fraudloom.storage.scratch import lasting_path, only_result
 
 
 def feed_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def scan_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the transaction lines that can't be loaded, with a reason for the sender."""
-    quarantine = StagedFeed(spark, scratch_path(spark, "staging"), TRANSACTIONS).rejects
+    quarantine = StagedFeed(spark, lasting_path(spark, "staging"), TRANSACTIONS).rejects
     quarantine.replace(rejected(read_feed(Bank(spark, folder).landing(), TRANSACTIONS)))
     return quarantine.read()
 
@@ -55,17 +55,18 @@ def scan_blacklist_xlsx(spark: SparkSession, folder: str) -> DataFrame:
     return _stage_feed(spark, folder, BLACKLIST)
 
 
+@only_result
 def staging_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stage every landed feed file, and return the ledger that accounts for each file and row."""
     landing = Bank(spark, folder).landing()
-    staging = Staging(spark, scratch_path(spark, "staging"))
-    staging.load(landing, materialize(staging.pending(landing)))
-    return staging.ledger.read()
+    staging = Staging(spark, lasting_path(spark, "staging"))
+    staging.load(landing, staging.pending(landing))
+    return staging.ledger.read().select(FILE_COUNTS.names)
 
 
 def scan_source_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the latest cards, accounts and clients whole into staging, and return all three."""
-    sources, staging = ExportedSnapshots(Bank(spark, folder)), scratch_path(spark, "staging")
+    sources, staging = ExportedSnapshots(Bank(spark, folder)), lasting_path(spark, "staging")
 
     def copy(dimension: Dimension) -> DataFrame:
         table = source_copy(spark, staging, dimension)
@@ -97,6 +98,6 @@ def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stage_feed(spark: SparkSession, folder: str, feed: Dimension | Fact) -> DataFrame:
-    staged = StagedFeed(spark, scratch_path(spark, "staging"), feed)
+    staged = StagedFeed(spark, lasting_path(spark, "staging"), feed)
     staged.load(Bank(spark, folder).landing(), load=1)
     return staged.rows.read()

@@ -13,11 +13,11 @@ from fraudloom.operators import history
 from fraudloom.operators.batches import earliest_batch, earliest_date
 from fraudloom.operators.joins import stack
 from fraudloom.operators.snapshots import clean
-from fraudloom.plans.histories import History, InheritedHistory, store_compacted
+from fraudloom.plans.histories import History, InheritedHistory, store_compacted, store_repaired
 from fraudloom.queries.bank import HANDOVER, Bank, as_text
 from fraudloom.schemas import ACCOUNTS, CLIENTS, DIMENSIONS, TERMINALS, VALIDITY, Dimension
 from fraudloom.session import run_together
-from fraudloom.storage.scratch import scratch_path
+from fraudloom.storage.scratch import lasting_path
 
 AUDIT_MOMENTS = ("2023-01-01", "2023-04-01", "2023-07-01", "2023-10-01")
 
@@ -54,7 +54,7 @@ def client_history_null_safe(spark: SparkSession, folder: str) -> DataFrame:
 def scd2_apply_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the first client snapshot into the history that earlier runs left."""
     bank = Bank(spark, folder)
-    clients = InheritedHistory(bank.client_history(), scratch_path(spark, "history"), CLIENTS)
+    clients = InheritedHistory(bank.client_history(), lasting_path(spark, "history"), CLIENTS)
     clients.merge(earliest_batch(bank.deliveries(CLIENTS)))
     return as_text(clients.read(), "effective_to")
 
@@ -153,13 +153,20 @@ def history_change_log(spark: SparkSession, folder: str) -> DataFrame:
 def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Store the inherited client history with its repeated and neighbouring versions merged."""
     inherited = Bank(spark, folder).client_history()
-    compacted = store_compacted(inherited, scratch_path(spark, "history"), CLIENTS)
+    compacted = store_compacted(inherited, lasting_path(spark, "history"), CLIENTS)
     return as_text(compacted.read(), "effective_to")
 
 
+def client_history_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the inherited client history so repaired that a lookup finds one version at most."""
+    inherited = Bank(spark, folder).client_history()
+    repaired = store_repaired(inherited, lasting_path(spark, "history"), CLIENTS)
+    return as_text(repaired.read(), "effective_to")
+
+
 def _stored(snapshots: DataFrame, dimension: Dimension, null_safe: bool = False) -> DataFrame:
     spark = snapshots.sparkSession
-    stored = History(spark, scratch_path(spark, "history"), dimension, null_safe)
+    stored = History(spark, lasting_path(spark, "history"), dimension, null_safe)
     stored.merge(snapshots)
     return as_text(stored.read(), "effective_to")
 

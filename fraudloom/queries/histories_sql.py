@@ -181,3 +181,22 @@ FROM (SELECT *, (SELECT max(chain) FROM starts s
       FROM ranges r)
 GROUP BY chain, {_CLIENT}
 """
+
+REPAIRED_HISTORY = f"""
+WITH whole AS (
+    SELECT * REPLACE (date_trunc('second', effective_from) AS effective_from,
+                      date_trunc('second', effective_to) AS effective_to)
+    FROM prior_client_history),
+kept AS (
+    SELECT * FROM whole WHERE client_id IS NOT NULL AND effective_from <= effective_to
+    QUALIFY 1 = row_number() OVER (PARTITION BY client_id, effective_from
+                                   ORDER BY effective_to DESC, deleted_flg, {_CLIENT})),
+ended AS (
+    SELECT *, lead(effective_from) OVER (PARTITION BY client_id ORDER BY effective_from) AS next,
+           if(effective_to >= next, next - INTERVAL 1 SECOND, effective_to) AS new_end,
+           if(new_end = {OPEN_END}, 0, 1) AS new_flag
+    FROM kept)
+SELECT effective_from, strftime(new_end, {TIME_FORMAT}) AS effective_to, new_flag AS deleted_flg,
+       {_CLIENT}, new_end <> ended.effective_to OR new_flag <> ended.deleted_flg AS repaired
+FROM ended
+"""

@@ -10,40 +10,47 @@ from fraudloom.queries.bank import Bank
 from fraudloom.rules.base import Evidence
 from fraudloom.rules.report import alerts, flag_transactions
 from fraudloom.schemas import CARDS, CLIENTS, TRANSACTIONS
-from fraudloom.storage.scratch import materialize
+from fraudloom.storage.scratch import materialize, only_result
 
 
+@only_result
 def daily_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The daily trend of alerts and of the people behind them, for each label."""
     return casework.daily_summary(alerts(Bank(spark, folder).evidence()))
 
 
+@only_result
 def repeat_offenders(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred people whom investigators should look at first."""
     return casework.top_offenders(alerts(Bank(spark, folder).evidence()))
 
 
+@only_result
 def alert_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's alerts bundled into cases, so that one incident is investigated once."""
     return casework.cases(alerts(Bank(spark, folder).evidence()))
 
 
+@only_result
 def alert_review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable random sample of a hundred alerts of each label, to check by hand."""
     return casework.sample_by_label(materialize(alerts(Bank(spark, folder).evidence())))
 
 
+@only_result
 def rule_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How the alert volume of the two sequence rules would change with other time limits."""
     return rule_quality.threshold_sweep(Evidence(Bank(spark, folder).enriched()))
 
 
+@only_result
 def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How far the five rules flag the same transactions, and what each finds alone."""
     flagged = flag_transactions(Bank(spark, folder).evidence(), ["passport_num", "amt"])
     return rule_quality.overlap(flagged)
 
 
+@only_result
 def rule_precision(spark: SparkSession, folder: str) -> DataFrame:
     """The precision and recall of each rule against the verdicts of analysts."""
     bank = Bank(spark, folder)
@@ -51,12 +58,14 @@ def rule_precision(spark: SparkSession, folder: str) -> DataFrame:
     return rule_quality.precision_and_recall(flagged, bank.reviews())
 
 
+@only_result
 def terminal_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's ten terminals with the highest share of flagged transactions."""
     flagged = flag_transactions(Bank(spark, folder).evidence(), ["terminal_city", "terminal"])
     return terminals.risk_ranking(flagged)
 
 
+@only_result
 def fraud_exposure_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Turnover and flagged money by city and terminal type, with subtotals."""
     columns = ["terminal_city", "terminal_type", "oper_result", "amt"]
@@ -69,6 +78,7 @@ def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
     return terminals.common_purchase_points(bank.transactions(), bank.reviews())
 
 
+@only_result
 def terminal_risk_propagation(spark: SparkSession, folder: str) -> DataFrame:
     """A risk score for every card and terminal, spread from the cards with confirmed fraud."""
     bank = Bank(spark, folder)
@@ -80,12 +90,14 @@ def card_velocity(spark: SparkSession, folder: str) -> DataFrame:
     return velocity.card_velocity(Bank(spark, folder).transactions())
 
 
+@only_result
 def retroactive_blacklist_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Successes that slipped through because the blacklist entry arrived after they did."""
     bank = Bank(spark, folder)
     return retroactive_hits(bank.owned_facts(), bank.blacklist())
 
 
+@only_result
 def spend_after_client_change(spark: SparkSession, folder: str) -> DataFrame:
     """Spending in the 48 hours after a phone or passport changed, a sign of account takeover."""
     bank = Bank(spark, folder)
@@ -105,11 +117,13 @@ def shared_passports(spark: SparkSession, folder: str) -> DataFrame:
     return clients.shared_passports(bank.current(CLIENTS), bank.owners())
 
 
+@only_result
 def linked_client_rings(spark: SparkSession, folder: str) -> DataFrame:
     """Every client with the ring that shared passports and phones tie them into."""
     return clients.rings(Bank(spark, folder).deliveries(CLIENTS))
 
 
+@only_result
 def blacklist_link_distance(spark: SparkSession, folder: str) -> DataFrame:
     """The clients who are tied to a blacklisted person, and how closely."""
     bank = Bank(spark, folder)

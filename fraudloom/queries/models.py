@@ -18,31 +18,35 @@ from fraudloom.operators.joins import stack
 from fraudloom.queries.bank import Bank
 from fraudloom.rules.report import flag_transactions
 from fraudloom.schemas import CLIENTS, TERMINALS
-from fraudloom.storage.scratch import scratch_path
+from fraudloom.storage.scratch import lasting_path, only_result
 
 # Transactions are scored from this many days before the latest batch date on.
 SCORING_DAYS = 2
 
 
+@only_result
 def fraud_score_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn a fraud score from the verdicts on older transactions, and score the newest."""
     bank = Bank(spark, folder)
     cutoff = F.date_sub(latest_date(bank.transactions()), SCORING_DAYS).cast("timestamp")
-    model_path = scratch_path(spark, "fraud-score")
+    model_path = lasting_path(spark, "fraud-score")
     return fraud_score.train_and_score(bank.enriched(), bank.reviews(), cutoff, model_path)
 
 
+@only_result
 def card_behaviour_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Sort the cards into five peer groups by their amounts, cash use and night use."""
-    model_path = scratch_path(spark, "segments")
+    model_path = lasting_path(spark, "segments")
     return segments.segment_cards(Bank(spark, folder).transactions(), model_path)
 
 
+@only_result
 def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Successes far above the amount that is usual for their card."""
     return outliers.amount_outliers(Bank(spark, folder).transactions())
 
 
+@only_result
 def candidate_rule_mining(spark: SparkSession, folder: str) -> DataFrame:
     """Combinations of traits that analysts mostly found to be fraud."""
     bank = Bank(spark, folder)
@@ -51,12 +55,18 @@ def candidate_rule_mining(spark: SparkSession, folder: str) -> DataFrame:
     return rule_mining.candidate_rules(cases)
 
 
+@only_result
 def unusual_sequence_detection(spark: SparkSession, folder: str) -> DataFrame:
-    """Successes that break their owner's habits of place, time or amount, yet fire no rule."""
-    columns = [*sequences.EVENT_COLUMNS, "oper_result"]
-    return sequences.unusual_steps(flag_transactions(Bank(spark, folder).evidence(), columns))
+    """How far each transaction departs from its owner's habits of place, time and amount.
+
+    The unusual ones are those that depart far and yet fire no rule. Verdicts are only attached.
+    """
+    bank = Bank(spark, folder)
+    flagged = flag_transactions(bank.evidence(), sequences.EVENT_COLUMNS)
+    return with_verdict(sequences.score_steps(flagged), bank.reviews())
 
 
+@only_result
 def fuzzy_client_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Every client id with the person behind it, despite new passports, surnames and spellings."""
     bank = Bank(spark, folder)

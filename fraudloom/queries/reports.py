@@ -1,6 +1,7 @@
 """The fraud report: as one batch, day by day, and from the landing folders on."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +10,44 @@ from pyspark.sql import functions as F
 from fraudloom.analytics.casework import backfill_diff
 from fraudloom.functions.clock import batch_clock
 from fraudloom.operators.batches import batch_dates
+from fraudloom.operators.joins import stack
 from fraudloom.plans.facts import FactTable
 from fraudloom.plans.reports import Report
 from fraudloom.plans.warehouse import Warehouse, run_warehouse
 from fraudloom.queries.bank import Bank
 from fraudloom.rules.base import Evidence, Rule
 from fraudloom.rules.daily import batches_with_lookback, isolated_batches
-from fraudloom.rules.report import STANDARD_RULES, alerts, raw_alerts
-from fraudloom.rules.sql_rules import read_rules, starter_rules
+from fraudloom.rules.report import STANDARD_RULES, alerts, check_queries, raw_alerts
+from fraudloom.rules.sql_rules import RULEBOOKS, STARTER_RULES, packaged_rules, read_rules
 from fraudloom.schemas import DIMENSIONS, FACTS
 from fraudloom.session import run_together
 from fraudloom.sources.systems import ExportedSnapshots
-from fraudloom.storage.scratch import scratch_path
+from fraudloom.storage.scratch import lasting_path, materialize, only_result, scratch_scope
+
+# What an analyst might ask of the published tables.
+ALERT_OVERVIEW = """
+WITH people AS (
+    SELECT DISTINCT report_dt, event_type, passport FROM dwh_report WHERE passport IS NOT NULL),
+alerts AS (
+    SELECT report_dt, event_type, count(*) AS n_alerts, count(DISTINCT passport) AS n_passports
+    FROM dwh_report GROUP BY ALL),
+listed AS (
+    SELECT report_dt, event_type, count(*) AS n
+    FROM people LEFT SEMI JOIN dwh_passport_blacklist ON passport = passport_num GROUP BY ALL),
+clients AS (
+    SELECT report_dt, event_type, count(DISTINCT client_id) AS n
+    FROM people JOIN dwh_clients_history
+      ON passport = passport_num AND report_dt BETWEEN effective_from AND effective_to
+    GROUP BY ALL),
+batches AS (
+    SELECT timestamp(batch_date + 1) AS report_dt, count(*) AS n FROM dwh_transactions GROUP BY ALL)
+SELECT report_dt, event_type, n_alerts, n_passports, zeroifnull(listed.n) AS n_listed,
+       zeroifnull(clients.n) AS n_clients, zeroifnull(batches.n) AS n_batch_transactions
+FROM alerts
+LEFT JOIN listed USING (report_dt, event_type)
+LEFT JOIN clients USING (report_dt, event_type)
+LEFT JOIN batches USING (report_dt)
+"""
 
 
 def fraud_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,20 +57,44 @@ def fraud_report(spark: SparkSession, folder: str) -> DataFrame:
     return _backfilled(bank, bank.evidence(), STANDARD_RULES).orderBy(F.asc_nulls_last("event_dt"))
 
 
-def custom_rule_report(
-    spark: SparkSession, folder: str, rule_folder: str | None = None
+def custom_rule_report(spark: SparkSession, folder: str, *rule_files: str) -> DataFrame:
+    """Build the report from some named SQL rule files, by default from the two starter rules."""
+    bank = Bank(spark, folder)
+    if rule_files:
+        return _backfilled(bank, bank.evidence(), read_rules(spark, *rule_files))
+    return _backfilled(bank, Evidence(bank.enriched()), packaged_rules(*STARTER_RULES))
+
+
+def sql_rulebook_report(
+    spark: SparkSession, folder: str, rulebooks: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame:
-    """Build the report from a folder of SQL rule files, by default from the starter rules."""
+    """Store a report for each rulebook: a named list of SQL files in place of the built-in rules.
+
+    By default these are the five standard rules, and an edited book with shorter time limits, no
+    contract rule and only the latest blacklist delivery.
+    """
+    if rulebooks is None:
+        books = {name: packaged_rules(*files) for name, files in RULEBOOKS.items()}
+    else:
+        books = {name: read_rules(spark, *files) for name, files in rulebooks.items()}
     bank = Bank(spark, folder)
-    rules = starter_rules() if rule_folder is None else read_rules(spark, rule_folder)
-    return _backfilled(bank, Evidence(bank.enriched()), rules)
+    evidence = bank.evidence()
+    for rules in books.values():
+        check_queries(evidence, rules)
+    with scratch_scope(spark):
+        evidence = replace(evidence, transactions=materialize(evidence.transactions))
+        jobs = [partial(_backfilled, bank, evidence, rules) for rules in books.values()]
+        stored = zip(books, run_together(spark, jobs), strict=True)
+    return stack(rows.select(F.lit(name).alias("rulebook"), "*") for name, rows in stored)
 
 
+@only_result
 def alert_projection(spark: SparkSession, folder: str) -> DataFrame:
     """One alert for each rule and transaction that fires it, before equal alerts collapse."""
     return raw_alerts(Bank(spark, folder).evidence())
 
 
+@only_result
 def distinct_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct union of the five rules' alerts, without storing a report."""
     return alerts(Bank(spark, folder).evidence())
@@ -52,14 +103,14 @@ def distinct_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def daily_fraud_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report each staged day that has both feeds, assessed alone by what was known that day."""
     bank = Bank(spark, folder)
-    report = Report(spark, scratch_path(spark, "report"))
+    report = Report(spark, lasting_path(spark, "report"))
     report.append_ready(bank.transactions(), bank.blacklist(), bank.histories())
     return report.read()
 
 
 def daily_report_with_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """Report each day with the blacklist so far and an hour of lookback. Resent rows stay quiet."""
-    bank, warehouse = Bank(spark, folder), scratch_path(spark, "report")
+    bank, warehouse = Bank(spark, folder), lasting_path(spark, "report")
     facts = [FactTable(spark, warehouse, fact) for fact in FACTS]
     run_together(spark, [partial(table.load, bank.deliveries(table.fact)) for table in facts])
     transactions, blacklist = facts
@@ -70,6 +121,7 @@ def daily_report_with_lookback(spark: SparkSession, folder: str) -> DataFrame:
     return report.read()
 
 
+@only_result
 def report_backfill_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts that the daily report missed at the time, and those that no longer hold."""
     bank = Bank(spark, folder)
@@ -83,7 +135,7 @@ def report_backfill_diff(spark: SparkSession, folder: str) -> DataFrame:
 def daily_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole job from the landed files into an empty warehouse, and return its report."""
     landing = Bank(spark, folder).landing().location
-    return run_warehouse(spark, landing, folder, scratch_path(spark, "warehouse")).report.read()
+    return run_warehouse(spark, landing, folder, lasting_path(spark, "warehouse")).report.read()
 
 
 def warehouse_run_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +144,7 @@ def warehouse_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     The stop comes after that batch's histories are stored and before its facts and report are.
     Each later start knows only what is stored, and the last one finds nothing to do.
     """
-    bank, target = Bank(spark, folder), scratch_path(spark, "warehouse")
+    bank, target = Bank(spark, folder), lasting_path(spark, "warehouse")
     landing, sources = bank.landing(), ExportedSnapshots(bank)
     if dates := batch_dates(landing.catalog())[:2]:
         interrupted = Warehouse(spark, target)
@@ -104,8 +156,22 @@ def warehouse_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     return run_warehouse(spark, landing.location, folder, target).row_counts()
 
 
+def warehouse_sql_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole job, publish its tables, and sum up each day's alerts in plain SQL.
+
+    The latest day is reported once more in between, and the published names follow by themselves.
+    """
+    landing, target = Bank(spark, folder).landing().location, lasting_path(spark, "warehouse")
+    warehouse = run_warehouse(spark, landing, folder, target)
+    Warehouse(spark, target).publish()
+    if reported := warehouse.report.table.batches:
+        warehouse.reassess(since=reported[-1])
+        warehouse.write_report()
+    return spark.sql(ALERT_OVERVIEW)
+
+
 def _backfilled(bank: Bank, evidence: Evidence, rules: Sequence[Rule]) -> DataFrame:
-    report = Report(bank.spark, scratch_path(bank.spark, "report"), rules)
+    report = Report(bank.spark, lasting_path(bank.spark, "report"), rules)
     if dates := batch_dates(bank.transactions()):
         report.backfill(evidence, dates[-1])
     return report.read()

@@ -43,6 +43,20 @@ FROM (
 WHERE event_type IS NOT NULL
 """
 
+_EDITED_FLAGS = with_flags(
+    blacklist="""SELECT *, 0 AS batch FROM passport_blacklist
+                 QUALIFY batch_date = max(batch_date) OVER ()""",
+    hop_seconds=1800,
+    probing_seconds=600,
+)
+
+RULEBOOK_REPORTS = f"""
+SELECT 'standard' AS rulebook, * FROM ({FRAUD_REPORT})
+UNION
+SELECT 'edited', *, {_LAST_CLOCK}
+FROM ({alert_rows(_EDITED_FLAGS, [rule for rule in LABELS if rule != "expired_contract"])})
+"""
+
 DAILY_FRAUD_REPORT = daily_report(TRANSACTIONS)
 
 DAILY_REPORT_WITH_LOOKBACK = _alerts_by_batch(

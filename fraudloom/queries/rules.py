@@ -11,6 +11,7 @@ from fraudloom.rules.city_hop import CityHop
 from fraudloom.rules.documents import BlacklistedPassport, ExpiredContract, ExpiredPassport
 from fraudloom.rules.probing import AmountProbing
 from fraudloom.rules.report import alerts, flag_transactions
+from fraudloom.storage.scratch import only_result
 
 TRACE_COLUMNS = ("trans_id", "trans_date", "amt", "card_num", "terminal", "passport_num")
 
@@ -25,22 +26,26 @@ def fraud_expired_contract(spark: SparkSession, folder: str) -> DataFrame:
     return alerts(Evidence(Bank(spark, folder).owned_transactions()), [ExpiredContract()])
 
 
+@only_result
 def fraud_blacklisted_passport(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for successes after the owner's passport was blacklisted."""
     bank = Bank(spark, folder)
     return alerts(Evidence(bank.owned_transactions(), bank.blacklist()), [BlacklistedPassport()])
 
 
+@only_result
 def fraud_city_hop(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for successes within an hour of the same person's success in another city."""
     return alerts(Evidence(Bank(spark, folder).enriched()), [CityHop()])
 
 
+@only_result
 def fraud_amount_probing(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for a success that ends two failures with falling amounts within twenty minutes."""
     return alerts(Evidence(Bank(spark, folder).owned_transactions()), [AmountProbing()])
 
 
+@only_result
 def flagged_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction behind an alert, with the rules that it set off."""
     flagged = flag_transactions(Bank(spark, folder).evidence(), TRACE_COLUMNS)
@@ -58,6 +63,7 @@ def blacklist_flag(spark: SparkSession, folder: str) -> DataFrame:
     return screen_transactions(bank.owned_transactions(), bank.blacklist())
 
 
+@only_result
 def blacklist_join_back(spark: SparkSession, folder: str) -> DataFrame:
     """The successes that share their id and time with a row made on a blocked passport."""
     bank = Bank(spark, folder)
@@ -65,36 +71,43 @@ def blacklist_join_back(spark: SparkSession, folder: str) -> DataFrame:
     return _hits(evidence, BlacklistedPassport())
 
 
+@only_result
 def city_hop_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of successes by one person in two cities within an hour."""
     return travel.hop_pairs(Bank(spark, folder).enriched())
 
 
+@only_result
 def city_hop_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The city pairs behind city alerts, to tell neighbouring towns and typos from fraud."""
     return travel.hop_routes(Bank(spark, folder).enriched())
 
 
+@only_result
 def next_two_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction beside the same person's next two, as a base for sequence rules."""
     return attempts.with_next_two(Bank(spark, folder).owned_transactions())
 
 
+@only_result
 def elapsed_time(spark: SparkSession, folder: str) -> DataFrame:
     """The seconds from each transaction to the same person's next one, and to the one after."""
     return attempts.pauses(Bank(spark, folder).owned_transactions())
 
 
+@only_result
 def condition_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Which conditions of the probing rule each transaction meets, to study near misses."""
     return attempts.probing_conditions(Bank(spark, folder).owned_transactions())
 
 
+@only_result
 def probe_semi_join(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions whose id is that of a success at the end of a probing sequence."""
     return _hits(Evidence(Bank(spark, folder).owned_transactions()), AmountProbing())
 
 
+@only_result
 def probing_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Whole probing attacks of any length, from the first failure to the success."""
     return attempts.probing_runs(Bank(spark, folder).owned_transactions())

@@ -7,32 +7,36 @@ from fraudloom.queries.bank import Bank, as_text
 from fraudloom.schemas import CARDS, TERMINALS, TRANSACTIONS
 from fraudloom.sources.landing import PackedLanding
 from fraudloom.sources.systems import ExportedSnapshots
-from fraudloom.storage.scratch import materialize, scratch_path
+from fraudloom.storage.scratch import lasting_path, materialize, only_result
 from fraudloom.streaming import activity, detection, loading
 from fraudloom.streaming.replay import Inbox, replay
 
 
+@only_result
 def stream_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole job on files as they arrive, out of date order, and return its report."""
     bank = Bank(spark, folder)
     inbox = Inbox(bank.landing().files(), "modified_at")
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse = Warehouse(spark, lasting_path(spark, "warehouse"))
     landing = PackedLanding(spark, inbox.path)
     return replay(loading.WarehouseStream(landing, ExportedSnapshots(bank), warehouse), inbox)
 
 
+@only_result
 def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stage transaction files as they land, and return the control totals by office and date."""
     inbox = Inbox(Bank(spark, folder).landing().files(), "modified_at")
     return replay(loading.FeedIngestStream(PackedLanding(spark, inbox.path), _state(spark)), inbox)
 
 
+@only_result
 def stream_fact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Turn a stream with repeats and resends into a fact table that holds each key once."""
     inbox = Inbox(Bank(spark, folder).transactions())
     return replay(loading.UniqueFactStream(inbox.stream(), _state(spark), TRANSACTIONS), inbox)
 
 
+@only_result
 def stream_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the card history current by merging snapshots as they arrive."""
     inbox = Inbox(Bank(spark, folder).deliveries(CARDS))
@@ -40,6 +44,7 @@ def stream_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     return as_text(history, "effective_to")
 
 
+@only_result
 def stream_expiry_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert on expired passports and contracts as transactions arrive."""
     bank = Bank(spark, folder)
@@ -47,6 +52,7 @@ def stream_expiry_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return replay(detection.ExpiryStream(inbox.stream(), _state(spark), owners), inbox)
 
 
+@only_result
 def stream_blacklist_match(spark: SparkSession, folder: str) -> DataFrame:
     """Match the transaction stream with the blacklist stream, whichever side arrives first."""
     bank = Bank(spark, folder)
@@ -57,6 +63,7 @@ def stream_blacklist_match(spark: SparkSession, folder: str) -> DataFrame:
     return replay(job, transactions, blacklist)
 
 
+@only_result
 def stream_city_hop(spark: SparkSession, folder: str) -> DataFrame:
     """Detect two cities within an hour on the stream, across delivery boundaries."""
     bank = Bank(spark, folder)
@@ -65,6 +72,7 @@ def stream_city_hop(spark: SparkSession, folder: str) -> DataFrame:
     return replay(detection.CityHopStream(inbox.stream(), _state(spark), owners, terminals), inbox)
 
 
+@only_result
 def stream_amount_probing(spark: SparkSession, folder: str) -> DataFrame:
     """Detect amount probing on the stream, undisturbed by repeated and late rows."""
     bank = Bank(spark, folder)
@@ -72,12 +80,14 @@ def stream_amount_probing(spark: SparkSession, folder: str) -> DataFrame:
     return replay(detection.ProbingStream(inbox.stream(), _state(spark), owners), inbox)
 
 
+@only_result
 def stream_terminal_declines(spark: SparkSession, folder: str) -> DataFrame:
     """Watch sliding windows for bursts of failed operations at a terminal."""
     inbox = Inbox(Bank(spark, folder).transactions())
     return replay(activity.DeclineStream(inbox.stream(), _state(spark)), inbox)
 
 
+@only_result
 def stream_card_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Group the live activity of each card into bursts of use."""
     inbox = Inbox(Bank(spark, folder).transactions())
@@ -85,4 +95,4 @@ def stream_card_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _state(spark: SparkSession) -> str:
-    return scratch_path(spark, "stream")
+    return lasting_path(spark, "stream")
