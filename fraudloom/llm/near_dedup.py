@@ -4,7 +4,7 @@ A bucket may hold a third of all documents, so its members are never all paired,
 
 1. Equal texts become one node, and each node falls into one bucket for each band.
 2. Each member of a bucket is compared with the bucket's most central one. For copies of one
-   text that is mostly the same node in every band, so this costs a comparison or two a node.
+   text that is mostly the same node in every band, so this costs only a few comparisons a node.
 3. Two members may still match each other though neither matches that leader. So the nodes of
    buckets that remain divided go through prefix filtering (Xiao et al., "Efficient Similarity
    Joins for Near Duplicate Detection", 2008), which misses no link between two groups.
