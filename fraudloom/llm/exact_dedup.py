@@ -84,9 +84,10 @@ def _contents(docs: DataFrame, normalize: Transform, digest: Transform) -> DataF
 
 
 def _combine(contents: DataFrame, salts: int) -> DataFrame:
-    salt = F.pmod(F.xxhash64("rank.doc_key"), F.lit(salts)).alias("salt")
+    # A task has one salt, so it sends each of its texts only once.
     return (
-        contents.groupBy("digest", salt, "content")
+        contents.withColumn("salt", F.spark_partition_id() % salts)
+        .groupBy("digest", "salt", "content")
         .agg(F.min("rank").alias("rank"), F.count("*").alias("group_size"))
         .repartition("digest")
         .groupBy("digest", "content")
