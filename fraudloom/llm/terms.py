@@ -1,5 +1,6 @@
 """Hashed terms of a batch of texts: words in any script, and their first few letters as stems."""
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,40 +12,52 @@ from fraudloom.llm.factorization import SparseRows
 # Stems let a form of an insult that was never labelled inherit the weight of its relatives.
 STEM_LENGTHS = (4, 5, 6, 7)
 
+# Hashing takes many bytes for each character, so a long text is cut at white space.
+_PIECE = re.compile(r".{0,200000}\S*\s", re.DOTALL)
 _BASE = 0x9E3779B97F4A7C15
 _WHOLE_WORD = np.uint64(0xD6E8FEB86659FD93)
 
 
 def hashed_terms(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the 64-bit hash of each occurrence of a term, whatever its case.
+    """The number of the text and the 64-bit hash of each occurrence of a term, in any case."""
+    folded = [text.casefold() + " " for text in texts]
+    joined, text_ends = "".join(folded), np.cumsum([len(text) for text in folded])
+    numbers, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for piece in _PIECE.finditer(joined):
+        starts, found = _terms_of(piece[0])
+        numbers.append(np.searchsorted(text_ends, piece.start() + starts, "right"))
+        hashes.append(found)
+    return np.concatenate(numbers), np.concatenate(hashes)
+
+
+def known_terms(texts: Sequence[str], vocabulary: np.ndarray) -> SparseRows:
+    """For each text, the places in a vocabulary of hashes of the terms that it holds."""
+    numbers, hashes = hashed_terms(texts)
+    places = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
+    known = places >= 0
+    pairs = np.sort(numbers[known] << 32 | places[known])
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return SparseRows(np.searchsorted(pairs, np.arange(len(texts) + 1) << 32), pairs & 0xFFFFFFFF)
+
+
+def _terms_of(piece: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each term starts, and its hash.
 
     The hash is a polynomial in the code points, so two running sums give that of any stretch.
     """
-    folded = [text.casefold() + " " for text in texts]
-    points = np.frombuffer("".join(folded).encode("utf-32-le"), np.uint32)
+    points = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
     edges = np.flatnonzero(np.diff(_in_word(points), prepend=False))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    owners = np.searchsorted(np.cumsum([len(text) for text in folded]), starts, "right")
 
     sums = np.zeros(len(points) + 1, np.uint64)
     np.cumsum(points * _powers(_BASE, len(points)), out=sums[1:])
     before, unshift = sums[starts], _powers(pow(_BASE, -1, 1 << 64), len(points))[starts]
-    numbers, hashes = [owners], [(sums[starts + lengths] - before) * unshift ^ _WHOLE_WORD]
+    places, hashes = [starts], [(sums[starts + lengths] - before) * unshift ^ _WHOLE_WORD]
     for length in STEM_LENGTHS:
         long = np.flatnonzero(lengths >= length)
-        numbers.append(owners[long])
+        places.append(starts[long])
         hashes.append((sums[starts[long] + length] - before[long]) * unshift[long])
-    return np.concatenate(numbers), np.concatenate(hashes).view(np.int64)
-
-
-def known_terms(texts: Sequence[str], vocabulary: np.ndarray) -> SparseRows:
-    """For each text, the places in a vocabulary of hashes of the terms that it holds."""
-    numbers, hashes = hashed_terms(texts)
-    places = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
-    known = places >= 0
-    pairs = np.sort(numbers[known] << 32 | places[known])
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return SparseRows(np.searchsorted(pairs, np.arange(len(texts) + 1) << 32), pairs & 0xFFFFFFFF)
+    return np.concatenate(places), np.concatenate(hashes).view(np.int64)
 
 
 def _in_word(points: np.ndarray) -> np.ndarray:

@@ -69,10 +69,8 @@ def train(
     Rows with a null id or label teach nothing. An id that is repeated counts once, with its
     greatest label and text. With no labels at all, every text scores 0.
     """
-    labelled = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
-    labelled = labelled.agg((F.max("toxic").cast("int") > 0).cast("long").alias("toxic"))
     with scratch_scope(docs.sparkSession):
-        drawn = materialize(labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+        drawn = materialize(_draw(labels, max_rows))
         examples = materialize(
             docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
             .join(F.broadcast(drawn), "doc_id")
@@ -96,6 +94,18 @@ def train(
     return ToxicityModel(vocabulary, FactorizationMachine.fit(rows, toxic, pace, training))
 
 
+def _draw(labels: DataFrame, max_rows: int) -> DataFrame:
+    """The labels of the ids with the least hashes. Only about twice as many are ever ranked."""
+    labels, lot = labels.select("doc_id", "toxic").dropna(), F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return (
+        labels.where(lot * labels.count() <= 2 * max_rows)
+        .groupBy("doc_id")
+        .agg((F.max("toxic").cast("int") > 0).cast("long").alias("toxic"))
+        .orderBy(lot, "doc_id")
+        .limit(max_rows)
+    )
+
+
 def _choose_terms(
     examples: DataFrame, n_texts: int, n_toxic: int, telling: int, common: int
 ) -> pa.Table:
