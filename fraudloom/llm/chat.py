@@ -119,7 +119,8 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
                     loss_chars += len(learned)
                 chars += len(text)
                 rewritten |= rewrites
-            yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, rewritten
+            read_back = n_turns, turns.hexdigest(), loss_chars, loss.hexdigest()
+            yield conv_id, *read_back, chars, rewritten
 
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return map_rows(

@@ -125,7 +125,7 @@ def text_signals() -> Column:
 
 def _windows(words: Column) -> Column:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return F.transform(firsts, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW)))
+    return F.transform(firsts, lambda _, n: F.concat_ws(" ", F.slice(words, n + 1, REPEAT_WINDOW)))
 
 
 def _words_in_repeats(windows: Column) -> Column:
@@ -143,7 +143,7 @@ def _words_in_repeats(windows: Column) -> Column:
         own = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, whole))
         return F.aggregate(own, F.lit(0), lambda total, words: total + words)
 
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start")))
+    placed = F.transform(windows, lambda run, at: F.struct(run.alias("window"), at.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
     repeats = _let(_let(F.sort_array(placed), repeated_starts), covered)
     return F.when(all_differ, 0).otherwise(repeats)

@@ -13,9 +13,10 @@ WINDOW equal AS (PARTITION BY content)
 
 NEAR_DUPLICATES = f"""
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(words[i:i + 1], ' ') AS shingle
-    FROM (SELECT doc_id, {_WORDS.format(text=_LOWER)} AS words FROM documents),
-         generate_series(1, greatest(len(words) - 1, least(len(words), 1))) AS places(i)),
+    SELECT DISTINCT doc_id, unnest([
+        concat_ws(' ', pair[1], pair[2])
+        FOR pair IN list_zip(words, words[2:]) IF pair[2] NOTNULL OR len(words) = 1]) AS shingle
+    FROM (SELECT doc_id, {_WORDS.format(text=_LOWER)} AS words FROM documents)),
 sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 links AS (
@@ -37,10 +38,13 @@ WITH texts AS (
            [line FOR line IN split({_TEXT}, chr(10))
                  IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
+windows AS (
+    SELECT doc_id, i, list(word) OVER (
+        PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS i FROM texts)),
 repeats AS (
     SELECT doc_id, count(DISTINCT i + step) AS n
-    FROM (SELECT doc_id, i FROM texts, generate_series(1, len(words) - 7) AS places(i)
-          QUALIFY count(*) OVER (PARTITION BY doc_id, words[i:i + 7]) > 1), range(8) AS steps(step)
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(8) AS s(step)
     GROUP BY doc_id),
 measured AS (
     SELECT doc_id, host, len(words) AS n_words,

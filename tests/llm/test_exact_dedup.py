@@ -25,7 +25,8 @@ EXPECTED = [
 
 
 def test_the_sample_matches_its_statement(spark, corpus):
-    assert_matches_sql(queries.exact_duplicates(spark, corpus), queries_sql.EXACT_DUPLICATES, corpus)
+    found = queries.exact_duplicates(spark, corpus)
+    assert_matches_sql(found, queries_sql.EXACT_DUPLICATES, corpus)
 
 
 @pytest.mark.parametrize(

@@ -33,7 +33,8 @@ def assert_meets_targets(usage: list, rows: list) -> None:
     targets = reshared_targets(sizes)
     assert dict(taken) == pytest.approx(targets, abs=0.5)
     for row in usage:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
 
 

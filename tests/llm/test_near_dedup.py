@@ -36,8 +36,9 @@ def test_the_sample_matches_its_statement(spark, small_corpus):
 @pytest.mark.parametrize("with_leaders", [True, False])
 def test_families_around_the_threshold_lose_no_link(spark, monkeypatch, with_leaders):
     if not with_leaders:
-        pairs = near_dedup._pairs_with_leaders
-        monkeypatch.setattr(near_dedup, "_pairs_with_leaders", lambda m: pairs(m.where("count = 2")))
+        # Then every link in a bucket of over two has to come from prefix filtering.
+        pair = near_dedup._pairs_with_leaders
+        monkeypatch.setattr(near_dedup, "_pairs_with_leaders", lambda m: pair(m.where("count = 2")))
     random = Random(0)
     texts = [prose(random, length, 30) for length in (12, 40, 90)]
     for _ in range(500):

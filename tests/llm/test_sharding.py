@@ -36,7 +36,7 @@ def test_the_sample_fills_equal_shards_without_gaps(spark, corpus):
     texts = query_corpus(corpus, "SELECT doc_id, encode(text) FROM documents").fetchall()
     rows = queries.shuffled_shards(spark, corpus).collect()
     assert bag(row[:4] for row in rows) == bag((n, len(t) + 8, crc32(t), "rows") for n, t in texts)
-    assert sorted((row.slot, row.shard) for row in rows) == [divmod(n, 24) for n in range(len(rows))]
+    assert sorted((r.slot, r.shard) for r in rows) == [divmod(n, 24) for n in range(len(rows))]
 
 
 def test_odd_rows_get_the_same_places_in_any_partitioning(spark):
@@ -52,4 +52,4 @@ def test_shard_folders_hold_their_rows_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(spark.range(900), 3, order=["id"]), f"{tmp_path}/shards")
     for shard in range(3):
         files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
-        assert [slot for f in files for slot in pq.read_table(f)["slot"].to_pylist()] == [*range(300)]
+        assert [n for f in files for n in pq.read_table(f)["slot"].to_pylist()] == [*range(300)]

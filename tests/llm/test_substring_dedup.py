@@ -67,8 +67,8 @@ def test_the_gear_hash_equals_its_recurrence():
 
 def test_a_passage_in_a_third_of_all_documents_stays_only_in_the_first(spark):
     random = Random(0)
-    passage = prose(random, 80)
-    texts = [f"{prose(random, 30)} {passage * (n % 3 == 1)} {prose(random, 30)}" for n in range(900)]
+    middles = ["", prose(random, 80), ""] * 300
+    texts = [f"{prose(random, 30)} {middle} {prose(random, 30)}" for middle in middles]
     for row in remove_repeated_passages(documents(spark, enumerate(texts))).collect():
         assert row.has_repeats == (row.doc_id % 3 == 1)
         assert (row.text == texts[row.doc_id]) == (row.doc_id == 1 or not row.has_repeats)
