@@ -21,20 +21,27 @@ def screen_transactions(transactions: DataFrame, blacklist: DataFrame) -> DataFr
 def retroactive_hits(transactions: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Successes that only entries delivered after them would have blocked.
 
-    A delivery's earliest entry for a passport stands for the others, so a transaction meets at
-    most one row for each delivery.
+    Only a delivery that moves a passport's earliest entry back can be the first to block anything.
+    Each of those blocks a period of its own, so a transaction matches one at most.
     """
-    entries = blacklist.groupBy("passport_num", F.col("batch_date").alias("known_on")).agg(
-        F.min("entry_dt").alias("entry_dt")
+    entry, time = F.col("entry_dt"), F.col("trans_date")
+    by_delivery = Window.partitionBy("passport_num").orderBy("known_on")
+    earlier = by_delivery.rowsBetween(Window.unboundedPreceding, -1)
+    periods = (
+        blacklist.groupBy("passport_num", F.col("batch_date").alias("known_on"))
+        .agg(F.min(entry).alias("entry_dt"))
+        .withColumn("until", F.min(entry).over(earlier))
+        .where(~holds(entry >= F.col("until")))
     )
-    blocks = F.col("entry_dt") < F.col("trans_date")
+    first_to_block = (entry < time) & ~holds(time > F.col("until"))
+    successes = transactions.where(succeeded())
     return (
-        lookup(transactions.where(succeeded()), entries, ["passport_num"], "inner", where=blocks)
+        lookup(successes, periods, ["passport_num"], "inner", where=first_to_block)
         .withColumnRenamed("passport_num", "passport")
-        .groupBy("trans_id", "trans_date", "card_num", "amt", "passport", "batch_date")
-        .agg(F.min("known_on").alias("known_on"))
+        .select("trans_id", "trans_date", "card_num", "amt", "passport", "batch_date", "known_on")
         .withColumn("days_late", F.datediff("known_on", "batch_date"))
         .where(F.col("days_late") > 0)
+        .distinct()
     )
 
 

@@ -5,23 +5,24 @@ finds nothing leaves the columns behind it null. `scope` names columns that must
 with `batch_date` there, each batch meets the dimensions of its own day.
 """
 
-from collections.abc import Collection, Mapping, Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fraudloom.functions.clock import batch_clock
 from fraudloom.functions.columns import full_name, passport_expiry
-from fraudloom.operators.history import versions_by_batch
+from fraudloom.operators.history import holds_at
 from fraudloom.operators.joins import lookup
-from fraudloom.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS, Dimension
+from fraudloom.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS, VALIDITY, Dimension
 
 PER_BATCH = ("batch_date",)
 
 
-def client_profiles(clients: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def client_profiles(clients: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clients with a full name, and with an expiry for every passport."""
     return clients.select(
-        *scope,
+        *keep,
         "client_id",
         full_name().alias("fio"),
         "date_of_birth",
@@ -31,17 +32,11 @@ def client_profiles(clients: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def card_owners(
-    cards: DataFrame, accounts: DataFrame, clients: DataFrame, scope: Sequence[str] = ()
-) -> DataFrame:
+def card_owners(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """Each card with its account and client, so that transactions need one join for all three."""
-    profiles = client_profiles(clients, scope).withColumnRenamed("client_id", "client")
-    with_account = lookup(
-        cards.select(*scope, *CARDS.columns),
-        accounts.select(*scope, *ACCOUNTS.columns),
-        ["account", *scope],
-    )
-    return lookup(with_account, profiles, ["client", *scope])
+    profiles = client_profiles(clients).withColumnRenamed("client_id", "client")
+    cards, accounts = cards.select(CARDS.columns), accounts.select(ACCOUNTS.columns)
+    return lookup(lookup(cards, accounts, ["account"]), profiles, ["client"])
 
 
 def with_owner(transactions: DataFrame, owners: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -65,10 +60,21 @@ def enrich(
     return joined.select(*transactions.columns, *owner_columns, *TERMINALS.attributes)
 
 
-def enrich_by_batch(
-    transactions: DataFrame, histories: Mapping[Dimension, DataFrame], dates: Collection[date]
-) -> DataFrame:
-    """Enrich each batch from the versions that held at its own clock."""
-    known = {d: versions_by_batch(history, d, dates) for d, history in histories.items()}
-    owners = card_owners(known[CARDS], known[ACCOUNTS], known[CLIENTS], PER_BATCH)
-    return enrich(transactions, owners, known[TERMINALS], PER_BATCH)
+def enrich_by_batch(transactions: DataFrame, histories: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Enrich each batch from the versions that held at its own clock.
+
+    Only the cards and terminals that a batch used are looked up for it.
+    """
+    validity = VALIDITY.names
+
+    def at_clock(rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+        return lookup(rows, versions, [key], where=holds_at(batch_clock())).drop(*validity)
+
+    def used(column: str, dimension: Dimension) -> DataFrame:
+        keys = transactions.select(*PER_BATCH, F.col(column).alias(dimension.key)).distinct()
+        return at_clock(keys, histories[dimension], dimension.key)
+
+    profiles = client_profiles(histories[CLIENTS], validity)
+    with_account = at_clock(used("card_num", CARDS), histories[ACCOUNTS], "account")
+    owners = at_clock(with_account, profiles.withColumnRenamed("client_id", "client"), "client")
+    return enrich(transactions, owners, used("terminal", TERMINALS), PER_BATCH)

@@ -91,7 +91,7 @@ class CorrectedFactTable:
         )
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Upsert deliveries in any order: the batch date, not the arrival, decides what is newer."""
+        """Upsert deliveries in any order: the batch date, not the arrival, says what is newer."""
         dates = batch_dates(deliveries)
         keyed, keyless = split_by_full_key(deliveries, self.fact)
         self.quarantine.replace(keyless, dates)

@@ -26,7 +26,7 @@ def isolated_batches(
 
     Patterns that span midnight are missed.
     """
-    enriched = enrich_by_batch(of_batches(transactions, dates), histories, dates)
+    enriched = enrich_by_batch(of_batches(transactions, dates), histories)
     return Evidence(enriched, of_batches(blacklist, dates), PER_BATCH)
 
 
@@ -49,7 +49,7 @@ def batches_with_lookback(
     seen = stack([of_batches(transactions, dates).withColumn("is_new", F.lit(True)), context])
     carried_on = _in_later_batches(blacklist, dates, until=F.lit(date.max))
     listed = stack([of_batches(blacklist, dates), carried_on])
-    return Evidence(enrich_by_batch(seen, histories, dates), listed, PER_BATCH, "is_new")
+    return Evidence(enrich_by_batch(seen, histories), listed, PER_BATCH, "is_new")
 
 
 def _in_later_batches(rows: DataFrame, dates: Collection[date], until: Column) -> DataFrame:
