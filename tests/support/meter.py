@@ -1,9 +1,11 @@
-"""Counting the rows that a block of code shuffles, from the session's own record of its stages."""
+"""Counting the rows that a block of code shuffles, from an event log kept just for that block."""
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from uuid import uuid4
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import SparkSession
 
@@ -17,22 +19,32 @@ class Work:
 @contextmanager
 def metered(spark: SparkSession) -> Iterator[Work]:
     """The counts are filled in when the block ends. A task's rows are those from a shuffle."""
-    context, group, work = spark.sparkContext, uuid4().hex, Work()
-    context.setLocalProperty("spark.jobGroup.id", group)
+    work = Work()
+    with TemporaryDirectory() as folder:
+        with _event_log(spark, Path(folder)):
+            yield work
+        events = map(json.loads, Path(folder, "events").read_text().splitlines())
+    for task in filter(None, (event.get("Task Metrics") for event in events)):
+        read = task["Shuffle Read Metrics"]["Total Records Read"]
+        work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        work.most_rows_in_a_task = max(work.most_rows_in_a_task, read)
+
+
+@contextmanager
+def _event_log(spark: SparkSession, folder: Path) -> Iterator[None]:
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        settings.set(name, "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
     try:
-        yield work
+        yield
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for number in {number for job in jobs for number in job.stageIds}:
-        if tracker.getStageInfo(number) is None:
-            continue
-        stage = store.lastStageAttempt(number)
-        work.rows_shuffled += stage.shuffleWriteRecords()
-        if stage.shuffleReadRecords() > work.most_rows_in_a_task:
-            tasks = store.taskList(number, stage.attemptId(), stage.numTasks())
-            for index in range(tasks.size()):
-                read = tasks.apply(index).taskMetrics().get().shuffleReadMetrics().recordsRead()
-                work.most_rows_in_a_task = max(work.most_rows_in_a_task, read)
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()

@@ -88,7 +88,7 @@ def test_a_hot_moment_is_split_and_only_edges_are_shuffled_twice(scaled_down, ho
     linked = with_adjacent_attempts(materialize(rows), {"next": 1})
     with metered(scaled_down) as work:
         linked = materialize(linked)
-    assert work.most_rows_in_a_task < 0.1 * ROWS and work.rows_shuffled < 1.1 * ROWS
+    assert work.most_rows_in_a_task < 0.1 * ROWS and ROWS <= work.rows_shuffled < 1.1 * ROWS
     assert linked.where("next IS NULL").count() == 501
 
 

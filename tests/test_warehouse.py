@@ -191,7 +191,8 @@ def test_a_live_source_is_not_copied_for_an_earlier_date(spark, bank, sources, t
         files = {f"transactions_{day(number):%d%m%Y}.txt": transaction_file()}
         warehouse.stage(open_landing(spark, land(tmp_path / "landing", files)), LiveTables())
         warehouse.load([CARDS])
-    assert warehouse.copies[CARDS].partitions == warehouse.histories[CARDS].table.batches == [day(3)]
+    assert warehouse.copies[CARDS].partitions == [day(3)]
+    assert warehouse.histories[CARDS].table.batches == [day(3)]
     assert warehouse.held_dates() == [day(1), day(3)]
 
 
@@ -215,7 +216,8 @@ def test_an_analyst_reads_each_alert_once_from_the_published_tables(spark, bank)
         SELECT report_dt, event_type, count(*) AS n_alerts, count(DISTINCT passport) AS n_passports,
                count(DISTINCT passport)
                    FILTER (passport IN (SELECT passport_num FROM passport_blacklist)) AS n_listed,
-               list_unique(flatten(list(clients))) AS n_clients, any_value(n) AS n_batch_transactions
+               list_unique(flatten(list(clients))) AS n_clients,
+               any_value(n) AS n_batch_transactions
         FROM (SELECT *,
                      (SELECT list(client_id) FROM ({bank_sql.HISTORY[CLIENTS]})
                       WHERE passport_num = passport
