@@ -97,7 +97,7 @@ def encode_and_decode(docs: DataFrame, vocabulary_path: str | None = None) -> Da
     """
     path = vocabulary_path or f"file:{Path(os.environ['TOKENIZER_DIR'], VOCABULARY_FILE).resolve()}"
     tokenizer = LexiconTokenizer.compile(docs, read_vocabulary(docs.sparkSession, path))
-    return tokenizer.decode(tokenizer.encode(docs)).select(
+    return tokenizer.round_trip(docs).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

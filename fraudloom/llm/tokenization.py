@@ -8,7 +8,8 @@ The lexicon affects the speed alone: the ids are those of the `tokenizers` libra
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import accumulate
 from posixpath import basename
 
 import numpy as np
@@ -21,10 +22,13 @@ from fraudloom.llm.tasks import map_rows
 from fraudloom.llm.transducer import Transducer, compile_transducer, pack_ids
 from fraudloom.llm.word_bpe import WordBpe
 from fraudloom.storage.files import Location
-from fraudloom.storage.scratch import lasting_path
+from fraudloom.storage.scratch import lasting_path, materialize, scratch_scope
 
-# How many distinct stretches between spaces a task keeps in memory.
+# How many distinct words a task keeps in memory.
 _REMEMBERED = 1 << 18
+_BANDS_PER_DOUBLING = 16
+_ENCODED = "doc_id long, n_tokens long, ids binary"
+_DECODED = f"{_ENCODED}, decoded string"
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> WordBpe:
@@ -42,15 +46,15 @@ class LexiconTokenizer:
     def compile(
         cls, docs: DataFrame, vocabulary: WordBpe, max_words: int = 250_000
     ) -> "LexiconTokenizer":
-        """Count the words of all texts, and compile the `max_words` most frequent ones."""
+        """Count the words of all texts, and compile the most frequent, at most `max_words`."""
 
         def merge(rows: Iterator[tuple]) -> Iterator[tuple]:
             return ((word.encode(), vocabulary.merge(word)) for (word,) in rows)
 
         spark = docs.sparkSession
-        frequent = _word_counts(docs, vocabulary).orderBy(F.desc("n"), "word").limit(max_words)
-        frequent = frequent.select("word").repartition(spark.sparkContext.defaultParallelism)
-        entries = map_rows(frequent, merge, "word binary, ids array<int>").toArrow().to_pydict()
+        with scratch_scope(spark):
+            frequent = _most_frequent(_word_counts(docs, vocabulary), max_words)
+            entries = map_rows(frequent, merge, "word binary, ids array<int>").toArrow().to_pydict()
         path = lasting_path(spark, "lexicon")
         compiled = compile_transducer(dict(zip(entries["word"], entries["ids"])))
         Location(spark, path).create_bytes(compiled)
@@ -63,67 +67,69 @@ class LexiconTokenizer:
         The ids are packed as little-endian unsigned 32-bit numbers. A null text gives none. The
         string of a special token gives its id, and none is added. Rows don't affect each other.
         """
-        vocabulary, lexicon_file = self.vocabulary, self.lexicon_file
+        encode = partial(_encode, self.vocabulary, self.lexicon_file)
+        return map_rows(_texts(docs), encode, _ENCODED)
 
-        def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
-            lexicon = Transducer(SparkFiles.get(lexicon_file))
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Add the `decoded` text to the rows of `encode`: all tokens, with spaces between them.
 
-            def word_ids(word: str | int) -> bytes:
-                if isinstance(word, int):
-                    return pack_ids([word])
-                return lexicon.get(word.encode()) or pack_ids(vocabulary.merge(word))
+        That is how a vocabulary without a decoder of its own is read. Unknown ids are left out.
+        """
+        decode = partial(_decode, self.vocabulary.tokens)
+        return map_rows(encoded.select("doc_id", "n_tokens", "ids"), decode, _DECODED)
 
-            @lru_cache(_REMEMBERED)
-            def stretch_ids(stretch: bytes) -> bytes:
-                words = vocabulary.words(stretch.decode(errors="replace"))
-                return b"".join(map(word_ids, words))
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """`decode(encode(docs))`, with one Python process for each task instead of two."""
+        encode = partial(_encode, self.vocabulary, self.lexicon_file)
+        decode = partial(_decode, self.vocabulary.tokens)
+        return map_rows(_texts(docs), lambda rows: decode(encode(rows)), _DECODED)
 
-            for doc_id, text in rows:
-                ids = b"".join(map(stretch_ids, text.split()))
-                yield doc_id, len(ids) // 4, ids
 
-        texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
-        return map_rows(texts, encode, "doc_id long, n_tokens long, ids binary")
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
 
-    def decode(self, encoded: DataFrame) -> DataFrame:
-        """Add the `decoded` text to the rows of `encode`: all tokens, with spaces between them.
 
-        That is how a vocabulary without a decoder of its own is read. Unknown ids are left out.
-        """
-        tokens = np.array([*self.vocabulary.tokens, None], object)
+def _encode(vocabulary: WordBpe, lexicon_file: str, rows: Iterator[tuple]) -> Iterator[tuple]:
+    lexicon = Transducer(SparkFiles.get(lexicon_file))
 
-        def decode(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for doc_id, n_tokens, ids in rows:
-                names = tokens.take(np.frombuffer(ids or b"", "<u4"), mode="clip").tolist()
-                yield doc_id, n_tokens, ids, " ".join(filter(None, names))
+    @lru_cache(_REMEMBERED)
+    def word_ids(word: str) -> bytes:
+        return lexicon.get(word.encode()) or pack_ids(vocabulary.merge(word))
 
-        schema = "doc_id long, n_tokens long, ids binary, decoded string"
-        return map_rows(encoded.select("doc_id", "n_tokens", "ids"), decode, schema)
+    for doc_id, text in rows:
+        ids = b"".join(map(word_ids, vocabulary.words(text.decode(errors="replace"))))
+        yield doc_id, len(ids) // 4, ids
 
 
-def _word_counts(docs: DataFrame, vocabulary: WordBpe) -> DataFrame:
-    """How often each `word` occurs in stretches between spaces that occur more than once.
+def _decode(tokens: list[str | None], rows: Iterator[tuple]) -> Iterator[tuple]:
+    table = np.array([*tokens, None], object)
+    for doc_id, n_tokens, ids in rows:
+        names = table.take(np.frombuffer(ids or b"", "<u4"), mode="clip").tolist()
+        yield doc_id, n_tokens, ids, " ".join(filter(None, names))
+
 
-    Stretches are counted as they are, so that each distinct one is normalized only once.
-    """
+def _word_counts(docs: DataFrame, vocabulary: WordBpe) -> DataFrame:
+    """How often each `word` occurs in all texts. Tasks add up their own before the shuffle."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         counts = Counter()
         for (text,) in rows:
-            counts.update(text.split())
-            if len(counts) > 2 * _REMEMBERED:
+            counts.update(vocabulary.words(text.decode(errors="replace")))
+            if len(counts) > _REMEMBERED:
                 yield list(counts), list(counts.values())
                 counts.clear()
         yield list(counts), list(counts.values())
 
-    def split(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for stretch, n in rows:
-            words = vocabulary.words(stretch.decode(errors="replace"))
-            yield from ((word, n) for word in words if isinstance(word, str))
-
-    texts = docs.select(text_or_empty().cast("binary").alias("text"))
-    stretches = map_rows(texts, count, "stretch array<binary>, n array<long>")
-    stretches = stretches.select(F.inline(F.arrays_zip("stretch", "n")))
-    stretches = stretches.groupBy("stretch").agg(F.sum("n").alias("n")).where("n > 1")
-    words = map_rows(stretches, split, "word string, n long")
-    return words.groupBy("word").agg(F.sum("n").alias("n"))
+    counts = map_rows(_texts(docs).select("text"), count, "word array<string>, n array<long>")
+    counts = counts.select(F.inline(F.arrays_zip("word", "n")))
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _most_frequent(counts: DataFrame, max_words: int) -> DataFrame:
+    """The repeated words of as many bands of frequency as fit. No task has to rank all words."""
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2("n")).alias("band")
+    words = materialize(counts.where("n > 1").select("word", band))
+    bands = sorted(words.groupBy("band").count().collect(), reverse=True)
+    totals = accumulate(size for _, size in bands)
+    too_many = (number for (number, _), total in zip(bands, totals) if total > max_words)
+    return words.where(F.col("band") > next(too_many, 0)).select("word")

@@ -6,12 +6,30 @@ from heapq import heapify, heappop, heappush
 
 from tokenizers import Tokenizer
 
+# Latin, Cyrillic and common punctuation. These code points need no composing, and every version of
+# Unicode agrees on their case and on which of them are letters, digits and spaces.
+_SETTLED_RANGES = ((0x0000, 0x017F), (0x0400, 0x0481), (0x2010, 0x2027))
+_SETTLED = "".join(chr(point) for low, high in _SETTLED_RANGES for point in range(low, high + 1))
+_LETTERS, _DIGITS = ("".join(filter(test, _SETTLED)) for test in (str.isalpha, str.isnumeric))
+_UNSETTLED = re.compile(f"[^{re.escape(_SETTLED)}]")
+# A word is a run of letters, an English contraction, one digit, or a run of other visible signs.
+_WORD = re.compile(
+    rf"[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[{_DIGITS}]|[^\t-\r \x85\xa0{_LETTERS}{_DIGITS}]+"
+)
+
+
+def _byte_alphabet() -> list[str]:
+    """Visible bytes stand for themselves, and the others take the code points from 256 on."""
+    spare = map(chr, range(256, 512))
+    signs = map(chr, range(256))
+    return [sign if sign.isprintable() and sign != " " else next(spare) for sign in signs]
+
 
 class WordBpe:
     """A vocabulary in the JSON format of the `tokenizers` library.
 
-    That library normalizes text and splits it into words, since both depend on the Unicode tables
-    that it was built with. Merging and decoding are done here.
+    Lines with rarer characters are normalized and split by that library, since the outcome depends
+    on the Unicode tables that it was built with.
     """
 
     def __init__(self, definition: str):
@@ -28,27 +46,30 @@ class WordBpe:
         longest_first = sorted(self.special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '$^'})")
 
-        self._inner = {token: number for token, number in ids.items() if len(token) == 1}
-        self._final = {symbol: ids[symbol + suffix] for symbol in self._inner}
+        self._inner = [ids[symbol] for symbol in _byte_alphabet()]
+        self._final = [ids[symbol + suffix] for symbol in _byte_alphabet()]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
         self._merged = [ids[left + right] for left, right in pairs]
 
-    def words(self, text: str) -> list[str | int]:
-        """A text's words in the vocabulary's alphabet, and the ids of special tokens among them."""
+    def words(self, text: str) -> list[str]:
+        """A text's normalized words, with the strings of special tokens among them."""
         found = []
         for part in self._special_pattern.split(text):
             if part in self.special:
-                found.append(self.special[part])
-            else:
-                found += self._split(part)
+                found.append(part)
+                continue
+            for line in part.split("\n"):
+                found += self._split(line) if _UNSETTLED.search(line) else _split_settled(line)
         return found
 
     def merge(self, word: str) -> list[int]:
         """Join neighbours by rank, leftmost first. A heap keeps this fast for a very long word."""
-        ranks = self._ranks
-        symbols = [*map(self._inner.__getitem__, word[:-1]), self._final[word[-1]], None]
-        before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
+        if word in self.special:
+            return [self.special[word]]
+        ranks, data = self._ranks, word.encode()
+        symbols = [*map(self._inner.__getitem__, data[:-1]), self._final[data[-1]], None]
+        before, after = list(range(-1, len(data))), list(range(1, len(data) + 2))
         pairs = enumerate(map(ranks.get, zip(symbols, symbols[1:])))
         queue = [(rank, at) for at, rank in pairs if rank is not None]
         heapify(queue)
@@ -67,19 +88,24 @@ class WordBpe:
         return [symbol for symbol in symbols if symbol is not None]
 
     def _split(self, text: str) -> list[str]:
-        normal = self._normalizer.normalize_str(text) if self._normalizer else text
-        return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+        normal = self._normalizer.normalize_str(text)
+        return [normal[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(normal)]
 
     def _require_supported(self, settings: dict) -> None:
         model = settings["model"]
         options = ("dropout", "continuing_subword_prefix", "ignore_merges")
         matching = ("single_word", "lstrip", "rstrip", "normalized")
+        probe = "".join(f"A{sign}b{sign}{sign}.'{sign} 'Ve" for sign in _SETTLED)
         if (
             not model.get("end_of_word_suffix")
             or any(model.get(option) for option in options)
             or any(token[flag] for token in settings["added_tokens"] for flag in matching)
             or settings["decoder"]
-            or self._splitter is None
-            or self._split("a \n b") != ["a", "b"]
+            or None in (self._normalizer, self._splitter)
+            or self._split(probe) != _split_settled(probe)
         ):
-            raise ValueError("expected plain BPE with word ends that drops white space")
+            raise ValueError("expected lower-case BPE with word ends that drops white space")
+
+
+def _split_settled(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
