@@ -52,7 +52,8 @@ def build_derivatives(records: DataFrame, key: str | None = None) -> DataFrame:
     named. A response gives a `metadata` row and, if it is a web page or other text, a `conversion`
     row, even with an empty text. Otherwise its `problem` says why not. Records of other types give
     nothing. A null, malformed or cut-off record gives one row with just its `problem`. Repeated
-    records give repeated rows, and a field that a response lacks is left out.
+    records give repeated rows, and a field that a response lacks is left out. Pages of any length
+    are converted whole, other columns are ignored, and an empty table gives no rows.
     """
     if key in _COLUMNS:
         raise ValueError(f"the key can't be named {key}, like a column of the result")

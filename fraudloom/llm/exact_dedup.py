@@ -40,7 +40,8 @@ def duplicate_groups(
 
     Texts are equal if `normalize` makes them so, and null equals empty. Of equal texts the one
     with the most code points stays, then that with the least id, null last. Exactly one row of
-    each group is `kept`, even where whole rows are repeated.
+    each group is `kept`, even where whole rows are repeated. Texts of any length are compared
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     contents = _contents(docs, normalize, digest)
     collides = F.count("*").over(Window.partitionBy("digest")) > 1

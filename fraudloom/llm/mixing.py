@@ -92,7 +92,8 @@ def mix_sources(
     Only its last block may be shorter, so that it gives its target to the nearest word.
 
     Null is a source like any other. Every row counts, also a repeated one or one without an id.
-    Texts without words, and sources without a positive weight, give nothing.
+    Texts without words, and sources without a positive weight, give nothing, and nor does an empty
+    table. A long text fills as many blocks as it needs. Other columns are ignored.
     """
     size = F.size(words_of(text_or_empty())).cast("long").alias("size")
     row = F.monotonically_increasing_id().alias("row")

@@ -47,7 +47,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     component_id is the least id that a chain of links reaches, and that row is `kept`. A null
     text or one without words has no shingles and is linked with nothing. Null ids rank last, and
-    of rows with the same least id one is kept. Sharing an id links nothing.
+    of rows with the same least id one is kept. Sharing an id links nothing. Texts of any length are
+    shingled whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = materialize(_sketch(docs, similarity).withColumn("row", F.monotonically_increasing_id()))
     nodes = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"))

@@ -59,7 +59,8 @@ def judge_by_host(
 
     A document is kept unless it is `base_failed` or its host is rejected. A null text has no words
     and so fails. Documents with a null host are judged alone. Repeated rows each count and each
-    get a row, as do those with a null id. Texts are read once and never shuffled.
+    get a row, as do those with a null id. Texts of any length are read whole, once, and never
+    shuffled. Other columns are ignored, and an empty table gives no rows.
     """
     host = F.col(host) if isinstance(host, str) else host
     measured = docs.select("doc_id", host.alias("host"), F.inline(F.array(text_signals())))

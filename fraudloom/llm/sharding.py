@@ -70,7 +70,8 @@ def assign_shards(
 
     Row counts differ by at most one, and slots count from 0 without gaps. Rows are numbered by
     `order`, nulls first and ties by a hash of the whole row, so the result doesn't depend on how
-    the input is partitioned. Each repeat of a row gets a place of its own.
+    the input is partitioned. Each repeat of a row gets a place of its own. A row counts as one
+    whatever its length, other columns pass through, and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

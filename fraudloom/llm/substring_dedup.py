@@ -26,7 +26,8 @@ def remove_repeated_passages(docs: DataFrame, chunker: Chunker = Chunker()) -> D
     end of each removed stretch in the UTF-8 bytes of the old text.
 
     A null text stays null, and a text without repeats stays as it is. Repeats within a document
-    stay, as do those between rows that share an id. Rows with a null id rank last.
+    stay, as do those between rows that share an id. Rows with a null id rank last. Texts of any
+    length are chunked whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def rewrite(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -65,7 +65,9 @@ class LexiconTokenizer:
         """For each row of `docs` (doc_id, text): doc_id, n_tokens and `ids`.
 
         The ids are packed as little-endian unsigned 32-bit numbers. A null text gives none. The
-        string of a special token gives its id, and none is added. Rows don't affect each other.
+        string of a special token gives its id, and none is added. Rows don't affect each other,
+        so null ids and repeats stay, and an empty table gives no rows. No text is truncated, and
+        other columns are ignored.
         """
         encode = partial(_encode, self.vocabulary, self.lexicon_file)
         return map_rows(_texts(docs), encode, _ENCODED)

@@ -33,7 +33,8 @@ class ToxicityModel:
         """Add to every row the probability that its whole text is toxic, without a shuffle.
 
         The new column replaces one of its name. A null or empty text scores like any other that
-        has no known term.
+        has no known term. Nothing but the text counts, however long it is, so repeated rows score
+        alike. Other columns pass through, and an empty table stays empty.
         """
         return in_small_batches(docs).withColumn(name, self._score())
 
