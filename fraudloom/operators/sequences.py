@@ -43,8 +43,8 @@ def balanced_blocks(rows: DataFrame, order: Sequence[Column | str]) -> Column:
     places = rows.select(place.alias("place"))
     blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_BLOCKS)
     stride = max(rows.count() // blocks, _LEAST_BLOCK_ROWS)
-    drawn = places.where(F.xxhash64("place") % stride == 0).distinct().limit(2 * blocks)
-    texts = [text for (text,) in drawn.select(F.to_json("place", _EXACT_TIMES)).collect()]
+    drawn = places.where(F.xxhash64("place") % stride == 0).distinct()
+    texts = [text for (text,) in drawn.select(F.to_json("place", _EXACT_TIMES)).take(2 * blocks)]
     kind = f"array<{places.schema['place'].dataType.simpleString()}>"
     borders = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), kind, _EXACT_TIMES))
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudloom.operators.batches import batch_dates
 from fraudloom.operators.joins import lookup, stack
 from fraudloom.schemas import (
     BOOLEAN,
@@ -91,7 +92,7 @@ class Staging:
     ):
         self.spark = spark
         self.feeds = {feed: StagedFeed(spark, folder, feed) for feed in feeds}
-        self.ledger = Table(spark, f"{folder}/staging/ledger", _LEDGER)
+        self.ledger = Table(spark, f"{folder}/staging/ledger", _LEDGER, "batch_date")
         self._withdrawals = Document(spark, f"{folder}/staging/withdrawals")
 
     def pending(self, landing: Landing, through: date = date.max) -> DataFrame:
@@ -118,19 +119,20 @@ class Staging:
         """Stage the `pending` files that changed, in place of their earlier rows. Note them all."""
         load, changed = self.ledger.version + 1, files.where("changed")
         chosen = landing.only(changed)
-        run_together(self.spark, [partial(f.load, chosen, load) for f in self.feeds.values()])
+        jobs = [partial(feed.load, chosen, load) for feed in self.feeds.values()]
+        *_, dates = run_together(self.spark, [*jobs, partial(batch_dates, files)])
         if self.ledger.version:
             self._withdraw(changed.where("known"), load)
 
         accounts = stack(feed.accounts(load) for feed in self.feeds.values())
         header_only = {"readable": True, "n_loaded": 0, "n_rejected": 0}
-        entries, touched = self.ledger.read(), files.where("NOT changed")
+        earlier, touched = self.ledger.read(dates), files.where("NOT changed")
         entries = [
-            entries.join(files, "path", "anti"),
-            entries.drop(*_VERSION.names).join(touched.select("path", *_VERSION.names), "path"),
+            earlier.join(files, "path", "anti"),
+            earlier.drop(*_VERSION.names).join(touched.select("path", *_VERSION.names), "path"),
             changed.join(accounts, "path", "left").fillna(header_only),
         ]
-        self.ledger.replace(stack(entries))
+        self.ledger.replace(stack(entries), dates)
 
     def row_counts(self) -> DataFrame:
         """For each batch date, the `n_rows` stored under the `table_name` staged or rejected."""

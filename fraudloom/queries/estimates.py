@@ -6,7 +6,7 @@ from fraudloom.analytics import bloom, sketches
 from fraudloom.operators.joins import mark_matches
 from fraudloom.queries.bank import Bank
 from fraudloom.schemas import CLIENTS
-from fraudloom.storage.scratch import lasting_path
+from fraudloom.storage.scratch import lasting_path, only_result
 from fraudloom.storage.table import Table
 
 
@@ -21,6 +21,7 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.amount_quantiles(Bank(spark, folder).transactions())
 
 
+@only_result
 def approx_heavy_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The few cards that carry an outsized share of all traffic."""
     return sketches.heavy_cards(Bank(spark, folder).transactions())
