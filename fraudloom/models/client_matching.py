@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.operators.graph import with_component
-from fraudloom.operators.joins import lookup
+from fraudloom.operators.joins import lookup, stack
 from fraudloom.storage.scratch import materialize
 
 NAME_FIELDS = ("last_name", "first_name", "patronymic")
@@ -104,6 +104,18 @@ def match_clients(records: DataFrame, min_probability: float = 0.9) -> DataFrame
     )
 
 
+def recognize(typed_in: DataFrame, register: DataFrame) -> DataFrame:
+    """For each `record_id` that was typed in, the person behind it as in `match_clients`.
+
+    `known_as` is that person's least id in the register, and null for someone new to the bank.
+    """
+    people = materialize(match_clients(stack([register, typed_in])))
+    known = people.join(register.select("client_id").distinct(), "client_id")
+    known = known.groupBy("person_id").agg(F.min("client_id").alias("known_as"))
+    records = lookup(typed_in.select("record_id", "client_id"), people, ["client_id"])
+    return lookup(records, known, ["person_id"])
+
+
 def _identities(records: DataFrame) -> DataFrame:
     """The normalized fields that each client, as `node`, has had. An empty field is null."""
     normalized = {name: name_sound(F.col(name)) for name in NAME_FIELDS} | {

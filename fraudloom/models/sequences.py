@@ -22,7 +22,7 @@ EVENT_COLUMNS = (*EVENT_KEY, "amt", "terminal_city")
 ASPECTS = {"place": 1.0, "time_of_day": 0.5, "amount": 0.5, "pace": 0.25}
 POINTS_PER_DOUBLING = 2.0
 # After ten transactions, a new city together with twenty times any other amount always scores more.
-THRESHOLD = 12.0
+THRESHOLD = 11.0
 
 _HOURS_PER_BAND = 4
 _AMOUNT_BAND_RATIO = 3.0

@@ -71,3 +71,11 @@ def fuzzy_client_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Every client id with the person behind it, despite new passports, surnames and spellings."""
     bank = Bank(spark, folder)
     return client_matching.match_clients(stack([bank.deliveries(CLIENTS), bank.client_history()]))
+
+
+@only_result
+def office_client_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Which records typed in at the offices are for people that the bank already knows."""
+    bank = Bank(spark, folder)
+    register = stack([bank.deliveries(CLIENTS), bank.client_history()])
+    return client_matching.recognize(bank.office_clients(), register)

@@ -117,6 +117,7 @@ FACTS = (TRANSACTIONS, BLACKLIST)
 ALERT = schema(event_dt=TIME, passport=TEXT, fio=TEXT, phone=TEXT, event_type=TEXT)
 REPORT = schema(ALERT, report_dt=TIME)
 REVIEW = schema(review_id=LONG, trans_id=TEXT, trans_date=TIME, reviewed_at=TIME, is_fraud=INT)
+OFFICE_RECORD = schema(schema(record_id=LONG), CLIENTS.schema)
 PACKED_FILE = schema(path=TEXT, modified_at=TIME, content=T.BinaryType())
 
 # Columns that the sources pad with blanks to a fixed width.

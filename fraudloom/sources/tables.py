@@ -57,6 +57,10 @@ class BankTables:
         """The client history that earlier runs left."""
         return self._read("prior_client_history", schemas.CLIENTS.history_schema)
 
+    def office_clients(self) -> DataFrame:
+        """The client records that offices typed in without looking for an existing one."""
+        return self._read("office_clients", schemas.OFFICE_RECORD)
+
     def reviews(self) -> DataFrame:
         """What analysts found when they looked into transactions."""
         return self._read("fraud_reviews", schemas.REVIEW)

@@ -28,6 +28,7 @@ BANK_TABLES = {
     "prior_client_history": schemas.CLIENTS.history_schema,
     "landing_files": schemas.PACKED_FILE,
     "fraud_reviews": schemas.REVIEW,
+    "office_clients": schemas.OFFICE_RECORD,
 }
 
 

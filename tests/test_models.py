@@ -246,3 +246,21 @@ def test_respelled_names_match_in_the_sample_bank_and_twins_do_not(spark, sample
         f"planted {number:02d}{side}": f"planted {number:02d}0"
         for number, side in product(range(len(respelled)), range(2))
     }
+
+
+def test_office_records_are_recognized_despite_their_slips(spark, sample_bank):
+    found = models.office_client_matching(spark, sample_bank).toArrow()
+    connection = duck(sample_bank)
+    connection.register("found", found)
+    # The digits of a passport and a birthday together leave no doubt, whatever the names say.
+    n_records, recall, known = connection.execute(
+        """
+        SELECT count(*), avg((known_as IS NOT NULL)::INT) FILTER (certain), count(known_as)
+        FROM found JOIN (
+            SELECT record_id, EXISTS (
+                FROM client_snapshots s WHERE s.date_of_birth = o.date_of_birth
+                 AND replace(s.passport_num, ' ', '') = replace(o.passport_num, ' ', '')) AS certain
+            FROM office_clients o) USING (record_id)
+        """
+    ).fetchone()
+    assert n_records == len(found) and recall >= 0.95 and 0.25 <= known / n_records <= 0.7
