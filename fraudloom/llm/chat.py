@@ -6,9 +6,10 @@ output doesn't begin with the one before, the template rewrites history, for exa
 the reasoning from earlier answers. A mask made of the lengths of outputs would then be wrong.
 """
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from hashlib import sha256
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,11 @@ from fraudloom.storage.scratch import materialize
 
 Template = Callable[[Sequence[Turn]], str]
 
+_AUDIT = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+    "formatted_chars long, rewrites_history boolean"
+)
+
 
 class Span(NamedTuple):
     """Where a turn is in the output, and where its text is, in code points."""
@@ -67,17 +73,18 @@ def format_conversations(
 
     Returns conv_id, part, `formatted`, the `spans` of its turns, `loss_spans` (start and end of
     each text of the `loss_roles`) and rewrites_history. A conversation of over `max_turns` turns
-    goes on in further parts, numbered from 0, so that no task has to hold or re-render all of it.
+    `is_split` into parts, numbered from 0, so that no task has to hold or re-render all of it.
 
     Turns go by `turn` with null last, then by role and text, and repeated rows stay. A null role
-    or text is empty. Rows with a null conv_id form one conversation.
+    or text is empty. Rows with a null conv_id form one conversation. No text is shortened, other
+    columns are ignored, and an empty table gives no rows.
     """
 
     def render(parts: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, part, roles, texts in parts:
+        for *names, roles, texts in parts:
             text, spans, rewrites = render_incrementally(template, list(map(Turn, roles, texts)))
             loss = [span[2:] for role, span in zip(roles, spans) if role in loss_roles]
-            yield conv_id, part, text, spans, loss, rewrites
+            yield *names, text, spans, loss, rewrites
 
     message = F.struct(
         F.isnull("turn").alias("unnumbered"),
@@ -86,12 +93,12 @@ def format_conversations(
         text_or_empty().alias("text"),
     )
     parts = _with_part(rows.select("conv_id", message.alias("message")), max_turns)
-    parts = parts.groupBy("conv_id", "part")
+    parts = parts.groupBy("conv_id", "part", "is_split")
     parts = parts.agg(F.sort_array(F.collect_list("message")).alias("turns"))
     return map_rows(
-        parts.select("conv_id", "part", "turns.role", "turns.text"),
+        parts.select("conv_id", "part", "is_split", "turns.role", "turns.text"),
         render,
-        "conv_id long, part long, formatted string, "
+        "conv_id long, part long, is_split boolean, formatted string, "
         "spans array<struct<start: int, end: int, text_start: int, text_end: int>>, "
         "loss_spans array<struct<start: int, end: int>>, rewrites_history boolean",
     )
@@ -102,33 +109,41 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
 
     For each conv_id: n_turns; turns_sha256, of each turn's role and text, both followed by a line
     feed; loss_chars and loss_sha256, of the unescaped text under the mask; formatted_chars; and
-    rewrites_history. A digest is sequential, so parts are streamed through it in order.
+    rewrites_history. Only split conversations are shuffled. A digest is sequential, so their parts
+    are streamed through it in order.
     """
 
-    def audit(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, key=lambda row: row[0]):
-            turns, loss = sha256(), sha256()
-            n_turns, loss_chars, chars, rewritten = 0, 0, 0, False
-            for _, text, loss_spans, rewrites in parts:
-                for turn in chat_template.parse(text):
-                    turns.update(f"{turn.role}\n{turn.text}\n".encode())
-                    n_turns += 1
-                for span in loss_spans:
-                    learned = chat_template.unescape(text[span["start"] : span["end"]])
-                    loss.update(learned.encode())
-                    loss_chars += len(learned)
-                chars += len(text)
-                rewritten |= rewrites
-            read_back = n_turns, turns.hexdigest(), loss_chars, loss.hexdigest()
-            yield conv_id, *read_back, chars, rewritten
-
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_rows(
-        ordered.select("conv_id", "formatted", "loss_spans", "rewrites_history"),
-        audit,
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long, rewrites_history boolean",
-    )
+    def audit_unsplit(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((None, part) if part["is_split"] else (_audit([part]), None) for (part,) in rows)
+
+    def audit_split(rows: Iterator[tuple]) -> Iterator[tuple]:
+        conversations = groupby((part for (part,) in rows), key=itemgetter("conv_id"))
+        return (_audit(parts) for _, parts in conversations)
+
+    parts = formatted.drop("spans").select(F.struct("*").alias("example"))
+    schema = f"audit struct<{_AUDIT}>, example {parts.dtypes[0][1]}"
+    parts = materialize(map_rows(parts, audit_unsplit, schema))
+    split = parts.where("audit IS NULL").select("example").repartition("example.conv_id")
+    split = split.sortWithinPartitions("example.conv_id", "example.part")
+    unsplit = parts.where("audit IS NOT NULL").select("audit.*")
+    return unsplit.union(map_rows(split, audit_split, _AUDIT))
+
+
+def _audit(parts: Iterable[dict]) -> tuple:
+    turns, loss = sha256(), sha256()
+    n_turns, loss_chars, chars, rewrites = 0, 0, 0, False
+    for part in parts:
+        conv_id, text = part["conv_id"], part["formatted"]
+        for turn in chat_template.parse(text):
+            turns.update(f"{turn.role}\n{turn.text}\n".encode())
+            n_turns += 1
+        for span in part["loss_spans"]:
+            learned = chat_template.unescape(text[span["start"] : span["end"]])
+            loss.update(learned.encode())
+            loss_chars += len(learned)
+        chars += len(text)
+        rewrites |= part["rewrites_history"]
+    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, rewrites
 
 
 def _with_part(messages: DataFrame, max_turns: int) -> DataFrame:
@@ -140,7 +155,8 @@ def _with_part(messages: DataFrame, max_turns: int) -> DataFrame:
     firsts = split.groupBy("conv_id").agg(F.min("number").alias("first"))
     part = F.expr(f"(number - first) div {max_turns}").alias("part")
     split = lookup(split, firsts, ["conv_id"], match_nulls=True).select("conv_id", "message", part)
-    return whole.withColumn("part", F.lit(0)).unionByName(split)
+    whole = whole.withColumns({"part": F.lit(0), "is_split": F.lit(False)})
+    return whole.unionByName(split.withColumn("is_split", F.lit(True)))
 
 
 def _render_rewritten(template: Template, turns: Sequence[Turn]) -> Rendering:
