@@ -15,6 +15,7 @@ from fraudloom.llm.quality import judge_by_host
 from fraudloom.llm.sharding import assign_shards
 from fraudloom.llm.substring_dedup import remove_repeated_passages
 from fraudloom.llm.tokenization import LexiconTokenizer, read_vocabulary
+from fraudloom.storage.scratch import materialize, only_result
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 SHARDS = 24
@@ -28,6 +29,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
 
 
+@only_result
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the standard mix takes."""
     return standard_mix(read_table(spark, sf_dir, "documents")).usage()
@@ -38,6 +40,7 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encode_and_decode(read_table(spark, sf_dir, "documents")).drop("ids")
 
 
+@only_result
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, which one stays of those that equal it but for white space."""
     groups = duplicate_groups(read_table(spark, sf_dir, "documents"))
@@ -55,6 +58,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, sf_dir, "documents"))
 
 
+@only_result
 def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in 24 shards of equal row counts, its stored size and its checksum."""
     text = text_or_empty().cast("binary")
@@ -64,8 +68,10 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
+    # Numbering reads its rows twice, which would otherwise mean all texts.
+    placed = assign_shards(materialize(index), SHARDS)
     # With one more shard all rows are dealt anew, so there is no shard that a row would grow into.
-    return assign_shards(index, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def host_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
