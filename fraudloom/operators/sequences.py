@@ -45,14 +45,21 @@ def balanced_blocks(rows: DataFrame, order: Sequence[Column | str]) -> Column:
     stride = max(rows.count() // blocks, _LEAST_BLOCK_ROWS)
     drawn = places.where(F.xxhash64("place") % stride == 0).distinct()
     texts = [text for (text,) in drawn.select(F.to_json("place", _EXACT_TIMES)).take(2 * blocks)]
-    kind = f"array<{places.schema['place'].dataType.simpleString()}>"
-    borders = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), kind, _EXACT_TIMES))
+    kind = places.dtypes[0][1]
+    borders = F.from_json(F.lit(f"[{','.join(texts)}]"), f"array<{kind}>", _EXACT_TIMES)
+    halving_steps = [1 << bit for bit in reversed(range(max(len(texts).bit_length(), 1)))]
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(borders, passed + step - 1) <= place, passed + step).otherwise(passed)
+    # The search carries the row's place along, which would otherwise be built for every step.
+    def search_at(passed: Column, own: Column) -> Column:
+        return F.struct(passed.alias("passed"), own.alias("place"))
 
-    halving_steps = [1 << bit for bit in reversed(range(max(len(texts).bit_length(), 1)))]
-    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+    def advance(search: Column, step: Column) -> Column:
+        further, own = search["passed"] + step, search["place"]
+        is_beyond = F.get(F.sort_array(borders), further - 1) <= own
+        return F.when(is_beyond, search_at(further, own)).otherwise(search)
+
+    start = search_at(F.lit(0), place.cast(kind))
+    return F.aggregate(F.lit(halving_steps), start, advance)["passed"]
 
 
 def near_variation(rows: DataFrame, keys: Sequence[str], slot: Column, value: Column) -> DataFrame:
@@ -98,7 +105,9 @@ def with_neighbours(
     is_inner = F.lag(present, depth).over(inside) & F.lead(present, depth).over(inside)
     near = {name: F.lead(value, offset).over(inside) for name, offset in offsets.items()}
     far = {name: F.coalesce(name, F.lead(value, n).over(across)) for name, n in offsets.items()}
-    blocked = rows.withColumn("_block", block).withColumns(near | {"_is_inner": is_inner})
+    # Made explicit, this shuffle is the same for inner rows and for edges, and so runs only once.
+    blocked = rows.withColumn("_block", block).repartition(*keys, "_block")
+    blocked = blocked.withColumns(near | {"_is_inner": is_inner})
     edges = blocked.where(F.isnull("_is_inner")).withColumns(far)
     found = blocked.where("_is_inner").unionByName(edges).drop("_block", "_is_inner")
     return found if where is None else found.where(where)

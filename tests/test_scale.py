@@ -85,11 +85,11 @@ def test_a_hot_moment_is_split_and_only_edges_are_shuffled_twice(scaled_down, ho
         "1 AS amt",
         "'SUCCESS' AS oper_result",
     )
-    linked = with_adjacent_attempts(materialize(rows), {"next": 1})
+    linked = with_adjacent_attempts(materialize(rows), {"next": 1}, where=F.isnull("next.amt"))
     with metered(scaled_down) as work:
         linked = materialize(linked)
     assert work.most_rows_in_a_task < 0.1 * ROWS and ROWS <= work.rows_shuffled < 1.1 * ROWS
-    assert linked.where("next IS NULL").count() == 501
+    assert linked.count() == 501
 
 
 def test_a_load_pushes_its_periods_into_the_scan_of_stored_rows(spark, awkward_bank, capsys):
