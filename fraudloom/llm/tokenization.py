@@ -5,27 +5,27 @@ transducer, which every executor maps into memory. Only the other words are merg
 The lexicon affects the speed alone: the ids are those of the `tokenizers` library either way.
 """
 
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import accumulate
 from posixpath import basename
 
 import numpy as np
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudloom.llm.arrays import concatenated, interleaved
 from fraudloom.llm.corpus import text_or_empty
-from fraudloom.llm.tasks import map_rows
-from fraudloom.llm.transducer import Transducer, compile_transducer, pack_ids
+from fraudloom.llm.tasks import Batches, map_batches
+from fraudloom.llm.transducer import Transducer, compile_transducer
 from fraudloom.llm.word_bpe import WordBpe
 from fraudloom.storage.files import Location
 from fraudloom.storage.scratch import lasting_path, materialize, scratch_scope
 
-# How many distinct words a task keeps in memory.
-_REMEMBERED = 1 << 18
+# How many of its batches' word counts a task holds before it adds them up and sends them on.
+_COUNTS_HELD = 1 << 19
 _BANDS_PER_DOUBLING = 16
 _ENCODED = "doc_id long, n_tokens long, ids binary"
 _DECODED = f"{_ENCODED}, decoded string"
@@ -44,17 +44,27 @@ class LexiconTokenizer:
 
     @classmethod
     def compile(
-        cls, docs: DataFrame, vocabulary: WordBpe, max_words: int = 250_000
+        cls,
+        docs: DataFrame,
+        vocabulary: WordBpe,
+        max_words: int = 250_000,
+        max_word_bytes: int = 64,
     ) -> "LexiconTokenizer":
-        """Count the words of all texts, and compile the most frequent, at most `max_words`."""
+        """Count the words of all texts, and compile the most frequent.
 
-        def merge(rows: Iterator[tuple]) -> Iterator[tuple]:
-            return ((word.encode(), vocabulary.merge(word)) for (word,) in rows)
+        The two limits bound the size of the lexicon. Words beyond them are merged as they come.
+        """
+
+        def merge(batches: Batches) -> Batches:
+            for batch in batches:
+                yield batch.append_column("ids", vocabulary.merge(batch["word"]))
 
         spark = docs.sparkSession
         with scratch_scope(spark):
-            frequent = _most_frequent(_word_counts(docs, vocabulary), max_words)
-            entries = map_rows(frequent, merge, "word binary, ids array<int>").toArrow().to_pydict()
+            counts = _word_counts(docs, vocabulary).where(F.length("word") <= max_word_bytes)
+            frequent = _most_frequent(counts, max_words)
+            entries = map_batches(frequent, merge, "word binary, ids array<int>")
+            entries = entries.toArrow().to_pydict()
         path = lasting_path(spark, "lexicon")
         compiled = compile_transducer(dict(zip(entries["word"], entries["ids"])))
         Location(spark, path).create_bytes(compiled)
@@ -70,7 +80,7 @@ class LexiconTokenizer:
         other columns are ignored.
         """
         encode = partial(_encode, self.vocabulary, self.lexicon_file)
-        return map_rows(_texts(docs), encode, _ENCODED)
+        return map_batches(_texts(docs), encode, _ENCODED)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add the `decoded` text to the rows of `encode`: all tokens, with spaces between them.
@@ -78,52 +88,62 @@ class LexiconTokenizer:
         That is how a vocabulary without a decoder of its own is read. Unknown ids are left out.
         """
         decode = partial(_decode, self.vocabulary.tokens)
-        return map_rows(encoded.select("doc_id", "n_tokens", "ids"), decode, _DECODED)
+        return map_batches(encoded.select("doc_id", "n_tokens", "ids"), decode, _DECODED)
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """`decode(encode(docs))`, with one Python process for each task instead of two."""
         encode = partial(_encode, self.vocabulary, self.lexicon_file)
         decode = partial(_decode, self.vocabulary.tokens)
-        return map_rows(_texts(docs), lambda rows: decode(encode(rows)), _DECODED)
+        return map_batches(_texts(docs), lambda batches: decode(encode(batches)), _DECODED)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
 
 
-def _encode(vocabulary: WordBpe, lexicon_file: str, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _encode(vocabulary: WordBpe, lexicon_file: str, batches: Batches) -> Batches:
     lexicon = Transducer(SparkFiles.get(lexicon_file))
+    for batch in batches:
+        words, places = vocabulary.words(batch["text"])
+        known, compiled = lexicon.look_up(words)
+        word_ids = interleaved(known, compiled, vocabulary.merge(words.filter(~known)))
+        ids = concatenated(word_ids, places)
+        packed = [row.values.to_numpy().astype("<u4").tobytes() for row in ids]
+        columns = [batch["doc_id"], ids.value_lengths().cast("int64"), pa.array(packed, "binary")]
+        yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
 
-    @lru_cache(_REMEMBERED)
-    def word_ids(word: str) -> bytes:
-        return lexicon.get(word.encode()) or pack_ids(vocabulary.merge(word))
-
-    for doc_id, text in rows:
-        ids = b"".join(map(word_ids, vocabulary.words(text.decode(errors="replace"))))
-        yield doc_id, len(ids) // 4, ids
 
-
-def _decode(tokens: list[str | None], rows: Iterator[tuple]) -> Iterator[tuple]:
+def _decode(tokens: list[str | None], batches: Batches) -> Batches:
     table = np.array([*tokens, None], object)
-    for doc_id, n_tokens, ids in rows:
+
+    def text_of(ids: bytes | None) -> str:
         names = table.take(np.frombuffer(ids or b"", "<u4"), mode="clip").tolist()
-        yield doc_id, n_tokens, ids, " ".join(filter(None, names))
+        return " ".join(filter(None, names))
+
+    for batch in batches:
+        texts = pa.array(map(text_of, batch["ids"].to_pylist()), pa.string())
+        yield batch.append_column("decoded", texts)
 
 
 def _word_counts(docs: DataFrame, vocabulary: WordBpe) -> DataFrame:
     """How often each `word` occurs in all texts. Tasks add up their own before the shuffle."""
 
-    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        counts = Counter()
-        for (text,) in rows:
-            counts.update(vocabulary.words(text.decode(errors="replace")))
-            if len(counts) > _REMEMBERED:
-                yield list(counts), list(counts.values())
-                counts.clear()
-        yield list(counts), list(counts.values())
-
-    counts = map_rows(_texts(docs).select("text"), count, "word array<string>, n array<long>")
-    counts = counts.select(F.inline(F.arrays_zip("word", "n")))
+    def added_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
+        by_word = pa.concat_tables(counts).group_by("word", use_threads=False)
+        return by_word.aggregate([("n", "sum")]).rename_columns(["word", "n"]).to_batches()
+
+    def count(batches: Batches) -> Batches:
+        held = []
+        for batch in batches:
+            words, places = vocabulary.words(batch["text"])
+            held.append(pa.table({"word": words, "n": np.bincount(places.values.to_numpy())}))
+            if sum(map(len, held)) > _COUNTS_HELD:
+                yield from added_up(held)
+                held = []
+        if held:
+            yield from added_up(held)
+
+    counts = map_batches(_texts(docs).select("text"), count, "word binary, n long")
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 

@@ -4,24 +4,21 @@ Words share the states of common beginnings, as in a trie. Each id is emitted as
 certain, which leaves many endings with the same outputs, and those share their states as well
 (Mihov and Maurel, "Direct Construction of Minimal Acyclic Subsequential Transducers", 2001).
 
-The file holds little-endian 32-bit numbers: the counts of states, arcs and output ids; each state's
-first arc; each arc's target; each arc's first output byte; and the output ids. One label byte for
-each arc follows. The last state is the start.
+The file holds little-endian numbers. Those of 64 bits are the counts of states and arcs, and each
+arc's state and label as one ascending key. Those of 32 bits are each arc's target, the offsets
+between the arcs' outputs, and the output ids. The last state is the start.
 """
 
-import mmap
-import struct
 from collections.abc import Mapping, Sequence
 from os.path import commonprefix
 
-# No word holds a space, so an arc with this label marks the end of one.
-_END = b" "
-_HEADER = "<3I"
-_LABELS = [bytes([label]) for label in range(256)]
+import numpy as np
+import pyarrow as pa
 
+from fraudloom.llm.arrays import bytes_of, concatenated
 
-def pack_ids(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+# No word holds a space, so an arc with this label marks the end of one.
+_END = b" "
 
 
 def compile_transducer(outputs: Mapping[bytes, Sequence[int]]) -> bytes:
@@ -60,42 +57,40 @@ def compile_transducer(outputs: Mapping[bytes, Sequence[int]]) -> bytes:
 
 
 def _serialize(states: list[tuple]) -> bytes:
-    first_arcs, targets, first_outputs, ids, labels = [0], [], [0], [], bytearray()
-    for arcs in states:
+    keys, targets, offsets, ids = [], [], [0], []
+    for state, arcs in enumerate(states):
         for label, output, target in arcs:
-            labels.append(label)
+            keys.append(state << 8 | label)
             targets.append(target)
             ids += output
-            first_outputs.append(4 * len(ids))
-        first_arcs.append(len(labels))
-    header = struct.pack(_HEADER, len(states), len(labels), len(ids))
-    return b"".join([header, *map(pack_ids, (first_arcs, targets, first_outputs, ids)), labels])
+            offsets.append(len(ids))
+    wide, narrow = [len(states), len(keys), *keys], [*targets, *offsets, *ids]
+    return np.array(wide, "<i8").tobytes() + np.array(narrow, "<i4").tobytes()
 
 
 class Transducer:
     """A compiled file, mapped into memory. All processes of a machine share its pages."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as file:
-            self._file = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        self.n_states, n_arcs, n_ids = struct.unpack_from(_HEADER, self._file)
-        self._labels_at = len(self._file) - n_arcs
-        self._ids_at = self._labels_at - 4 * n_ids
-        numbers = memoryview(self._file)[struct.calcsize(_HEADER) : self._ids_at].cast("I")
-        self._first_arcs, numbers = numbers[: self.n_states + 1], numbers[self.n_states + 1 :]
-        self._targets, self._first_outputs = numbers[:n_arcs], numbers[n_arcs:]
-
-    def get(self, word: bytes) -> bytes | None:
-        """A word's packed ids, or None if it wasn't compiled."""
-        file, arcs, outputs = self._file, self._first_arcs, self._first_outputs
-        labels_at, ids_at = self._labels_at, self._ids_at
-        state, ids = self.n_states - 1, b""
-        for label in word + _END:
-            found = file.find(_LABELS[label], labels_at + arcs[state], labels_at + arcs[state + 1])
-            if found < 0:
-                return None
-            arc = found - labels_at
-            if (start := outputs[arc]) < (end := outputs[arc + 1]):
-                ids += file[ids_at + start : ids_at + end]
-            state = self._targets[arc]
-        return ids
+        counts, rest = np.split(np.asarray(np.memmap(path, mode="r")), [16])
+        self.n_states, n_arcs = counts.view("<i8").tolist()
+        keys, rest = np.split(rest, [8 * n_arcs])
+        self._keys = keys.view("<i8")
+        self._targets, offsets, ids = np.split(rest.view("<i4"), [n_arcs, 2 * n_arcs + 1])
+        self._outputs = pa.ListArray.from_arrays(offsets, ids)
+
+    def look_up(self, words: pa.BinaryArray) -> tuple[np.ndarray, pa.ListArray]:
+        """Which words were compiled, and the ids of those. All words take each step together."""
+        labels, offsets = bytes_of(words, _END)
+        arc_taken = np.full(len(labels), -1)
+        at, state = offsets[:-1], np.full(len(words), self.n_states - 1)
+        while len(at) and len(self._keys):
+            key = state.astype(np.int64) << 8 | labels[at]
+            arc = np.searchsorted(self._keys, key)
+            found = self._keys.take(arc, mode="clip") == key
+            arc_taken[at[found]] = arc[found]
+            going_on = found & (labels[at] != ord(_END))
+            at, state = at[going_on] + 1, self._targets[arc[going_on]]
+        known = arc_taken[offsets[1:] - 1] >= 0
+        paths = pa.ListArray.from_arrays(offsets, arc_taken).filter(known)
+        return known, concatenated(self._outputs, paths)

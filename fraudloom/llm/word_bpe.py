@@ -4,8 +4,13 @@ import json
 import re
 from heapq import heapify, heappop, heappush
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from fraudloom.llm.arrays import bytes_of, concatenated, distinct_items, interleaved
+
 # Latin, Cyrillic and common punctuation. These code points need no composing, and every version of
 # Unicode agrees on their case and on which of them are letters, digits and spaces.
 _SETTLED_RANGES = ((0x0000, 0x017F), (0x0400, 0x0481), (0x2010, 0x2027))
@@ -16,6 +21,10 @@ _UNSETTLED = re.compile(f"[^{re.escape(_SETTLED)}]")
 _WORD = re.compile(
     rf"[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[{_DIGITS}]|[^\t-\r \x85\xa0{_LETTERS}{_DIGITS}]+"
 )
+_NORMAL_WORD = f"^[{''.join(filter(str.islower, _LETTERS))}]+$"
+
+# Merging in step takes a pass over all words for each merge of the longest.
+_LONGEST_IN_STEP = 32
 
 
 def _byte_alphabet() -> list[str]:
@@ -46,29 +55,79 @@ class WordBpe:
         longest_first = sorted(self.special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '$^'})")
 
-        self._inner = [ids[symbol] for symbol in _byte_alphabet()]
-        self._final = [ids[symbol + suffix] for symbol in _byte_alphabet()]
+        self._inner = np.array([ids[symbol] for symbol in _byte_alphabet()])
+        self._final = np.array([ids[symbol + suffix] for symbol in _byte_alphabet()])
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
-        self._merged = [ids[left + right] for left, right in pairs]
-
-    def words(self, text: str) -> list[str]:
-        """A text's normalized words, with the strings of special tokens among them."""
+        self._pairs = np.array([ids[left] << 32 | ids[right] for left, right in pairs])
+        self._by_pair = np.argsort(self._pairs, kind="stable")
+        self._pairs.sort()
+        self._merged = np.array([ids[left + right] for left, right in pairs])
+
+    def words(self, texts: pa.BinaryArray) -> tuple[pa.BinaryArray, pa.ListArray]:
+        """The distinct normalized words of some texts, and each text as places among them.
+
+        The strings of special tokens count as words. No rule looks across ASCII white space, so
+        each distinct piece between it is normalized and split only once.
+        """
+        pieces = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        pieces, piece_places = distinct_items(pieces)
+        is_word = pc.match_substring_regex(pieces, _NORMAL_WORD).to_numpy(zero_copy_only=False)
+        whole = pa.ListArray.from_arrays(np.arange(is_word.sum() + 1), pieces.filter(is_word))
+        others = pieces.filter(~is_word).cast(pa.binary()).to_numpy(zero_copy_only=False)
+        split = pa.array(map(self._words_of_piece, others), whole.type)
+        words, word_places = distinct_items(interleaved(is_word, whole, split))
+        return words.cast(pa.binary()), concatenated(word_places, piece_places)
+
+    def merge(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each word, from joining neighbours by rank, leftmost first."""
+        is_special = pc.is_in(words, pa.array(list(self.special), pa.binary()))
+        is_long = pc.greater(pc.binary_length(words), _LONGEST_IN_STEP)
+        alone = pc.or_(is_special, is_long).to_numpy(zero_copy_only=False)
+        together = self._merge_in_step(words.filter(~alone))
+        singly = pa.array(map(self._merge_alone, words.filter(alone).to_pylist()), together.type)
+        return interleaved(alone, singly, together)
+
+    def _words_of_piece(self, piece: bytes) -> list[str]:
         found = []
-        for part in self._special_pattern.split(text):
+        for part in self._special_pattern.split(piece.decode(errors="replace")):
             if part in self.special:
                 found.append(part)
-                continue
-            for line in part.split("\n"):
-                found += self._split(line) if _UNSETTLED.search(line) else _split_settled(line)
+            else:
+                found += self._split(part) if _UNSETTLED.search(part) else _split_settled(part)
         return found
 
-    def merge(self, word: str) -> list[int]:
-        """Join neighbours by rank, leftmost first. A heap keeps this fast for a very long word."""
-        if word in self.special:
-            return [self.special[word]]
-        ranks, data = self._ranks, word.encode()
-        symbols = [*map(self._inner.__getitem__, data[:-1]), self._final[data[-1]], None]
+    def _merge_in_step(self, words: pa.BinaryArray) -> pa.ListArray:
+        """In each pass, every word that can still join two neighbours joins its best two."""
+        data, offsets = bytes_of(words)
+        symbols, last = self._inner[data], offsets[1:] - 1
+        symbols[last] = self._final[data[last]]
+        no_rank = len(self._merged)
+        ranks = np.full(len(symbols), no_rank)
+        changed = np.delete(np.arange(len(symbols)), last)
+        while len(symbols):
+            pairs = symbols[changed] << 32 | symbols[changed + 1]
+            found = np.searchsorted(self._pairs, pairs, "right") - 1
+            ranks[changed] = np.where(self._pairs[found] == pairs, self._by_pair[found], no_rank)
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), offsets[:-1])
+            joins = best >> 32 < no_rank
+            if not joins.any():
+                break
+            at = best[joins] & 0xFFFFFFFF
+            symbols[at], ranks[at] = self._merged[ranks[at]], no_rank
+            symbols, ranks = np.delete(symbols, at + 1), np.delete(ranks, at + 1)
+            offsets[1:] -= np.cumsum(joins)
+            at -= np.arange(len(at))
+            has_left, has_right = at > offsets[:-1][joins], at + 1 < offsets[1:][joins]
+            changed = np.concatenate([at[has_left] - 1, at[has_right]])
+        return pa.ListArray.from_arrays(offsets, symbols.astype(np.int32))
+
+    def _merge_alone(self, data: bytes) -> list[int]:
+        """A heap keeps this fast for a very long word."""
+        if data.decode() in self.special:
+            return [self.special[data.decode()]]
+        ranks = self._ranks
+        symbols = [*map(self._inner.item, data[:-1]), self._final.item(data[-1]), None]
         before, after = list(range(-1, len(data))), list(range(1, len(data) + 2))
         pairs = enumerate(map(ranks.get, zip(symbols, symbols[1:])))
         queue = [(rank, at) for at, rank in pairs if rank is not None]
@@ -79,7 +138,7 @@ class WordBpe:
             if ranks.get((symbols[at], symbols[gone])) != rank:
                 continue
             left, right = before[at], after[gone]
-            symbols[at], symbols[gone] = self._merged[rank], None
+            symbols[at], symbols[gone] = self._merged.item(rank), None
             after[at], before[right] = right, at
             if (rank := ranks.get((symbols[left], symbols[at]))) is not None:
                 heappush(queue, (rank, left))
@@ -95,11 +154,13 @@ class WordBpe:
         model = settings["model"]
         options = ("dropout", "continuing_subword_prefix", "ignore_merges")
         matching = ("single_word", "lstrip", "rstrip", "normalized")
+        ordinary = rf"\s|{_NORMAL_WORD}"
         probe = "".join(f"A{sign}b{sign}{sign}.'{sign} 'Ve" for sign in _SETTLED)
         if (
             not model.get("end_of_word_suffix")
             or any(model.get(option) for option in options)
             or any(token[flag] for token in settings["added_tokens"] for flag in matching)
+            or any(re.search(ordinary, token["content"]) for token in settings["added_tokens"])
             or settings["decoder"]
             or None in (self._normalizer, self._splitter)
             or self._split(probe) != _split_settled(probe)

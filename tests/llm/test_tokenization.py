@@ -1,18 +1,21 @@
 """Encoding and decoding against the `tokenizers` library."""
 
 import os
+import struct
 from hashlib import sha256
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkFiles
 from tokenizers import Tokenizer
 
 from fraudloom.llm import queries
 from fraudloom.llm.tokenization import LexiconTokenizer
-from fraudloom.llm.transducer import Transducer, compile_transducer, pack_ids
+from fraudloom.llm.transducer import Transducer, compile_transducer
 from fraudloom.llm.word_bpe import WordBpe
 from tests.llm.made_up import ODD_ROWS, documents, query_corpus
 from tests.support.rows import bag
@@ -36,7 +39,8 @@ def library_digests(definition: str, rows: list) -> list[tuple]:
     library, expected = Tokenizer.from_str(definition), []
     for doc_id, text, *_ in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids
-        both = pack_ids(ids), library.decode(ids, skip_special_tokens=False).encode()
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        both = packed, library.decode(ids, skip_special_tokens=False).encode()
         expected.append((doc_id, len(ids), *(sha256(data).hexdigest() for data in both)))
     return expected
 
@@ -63,6 +67,32 @@ def test_an_empty_table_gives_an_empty_lexicon_that_still_encodes(spark, definit
     assert tokenizer.decode(encoded).first().decoded == "hello</w> ,</w> world</w>"
 
 
+def test_a_frequent_word_too_long_for_the_lexicon_is_merged_instead(spark, definition):
+    long_word = "ab" * 500
+    docs = documents(spark, [(n, f"short {long_word}") for n in range(3)])
+    tokenizer = LexiconTokenizer.compile(docs, WordBpe(definition))
+    lexicon = Transducer(SparkFiles.get(tokenizer.lexicon_file))
+    known, _ = lexicon.look_up(pa.array(["short", long_word], pa.binary()))
+    assert known.tolist() == [True, False]
+    ids = Tokenizer.from_str(definition).encode(f"short {long_word}", add_special_tokens=False).ids
+    assert tokenizer.encode(docs).first().ids == struct.pack(f"<{len(ids)}I", *ids)
+
+
+def test_words_of_any_length_merge_as_in_the_library_also_where_ranks_tie(definition):
+    random, library = Random(0), Tokenizer.from_str(definition)
+    alphabets = ["a", "ab", "ehtn", "!.", "éßя", "abcdefghijklmnopqrstuvwxyz"] * 500
+    words = ["".join(random.choices(signs, k=random.randint(1, 40))) for signs in alphabets]
+    merged = WordBpe(definition).merge(pa.array(words, pa.binary()))
+    assert merged.to_pylist() == [library.encode(w, add_special_tokens=False).ids for w in words]
+
+
+def test_bytes_that_are_not_text_become_replacement_characters(definition):
+    # The broken bytes are made up for the test.
+    words, places = WordBpe(definition).words(pa.array([b"skipped", b"ab\xff cd\xc3", b" "])[1:])
+    texts = [[words[n].as_py().decode() for n in text] for text in places.to_pylist()]
+    assert texts == [["ab", "\N{REPLACEMENT CHARACTER}", "cd", "\N{REPLACEMENT CHARACTER}"], []]
+
+
 def test_a_vocabulary_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="word ends"):
         WordBpe(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text())
@@ -80,8 +110,9 @@ WORDS = st.text("abé", max_size=5).map(str.encode)
 @given(outputs=st.dictionaries(WORDS, st.lists(st.integers(0, 2), max_size=3)), other=WORDS)
 def test_the_transducer_knows_exactly_its_words(tmp_path_factory, outputs, other):
     lexicon = mapped(tmp_path_factory.mktemp("lexicon"), outputs)
-    assert all(lexicon.get(word) == pack_ids(ids) for word, ids in outputs.items())
-    assert other in outputs or lexicon.get(other) is None
+    known, ids = lexicon.look_up(pa.array([*outputs, other], pa.binary()))
+    assert known.tolist() == [True] * len(outputs) + [other in outputs]
+    assert ids.to_pylist() == [outputs[word] for word in [*outputs, other] if word in outputs]
 
 
 def test_words_with_different_first_ids_share_their_endings(tmp_path):
