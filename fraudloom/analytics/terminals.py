@@ -1,15 +1,20 @@
 """Where fraud happens: risk and exposure by terminal and city."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom.analytics.verdicts import defrauded_cards
 from fraudloom.functions.clock import HOUR, follows_within
 from fraudloom.functions.columns import succeeded, total
 from fraudloom.operators.joins import lookup, stack
-from fraudloom.storage.scratch import materialize
+from fraudloom.session import shuffle_partitions
+from fraudloom.storage.scratch import cached, materialize
 
 _ITERATIONS_PER_WRITE = 2
+_EDGES_PER_SALT = 100_000
 
 
 def risk_ranking(flagged: DataFrame, per_city: int = 10, min_transactions: int = 20) -> DataFrame:
@@ -77,7 +82,8 @@ def propagate_risk(
     """Spread risk from cards with confirmed fraud to their terminals, and on to other cards.
 
     In each iteration a terminal takes the mean score of its cards. A card then takes the mean of
-    its terminals, mixed with the `restart` share of its own prior.
+    its terminals, mixed with the `restart` share of its own prior. The edges are partitioned once
+    by card and once by terminal, and after that only scores travel.
     """
     if iterations < 1:
         raise ValueError("risk needs at least one iteration to reach the terminals")
@@ -86,18 +92,42 @@ def propagate_risk(
     prior = F.isnotnull("fraud_at").cast("double").alias("prior")
     edges = materialize(edges.select("card_num", "terminal", prior))
 
-    def score_cards(terminals: DataFrame) -> DataFrame:
-        score = restart * F.max("prior") + (1 - restart) * F.avg("score")
-        return lookup(edges, terminals, ["terminal"]).groupBy("card_num").agg(score.alias("score"))
-
-    terminals = edges.groupBy("terminal").agg(F.avg("prior").alias("score"))
-    for iteration in range(2, iterations + 1):
-        scored = lookup(edges, score_cards(terminals), ["card_num"])
-        terminals = scored.groupBy("terminal").agg(F.avg("score").alias("score"))
-        if iteration % _ITERATIONS_PER_WRITE == 0:
-            terminals = materialize(terminals)
-    nodes = {"card": score_cards(terminals), "terminal": terminals}
-    return stack(
-        rows.toDF("node_id", "score").select(F.lit(kind).alias("node_type"), "*")
-        for kind, rows in nodes.items()
-    )
+    def pass_on(scores: DataFrame, along: DataFrame, origin: str, target: str) -> DataFrame:
+        salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+        met = along.join(scores.select(origin, "score", salt), [origin, "salt"])
+        score = F.avg("score")
+        if target == "card_num":
+            score = restart * F.max("prior") + (1 - restart) * score
+        return met.groupBy(target).agg(score.alias("score"), _salts())
+
+    with _partitioned(edges, "card_num") as by_card, _partitioned(edges, "terminal") as by_terminal:
+        terminals = edges.groupBy("terminal").agg(F.avg("prior").alias("score"), _salts())
+        for iteration in range(2, iterations + 1):
+            cards = pass_on(terminals, by_terminal, "terminal", "card_num")
+            terminals = pass_on(cards, by_card, "card_num", "terminal")
+            if iteration % _ITERATIONS_PER_WRITE == 0:
+                terminals = materialize(terminals)
+        cards = pass_on(terminals, by_terminal, "terminal", "card_num")
+        nodes = stack(
+            rows.drop("salts").toDF("node_id", "score").select(F.lit(kind).alias("node_type"), "*")
+            for kind, rows in {"card": cards, "terminal": terminals}.items()
+        )
+        return materialize(nodes)
+
+
+def _salts() -> Column:
+    """Into how many parts a group of edges is split."""
+    return F.ceil(F.count("*") / _EDGES_PER_SALT).alias("salts")
+
+
+@contextmanager
+def _partitioned(edges: DataFrame, end: str) -> Iterator[DataFrame]:
+    """Keep edges partitioned and sorted by one end and a `salt`, which splits a busy node."""
+    busy = edges.groupBy(end).agg(_salts()).where("salts > 1")
+    salt = F.pmod(F.xxhash64("card_num", "terminal"), F.coalesce("salts", F.lit(1)))
+    salted = lookup(edges, materialize(busy), [end]).withColumn("salt", salt).drop("salts")
+    spread = salted.repartition(shuffle_partitions(edges.sparkSession), end, "salt")
+    with cached(spread.sortWithinPartitions(end, "salt")) as kept:
+        # Joins can rely on the partitioning of a cache only once it is filled.
+        kept.count()
+        yield kept

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.analytics import attempts, clients, travel, velocity
+from fraudloom.analytics import attempts, clients, terminals, travel, velocity
 from fraudloom.operators.joins import lookup
 from fraudloom.operators.reach import with_keys_of
 from fraudloom.plans.exports import export_journal
@@ -57,6 +57,29 @@ def test_a_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(scaled_d
     assert largest_share(lookup(rows, table, ["key"]).where(needs_both_sides)) < 0.1
 
 
+def test_risk_spreads_without_moving_the_edges_again(scaled_down, monkeypatch):
+    monkeypatch.setattr(terminals, "_EDGES_PER_SALT", 150)
+    n_edges = 400 * 200
+    visits = scaled_down.range(n_edges).selectExpr(
+        "string(id) AS trans_id",
+        "timestamp_seconds(id) AS trans_date",
+        "string(id % 400) AS card_num",
+        "string(id div 400) AS terminal",
+    )
+    reviews = visits.where("trans_id = '0'").selectExpr(
+        "1 AS review_id", "trans_id", "trans_date", "trans_date AS reviewed_at", "1 AS is_fraud"
+    )
+    shuffled = {}
+    for iterations in (1, 2):
+        with metered(scaled_down) as work:
+            scores = terminals.propagate_risk(visits, reviews, iterations).collect()
+        shuffled[iterations] = work.rows_shuffled
+    assert shuffled[2] - shuffled[1] < n_edges / 2
+    # Every card visits every terminal, and one of them was defrauded.
+    expected = [0.85 / 400] * 399 + [1 / 400] * 200 + [0.15 + 0.85 / 400]
+    assert sorted(row.score for row in scores) == pytest.approx(expected)
+
+
 def test_the_journal_spreads_equal_rows_over_files_in_name_order(scaled_down, tmp_path):
     texts = ("trans_id", "card_num", "terminal", "passport_num", "terminal_city")
     rows = scaled_down.range(ROWS).selectExpr(
