@@ -1,5 +1,7 @@
 """A corpus's tables, and what all operators mean by a word and by a document."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +32,16 @@ def document_key() -> Column:
     return F.concat_ws(":", "doc_id", F.xxhash64(text_or_empty())).alias("doc_key")
 
 
-def fetch_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def fetch_documents(docs: DataFrame, wanted: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """One whole row of `docs` for each row of `wanted`, which names it by its `doc_key`.
 
-    Of rows with the same id and text, the least stands for all. Texts are shuffled once.
+    Of rows with the same id and text, the least stands for all. Texts are shuffled once, and
+    once more if the rows are to come in the `order` of some columns of `wanted`.
     """
     distinct = (
         docs.select(document_key(), F.struct("*").alias("document"))
         .groupBy("doc_key")
         .agg(F.min("document").alias("document"))
     )
-    return distinct.join(wanted.select("doc_key"), "doc_key").select("document.*")
+    fetched = distinct.join(wanted.select("doc_key", *order), "doc_key")
+    return (fetched.orderBy(*order, "doc_key") if order else fetched).select("document.*")
