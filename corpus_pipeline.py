@@ -40,10 +40,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each whole document as often as the standard mix uses it, from never to three times.
 
-    Null is a source of its own, and texts without words are never used.
+    Rows come in the order of the schedule, so that any long stretch of them has the sources in
+    their proportions. Null is a source of its own, and texts without words are never used.
     """
     docs = _documents(spark, docs)
-    return fetch_documents(docs, queries.standard_mix(docs).whole_documents())
+    return fetch_documents(docs, queries.standard_mix(docs).whole_documents(), order=["slot"])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
