@@ -46,6 +46,19 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, write_corpus):
     assert ids["bpe"] == ids["mixing"]
 
 
+def test_the_mix_comes_in_the_order_of_its_schedule(spark, write_corpus):
+    # Each text fills one slot. The sources weigh 1, 2 and 3.
+    rows = [(n, f"w{n} " * 2048, "abc"[n % 3]) for n in range(600)]
+    folder = write_corpus(rows, [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    mixed = corpus_pipeline.mix_sources(spark, docs, folder)
+    sources = [row.source for row in mixed.select("source").collect()]
+    assert Counter(sources) == {"a": 100, "b": 200, "c": 300}
+    for start in range(len(sources) - 60):
+        stretch = Counter(sources[start : start + 60])
+        assert all(abs(stretch[source] - due) <= 3 for source, due in zip("abc", (10, 20, 30)))
+
+
 def test_an_empty_corpus_runs_through(spark, write_corpus):
     tokens = corpus_pipeline.run(spark, write_corpus([], []))
     assert tokens.isEmpty() and {"doc_id", "n_tokens", "ids"} <= set(tokens.columns)
