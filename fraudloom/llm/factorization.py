@@ -43,12 +43,16 @@ class SparseRows:
 
 @dataclass(frozen=True)
 class Training:
-    """How to fit: mini-batch gradient descent with momentum on the logistic loss."""
+    """How to fit: mini-batch gradient descent with momentum on the logistic loss.
+
+    A rare feature is in few batches, so own weights take steps of `weight_speed` times the rate.
+    """
 
     factors: int = 8
     steps: int = 800
     batch_rows: int = 128
     rate: float = 0.5
+    weight_speed: float = 4.0
     momentum: float = 0.9
     factor_decay: float = 1e-3
     seed: int = 1
@@ -75,6 +79,7 @@ class FactorizationMachine:
         machine = cls(np.log([odds]), np.zeros(len(pace)), factors)
         parameters = (machine.bias, machine.weights, machine.factors)
         velocities = [np.zeros_like(values) for values in parameters]
+        pace = pace * training.weight_speed
         for step in range(training.steps if len(pace) else 0):
             batch = random.integers(len(labels), size=training.batch_rows)
             on_bias, on_weights, on_factors = machine._gradients(rows.take(batch), labels[batch])
