@@ -46,6 +46,23 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, write_corpus):
     assert ids["bpe"] == ids["mixing"]
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("toxicity", [row[0] for row in ODD_ROWS]),
+        ("exact_dedup", [3, 4, 5, 6, 7, None, None, -8]),
+        ("near_dedup", [1, 2, 3, 4, 5, 6, 7, None, None, -8]),
+        ("mixing", {4: 3, 5: 3, 6: 1, 7: 5, None: 6, -8: 3}),
+        ("bpe", [row[0] for row in ODD_ROWS]),
+    ],
+)
+def test_a_stage_takes_odd_rows_that_no_earlier_one_has_seen(spark, write_corpus, name, expected):
+    folder = write_corpus(ODD_ROWS, [(4, 0), (7, 0), (7, 0), (2, None), (None, 1)])
+    docs = with_clashing_columns(spark.read.parquet(f"{folder}/documents.parquet"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert Counter(row.doc_id for row in result.collect()) == Counter(expected)
+
+
 def test_the_mix_comes_in_the_order_of_its_schedule(spark, write_corpus):
     # Each text fills one slot. The sources weigh 1, 2 and 3.
     rows = [(n, f"w{n} " * 2048, "abc"[n % 3]) for n in range(600)]
