@@ -13,13 +13,15 @@ class Evidence:
 
     Rows that differ in a `scope` column never affect each other. With `batch_date` there, many
     batches are assessed in one pass and each as if it were alone. If `reportable` names a boolean
-    column, only rows in which it is true raise alerts, and the others just give context.
+    column, only rows in which it is true raise alerts, and the others just give context. The
+    entries of a `cumulative` blacklist count for their own batch and for every later one.
     """
 
     transactions: DataFrame
     blacklist: DataFrame | None = None
     scope: tuple[str, ...] = ()
     reportable: str | None = None
+    cumulative: bool = False
 
 
 class FlagRule:

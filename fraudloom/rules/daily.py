@@ -47,9 +47,8 @@ def batches_with_lookback(
     recent = transactions.where(time >= first_midnight - lookback)
     context = _in_later_batches(recent, dates, until=F.to_date(time + lookback))
     seen = stack([of_batches(transactions, dates).withColumn("is_new", F.lit(True)), context])
-    carried_on = _in_later_batches(blacklist, dates, until=F.lit(date.max))
-    listed = stack([of_batches(blacklist, dates), carried_on])
-    return Evidence(enrich_by_batch(seen, histories), listed, PER_BATCH, "is_new")
+    listed = blacklist.where(F.col("batch_date") <= max(dates, default=date.min))
+    return Evidence(enrich_by_batch(seen, histories), listed, PER_BATCH, "is_new", cumulative=True)
 
 
 def _in_later_batches(rows: DataFrame, dates: Collection[date], until: Column) -> DataFrame:

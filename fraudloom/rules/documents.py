@@ -32,6 +32,13 @@ def made_while_blocked(
     return lookup(transactions, blocked, ["passport_num", *scope], "inner", where=after)
 
 
+def made_while_known_blocked(transactions: DataFrame, blocked: DataFrame) -> DataFrame:
+    """The transactions that an entry of their own `batch_date` or of an earlier one blocks."""
+    known = blocked.withColumnRenamed("batch_date", "known_on")
+    applies = F.expr("known_on <= batch_date AND trans_date > blocked_since")
+    return lookup(transactions, known, ["passport_num"], "semi", where=applies)
+
+
 class ExpiredPassport(RowRule):
     """A success after the owner's passport expired."""
 
@@ -69,7 +76,10 @@ class BlacklistedPassport(PatternRule):
         if evidence.blacklist is None:
             raise ValueError(f"{self.name} needs evidence with a blacklist")
         blocked = blocked_passports(evidence.blacklist, evidence.scope)
-        rows = made_while_blocked(evidence.transactions, blocked, evidence.scope)
+        if evidence.cumulative:
+            rows = made_while_known_blocked(evidence.transactions, blocked)
+        else:
+            rows = made_while_blocked(evidence.transactions, blocked, evidence.scope)
         return rows.select(*TRANSACTIONS.key, *evidence.scope).distinct()
 
     def flag(self, rows: DataFrame, findings: DataFrame) -> DataFrame:

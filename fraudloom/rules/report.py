@@ -5,7 +5,7 @@ from dataclasses import replace
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fraudloom.functions.columns import all_of, any_of
@@ -106,8 +106,12 @@ def _each_scope(evidence: Evidence) -> list[tuple[DataFrame, DataFrame | None]]:
     """The transactions and blacklist of each batch, since a query could relate any two rows."""
     transactions, blacklist = evidence.transactions, evidence.blacklist
     batches = transactions.select(*evidence.scope).distinct().collect() if evidence.scope else []
-    tests = [all_of(F.col(name) == batch[name] for name in evidence.scope) for batch in batches]
-    return [
-        (transactions.where(test), None if blacklist is None else blacklist.where(test))
-        for test in tests or [F.lit(True)]
-    ]
+
+    def tables_of(batch: Row) -> tuple[DataFrame, DataFrame | None]:
+        own = all_of(F.col(name) == batch[name] for name in evidence.scope)
+        if evidence.cumulative:
+            so_far = blacklist.where(F.col("batch_date") <= batch.batch_date)
+            return transactions.where(own), so_far.withColumn("batch_date", F.lit(batch.batch_date))
+        return transactions.where(own), None if blacklist is None else blacklist.where(own)
+
+    return [tables_of(batch) for batch in batches] or [(transactions, blacklist)]

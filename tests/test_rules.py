@@ -9,7 +9,7 @@ from fraudloom.plans.reports import Report
 from fraudloom.queries.bank import Bank
 from fraudloom.rules.base import Evidence
 from fraudloom.rules.city_hop import CityHop
-from fraudloom.rules.daily import isolated_batches
+from fraudloom.rules.daily import batches_with_lookback, isolated_batches
 from fraudloom.rules.documents import BlacklistedPassport, ExpiredContract, ExpiredPassport
 from fraudloom.rules.labels import INVALID_CONTRACT, INVALID_PASSPORT
 from fraudloom.rules.probing import AmountProbing
@@ -185,3 +185,12 @@ def test_the_sql_rulebook_assesses_each_batch_alone_as_the_built_in_rules_do(spa
     bank, dates = Bank(spark, awkward_bank), [day(2), day(3)]
     days = isolated_batches(bank.transactions(), bank.blacklist(), bank.histories(), dates)
     assert bag(alerts(days, packaged_rules(*RULEBOOKS["standard"]))) == bag(alerts(days))
+
+
+def test_lookback_applies_earlier_entries_without_a_copy_for_each_date(spark, awkward_bank):
+    bank, dates = Bank(spark, awkward_bank), [day(number) for number in range(1, 6)]
+    blacklist = bank.blacklist()
+    days = batches_with_lookback(bank.transactions(), blacklist, bank.histories(), dates)
+    assert days.blacklist.count() <= blacklist.count()
+    built_in = bag(alerts(days, [BlacklistedPassport()]))
+    assert built_in and built_in == bag(alerts(days, packaged_rules("blacklisted_passport.sql")))
