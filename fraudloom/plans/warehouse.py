@@ -68,7 +68,7 @@ class Warehouse:
     A run takes in all pending dates in one pass over each table, with the result that running
     them one by one would have. A late or corrected file revises what depends on it, so the
     tables depend only on the files' latest contents and not on when they landed. The exception is
-    a source without a past: it isn't copied for a date that is older than its last copy.
+    a source without a past: a run copies it once, for the first new date after its last copy.
 
     With `lookback`, a batch is assessed with the blacklist so far and the hour before its day, and
     resent rows raise no alerts. Otherwise each batch is assessed alone.
@@ -201,10 +201,12 @@ class Warehouse:
     def _copy_source(self, sources: SourceSystem, dimension: Dimension) -> None:
         copy = self.copies[dimension]
         if dates := self.progress.due(dimension.name) - set(copy.batches):
-            # A copy of a live table would write today's values into the past.
-            earliest = date.min if sources.keeps_past else max(copy.batches, default=date.min)
-            rows = sources.snapshots(dimension, [day for day in dates if day >= earliest])
-            copy.replace(rows, dates, batches=dates)
+            wanted = sorted(dates)
+            if not sources.keeps_past:
+                # An earlier copy would put today's values into the past. A second repeats them.
+                last_copy = max(copy.batches, default=date.min)
+                wanted = [day for day in wanted if day >= last_copy][:1]
+            copy.replace(sources.snapshots(dimension, wanted), dates, batches=dates)
 
     def _staged(self, table: Dimension | Fact) -> Table:
         return self.copies.get(table) or self.staging.feeds[table].rows

@@ -196,6 +196,20 @@ def test_a_live_source_is_not_copied_for_an_earlier_date(spark, bank, sources, t
     assert warehouse.held_dates() == [day(1), day(3)]
 
 
+def test_a_live_source_is_copied_once_for_all_pending_dates(spark, bank, sources, tmp_path):
+    class LiveTables:
+        keeps_past = False
+        snapshots = sources.snapshots
+
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    files = {f"transactions_{day(number):%d%m%Y}.txt": transaction_file() for number in (1, 2, 3)}
+    warehouse.stage(open_landing(spark, land(tmp_path / "landing", files)), LiveTables())
+    warehouse.load([CARDS])
+    assert warehouse.copies[CARDS].partitions == [day(1)]
+    assert warehouse.held_dates() == [day(1), day(2), day(3)]
+    assert bag(warehouse.histories[CARDS].read().select("deleted_flg").distinct()) == bag([(0,)])
+
+
 def test_published_names_follow_the_writes_of_other_jobs(spark, bank, tmp_path):
     names = Warehouse(spark, str(tmp_path)).publish("early_")
     assert len(names) == 7 and all(spark.table(name).isEmpty() for name in names)
