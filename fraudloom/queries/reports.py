@@ -1,7 +1,6 @@
 """The fraud report: as one batch, day by day, and from the landing folders on."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +16,12 @@ from fraudloom.plans.warehouse import Warehouse, run_warehouse
 from fraudloom.queries.bank import Bank
 from fraudloom.rules.base import Evidence, Rule
 from fraudloom.rules.daily import batches_with_lookback, isolated_batches
-from fraudloom.rules.report import STANDARD_RULES, alerts, check_queries, raw_alerts
+from fraudloom.rules.report import STANDARD_RULES, alerts, check_queries, raw_alerts, stored_once
 from fraudloom.rules.sql_rules import RULEBOOKS, STARTER_RULES, packaged_rules, read_rules
 from fraudloom.schemas import DIMENSIONS, FACTS
 from fraudloom.session import run_together
 from fraudloom.sources.systems import ExportedSnapshots
-from fraudloom.storage.scratch import lasting_path, materialize, only_result, scratch_scope
+from fraudloom.storage.scratch import lasting_path, only_result, scratch_scope
 
 # What an analyst might ask of the published tables.
 ALERT_OVERVIEW = """
@@ -82,7 +81,7 @@ def sql_rulebook_report(
     for rules in books.values():
         check_queries(evidence, rules)
     with scratch_scope(spark):
-        evidence = replace(evidence, transactions=materialize(evidence.transactions))
+        evidence = stored_once(evidence)
         jobs = [partial(_backfilled, bank, evidence, rules) for rules in books.values()]
         stored = zip(books, run_together(spark, jobs), strict=True)
     return stack(rows.select(F.lit(name).alias("rulebook"), "*") for name, rows in stored)

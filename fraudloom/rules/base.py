@@ -15,6 +15,7 @@ class Evidence:
     batches are assessed in one pass and each as if it were alone. If `reportable` names a boolean
     column, only rows in which it is true raise alerts, and the others just give context. The
     entries of a `cumulative` blacklist count for their own batch and for every later one.
+    `stored` says that the transactions are read straight from files, so queries need no copy.
     """
 
     transactions: DataFrame
@@ -22,6 +23,7 @@ class Evidence:
     scope: tuple[str, ...] = ()
     reportable: str | None = None
     cumulative: bool = False
+    stored: bool = False
 
 
 class FlagRule:

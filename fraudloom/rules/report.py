@@ -41,6 +41,13 @@ def shared(evidence: Evidence, rules: Sequence[FlagRule], keep: Sequence[str]) -
     return replace(evidence, transactions=materialize(evidence.transactions.select(sorted(wanted))))
 
 
+def stored_once(evidence: Evidence) -> Evidence:
+    """Compute the whole enrichment for queries to read, unless that has been done."""
+    if evidence.stored:
+        return evidence
+    return replace(evidence, transactions=materialize(evidence.transactions), stored=True)
+
+
 def search_all(evidence: Evidence, rules: Sequence[PatternRule]) -> list[DataFrame]:
     """Run the rules' searches side by side.
 
@@ -82,7 +89,7 @@ def raw_alerts(evidence: Evidence, rules: Sequence[Rule] = STANDARD_RULES) -> Da
     hits = []
     if query_rules := [rule for rule in rules if not isinstance(rule, FlagRule)]:
         check_queries(evidence, query_rules)
-        evidence = replace(evidence, transactions=materialize(evidence.transactions))
+        evidence = stored_once(evidence)
         for rule, tables in product(query_rules, _each_scope(evidence)):
             hits.append(rule.select(*tables).select(*keep, F.lit(rule.label).alias("event_type")))
     if flag_rules := [rule for rule in rules if isinstance(rule, FlagRule)]:
