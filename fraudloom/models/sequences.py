@@ -40,13 +40,7 @@ def score_steps(flagged: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     many others do too. Of differing rows of one transaction, the most surprising counts.
     """
     steps = materialize(_steps(flagged))
-    surprises = materialize(_step_surprises(steps))
-    scored = _with_doublings(steps)
-    for aspect in ASPECTS:
-        known = surprises.where(F.col("aspect") == aspect).select(
-            "passport_num", F.col("step").alias(aspect), F.col("bits").alias(f"{aspect}_bits")
-        )
-        scored = lookup(scored, known, ["passport_num", aspect])
+    scored = _assessed(steps, materialize(_step_surprises(steps)))
     points = [weight * F.zeroifnull(f"{aspect}_bits") for aspect, weight in ASPECTS.items()]
     score = F.round(sum(points) + POINTS_PER_DOUBLING * F.col("doublings"), 6)
     unusual = (F.col("score") > threshold) & ~F.col("rule_hit")
@@ -125,18 +119,46 @@ def _step_surprises(steps: DataFrame) -> DataFrame:
     return table.select("passport_num", "aspect", step, bits.alias("bits"))
 
 
-def _with_doublings(steps: DataFrame) -> DataFrame:
-    """Add how far each amount is above the geometric mean of the person's other positive ones.
+def _assessed(steps: DataFrame, surprises: DataFrame) -> DataFrame:
+    """Add each step's `doublings`, and its bits of surprise in each aspect.
 
-    The fewer others there are, the less this counts.
+    Bands are few, so all that is known of a person's bands fits in one row and takes one join.
+    Places can be any number, and so keep a join of their own.
     """
+
+    def bits_by_step(aspect: str) -> Column:
+        entry = F.when(F.col("aspect") == aspect, F.struct("step", "bits"))
+        return F.map_from_entries(F.collect_list(entry)).alias(f"{aspect}_bits")
+
+    banded, is_place = [a for a in ASPECTS if a != "place"], F.col("aspect") == "place"
+    habits = surprises.where(~is_place).groupBy("passport_num").agg(*map(bits_by_step, banded))
+    people = _sizes(steps).join(habits, "passport_num", "left")
+    bits = {f"{aspect}_bits": F.try_element_at(f"{aspect}_bits", aspect) for aspect in banded}
+    assessed = lookup(steps, people, ["passport_num"])
+    assessed = assessed.withColumns(bits | {"doublings": _doublings()})
+    places = surprises.where(is_place).selectExpr(
+        "passport_num", "step AS place", "bits AS place_bits"
+    )
+    return lookup(assessed, places, ["passport_num", "place"])
+
+
+def _sizes(steps: DataFrame) -> DataFrame:
+    """For each person, the totals of the logarithms of their positive amounts."""
     size = F.log2("amt")
-    people = steps.groupBy("passport_num").agg(
+    return steps.groupBy("passport_num").agg(
         (F.count("*") - 1).alias("n_others"),
         F.count(size).alias("n_sizes"),
         F.sum(size).alias("all_sizes"),
     )
+
+
+def _doublings() -> Column:
+    """How far an amount is above the geometric mean of the person's other positive ones.
+
+    The fewer others there are, the less this counts.
+    """
+    size = F.log2("amt")
     usual = F.try_divide(F.col("all_sizes") - size, F.col("n_sizes") - 1)
     excess = F.greatest(size - F.coalesce(usual, size - _DOUBLINGS_FROM_NOTHING), F.lit(0.0))
     trust = F.col("n_others") / (F.col("n_others") + _PRIOR_WEIGHT)
-    return lookup(steps, people, ["passport_num"]).withColumn("doublings", excess * trust)
+    return excess * trust

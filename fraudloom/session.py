@@ -41,6 +41,15 @@ _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum
 _PARTITIONS_PER_CORE = 16
 _LEAST_CLUSTER_PARTITIONS = 1000
 
+# Narrow rows take ten to thirty times their compressed size in a sort or a hash table, so tasks of
+# Spark's usual sizes would need gigabytes. These too give way to the session's own values.
+_NARROW_ROW_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+}
+_TABLE_BYTES_PER_PARTITION = 3 << 20
+
 # These apply only to a session that this library creates.
 _STARTUP_SETTINGS = {
     "spark.app.name": "fraudloom",
@@ -79,6 +88,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_PARTITIONS))
 
 
+def size_tasks(spark: SparkSession, table_bytes: int) -> None:
+    """Have a larger table of narrow rows make more tasks, and not larger ones.
+
+    Adaptive execution merges small partitions but splits only those of joins, so shuffles must
+    start with enough of them. Their number is never lowered.
+    """
+    for name, value in _NARROW_ROW_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    if (needed := table_bytes // _TABLE_BYTES_PER_PARTITION) > shuffle_partitions(spark):
+        spark.conf.set(_INITIAL_PARTITIONS, str(needed))
+
+
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create a session with the required settings and any further ones."""
     builder = SparkSession.builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})

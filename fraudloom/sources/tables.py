@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from fraudloom import schemas
 from fraudloom.schemas import Dimension, Fact
-from fraudloom.session import configure
+from fraudloom.session import configure, size_tasks
 from fraudloom.storage.files import Location
 
 _TABLE_NAMES = {
@@ -66,4 +66,5 @@ class BankTables:
         return self._read("fraud_reviews", schemas.REVIEW)
 
     def _read(self, table: Dimension | Fact | str, schema: StructType) -> DataFrame:
+        size_tasks(self.spark, Location(self.spark, self.path(table)).count_bytes())
         return self.spark.read.schema(schema).parquet(self.path(table))

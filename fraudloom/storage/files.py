@@ -32,6 +32,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def count_bytes(self) -> int:
+        """The size of this file, or of all files below this folder. 0 if there is neither."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def count_folders(self) -> int:
         """How many folders lie below this one, at any depth."""
         return self._files.getContentSummary(self._path).getDirectoryCount() - 1

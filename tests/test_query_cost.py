@@ -4,7 +4,9 @@ from decimal import Decimal
 
 import pytest
 
-from fraudloom.queries import reports
+from fraudloom import session
+from fraudloom.queries import models, reports
+from fraudloom.queries.bank import Bank
 from tests.support.meter import metered
 from tests.support.rows import at, day, settings_of, write_bank
 
@@ -14,6 +16,10 @@ ROWS, CARDS, DAYS = 18_000, 150, 3
 SHUFFLES = {
     reports.sql_rulebook_report: 5,
 }
+# These must use more tasks for a larger table, however few partitions the session asks for.
+SPREAD = [
+    models.unusual_sequence_detection,
+]
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +53,27 @@ def test_ordinary_transactions_pass_few_shuffles(spark, quiet_bank, query):
     with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), metered(spark) as work:
         assert query(spark, quiet_bank).collect()
     assert work.rows_shuffled < SHUFFLES[query] * ROWS
+
+
+@pytest.mark.parametrize("query", SPREAD)
+def test_a_larger_table_makes_more_tasks(spark, quiet_bank, monkeypatch, query):
+    monkeypatch.setattr(session, "_TABLE_BYTES_PER_PARTITION", 32 << 10, raising=False)
+    limits = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    }
+    with settings_of(spark, limits), metered(spark) as work:
+        assert query(spark, quiet_bank).collect()
+    assert 0 < work.most_rows_in_a_task < ROWS / 2
+
+
+def test_a_cluster_gets_small_tasks_unless_it_sets_sizes_itself(spark, quiet_bank, monkeypatch):
+    monkeypatch.setattr(session, "is_local", lambda _: False)
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "5m")
+    Bank(cluster, quiet_bank).transactions()
+    assert cluster.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "5m"
+    assert cluster.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == "16m"
+    assert cluster.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
