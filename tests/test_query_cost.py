@@ -20,6 +20,7 @@ SHUFFLES = {
 SPREAD = [
     models.unusual_sequence_detection,
     rules.condition_flags,
+    rules.elapsed_time,
 ]
 
 
