@@ -55,26 +55,32 @@ def enrich(
     transactions: DataFrame, owners: DataFrame, terminals: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The wide rows that rules read. Owners join last, so their many columns aren't shuffled."""
-    joined = with_owner(with_terminal(transactions, terminals, scope), owners, scope)
-    owner_columns = [name for name in owners.columns if name not in ("card_num", *scope)]
-    return joined.select(*transactions.columns, *owner_columns, *TERMINALS.attributes)
+    return _with_owner_before_terminal(with_terminal(transactions, terminals, scope), owners, scope)
 
 
 def enrich_by_batch(transactions: DataFrame, histories: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Enrich each batch from the versions that held at its own clock.
 
-    Only the cards and terminals that a batch used are looked up for it.
+    Only the cards that a batch used are looked up for it. Terminal versions join as they are, so
+    that a small stored history is broadcast and spares the transactions a shuffle.
     """
     validity = VALIDITY.names
 
     def at_clock(rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:
         return lookup(rows, versions, [key], where=holds_at(batch_clock())).drop(*validity)
 
-    def used(column: str, dimension: Dimension) -> DataFrame:
-        keys = transactions.select(*PER_BATCH, F.col(column).alias(dimension.key)).distinct()
-        return at_clock(keys, histories[dimension], dimension.key)
-
+    used = transactions.select(*PER_BATCH, "card_num").distinct()
+    cards = at_clock(used, histories[CARDS], "card_num")
     profiles = client_profiles(histories[CLIENTS], validity)
-    with_account = at_clock(used("card_num", CARDS), histories[ACCOUNTS], "account")
+    with_account = at_clock(cards, histories[ACCOUNTS], "account")
     owners = at_clock(with_account, profiles.withColumnRenamed("client_id", "client"), "client")
-    return enrich(transactions, owners, used("terminal", TERMINALS), PER_BATCH)
+    places = histories[TERMINALS].select(*validity, *TERMINALS.columns)
+    placed = at_clock(transactions, places.withColumnRenamed("terminal_id", "terminal"), "terminal")
+    return _with_owner_before_terminal(placed, owners, PER_BATCH)
+
+
+def _with_owner_before_terminal(
+    placed: DataFrame, owners: DataFrame, scope: Sequence[str]
+) -> DataFrame:
+    joined = with_owner(placed, owners, scope)
+    return joined.select(*joined.drop(*TERMINALS.attributes).columns, *TERMINALS.attributes)

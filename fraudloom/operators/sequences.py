@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom.operators.joins import lookup, stack
+from fraudloom.operators.sieve import sift
 from fraudloom.session import shuffle_partitions
 from fraudloom.storage.scratch import checkpoint, materialize
 
@@ -70,7 +71,7 @@ def near_variation(rows: DataFrame, keys: Sequence[str], slot: Column, value: Co
     dropped slot are too far apart for the pattern, so its matches stay exactly the same.
     """
     pair = F.col("_pair")
-    varied = (
+    varied = materialize(
         rows.where(value.isNotNull() & slot.isNotNull())
         .withColumn("_pair", F.explode(F.array(slot, slot + 1)))
         .groupBy(*keys, pair)
@@ -78,8 +79,8 @@ def near_variation(rows: DataFrame, keys: Sequence[str], slot: Column, value: Co
         .where("_varies")
         .select(*keys, F.explode(F.array(pair - 1, pair)).alias("_slot"))
     )
-    slotted = rows.withColumn("_slot", slot)
-    kept = lookup(slotted, materialize(varied), varied.columns, "semi", match_nulls=True)
+    slotted = sift(rows.withColumn("_slot", slot), varied, varied.columns)
+    kept = lookup(slotted, varied, varied.columns, "semi", match_nulls=True)
     return kept.drop("_slot")
 
 

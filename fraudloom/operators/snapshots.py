@@ -42,3 +42,8 @@ def unusable_rows(snapshots: DataFrame, checked: DataFrame, dimension: Dimension
 def clean(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
     """One row for each batch date and usable key."""
     return usable_rows(check_keys(snapshots, dimension))
+
+
+def clean_by_key(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
+    """The `clean` rows with all dates of a key together, so a history needs no further shuffle."""
+    return clean(snapshots.dropna(subset=dimension.key).repartition(dimension.key), dimension)

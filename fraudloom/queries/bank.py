@@ -10,7 +10,7 @@ from fraudloom.operators.batches import batch_dates, latest_batch
 from fraudloom.operators.enrich import card_owners, enrich, with_owner
 from fraudloom.operators.facts import unseen_rows
 from fraudloom.operators.history import build_history, current_versions
-from fraudloom.operators.snapshots import clean
+from fraudloom.operators.snapshots import clean, clean_by_key
 from fraudloom.rules.base import Evidence
 from fraudloom.schemas import (
     CLIENTS,
@@ -23,6 +23,7 @@ from fraudloom.schemas import (
 from fraudloom.session import run_together
 from fraudloom.sources.landing import PackedLanding
 from fraudloom.sources.tables import BankTables
+from fraudloom.storage.scratch import materialize
 
 # The last clock of the runs that left the inherited client history.
 HANDOVER = "2023-12-20 00:00:00"
@@ -39,13 +40,19 @@ class Bank(BankTables):
     def history(self, dimension: Dimension, null_safe: bool = False) -> DataFrame:
         """The history that all of a dimension's snapshots make."""
         snapshots = self.deliveries(dimension)
-        dates = batch_dates(snapshots)
-        return build_history(clean(snapshots, dimension), dimension, dates, null_safe=null_safe)
+        usable, dates = clean_by_key(snapshots, dimension), batch_dates(snapshots)
+        return build_history(usable, dimension, dates, null_safe=null_safe)
 
     def histories(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> dict[Dimension, DataFrame]:
         built = run_together(self.spark, [partial(self.history, d) for d in dimensions])
         return dict(zip(dimensions, built, strict=True))
 
+    def stored_histories(self) -> dict[Dimension, DataFrame]:
+        """All `histories` in scratch space, so that Spark knows their sizes before it joins."""
+        histories = self.histories()
+        jobs = [partial(materialize, versions) for versions in histories.values()]
+        return dict(zip(histories, run_together(self.spark, jobs), strict=True))
+
     def inherited_clients(self, clock: str) -> DataFrame:
         """The inherited history's current clients whose version holds at a clock."""
         return current_versions(self.client_history(), moment(clock)).select(CLIENTS.columns)
@@ -62,14 +69,19 @@ class Bank(BankTables):
         """The transactions that a fact load keeps, with their current owners."""
         return with_owner(unseen_rows(self.transactions(), TRANSACTIONS), self.owners())
 
-    def enriched(self) -> DataFrame:
-        """All staged transactions with their current owners and terminals."""
-        transactions = self.transactions().drop("batch_date")
-        return enrich(transactions, self.owners(), self.current(TERMINALS))
+    def enriched(self, store_terminals: bool = False) -> DataFrame:
+        """All staged transactions with their current owners and terminals.
+
+        Stored terminals take scratch space, but while few they spare the transactions a shuffle.
+        """
+        transactions, terminals = self.transactions().drop("batch_date"), self.current(TERMINALS)
+        if store_terminals:
+            terminals = materialize(terminals)
+        return enrich(transactions, self.owners(), terminals)
 
-    def evidence(self) -> Evidence:
+    def evidence(self, store_terminals: bool = False) -> Evidence:
         """All staged transactions and blacklist entries as one batch."""
-        return Evidence(self.enriched(), self.blacklist())
+        return Evidence(self.enriched(store_terminals), self.blacklist())
 
 
 def as_text(rows: DataFrame, column: str) -> DataFrame:

@@ -126,7 +126,8 @@ def report_backfill_diff(spark: SparkSession, folder: str) -> DataFrame:
     bank = Bank(spark, folder)
     transactions, blacklist = bank.transactions(), bank.blacklist()
     dates = set(batch_dates(transactions)) & set(batch_dates(blacklist))
-    cases = bank.evidence(), isolated_batches(transactions, blacklist, bank.histories(), dates)
+    days = isolated_batches(transactions, blacklist, bank.stored_histories(), dates)
+    cases = bank.evidence(store_terminals=True), days
     backfill, daily = run_together(spark, [partial(alerts, evidence) for evidence in cases])
     return backfill_diff(backfill, daily.withColumn("report_dt", batch_clock()))
 

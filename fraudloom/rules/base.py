@@ -47,7 +47,13 @@ class RowRule(FlagRule, ABC):
 
 
 class PatternRule(FlagRule, ABC):
-    """A rule that first searches all of the evidence, and then marks the rows that it found."""
+    """A rule that first searches all of the evidence, and then marks the rows that it found.
+
+    `found_by` may name columns in which a row must equal some finding in order to fire. Most other
+    rows are then cleared without being shown to `flag`.
+    """
+
+    found_by: ClassVar[tuple[str, ...]] = ()
 
     @abstractmethod
     def search(self, evidence: Evidence) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fraudloom.functions.clock import HOUR, follows_within, seconds, time_slot
 from fraudloom.functions.columns import holds, succeeded
 from fraudloom.operators.joins import lookup
+from fraudloom.operators.sieve import sift
 from fraudloom.rules.base import Evidence, PatternRule
 from fraudloom.rules.labels import CITY_HOP
 
@@ -31,6 +32,7 @@ class CityHop(PatternRule):
     name = "city_hop"
     label = CITY_HOP
     reads = ("oper_result", "trans_date", "passport_num", "terminal_city")
+    found_by = ("passport_num", "trans_date")
     limit_seconds: int = HOUR
 
     def search(self, evidence: Evidence) -> DataFrame:
@@ -40,6 +42,7 @@ class CityHop(PatternRule):
         city if there are several. The last visit elsewhere is then the previous moment or, if
         that was in the same city, the moment before the stay there began. Moments are cut into
         time slots that overlap by the limit, so the clock bounds a window however busy a person is.
+        A slot spent in one city holds no finding, so most visits are never shuffled.
         """
         keys = ["passport_num", *evidence.scope]
         time, city = F.col("trans_date"), F.col("city")
@@ -50,11 +53,12 @@ class CityHop(PatternRule):
         in_order = Window.partitionBy(*keys, "slot").orderBy(time)
         so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
         moved_after = F.when(~holds(city == F.col("previous_city")), F.col("previous_time"))
+        visits = evidence.transactions.where(is_visit()).withColumn("slot", F.explode(slots))
+        journeys = visits.groupBy(*keys, "slot").agg((least < greatest).alias("moved"))
         return (
-            evidence.transactions.where(is_visit())
-            .groupBy(*keys, time)
+            sift(visits, journeys.where("moved"), [*keys, "slot"])
+            .groupBy(*keys, "slot", time)
             .agg(F.when(least == greatest, least).alias("city"))
-            .withColumn("slot", F.explode(slots))
             .withColumn("previous_time", F.lag(time).over(in_order))
             .withColumn("previous_city", F.lag(city).over(in_order))
             .withColumn("before_stay", F.max(moved_after).over(so_far))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.columns import holds, succeeded
 from fraudloom.operators.joins import lookup, mark_matches
+from fraudloom.operators.sieve import sift
 from fraudloom.rules.base import Evidence, PatternRule, RowRule
 from fraudloom.rules.labels import INVALID_CONTRACT, INVALID_PASSPORT
 from fraudloom.schemas import TRANSACTIONS
@@ -71,15 +72,17 @@ class BlacklistedPassport(PatternRule):
     name = "blacklisted_passport"
     label = INVALID_PASSPORT
     reads = ("oper_result", "trans_id", "trans_date", "passport_num")
+    found_by = ("trans_id", "trans_date")
 
     def search(self, evidence: Evidence) -> DataFrame:
         if evidence.blacklist is None:
             raise ValueError(f"{self.name} needs evidence with a blacklist")
         blocked = blocked_passports(evidence.blacklist, evidence.scope)
+        listed = sift(evidence.transactions, evidence.blacklist, ["passport_num"])
         if evidence.cumulative:
-            rows = made_while_known_blocked(evidence.transactions, blocked)
+            rows = made_while_known_blocked(listed, blocked)
         else:
-            rows = made_while_blocked(evidence.transactions, blocked, evidence.scope)
+            rows = made_while_blocked(listed, blocked, evidence.scope)
         return rows.select(*TRANSACTIONS.key, *evidence.scope).distinct()
 
     def flag(self, rows: DataFrame, findings: DataFrame) -> DataFrame:

@@ -99,6 +99,7 @@ class AmountProbing(PatternRule):
     name = "amount_probing"
     label = AMOUNT_PROBING
     reads = ("passport_num", *ATTEMPT_COLUMNS)
+    found_by = ("trans_id",)
     limit_seconds: int = PROBING_LIMIT_SECONDS
     skip_unknown: bool = False
 

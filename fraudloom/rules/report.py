@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.columns import all_of, any_of
 from fraudloom.operators.joins import stack
+from fraudloom.operators.sieve import mark_possible
 from fraudloom.rules.base import Evidence, FlagRule, PatternRule, QueryRule, RowRule, Rule
 from fraudloom.rules.city_hop import CityHop
 from fraudloom.rules.documents import BlacklistedPassport, ExpiredContract, ExpiredPassport
@@ -71,10 +72,18 @@ def flag_transactions(
     tests = {rule.name: rule.fires() for rule in rules if isinstance(rule, RowRule)}
     # Unlike coalesce, this way of making null false lets a filter on the flag reach the scan.
     rows = evidence.transactions.withColumns({n: t & t.isNotNull() for n, t in tests.items()})
-    for rule, findings in zip(patterns, search_all(evidence, patterns), strict=True):
-        rows = rule.flag(rows, findings)
-    flags = [F.col(rule.name) for rule in rules]
-    return rows.select(*keep, *flags, any_of(flags).alias("flagged"))
+    searches = list(zip(patterns, search_all(evidence, patterns), strict=True))
+    names = [rule.name for rule in rules]
+    any_flag, cleared = any_of(map(F.col, names)), []
+    if patterns and all(rule.found_by for rule in patterns):
+        # The flags first say what may fire. Only those rows go on to the joins that decide.
+        for rule, findings in searches:
+            rows = mark_possible(rows, findings, rule.found_by, rule.name)
+        no_flags = [F.lit(False).alias(name) for name in (*names, "flagged")]
+        rows, cleared = rows.where(any_flag), [rows.where(~any_flag).select(*keep, *no_flags)]
+    for rule, findings in searches:
+        rows = rule.flag(rows.drop(rule.name), findings)
+    return stack([rows.select(*keep, *names, any_flag.alias("flagged")), *cleared])
 
 
 def check_queries(evidence: Evidence, rules: Sequence[QueryRule]) -> None:

@@ -47,6 +47,8 @@ _NARROW_ROW_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    # These rows are mostly digits, which the default codec hardly shortens.
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 _TABLE_BYTES_PER_PARTITION = 3 << 20
 

@@ -15,6 +15,7 @@ ROWS, CARDS, DAYS = 18_000, 150, 3
 # The most rows that a query may shuffle for each transaction.
 SHUFFLES = {
     reports.sql_rulebook_report: 5,
+    reports.report_backfill_diff: 5,
 }
 # These must use more tasks for a larger table, however few partitions the session asks for.
 SPREAD = [
