@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fraudloom.functions.columns import all_of
 from fraudloom.operators.joins import lookup
 from fraudloom.operators.reach import with_keys_of
+from fraudloom.operators.sieve import mark_possible, sift
 from fraudloom.schemas import Fact
 from fraudloom.storage.scratch import materialize
 
@@ -21,7 +22,10 @@ def unseen_rows(deliveries: DataFrame, fact: Fact, stored: DataFrame | None = No
         stored = stored.withColumn("batch_date", F.lit(_BEFORE_ANY_BATCH).cast("date"))
     seen_before = F.col("first_seen") < F.col("batch_date")
     resent = resent_keys(deliveries, fact, stored)
-    return lookup(deliveries, resent, fact.key, "anti", where=seen_before, match_nulls=True)
+    marked = mark_possible(deliveries, resent, fact.key, "_in_doubt")
+    in_doubt = sift(deliveries, resent, fact.key)
+    firsts = lookup(in_doubt, resent, fact.key, "anti", where=seen_before, match_nulls=True)
+    return marked.where("NOT _in_doubt").drop("_in_doubt").union(firsts)
 
 
 def resent_keys(deliveries: DataFrame, fact: Fact, stored: DataFrame | None = None) -> DataFrame:

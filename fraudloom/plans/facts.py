@@ -39,7 +39,7 @@ class FactTable:
         stored = self.table.read(other_dates) if other_dates else None
         with scratch_scope(self.table.spark):
             rows = unseen_rows(of_batches(deliveries, dates), self.fact, stored)
-            self.table.replace(rows, dates, batches=dates)
+            self.table.replace(rows, dates, batches=dates, grouped=True)
 
     def revise(self, staged: Table, dates: Collection[date]) -> None:
         """Load some dates anew from staging, and those later dates that this affects.

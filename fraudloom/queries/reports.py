@@ -115,8 +115,10 @@ def daily_report_with_lookback(spark: SparkSession, folder: str) -> DataFrame:
     transactions, blacklist = facts
     dates = transactions.table.batches
     report = Report(spark, warehouse)
-    evidence = batches_with_lookback(transactions.read(), blacklist.read(), bank.histories(), dates)
-    report.replace(evidence, dates)
+    with scratch_scope(spark):
+        histories = bank.stored_histories()
+        evidence = batches_with_lookback(transactions.read(), blacklist.read(), histories, dates)
+        report.replace(evidence, dates)
     return report.read()
 
 

@@ -93,13 +93,15 @@ class Table:
         rows: DataFrame,
         partitions: Collection[date] | None = None,
         batches: Collection[date] = (),
+        grouped: bool = False,
     ) -> None:
         """Replace all rows, or those of some partitions, and record `batches` as done.
 
         A named partition for which there are no new rows ends up empty, and it stays recorded as
-        done only if it is among the `batches`.
+        done only if it is among the `batches`. Rows that come mostly `grouped` by partition, as
+        those of deliveries do, are written without a shuffle.
         """
-        written = self._write(rows, None, one_day=len(partitions or ()) == 1)
+        written = self._write(rows, None, grouped or len(partitions or ()) == 1)
         kept = []
         if partitions is not None:
             days = {day.isoformat() for day in partitions}
@@ -156,11 +158,11 @@ class Table:
             kept = [part for part in self._parts() if part not in old]
             self._commit(kept + self._write(change(self._scan(old)), None), self.batches)
 
-    def _write(self, rows: DataFrame, load: int | None, one_day: bool = False) -> list[_Part]:
+    def _write(self, rows: DataFrame, load: int | None, grouped: bool = False) -> list[_Part]:
         folder = f"write=w{uuid4().hex}"
         target = f"{self.path}/{folder}"
         rows = rows.selectExpr(*[_typed(f"`{field.name}`", field) for field in self.schema])
-        if self._partition_by and not one_day:
+        if self._partition_by and not grouped:
             # Otherwise every task would write a small file for every date.
             rows = rows.hint("rebalance", self._partition_by)
         if self._sort_by:

@@ -16,6 +16,7 @@ ROWS, CARDS, DAYS = 18_000, 150, 3
 SHUFFLES = {
     reports.sql_rulebook_report: 5,
     reports.report_backfill_diff: 5,
+    reports.daily_report_with_lookback: 4,
 }
 # These must use more tasks for a larger table, however few partitions the session asks for.
 SPREAD = [
