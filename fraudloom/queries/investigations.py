@@ -40,7 +40,8 @@ def alert_review_sample(spark: SparkSession, folder: str) -> DataFrame:
 @only_result
 def rule_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How the alert volume of the two sequence rules would change with other time limits."""
-    return rule_quality.threshold_sweep(Evidence(Bank(spark, folder).enriched()))
+    enriched = Bank(spark, folder).enriched(store_terminals=True)
+    return rule_quality.threshold_sweep(Evidence(enriched))
 
 
 @only_result

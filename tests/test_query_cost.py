@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from fraudloom import session
-from fraudloom.queries import models, reports, rules
+from fraudloom.queries import investigations, models, reports, rules
 from fraudloom.queries.bank import Bank
 from tests.support.meter import metered
 from tests.support.rows import at, day, settings_of, write_bank
@@ -17,6 +17,7 @@ SHUFFLES = {
     reports.sql_rulebook_report: 5,
     reports.report_backfill_diff: 5,
     reports.daily_report_with_lookback: 4,
+    investigations.rule_threshold_sweep: 3,
 }
 # These must use more tasks for a larger table, however few partitions the session asks for.
 SPREAD = [
