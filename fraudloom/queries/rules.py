@@ -48,7 +48,7 @@ def fraud_amount_probing(spark: SparkSession, folder: str) -> DataFrame:
 @only_result
 def flagged_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction behind an alert, with the rules that it set off."""
-    flagged = flag_transactions(Bank(spark, folder).evidence(), TRACE_COLUMNS)
+    flagged = flag_transactions(Bank(spark, folder).evidence(store_terminals=True), TRACE_COLUMNS)
     return flagged.where("flagged").drop("flagged")
 
 

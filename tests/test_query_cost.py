@@ -18,6 +18,7 @@ SHUFFLES = {
     reports.report_backfill_diff: 5,
     reports.daily_report_with_lookback: 4,
     investigations.rule_threshold_sweep: 3,
+    rules.flagged_transactions: 3,
 }
 # These must use more tasks for a larger table, however few partitions the session asks for.
 SPREAD = [
