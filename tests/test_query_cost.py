@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from fraudloom import session
-from fraudloom.queries import investigations, models, reports, rules
+from fraudloom.queries import facts, investigations, models, reports, rules
 from fraudloom.queries.bank import Bank
 from tests.support.meter import metered
 from tests.support.rows import at, day, settings_of, write_bank
@@ -26,6 +26,7 @@ SPREAD = [
     rules.condition_flags,
     rules.elapsed_time,
     rules.next_two_transactions,
+    facts.staging_column_profile,
 ]
 
 
