@@ -90,7 +90,7 @@ def sql_rulebook_report(
 @only_result
 def alert_projection(spark: SparkSession, folder: str) -> DataFrame:
     """One alert for each rule and transaction that fires it, before equal alerts collapse."""
-    return raw_alerts(Bank(spark, folder).evidence())
+    return raw_alerts(Bank(spark, folder).evidence(store_terminals=True))
 
 
 @only_result

@@ -19,6 +19,7 @@ SHUFFLES = {
     reports.daily_report_with_lookback: 4,
     investigations.rule_threshold_sweep: 3,
     rules.flagged_transactions: 3,
+    reports.alert_projection: 3,
 }
 # These must use more tasks for a larger table, however few partitions the session asks for.
 SPREAD = [
