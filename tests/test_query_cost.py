@@ -7,6 +7,7 @@ import pytest
 from fraudloom import session
 from fraudloom.queries import facts, investigations, models, reports, rules
 from fraudloom.queries.bank import Bank
+from fraudloom.schemas import CLIENTS
 from tests.support.meter import metered
 from tests.support.rows import at, day, settings_of, write_bank
 
@@ -86,3 +87,10 @@ def test_a_cluster_gets_small_tasks_unless_it_sets_sizes_itself(spark, quiet_ban
     assert cluster.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "5m"
     assert cluster.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == "16m"
     assert cluster.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+
+
+def test_a_history_shuffles_its_snapshots_once(spark, quiet_bank):
+    history = Bank(spark, quiet_bank).history(CLIENTS)
+    with metered(spark) as work:
+        assert len(history.collect()) == CARDS
+    assert work.rows_shuffled == CARDS * DAYS
