@@ -206,7 +206,7 @@ class Warehouse:
                 # An earlier copy would put today's values into the past. A second repeats them.
                 last_copy = max(copy.batches, default=date.min)
                 wanted = [day for day in wanted if day >= last_copy][:1]
-            copy.replace(sources.snapshots(dimension, wanted), dates, batches=dates)
+            copy.replace(sources.snapshots(dimension, wanted), dates, batches=dates, grouped=True)
 
     def _staged(self, table: Dimension | Fact) -> Table:
         return self.copies.get(table) or self.staging.feeds[table].rows

@@ -5,9 +5,11 @@ from decimal import Decimal
 import pytest
 
 from fraudloom import session
+from fraudloom.plans.warehouse import Warehouse
 from fraudloom.queries import facts, investigations, models, reports, rules
 from fraudloom.queries.bank import Bank
 from fraudloom.schemas import CLIENTS
+from fraudloom.sources.systems import ExportedSnapshots
 from tests.support.meter import metered
 from tests.support.rows import at, day, settings_of, write_bank
 
@@ -94,3 +96,12 @@ def test_a_history_shuffles_its_snapshots_once(spark, quiet_bank):
     with metered(spark) as work:
         assert len(history.collect()) == CARDS
     assert work.rows_shuffled == CARDS * DAYS
+
+
+def test_source_copies_are_staged_without_a_shuffle(spark, quiet_bank, tmp_path):
+    bank, warehouse = Bank(spark, quiet_bank), Warehouse(spark, str(tmp_path))
+    warehouse.progress.note({CLIENTS.name: [day(number) for number in range(DAYS)]})
+    with metered(spark) as work:
+        warehouse.stage(bank.landing(), ExportedSnapshots(bank))
+    assert work.rows_shuffled < CARDS
+    assert warehouse.copies[CLIENTS].read().count() == CARDS * DAYS
