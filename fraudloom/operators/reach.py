@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.clock import HOUR, time_slot
 from fraudloom.operators.joins import lookup
+from fraudloom.operators.sieve import sift
 
 # The most keys that are broadcast, hours that are collected, and periods that a scan tests.
 MOST_KEYS = 1_000_000
@@ -29,9 +30,9 @@ def with_keys_of(stored: DataFrame, arrived: DataFrame, key: Sequence[str], time
 
 
 def slots_around(rows: DataFrame, key: str, time: str, width: int, before: int = 1) -> DataFrame:
-    """Each key's time slots that hold a row, with the one after and some number before."""
+    """For each row its key and time slot, and the slot after and some before. Repeats stay."""
     slot = time_slot(time, width)
-    return rows.select(key, F.explode(F.sequence(slot - before, slot + 1)).alias("slot")).distinct()
+    return rows.select(key, F.explode(F.sequence(slot - before, slot + 1)).alias("slot"))
 
 
 def in_slots(
@@ -40,9 +41,12 @@ def in_slots(
     """Exactly the stored rows that lie in some `slots_around`.
 
     A row that lasts `until` a later time comes out once for each of the slots that it reaches into.
+    Most slots of a delivery are new and hold no stored row, so those are never shuffled. Both
+    tables are read more than once.
     """
     nearby = _narrowed(stored, slots, time, width, until)
-    return lookup(nearby, slots, slots.columns, "semi").drop("slot")
+    occupied = sift(slots, nearby, slots.columns).distinct()
+    return lookup(nearby, occupied, slots.columns, "semi").drop("slot")
 
 
 def _narrowed(

@@ -109,9 +109,9 @@ class ProbingStream(StreamJob):
         nearby = materialize(_with_context(arrived, self.attempts.before(epoch), width))
         once_each = near_repeated_failures(nearby, width).distinct().withColumn("copies", F.lit(1))
         # A new row affects the matches that end in its slot or the next. Those are found anew.
-        slots = materialize(slots_around(arrived, "passport_num", "trans_date", width, before=0))
+        slots = slots_around(arrived, "passport_num", "trans_date", width, before=0)
         affected = partial(in_slots, slots=slots, time="trans_date", width=width)
-        found = affected(probing_matches(once_each, width))
+        found = affected(materialize(probing_matches(once_each, width)))
         self.matches.upsert(found, epoch, withdrawn=self.matches.before(epoch, affected))
 
     def result(self) -> DataFrame:
@@ -158,5 +158,5 @@ class BlacklistStream(StreamJob):
 
 def _with_context(arrived: DataFrame, stored: DataFrame, width: int) -> DataFrame:
     """The arrived rows, and their passports' stored rows in the same and the adjoining slots."""
-    slots = materialize(slots_around(arrived, "passport_num", "trans_date", width))
+    slots = slots_around(arrived, "passport_num", "trans_date", width)
     return arrived.unionByName(in_slots(stored, slots, "trans_date", width))

@@ -6,7 +6,7 @@ import pytest
 
 from fraudloom import session
 from fraudloom.plans.warehouse import Warehouse
-from fraudloom.queries import facts, investigations, models, reports, rules
+from fraudloom.queries import facts, investigations, models, reports, rules, streams
 from fraudloom.queries.bank import Bank
 from fraudloom.schemas import CLIENTS
 from fraudloom.sources.systems import ExportedSnapshots
@@ -23,6 +23,7 @@ SHUFFLES = {
     investigations.rule_threshold_sweep: 3,
     rules.flagged_transactions: 3,
     reports.alert_projection: 3,
+    streams.stream_amount_probing: 5,
 }
 # These must use more tasks for a larger table, however few partitions the session asks for.
 SPREAD = [
