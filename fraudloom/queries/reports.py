@@ -103,7 +103,8 @@ def daily_fraud_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report each staged day that has both feeds, assessed alone by what was known that day."""
     bank = Bank(spark, folder)
     report = Report(spark, lasting_path(spark, "report"))
-    report.append_ready(bank.transactions(), bank.blacklist(), bank.histories())
+    with scratch_scope(spark):
+        report.append_ready(bank.transactions(), bank.blacklist(), bank.stored_histories())
     return report.read()
 
 

@@ -24,6 +24,7 @@ SHUFFLES = {
     rules.flagged_transactions: 3,
     reports.alert_projection: 3,
     streams.stream_amount_probing: 5,
+    reports.daily_fraud_report: 3,
 }
 # These must use more tasks for a larger table, however few partitions the session asks for.
 SPREAD = [
