@@ -100,7 +100,8 @@ class SessionStream(StreamJob):
     def _within_reach(self, arrived: DataFrame, epoch: int) -> DataFrame:
         """The stored sessions that reach into the time slots around a new row of their card."""
         width = self.gap_seconds
-        slots = materialize(slots_around(arrived, "card_num", "started_at", width))
+        starts = materialize(arrived.select("card_num", "started_at"))
+        slots = slots_around(starts, "card_num", "started_at", width)
         return self.sessions.before(
             epoch, lambda changes: in_slots(changes, slots, "started_at", width, until="ended_at")
         )

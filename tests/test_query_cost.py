@@ -25,6 +25,7 @@ SHUFFLES = {
     reports.alert_projection: 3,
     streams.stream_amount_probing: 5,
     reports.daily_fraud_report: 3,
+    streams.stream_card_sessions: 5,
 }
 # These must use more tasks for a larger table, however few partitions the session asks for.
 SPREAD = [
