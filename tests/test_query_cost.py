@@ -27,6 +27,7 @@ SHUFFLES = {
     reports.daily_fraud_report: 3,
     streams.stream_card_sessions: 5,
     rules.fraud_amount_probing: 2,
+    rules.probe_semi_join: 2,
 }
 # These must use more tasks for a larger table, however few partitions the session asks for.
 SPREAD = [
