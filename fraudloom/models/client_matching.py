@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.operators.graph import with_component
 from fraudloom.operators.joins import lookup, stack
+from fraudloom.session import shuffle_partitions
 from fraudloom.storage.scratch import materialize
 
 NAME_FIELDS = ("last_name", "first_name", "patronymic")
@@ -159,36 +160,45 @@ def _without_slips(identities: DataFrame) -> DataFrame:
 
 
 def _match_keys(identities: DataFrame, n_clients: int) -> DataFrame:
-    """Each client's distinct keys as a `token`, with the `chance` that a stranger shares each."""
-    shares = materialize(
+    """Each client's distinct keys as a `token`, with the `chance` that a stranger shares each.
+
+    A key with a value that no other client has can't be shared, and its token is null.
+    """
+    holders = materialize(
         identities.unpivot("node", list(FIELDS), "field", "value")
         .groupBy("field", "value")
-        .agg((F.count_distinct("node") / n_clients).alias("share"))
+        .agg(F.count_distinct("node").alias("holders"))
     )
     for field in FIELDS:
-        own = shares.where(F.col("field") == field).drop("field").toDF(field, f"{field}_share")
+        own = holders.where(F.col("field") == field).drop("field").toDF(field, f"{field}_holders")
         identities = lookup(identities, own, [field])
     keys = [
         f"""struct('{"+".join(key)}' AS matched_on,
                    concat('{number}|', {", '|', ".join(key)}) AS token,
-                   {" * ".join(f"{field}_share" for field in key)} AS share)"""
+                   least({", ".join(f"{field}_holders" for field in key)}) > 1 AS shareable,
+                   {" * ".join(f"({field}_holders / {n_clients})" for field in key)} AS share)"""
         for number, key in enumerate(MATCH_KEYS)
     ]
     chance = -F.expm1(-F.col("share") * (n_clients - 1))
     return (
-        identities.selectExpr("node", f"inline(array({', '.join(keys)}))")
+        # With a client's identities in one task, its many keys need no shuffle to be told apart.
+        identities.repartition(shuffle_partitions(identities.sparkSession), "node")
+        .selectExpr("node", f"inline(array({', '.join(keys)}))")
         .dropna(subset="token")
-        .select("node", "matched_on", "token", chance.alias("chance"))
         .distinct()
+        .withColumn("token", F.when(F.col("shareable"), F.col("token")))
+        .select("node", "matched_on", "token", chance.alias("chance"))
     )
 
 
 def _trusted_links(keys: DataFrame, min_probability: float) -> DataFrame:
     """The keys that several clients share and that probably mean one person."""
     chance, n_holders = F.col("chance"), F.col("count")
-    tokens = keys.groupBy("matched_on", "token", "chance").count()
+    shareable = keys.dropna(subset="token")
+    tokens = shareable.groupBy("matched_on", "token", "chance").count()
+    unique = keys.where(F.isnull("token")).withColumn("count", F.lit(1))
     beyond_chance = F.sum(n_holders * ((n_holders > 1).cast("int") - chance))
-    rates = tokens.groupBy("matched_on").agg(
+    rates = stack([tokens, unique]).groupBy("matched_on").agg(
         F.try_divide(beyond_chance, F.sum(n_holders * (1 - chance))).alias("rate")
     )
     rate = F.col("rate")
@@ -197,4 +207,4 @@ def _trusted_links(keys: DataFrame, min_probability: float) -> DataFrame:
         .select("token", (rate / (rate + (1 - rate) * chance)).alias("probability"))
         .where(F.col("probability") >= min_probability)
     )
-    return lookup(keys, trusted, ["token"], "inner")
+    return lookup(shareable, trusted, ["token"], "inner")

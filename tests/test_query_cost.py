@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from fraudloom import session
+from fraudloom.models.client_matching import MATCH_KEYS, match_clients
 from fraudloom.plans.warehouse import Warehouse
 from fraudloom.queries import facts, investigations, models, reports, rules, streams
 from fraudloom.queries.bank import Bank
@@ -110,3 +111,15 @@ def test_source_copies_are_staged_without_a_shuffle(spark, quiet_bank, tmp_path)
         warehouse.stage(bank.landing(), ExportedSnapshots(bank))
     assert work.rows_shuffled < CARDS
     assert warehouse.copies[CLIENTS].read().count() == CARDS * DAYS
+
+
+def test_keys_that_nobody_can_share_are_not_shuffled(spark):
+    n_clients = 2000
+    records = spark.range(n_clients).selectExpr(
+        *[f"string(id) AS {name}" for name in ("client_id", "passport_num", "phone")],
+        *[f"'a' AS {name}" for name in ("last_name", "first_name", "patronymic")],
+        "timestamp_seconds(id * 86400) AS date_of_birth",
+    )
+    with metered(spark) as work:
+        assert {row.n_clients for row in match_clients(records).collect()} == {1}
+    assert work.rows_shuffled < len(MATCH_KEYS) * n_clients
