@@ -80,7 +80,7 @@ def city_hop_pairs(spark: SparkSession, folder: str) -> DataFrame:
 @only_result
 def city_hop_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The city pairs behind city alerts, to tell neighbouring towns and typos from fraud."""
-    return travel.hop_routes(Bank(spark, folder).enriched())
+    return travel.hop_routes(Bank(spark, folder).enriched(store_terminals=True))
 
 
 @only_result

@@ -37,6 +37,7 @@ SPREAD = [
     rules.elapsed_time,
     rules.next_two_transactions,
     facts.staging_column_profile,
+    rules.city_hop_routes,
 ]
 
 
