@@ -29,6 +29,7 @@ SHUFFLES = {
     streams.stream_card_sessions: 5,
     rules.fraud_amount_probing: 2,
     rules.probe_semi_join: 2,
+    streams.stream_city_hop: 3,
 }
 # These must use more tasks for a larger table, however few partitions the session asks for.
 SPREAD = [
