@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.clock import elapsed_seconds, seconds
 from fraudloom.functions.columns import failed, holds, succeeded
-from fraudloom.operators.sequences import balanced_blocks, repeated, with_running
+from fraudloom.operators.sequences import balanced_blocks, with_running
 from fraudloom.rules.probing import (
     ATTEMPT_COLUMNS,
     PROBING_LIMIT_SECONDS,
     conditions,
-    distinct_attempts,
     identified_attempts,
     near_repeated_failures,
+    stored_attempts,
     with_adjacent_attempts,
 )
 from fraudloom.storage.scratch import materialize
@@ -22,19 +22,9 @@ _FLAT_NAMES = dict(zip(ATTEMPT_COLUMNS, ("trans_id", "date", "amt", "oper_result
 
 
 def triples(transactions: DataFrame) -> DataFrame:
-    """Each transaction, `first`, with the same passport's next two, `second` and `third`.
-
-    Only the last two copies of a repeated row can see anything but further copies, so only they
-    enter the sequence.
-    """
-    attempts = materialize(distinct_attempts(transactions))
-    itself = F.struct(*ATTEMPT_COLUMNS)
-    last_copies = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2))))
-    sequence = attempts.withColumn("copy", last_copies).drop("copy", "copies")
-    linked = with_adjacent_attempts(sequence, {"second": 1, "third": 2})
-    surplus = repeated(attempts, F.col("copies") - 2).drop("copies")
-    rows = linked.unionByName(surplus.withColumns({"second": itself, "third": itself}))
-    return rows.select("passport_num", itself.alias("first"), "second", "third")
+    """Each transaction, `first`, with the same passport's next two, `second` and `third`."""
+    rows = with_adjacent_attempts(stored_attempts(transactions), {"second": 1, "third": 2})
+    return rows.select("passport_num", F.struct(*ATTEMPT_COLUMNS).alias("first"), "second", "third")
 
 
 def with_next_two(transactions: DataFrame) -> DataFrame:

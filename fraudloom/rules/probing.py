@@ -21,6 +21,7 @@ from fraudloom.storage.scratch import materialize
 
 PROBING_LIMIT_SECONDS = 20 * MINUTE
 ATTEMPT_COLUMNS = ("trans_id", "trans_date", "amt", "oper_result")
+_SERIAL = "_serial"
 
 
 def near_repeated_failures(
@@ -38,6 +39,15 @@ def distinct_attempts(transactions: DataFrame, scope: Sequence[str] = ()) -> Dat
     return alike.agg(F.count("*").alias("copies"))
 
 
+def stored_attempts(transactions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each passport's attempts in scratch space, with a serial number that tells repeats apart.
+
+    A sequence can then be cut between any two rows, and no task gathers rows to count repeats.
+    """
+    serial = F.monotonically_increasing_id().alias(_SERIAL)
+    return materialize(transactions.select("passport_num", *scope, *ATTEMPT_COLUMNS, serial))
+
+
 def identified_attempts(transactions: DataFrame) -> DataFrame:
     """The attempts that have a passport, an id and a time."""
     known = transactions.dropna(subset=["passport_num", "trans_id", "trans_date"])
@@ -54,13 +64,16 @@ def with_adjacent_attempts(
 
     A sequence spans all cards of a passport, and attempts without a passport form one too.
     Ties in time go by id, falling amount and result, so the order is always the same.
-    The attempts are read more than once, so they should be stored.
+    The attempts are read more than once, so they should be stored. If any are repeated, they
+    should be `stored_attempts`.
     """
     keys = ["passport_num", *scope]
     order = nulls_last("trans_date", "trans_id", -F.col("amt"), "oper_result")
+    if _SERIAL in attempts.columns:
+        order.append(_SERIAL)
     block = balanced_blocks(attempts, [*keys, *order])
-    values = [name for name in attempts.columns if name not in keys]
-    return with_neighbours(attempts, keys, order, block, values, offsets, where)
+    values = attempts.drop(*keys, _SERIAL).columns
+    return with_neighbours(attempts, keys, order, block, values, offsets, where).drop(_SERIAL)
 
 
 def conditions(

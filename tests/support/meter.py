@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 class Work:
     rows_shuffled: int = 0
     most_rows_in_a_task: int = 0
+    most_bytes_in_a_task: int = 0
 
 
 @contextmanager
@@ -28,6 +29,7 @@ def metered(spark: SparkSession) -> Iterator[Work]:
         read = task["Shuffle Read Metrics"]["Total Records Read"]
         work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
         work.most_rows_in_a_task = max(work.most_rows_in_a_task, read)
+        work.most_bytes_in_a_task = max(work.most_bytes_in_a_task, task["Peak Execution Memory"])
 
 
 @contextmanager
