@@ -1,5 +1,7 @@
 """Each person's transactions as a sequence, for designing and explaining sequence rules."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,13 @@ _PLACES = ("first", "second", "third")
 _FLAT_NAMES = dict(zip(ATTEMPT_COLUMNS, ("trans_id", "date", "amt", "oper_result"), strict=True))
 
 
-def triples(transactions: DataFrame) -> DataFrame:
-    """Each transaction, `first`, with the same passport's next two, `second` and `third`."""
-    rows = with_adjacent_attempts(stored_attempts(transactions), {"second": 1, "third": 2})
+def triples(transactions: DataFrame, values: Sequence[str] = ATTEMPT_COLUMNS) -> DataFrame:
+    """Each transaction, `first`, with the same passport's next two, `second` and `third`.
+
+    Those two hold only the `values`, since Spark sorts a struct's unused fields along with it.
+    """
+    offsets = {"second": 1, "third": 2}
+    rows = with_adjacent_attempts(stored_attempts(transactions), offsets, values=values)
     return rows.select("passport_num", F.struct(*ATTEMPT_COLUMNS).alias("first"), "second", "third")
 
 
@@ -39,7 +45,7 @@ def with_next_two(transactions: DataFrame) -> DataFrame:
 
 def pauses(transactions: DataFrame) -> DataFrame:
     """The seconds from each transaction to the same passport's next one, and to the one after."""
-    return triples(transactions).select(
+    return triples(transactions, ["trans_date"]).select(
         "passport_num",
         "first.trans_id",
         "first.trans_date",

@@ -59,20 +59,21 @@ def with_adjacent_attempts(
     offsets: Mapping[str, int],
     scope: Sequence[str] = (),
     where: Column | None = None,
+    values: Sequence[str] = (),
 ) -> DataFrame:
     """Add the attempts that lie some places away in the person's sequence, as structs.
 
     A sequence spans all cards of a passport, and attempts without a passport form one too.
     Ties in time go by id, falling amount and result, so the order is always the same.
     The attempts are read more than once, so they should be stored. If any are repeated, they
-    should be `stored_attempts`.
+    should be `stored_attempts`. The structs hold the columns named in `values`, or else all.
     """
     keys = ["passport_num", *scope]
     order = nulls_last("trans_date", "trans_id", -F.col("amt"), "oper_result")
     if _SERIAL in attempts.columns:
         order.append(_SERIAL)
     block = balanced_blocks(attempts, [*keys, *order])
-    values = attempts.drop(*keys, _SERIAL).columns
+    values = values or attempts.drop(*keys, _SERIAL).columns
     return with_neighbours(attempts, keys, order, block, values, offsets, where).drop(_SERIAL)
 
 

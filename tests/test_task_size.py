@@ -59,3 +59,9 @@ def test_repeats_count_separately_across_blocks(spark, tmp_path):
     folder = bank_of_one_card(tmp_path, [*attempts * 1500, ("c", at(2), 1, "SUCCESS")])
     found = rules.next_two_transactions(spark, folder)
     assert_matches_sql(found, rules_sql.NEXT_TWO_TRANSACTIONS, folder)
+
+
+def test_pauses_sort_narrower_rows_than_whole_triples(spark, burst):
+    one_task = {"spark.sql.shuffle.partitions": "1"}
+    whole = largest_task(spark, rules.next_two_transactions, burst, ROWS, one_task)
+    assert 0 < largest_task(spark, rules.elapsed_time, burst, ROWS, one_task) < 0.9 * whole
