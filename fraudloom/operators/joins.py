@@ -34,6 +34,15 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def hashed(table: DataFrame) -> DataFrame:
+    """Have a `lookup` hold this table's partition in memory, and let the rows stream past it.
+
+    Otherwise both sides are sorted, and a hot key that is too small for Spark to split, measured
+    in compressed bytes, can still take gigabytes. The table is then never broadcast.
+    """
+    return table.hint("shuffle_hash")
+
+
 def mark_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a flag that tells whether a row is among the distinct `keys`, in all of their columns."""
     marked = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns)

@@ -10,6 +10,7 @@ from fraudloom.operators.batches import batch_dates, latest_batch
 from fraudloom.operators.enrich import card_owners, enrich, with_owner
 from fraudloom.operators.facts import unseen_rows
 from fraudloom.operators.history import build_history, current_versions
+from fraudloom.operators.joins import hashed
 from fraudloom.operators.snapshots import clean, clean_by_key
 from fraudloom.rules.base import Evidence
 from fraudloom.schemas import (
@@ -63,7 +64,7 @@ class Bank(BankTables):
 
     def owned_transactions(self) -> DataFrame:
         """All staged transactions with their current owners."""
-        return with_owner(self.transactions(), self.owners())
+        return with_owner(self.transactions(), hashed(self.owners()))
 
     def owned_facts(self) -> DataFrame:
         """The transactions that a fact load keeps, with their current owners."""

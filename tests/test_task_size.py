@@ -19,6 +19,7 @@ LIMITS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
 }
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def bank_of_one_card(folder, attempts) -> str:
@@ -65,3 +66,8 @@ def test_pauses_sort_narrower_rows_than_whole_triples(spark, burst):
     one_task = {"spark.sql.shuffle.partitions": "1"}
     whole = largest_task(spark, rules.next_two_transactions, burst, ROWS, one_task)
     assert 0 < largest_task(spark, rules.elapsed_time, burst, ROWS, one_task) < 0.9 * whole
+
+
+def test_a_hot_card_is_not_sorted_to_find_its_owner(spark, burst):
+    largest = largest_task(spark, rules.next_two_transactions, burst, ROWS, NO_BROADCAST)
+    assert 0 < largest < ROW_BYTES * ROWS
