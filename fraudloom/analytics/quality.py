@@ -29,20 +29,24 @@ def key_problems(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def column_profile(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each delivery and column: rows, nulls, distinct values and the commonest one's rows."""
-    filled = F.when(F.isnotnull("value"), F.col("count")).otherwise(0)
-    return (
-        deliveries.select("batch_date", *[F.col(name).cast("string") for name in columns])
-        .unpivot("batch_date", list(columns), "column_name", "value")
-        .groupBy("batch_date", "column_name", "value")
+    """For each delivery and column: rows, nulls, distinct values and the commonest one's rows.
+
+    Each column is read and counted on its own and in its own type, so a task holds the values of
+    only one. The deliveries should therefore be stored.
+    """
+    counts = stack(
+        deliveries.groupBy("batch_date", F.col(name).alias("value"))
         .count()
-        .groupBy("batch_date", "column_name")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.sum(F.col("count") - filled).alias("n_null"),
-            F.count("value").alias("n_distinct"),
-            F.max(filled).alias("top_count"),
-        )
+        .withColumns({"column_name": F.lit(name), "is_filled": F.isnotnull("value")})
+        .drop("value")
+        for name in columns
+    )
+    filled = F.when(F.col("is_filled"), F.col("count")).otherwise(0)
+    return counts.groupBy("batch_date", "column_name").agg(
+        F.sum("count").alias("n_rows"),
+        F.sum(F.col("count") - filled).alias("n_null"),
+        F.count_if("is_filled").alias("n_distinct"),
+        F.max(filled).alias("top_count"),
     )
 
 

@@ -4,7 +4,8 @@ from decimal import Decimal
 
 import pytest
 
-from fraudloom.queries import rules, rules_sql
+from fraudloom.queries import facts, rules, rules_sql
+from fraudloom.queries.bank import Bank
 from tests.support.meter import metered
 from tests.support.rows import assert_matches_sql, at, day, settings_of, write_bank
 
@@ -71,3 +72,15 @@ def test_pauses_sort_narrower_rows_than_whole_triples(spark, burst):
 def test_a_hot_card_is_not_sorted_to_find_its_owner(spark, burst):
     largest = largest_task(spark, rules.next_two_transactions, burst, ROWS, NO_BROADCAST)
     assert 0 < largest < ROW_BYTES * ROWS
+
+
+def test_a_profile_takes_no_more_memory_than_counting_its_widest_column(spark, burst):
+    def ids(spark, folder):
+        return Bank(spark, folder).transactions().groupBy("batch_date", "trans_id").count()
+
+    largest = {}
+    for query in (ids, facts.staging_column_profile):
+        with settings_of(spark, LIMITS), metered(spark) as work:
+            query(spark, burst).write.save(format="noop", mode="append")
+        largest[query] = work.most_bytes_in_a_task
+    assert 0 < largest[facts.staging_column_profile] <= largest[ids]
