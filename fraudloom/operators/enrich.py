@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from fraudloom.functions.clock import batch_clock
 from fraudloom.functions.columns import full_name, passport_expiry
 from fraudloom.operators.history import holds_at
-from fraudloom.operators.joins import lookup
+from fraudloom.operators.joins import hashed, lookup
+from fraudloom.operators.temporal import owner_periods
 from fraudloom.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS, VALIDITY, Dimension
 
 PER_BATCH = ("batch_date",)
@@ -55,32 +56,26 @@ def enrich(
     transactions: DataFrame, owners: DataFrame, terminals: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The wide rows that rules read. Owners join last, so their many columns aren't shuffled."""
-    return _with_owner_before_terminal(with_terminal(transactions, terminals, scope), owners, scope)
+    return _terminal_last(with_owner(with_terminal(transactions, terminals, scope), owners, scope))
 
 
 def enrich_by_batch(transactions: DataFrame, histories: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Enrich each batch from the versions that held at its own clock.
 
-    Only the cards that a batch used are looked up for it. Terminal versions join as they are, so
-    that a small stored history is broadcast and spares the transactions a shuffle.
+    The three owner histories are combined first, so a card is shuffled once for each change and
+    not once for each batch. Terminal versions join as they are, so that a small stored history is
+    broadcast and spares the transactions a shuffle. A key's versions must not overlap.
     """
-    validity = VALIDITY.names
-
-    def at_clock(rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:
-        return lookup(rows, versions, [key], where=holds_at(batch_clock())).drop(*validity)
-
-    used = transactions.select(*PER_BATCH, "card_num").distinct()
-    cards = at_clock(used, histories[CARDS], "card_num")
+    validity, clock = VALIDITY.names, batch_clock()
     profiles = client_profiles(histories[CLIENTS], validity)
-    with_account = at_clock(cards, histories[ACCOUNTS], "account")
-    owners = at_clock(with_account, profiles.withColumnRenamed("client_id", "client"), "client")
+    owners = owner_periods(histories[CARDS], histories[ACCOUNTS], profiles)
     places = histories[TERMINALS].select(*validity, *TERMINALS.columns)
-    placed = at_clock(transactions, places.withColumnRenamed("terminal_id", "terminal"), "terminal")
-    return _with_owner_before_terminal(placed, owners, PER_BATCH)
+    places = places.withColumnRenamed("terminal_id", "terminal")
+    placed = lookup(transactions, places, ["terminal"], where=holds_at(clock)).drop(*validity)
+    during = (clock >= F.col("start")) & (clock < F.col("stop"))
+    owned = lookup(placed, hashed(owners), ["card_num"], where=during)
+    return _terminal_last(owned.drop("start", "stop"))
 
 
-def _with_owner_before_terminal(
-    placed: DataFrame, owners: DataFrame, scope: Sequence[str]
-) -> DataFrame:
-    joined = with_owner(placed, owners, scope)
+def _terminal_last(joined: DataFrame) -> DataFrame:
     return joined.select(*joined.drop(*TERMINALS.attributes).columns, *TERMINALS.attributes)

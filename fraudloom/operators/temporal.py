@@ -43,20 +43,33 @@ def enrich_at_event_time(
     return lookup(placed, owners, ["card_num"], where=during).drop("start", "stop", *VALIDITY.names)
 
 
-def _owner_periods(histories: Mapping[Dimension, DataFrame], tick: timedelta) -> DataFrame:
+def owner_periods(
+    cards: DataFrame,
+    accounts: DataFrame,
+    clients: DataFrame,
+    tick: timedelta = timedelta(microseconds=1),
+) -> DataFrame:
     """Card versions cut wherever their account or its client changes.
 
     A period runs from `start` up to but not including `stop`. Times are resolved to one `tick`.
     """
 
-    def periods(dimension: Dimension) -> DataFrame:
+    def periods(versions: DataFrame) -> DataFrame:
         stop = (F.col("effective_to") + F.lit(tick)).alias("stop")
         start = F.col("effective_from").alias("start")
-        return histories[dimension].select(start, stop, *dimension.columns)
+        return versions.select(start, stop, *versions.drop(*VALIDITY.names).columns)
+
+    with_accounts = _overlay(periods(cards), periods(accounts), "account")
+    holders = periods(clients).withColumnRenamed("client_id", "client")
+    return _overlay(with_accounts, holders, "client")
 
-    with_accounts = _overlay(periods(CARDS), periods(ACCOUNTS), "account")
-    clients = periods(CLIENTS).withColumnRenamed("client_id", "client")
-    return _overlay(with_accounts, clients, "client")
+
+def _owner_periods(histories: Mapping[Dimension, DataFrame], tick: timedelta) -> DataFrame:
+    cards, accounts, clients = (
+        histories[dimension].select("effective_from", "effective_to", *dimension.columns)
+        for dimension in (CARDS, ACCOUNTS, CLIENTS)
+    )
+    return owner_periods(cards, accounts, clients, tick)
 
 
 def _overlay(periods: DataFrame, linked: DataFrame, key: str) -> DataFrame:

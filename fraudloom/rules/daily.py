@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.functions.clock import HOUR, date_array, seconds
+from fraudloom.functions.clock import HOUR, batch_clock, date_array, seconds
 from fraudloom.operators.batches import of_batches
 from fraudloom.operators.enrich import PER_BATCH, enrich_by_batch
+from fraudloom.operators.history import holds_at
 from fraudloom.operators.joins import stack
 from fraudloom.rules.base import Evidence
 from fraudloom.schemas import Dimension
@@ -26,7 +27,7 @@ def isolated_batches(
 
     Patterns that span midnight are missed.
     """
-    enriched = enrich_by_batch(of_batches(transactions, dates), histories)
+    enriched = enrich_by_batch(of_batches(transactions, dates), _known_on(dates, histories))
     return Evidence(enriched, of_batches(blacklist, dates), PER_BATCH)
 
 
@@ -48,7 +49,16 @@ def batches_with_lookback(
     context = _in_later_batches(recent, dates, until=F.to_date(time + lookback))
     seen = stack([of_batches(transactions, dates).withColumn("is_new", F.lit(True)), context])
     listed = blacklist.where(F.col("batch_date") <= max(dates, default=date.min))
-    return Evidence(enrich_by_batch(seen, histories), listed, PER_BATCH, "is_new", cumulative=True)
+    enriched = enrich_by_batch(seen, _known_on(dates, histories))
+    return Evidence(enriched, listed, PER_BATCH, "is_new", cumulative=True)
+
+
+def _known_on(
+    dates: Collection[date], histories: Mapping[Dimension, DataFrame]
+) -> dict[Dimension, DataFrame]:
+    """Only the versions that hold at the clock of one of the dates, so no others are shuffled."""
+    holds = F.exists(date_array(dates), lambda day: holds_at(batch_clock(day)))
+    return {dimension: versions.where(holds) for dimension, versions in histories.items()}
 
 
 def _in_later_batches(rows: DataFrame, dates: Collection[date], until: Column) -> DataFrame:

@@ -9,10 +9,11 @@ from fraudloom.models.client_matching import MATCH_KEYS, match_clients
 from fraudloom.plans.warehouse import Warehouse
 from fraudloom.queries import facts, investigations, models, reports, rules, streams
 from fraudloom.queries.bank import Bank
+from fraudloom.rules.daily import isolated_batches
 from fraudloom.schemas import CLIENTS
 from fraudloom.sources.systems import ExportedSnapshots
 from tests.support.meter import metered
-from tests.support.rows import at, day, settings_of, write_bank
+from tests.support.rows import at, bag, day, settings_of, write_bank
 
 ROWS, CARDS, DAYS = 18_000, 150, 3
 
@@ -125,3 +126,21 @@ def test_keys_that_nobody_can_share_are_not_shuffled(spark):
     with metered(spark) as work:
         assert {row.n_clients for row in match_clients(records).collect()} == {1}
     assert work.rows_shuffled < len(MATCH_KEYS) * n_clients
+
+
+def test_unchanged_owners_are_not_shuffled_again_for_each_batch(spark, tmp_path):
+    days = [day(number) for number in range(30)]
+    keys = [(str(number), date) for number in range(CARDS) for date in days]
+    folder = write_bank(
+        tmp_path,
+        card_transactions=[{"card_num": key, "batch_date": date} for key, date in keys],
+        card_snapshots=[(key, key, date) for key, date in keys],
+        account_snapshots=[(key, None, key, date) for key, date in keys],
+        client_snapshots=[{"client_id": k, "passport_num": k, "batch_date": d} for k, d in keys],
+    )
+    bank = Bank(spark, folder)
+    histories = bank.stored_histories()
+    evidence = isolated_batches(bank.transactions(), bank.blacklist(), histories, days)
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), metered(spark) as work:
+        assert bag(evidence.transactions.select("passport_num", "batch_date")) == bag(keys)
+    assert work.rows_shuffled < 3 * len(keys)
