@@ -33,12 +33,6 @@ def near_repeated_failures(
     return near_variation(transactions, ["passport_num", *scope], slot, failed_amount)
 
 
-def distinct_attempts(transactions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each passport's different attempts, with the number of `copies` of each."""
-    alike = transactions.groupBy("passport_num", *scope, *ATTEMPT_COLUMNS)
-    return alike.agg(F.count("*").alias("copies"))
-
-
 def stored_attempts(transactions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each passport's attempts in scratch space, with a serial number that tells repeats apart.
 
@@ -91,13 +85,11 @@ def conditions(
 def probing_matches(
     attempts: DataFrame, limit_seconds: int, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The `distinct_attempts` that end a probing sequence, and when it `started_at`."""
+    """The attempts that end a probing sequence, and when it `started_at`. Repeats all count."""
     first, second, third = F.col("first"), F.col("second"), F.struct(*ATTEMPT_COLUMNS)
     matches = all_of(conditions(first, second, third, limit_seconds).values())
-    # A repeated second attempt follows a copy of itself, whose amount is no greater.
-    matches &= second["copies"] == 1
     offsets = {"first": -2, "second": -1}
-    endings = with_adjacent_attempts(materialize(attempts), offsets, scope, matches)
+    endings = with_adjacent_attempts(stored_attempts(attempts, scope), offsets, scope, matches)
     started_at = first["trans_date"].alias("started_at")
     return endings.select("passport_num", *scope, "trans_id", "trans_date", "amt", started_at)
 
@@ -124,7 +116,7 @@ class AmountProbing(PatternRule):
             rows = rows.dropna(subset="passport_num")
         candidates = near_repeated_failures(rows, limit, scope)
         return (
-            probing_matches(distinct_attempts(candidates, scope), limit, scope)
+            probing_matches(candidates, limit, scope)
             .groupBy("trans_id", *scope)
             .agg(F.min(F.col("trans_date") - F.col("started_at")).alias("probing_took"))
         )

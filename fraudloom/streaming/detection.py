@@ -107,7 +107,7 @@ class ProbingStream(StreamJob):
         width = self.limit_seconds
         arrived = self.attempts.add(identified_attempts(with_owner(batch, self.owners)), epoch)
         nearby = materialize(_with_context(arrived, self.attempts.before(epoch), width))
-        once_each = near_repeated_failures(nearby, width).distinct().withColumn("copies", F.lit(1))
+        once_each = near_repeated_failures(nearby, width).distinct()
         # A new row affects the matches that end in its slot or the next. Those are found anew.
         slots = slots_around(arrived, "passport_num", "trans_date", width, before=0)
         affected = partial(in_slots, slots=slots, time="trans_date", width=width)

@@ -84,3 +84,8 @@ def test_a_profile_takes_no_more_memory_than_counting_its_widest_column(spark, b
             query(spark, burst).write.save(format="noop", mode="append")
         largest[query] = work.most_bytes_in_a_task
     assert 0 < largest[facts.staging_column_profile] <= largest[ids]
+
+
+def test_no_task_gathers_the_candidates_for_probing(spark, burst):
+    largest = largest_task(spark, rules.fraud_amount_probing, burst, ROWS // 1000)
+    assert 0 < largest < ROW_BYTES * ROWS
