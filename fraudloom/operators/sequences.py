@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudloom.operators.joins import lookup, stack
+from fraudloom.operators.joins import hashed, lookup, stack
 from fraudloom.operators.sieve import sift
 from fraudloom.session import shuffle_partitions
 from fraudloom.storage.scratch import checkpoint, materialize
@@ -80,7 +80,7 @@ def near_variation(rows: DataFrame, keys: Sequence[str], slot: Column, value: Co
         .select(*keys, F.explode(F.array(pair - 1, pair)).alias("_slot"))
     )
     slotted = sift(rows.withColumn("_slot", slot), varied, varied.columns)
-    kept = lookup(slotted, varied, varied.columns, "semi", match_nulls=True)
+    kept = lookup(slotted, hashed(varied), varied.columns, "semi", match_nulls=True)
     return kept.drop("_slot")
 
 

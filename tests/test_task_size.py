@@ -89,3 +89,8 @@ def test_a_profile_takes_no_more_memory_than_counting_its_widest_column(spark, b
 def test_no_task_gathers_the_candidates_for_probing(spark, burst):
     largest = largest_task(spark, rules.fraud_amount_probing, burst, ROWS // 1000)
     assert 0 < largest < ROW_BYTES * ROWS
+
+
+def test_a_crowded_time_slot_is_not_sorted_in_one_task(spark, burst):
+    largest = largest_task(spark, rules.probe_semi_join, burst, ROWS // 1000, NO_BROADCAST)
+    assert 0 < largest < ROW_BYTES * ROWS
