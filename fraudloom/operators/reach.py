@@ -70,6 +70,9 @@ def _narrowed(
     ]
     if len(dated) < len(hours):
         periods.append(f"{time} IS NULL")
+    else:
+        # With a null check in every comparison, the filter's code is too long for the JIT compiler.
+        stored = stored.where(F.isnotnull(time) & F.isnotnull(until or time))
     stored = stored.where(" OR ".join(periods) or "false")
 
     hours.sort(key=lambda h: h.n)

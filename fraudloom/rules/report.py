@@ -39,7 +39,8 @@ ALERT_COLUMNS = {
 def shared(evidence: Evidence, rules: Sequence[FlagRule], keep: Sequence[str]) -> Evidence:
     """Compute the enrichment once, with only the columns that the rules or the caller need."""
     wanted = {*keep, *evidence.scope}.union(*[rule.reads for rule in rules])
-    return replace(evidence, transactions=materialize(evidence.transactions.select(sorted(wanted))))
+    rows = evidence.transactions.select(sorted(wanted))
+    return replace(evidence, transactions=rows if evidence.stored else materialize(rows))
 
 
 def stored_once(evidence: Evidence) -> Evidence:

@@ -81,7 +81,7 @@ class CityHopStream(StreamJob):
         arrived = self.visits.add(enriched.where(is_visit()), epoch)
         visits = _with_context(arrived, self.visits.before(epoch), self.rule.limit_seconds)
         # More visits can only add alerts, so none is ever withdrawn.
-        self.alerts.add_unseen(raw_alerts(Evidence(visits), [self.rule]), epoch)
+        self.alerts.add_unseen(raw_alerts(Evidence(visits, stored=True), [self.rule]), epoch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -106,7 +106,7 @@ class ProbingStream(StreamJob):
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         width = self.limit_seconds
         arrived = self.attempts.add(identified_attempts(with_owner(batch, self.owners)), epoch)
-        nearby = materialize(_with_context(arrived, self.attempts.before(epoch), width))
+        nearby = _with_context(arrived, self.attempts.before(epoch), width)
         once_each = near_repeated_failures(nearby, width).distinct()
         # A new row affects the matches that end in its slot or the next. Those are found anew.
         slots = slots_around(arrived, "passport_num", "trans_date", width, before=0)
@@ -157,6 +157,9 @@ class BlacklistStream(StreamJob):
 
 
 def _with_context(arrived: DataFrame, stored: DataFrame, width: int) -> DataFrame:
-    """The arrived rows, and their passports' stored rows in the same and the adjoining slots."""
+    """The arrived rows, and their passports' stored rows in the same and the adjoining slots.
+
+    The arrived rows are in files already, so only the others are copied to scratch space.
+    """
     slots = slots_around(arrived, "passport_num", "trans_date", width)
-    return arrived.unionByName(in_slots(stored, slots, "trans_date", width))
+    return arrived.unionByName(materialize(in_slots(stored, slots, "trans_date", width)))

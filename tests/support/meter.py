@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 @dataclass
 class Work:
     rows_shuffled: int = 0
+    rows_written: int = 0
     most_rows_in_a_task: int = 0
     most_bytes_in_a_task: int = 0
 
@@ -28,6 +29,7 @@ def metered(spark: SparkSession) -> Iterator[Work]:
     for task in filter(None, (event.get("Task Metrics") for event in events)):
         read = task["Shuffle Read Metrics"]["Total Records Read"]
         work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        work.rows_written += task["Output Metrics"]["Records Written"]
         work.most_rows_in_a_task = max(work.most_rows_in_a_task, read)
         work.most_bytes_in_a_task = max(work.most_bytes_in_a_task, task["Peak Execution Memory"])
 

@@ -1,11 +1,13 @@
 """What whole queries shuffle on a made-up bank, when no table is small enough to broadcast."""
 
+import re
 from decimal import Decimal
 
 import pytest
 
 from fraudloom import session
 from fraudloom.models.client_matching import MATCH_KEYS, match_clients
+from fraudloom.operators.reach import with_keys_of
 from fraudloom.plans.warehouse import Warehouse
 from fraudloom.queries import facts, investigations, models, reports, rules, streams
 from fraudloom.queries.bank import Bank
@@ -16,6 +18,7 @@ from tests.support.meter import metered
 from tests.support.rows import at, bag, day, settings_of, write_bank
 
 ROWS, CARDS, DAYS = 18_000, 150, 3
+LONGEST_COMPILED_METHOD = 8000
 
 # The most rows that a query may shuffle for each transaction.
 SHUFFLES = {
@@ -144,3 +147,18 @@ def test_unchanged_owners_are_not_shuffled_again_for_each_batch(spark, tmp_path)
     with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), metered(spark) as work:
         assert bag(evidence.transactions.select("passport_num", "batch_date")) == bag(keys)
     assert work.rows_shuffled < 3 * len(keys)
+
+
+def test_a_visit_is_written_only_to_the_inbox_and_the_log(spark, quiet_bank):
+    with metered(spark) as work:
+        assert streams.stream_city_hop(spark, quiet_bank).collect()
+    assert 2 * ROWS < work.rows_written < 2.5 * ROWS
+
+
+def test_many_periods_make_a_short_filter(spark, quiet_bank, capsys):
+    stored = Bank(spark, quiet_bank).transactions().select("card_num", "trans_date")
+    narrowed = with_keys_of(stored, stored, stored.columns, "trans_date")
+    with settings_of(spark, {"spark.sql.adaptive.enabled": "false"}):
+        narrowed.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < LONGEST_COMPILED_METHOD / 2
