@@ -13,18 +13,23 @@ from fraudloom.storage.scratch import materialize
 _BEFORE_ANY_BATCH = "0000-01-01"
 
 
-def unseen_rows(deliveries: DataFrame, fact: Fact, stored: DataFrame | None = None) -> DataFrame:
+def unseen_rows(
+    deliveries: DataFrame, fact: Fact, stored: DataFrame | None = None, sieve: bool = True
+) -> DataFrame:
     """The rows whose key is neither stored nor in an earlier one of these deliveries.
 
-    Null equals null in a key. Repeats within a key's first delivery all stay.
+    Null equals null in a key. Repeats within a key's first delivery all stay. The `sieve` keeps
+    most rows out of the join, but reads the deliveries twice and always broadcasts a bitmap.
     """
     if stored is not None:
         stored = stored.withColumn("batch_date", F.lit(_BEFORE_ANY_BATCH).cast("date"))
     seen_before = F.col("first_seen") < F.col("batch_date")
     resent = resent_keys(deliveries, fact, stored)
-    marked = mark_possible(deliveries, resent, fact.key, "_in_doubt")
-    in_doubt = sift(deliveries, resent, fact.key)
+    in_doubt = sift(deliveries, resent, fact.key) if sieve else deliveries
     firsts = lookup(in_doubt, resent, fact.key, "anti", where=seen_before, match_nulls=True)
+    if not sieve:
+        return firsts
+    marked = mark_possible(deliveries, resent, fact.key, "_in_doubt")
     return marked.where("NOT _in_doubt").drop("_in_doubt").union(firsts)
 
 

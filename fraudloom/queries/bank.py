@@ -68,7 +68,8 @@ class Bank(BankTables):
 
     def owned_facts(self) -> DataFrame:
         """The transactions that a fact load keeps, with their current owners."""
-        return with_owner(unseen_rows(self.transactions(), TRANSACTIONS), self.owners())
+        facts = unseen_rows(self.transactions(), TRANSACTIONS, sieve=False)
+        return with_owner(facts, self.owners())
 
     def enriched(self, store_terminals: bool = False) -> DataFrame:
         """All staged transactions with their current owners and terminals.
